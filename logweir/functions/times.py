@@ -25,6 +25,11 @@ def floor_div(value: Column, divisor: int | Column) -> Column:
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("bigint")
 
 
+def floor_div_sql(value: str, divisor: int) -> str:
+    """`floor_div` as SQL text. Streams rebuild their plans for every batch, and text is far quicker to build."""
+    return f"(({value}) DIV {divisor} - if(({value}) % {divisor} < 0, 1, 0))"
+
+
 def window_start(time_ms: Column, size_ms: int | Column) -> Column:
     """Start of the epoch-aligned, half-open window holding a time; null if it lies below the 64-bit range."""
     return F.try_subtract(time_ms, F.pmod(time_ms, F.lit(size_ms)))

@@ -19,7 +19,7 @@ WITH entries AS (
     SELECT explode(array(try_cast(substring_index(line, ',', 1) || 'Z' AS TIMESTAMP))) AS event_time,
            lower(substring_index(substring_index(line, ',', 2), ',', -1)) AS level
     FROM log_messages
-    WHERE line RLIKE r'\A\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d,[^,]*+,[^,]++,*+\z'
+    WHERE line RLIKE r'\A\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d,[^,]*,[^,]+,*\z'
 )
 SELECT window.start AS window_start,
        count(*) AS entries,

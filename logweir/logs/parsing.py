@@ -12,12 +12,12 @@ from logweir.functions.times import LOG_TIME_SHAPE, shaped_log_time
 from logweir.operators.arguments import OnError
 
 # The third field cannot be empty: its comma would then be a trailing one.
-_LEVEL_AND_CONTENT = r",[^,]*+,[^,]++,*+\z"
+_LEVEL_AND_CONTENT = r",[^,]*,[^,]+,*\z"
 
 
 def has_three_fields(line: Column) -> Column:
     """Whether a line has the shape of an entry, whatever its time. Never null."""
-    return line.isNotNull() & line.rlike(rf"\A[^,]*+{_LEVEL_AND_CONTENT}")
+    return line.isNotNull() & line.rlike(rf"\A[^,]*{_LEVEL_AND_CONTENT}")
 
 
 def entry_time(line: Column) -> Column:

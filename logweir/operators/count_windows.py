@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.times import floor_div
 from logweir.operators.arguments import require_positive
-from logweir.operators.ordering import SlicedOrder, position, running, sliced
+from logweir.operators.ordering import SlicedOrder, position, running, sliced, sliced_by
 from logweir.operators.totals import Totals, aggregates, contributions, max_of, of_partials, sum_of
 from logweir.storage import materialize
 
@@ -49,9 +49,9 @@ def fill_windows(
     """Total every window, full or not, continuing from the `latest_windows` of earlier rows if given."""
     require_positive(size=size)
     order = sliced(rows, order, keys)
-    shares = rows.select(
+    shares = order.with_slice(rows, "_order_slice").select(
         *keys,
-        order.slice.alias("_order_slice"),
+        "_order_slice",
         position(order.columns).alias("_position"),
         F.lit(1).cast("bigint").alias(_ARRIVALS),
         F.lit(True).alias(_IS_NEW),
@@ -60,7 +60,7 @@ def fill_windows(
     if carried is not None:
         # A carried window stands for all earlier arrivals of its key. Having no slice, it sorts first.
         shares = shares.unionByName(carried.withColumn(_IS_NEW, F.lit(False)), allowMissingColumns=True)
-    by_position = SlicedOrder(["_position"], F.col("_order_slice"))
+    by_position = sliced_by(F.col("_order_slice"), ["_position"])
     return (
         running(shares, by_position, {_ARRIVALS: sum_of(_ARRIVALS)}, keys)
         .groupBy(*keys, floor_div(F.col(_ARRIVALS) - 1, size).alias("window_index"))

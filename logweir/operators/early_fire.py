@@ -8,21 +8,24 @@ After each row a group, which is a key and a window, fires in this order:
   between the time of the group's first row and the window's end;
 * ``final``, once the clock reaches the window's end.
 
-Firing resets nothing. Each row can work out its own firings from its running totals, the clock it met and the clock
-that the group's next row met, so no task ever steps through a whole window.
+Firing resets nothing.
+
+No task steps through a window. A group is cut into runs of consecutive rows with no tick between them, and each run
+works out its own firings from its running totals, the clock it met and the clock that the next run met.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.times import BEFORE_ALL_TIME, END_OF_TIME, floor_div, window_start
+from logweir.functions.times import BEFORE_ALL_TIME, END_OF_TIME, floor_div_sql, window_start
 from logweir.operators.arguments import require_positive
 from logweir.operators.lateness import arrived_after, with_closings
-from logweir.operators.ordering import SlicedOrder, position, running, sliced, with_clock
-from logweir.operators.totals import Totals, contributions, count_rows, max_of, min_of, of_partials
+from logweir.operators.ordering import SlicedOrder, position, running, sliced, sliced_by, with_clock
+from logweir.operators.ranges import explode_range
+from logweir.operators.totals import Totals, aggregates, contributions, count_rows, max_of, min_of, of_partials
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,6 +42,19 @@ class EarlyFiring:
     def __post_init__(self):
         require_positive(size_ms=self.size_ms, every_rows=self.every_rows, every_ms=self.every_ms)
 
+    @property
+    def group(self) -> list[str]:
+        return [*self.keys, "window_start_ms"]
+
+    @property
+    def reported(self) -> Totals:
+        return {"row_count": count_rows(), **self.totals}
+
+    @property
+    def needs_single_rows(self) -> bool:
+        """A count firing inside a longer run knows its row count, but no other total."""
+        return self.every_rows is not None and bool(self.totals)
+
 
 def early_fire(rows: DataFrame, order: SlicedOrder | Sequence[str], firing: EarlyFiring) -> DataFrame:
     """Replay stored rows; the end of input closes every window.
@@ -70,109 +86,150 @@ def track_groups(
     clock_after: int = END_OF_TIME,
     clock_per_row: bool = True,
 ) -> DataFrame:
-    """Each counted row with the firings that follow it, as input for `fired` and `open_groups`.
+    """Each run with the firings that it causes, as input for `fired` and `open_groups`.
 
     A stream passes the `open_groups` of its previous batch and the clock on either side of this one. Without
     ``clock_per_row`` the clock stands still until the rows have all been taken in.
     """
-    order = sliced(rows, order)
-    totals = {"row_count": count_rows(), **firing.totals}
-    time, clock = F.col("_time"), F.col("_clock")
-    by_position = SlicedOrder(["_position"], F.col("_order_slice"))
-    arrivals = rows.where(F.col(firing.time_ms).isNotNull()).select(
+    rows = rows.dropna(subset=[firing.time_ms])
+    if clock_per_row or firing.needs_single_rows:
+        rows = sliced(rows, order).with_slice(rows, "_order_slice")
+    else:
+        rows = rows.withColumn("_order_slice", F.lit(0))
+    by_position = sliced_by(F.col("_order_slice"), ["_position"])
+    arrivals = rows.select(
         *firing.keys,
-        order.slice.alias("_order_slice"),
-        position(order.columns).alias("_position"),
+        "_order_slice",
+        position(order.columns if isinstance(order, SlicedOrder) else order).alias("_position"),
         F.col(firing.time_ms).cast("bigint").alias("_time"),
-        *contributions(totals),
+        *contributions(firing.reported),
     )
     if clock_per_row:
-        arrivals = with_clock(arrivals, time, by_position, "_clock")
-        arrivals = arrivals.withColumn("_clock", F.greatest(clock, F.lit(clock_before)))
+        arrivals = with_clock(arrivals, F.col("_time"), by_position, "_clock")
+    clock = f"greatest(_clock, {clock_before}L)"
+    counted = arrivals.withColumns(
+        {
+            "_clock": F.expr(clock) if clock_per_row else F.lit(BEFORE_ALL_TIME),
+            "window_start_ms": window_start(F.col("_time"), firing.size_ms),
+        }
+    ).where(f"{floor_div_sql(clock, firing.size_ms)} <= {floor_div_sql('_time', firing.size_ms)}")
+
+    # A carried group is a run without new rows. Having no position, it sorts first.
+    earlier = None if carried is None else carried.selectExpr("*", f"{clock_before}L AS _clock", "0 AS _new_rows")
+    if firing.needs_single_rows:
+        runs = _single_row_runs(counted, earlier, by_position, firing)
     else:
-        arrivals = arrivals.withColumn("_clock", F.lit(BEFORE_ALL_TIME))
+        runs = _longest_runs(counted, earlier, firing)
+    return _with_tallies(runs, firing, clock_after)
 
-    is_open = floor_div(F.greatest(clock, F.lit(clock_before)), firing.size_ms) <= floor_div(time, firing.size_ms)
-    counted = arrivals.where(is_open).withColumns(
-        {"window_start_ms": window_start(time, firing.size_ms), "_first": F.struct("_position", "_time")}
-    )
-    if carried is not None:
-        # A carried group stands for all its earlier rows. Having no slice, it sorts first.
-        counted = counted.unionByName(carried.withColumn("_clock", F.lit(clock_before)), allowMissingColumns=True)
-    so_far = {**of_partials(totals), "_first": min_of("_first"), "_clock": max_of(clock)}
-    group = [*firing.keys, "window_start_ms"]
-    progress = running(counted, by_position, so_far, group, upcoming={"_next_clock": clock})
-    return _with_firing_range(progress, firing, clock_after)
-
-
-def _with_firing_range(progress: DataFrame, firing: EarlyFiring, clock_after: int) -> DataFrame:
-    """Number the firings that follow each row: ``_from_index`` to ``_to_index``."""
-    is_new, is_last = F.col("_order_slice").isNotNull(), F.col("_next_clock").isNull()
-    window_end = F.try_add("window_start_ms", F.lit(firing.size_ms))
-    closes = is_last if clock_after == END_OF_TIME else is_last & F.coalesce(window_end <= clock_after, F.lit(False))
-    zero = F.lit(0).cast("bigint")
-
-    def ticks_passed(clock: Column) -> Column:
-        if firing.every_ms is None:
-            return zero
-        first_time = F.col("_first._time")
-        reached = F.greatest(first_time, F.least(clock, window_end) - 1)
-        return floor_div(reached, firing.every_ms) - floor_div(first_time, firing.every_ms)
-
-    counts, fires_count = zero, F.lit(False)
-    if firing.every_rows is not None:
-        counts = floor_div(F.col("row_count"), firing.every_rows)
-        fires_count = is_new & (F.col("row_count") % firing.every_rows == 0)
-    next_clock = F.when(is_last, F.lit(clock_after)).otherwise(F.greatest("_clock", "_next_clock"))
-    steps = progress.select(
-        *firing.keys,
-        "window_start_ms",
-        window_end.alias("window_end_ms"),
-        "row_count",
-        *firing.totals,
-        "_first",
-        counts.alias("_counts"),
-        fires_count.alias("_fires_count"),
-        F.when(is_new & (F.col("row_count") == 1), 0).otherwise(ticks_passed(F.col("_clock"))).alias("_ticks_before"),
-        ticks_passed(next_clock).alias("_ticks_after"),
-        closes.alias("_closes"),
-        (is_last & ~closes).alias("_stays_open"),
+
+def _after(earlier: DataFrame | None, runs: DataFrame) -> DataFrame:
+    return runs if earlier is None else runs.unionByName(earlier, allowMissingColumns=True)
+
+
+def _single_row_runs(counted: DataFrame, earlier: DataFrame | None, order: SlicedOrder, firing: EarlyFiring) -> DataFrame:
+    """Every row as a run of its own."""
+    first = F.struct("_position", "_time") if firing.every_ms else F.col("_time")
+    so_far = {**of_partials(firing.reported), "_time": min_of(first), "_clock": max_of("_clock")}
+    rows = _after(earlier, counted.withColumn("_new_rows", F.lit(1)))
+    runs = running(rows, order, so_far, firing.group, upcoming={"_next_clock": F.col("_clock")})
+    return runs.withColumn("_time", F.col("_time._time")) if firing.every_ms else runs
+
+
+def _longest_runs(counted: DataFrame, earlier: DataFrame | None, firing: EarlyFiring) -> DataFrame:
+    """All rows between two ticks as one run, so that a group of any size has hardly more runs than ticks."""
+    totals = of_partials(firing.reported)
+    last_tick = F.expr(floor_div_sql("_clock - 1", firing.every_ms)) if firing.every_ms else F.lit(0)
+    runs = counted.groupBy(*firing.group, last_tick.alias("_last_tick")).agg(
+        *aggregates(totals),
+        F.expr("count(*) AS _new_rows"),
+        F.expr("min(_clock) AS _clock"),
+        F.expr("min_by(_time, _position) AS _time"),
+        *(F.min_by(name, "_position").alias(f"_head_{name}") for name in totals),
     )
-    return steps.withColumns(
+    in_order = Window.partitionBy(*firing.group).orderBy("_last_tick")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    runs = _after(earlier, runs).withColumns(
         {
-            "_from_index": F.col("_counts") + F.col("_ticks_before") + (~F.col("_fires_count")).cast("int"),
-            "_to_index": F.col("_counts") + F.col("_ticks_after") + F.col("_closes").cast("int"),
+            **{name: total.merge(total.value).over(so_far) for name, total in totals.items()},
+            "_time": F.first("_time").over(so_far),
+            "_clock": F.max("_clock").over(so_far),
+            "_next_clock": F.lead("_clock").over(in_order),
         }
     )
+    if not firing.keys or not firing.every_ms:
+        return runs
+
+    # Other keys may have moved the clock past ticks before a group began. Those fire right after its first row.
+    def run(new_rows: str, next_clock: str, prefix: str = "") -> str:
+        values = ", ".join(f"`{prefix}{name}` AS `{name}`" for name in totals)
+        return f"struct({new_rows} AS _new_rows, {next_clock} AS _next_clock, {values})"
+
+    head_and_rest = f"array({run('1L', '_clock', '_head_')}, {run('_new_rows - 1', '_next_clock')})"
+    needs_split = f"row_count > 1 AND row_count = _new_rows AND {_ticks_passed('_clock', firing)} > 0"
+    parts = F.expr(f"inline(if({needs_split}, {head_and_rest}, array({run('_new_rows', '_next_clock')})))")
+    return runs.select(*firing.group, "_time", "_clock", parts)
+
+
+def _window_end(firing: EarlyFiring) -> str:
+    return f"try_add(window_start_ms, {firing.size_ms})"
+
+
+def _ticks_passed(clock: str, firing: EarlyFiring) -> str:
+    """How many ticks of a group whose first row has ``_time`` a clock exceeds."""
+    if firing.every_ms is None:
+        return "0L"
+    reached = f"greatest(_time, least({clock}, {_window_end(firing)}) - 1)"
+    return f"({floor_div_sql(reached, firing.every_ms)} - {floor_div_sql('_time', firing.every_ms)})"
+
+
+def _with_tallies(runs: DataFrame, firing: EarlyFiring, clock_after: int) -> DataFrame:
+    """Add how many count firings and ticks a group has had before each run and after it, and whether it closes."""
+
+    def counts(row_count: str) -> str:
+        return f"({row_count}) DIV {firing.every_rows}" if firing.every_rows else "0L"
+
+    is_last = "_next_clock IS NULL"
+    has_ended = "true" if clock_after == END_OF_TIME else f"({_window_end(firing)} <= {clock_after}L) IS TRUE"
+    next_clock = f"if({is_last}, {clock_after}L, greatest(_clock, _next_clock))"
+    numbers = (
+        f"{counts('row_count - _new_rows')} AS _counts_before",
+        f"{counts('row_count')} AS _counts",
+        f"if(row_count = _new_rows, 0, {_ticks_passed('_clock', firing)}) AS _ticks_before",
+        f"{_ticks_passed(next_clock, firing)} AS _ticks",
+        f"{is_last} AND {has_ended} AS _closes",
+        f"{is_last} AND NOT {has_ended} AS _stays_open",
+    )
+    return runs.select(*firing.group, "_time", "row_count", *firing.totals, *map(F.expr, numbers))
 
 
 def fired(tracked: DataFrame, firing: EarlyFiring) -> DataFrame:
     """The firings of `track_groups`, with the columns of `early_fire`."""
-    indexes = F.when(F.col("_from_index") <= F.col("_to_index"), F.sequence("_from_index", "_to_index"))
-    tick_no = F.col("fire_index") - F.col("_counts")
-    is_count, is_final = tick_no == F.col("_ticks_before"), tick_no > F.col("_ticks_after")
-    tick = F.lit(None).cast("bigint")
+    ranges = tracked.selectExpr(
+        "*", "_counts_before + _ticks_before + 1 AS _first_index", "_counts + _ticks + int(_closes) AS _last_index"
+    )
+    may_be_long = firing.every_rows is not None and not firing.needs_single_rows
+    is_count, is_tick = "fire_index <= _counts + _ticks_before", "fire_index <= _counts + _ticks"
+    tick = "bigint(NULL)"
     if firing.every_ms is not None:
-        tick = (floor_div(F.col("_first._time"), firing.every_ms) + tick_no) * firing.every_ms
-    return tracked.withColumn("fire_index", F.explode(indexes)).select(
-        *firing.keys,
-        "window_start_ms",
-        "window_end_ms",
+        tick = f"({floor_div_sql('_time', firing.every_ms)} + fire_index - _counts) * {firing.every_ms}"
+    columns = (
+        f"{_window_end(firing)} AS window_end_ms",
         "fire_index",
-        F.when(is_count, "count").when(is_final, "final").otherwise("interval").alias("reason"),
-        F.when(~is_count & ~is_final, tick).alias("tick_ms"),
-        "row_count",
-        *firing.totals,
+        f"CASE WHEN {is_count} THEN 'count' WHEN {is_tick} THEN 'interval' ELSE 'final' END AS reason",
+        f"if(NOT {is_count} AND {is_tick}, {tick}, NULL) AS tick_ms",
+        f"if({is_count}, (fire_index - _ticks_before) * {firing.every_rows or 0}, row_count) AS row_count",
     )
+    firings = explode_range(ranges, "_first_index", "_last_index", "fire_index", may_be_long)
+    return firings.select(*firing.group, *map(F.expr, columns), *firing.totals)
 
 
 def open_groups(tracked: DataFrame, firing: EarlyFiring) -> DataFrame:
     """One row per group of `track_groups` that has not closed: all that its later rows need to know."""
-    return tracked.where("_stays_open").select(*firing.keys, "window_start_ms", "_first", "row_count", *firing.totals)
+    return tracked.where("_stays_open").select(*firing.group, "_time", "row_count", *firing.totals)
 
 
 def closing_firings(groups: DataFrame, clock: int, firing: EarlyFiring) -> DataFrame:
     """What `open_groups` still fire if the input ends with the clock at ``clock``."""
-    nothing = F.lit(None).cast("bigint")
-    progress = groups.withColumns({"_clock": F.lit(clock), "_next_clock": nothing, "_order_slice": nothing})
-    return fired(_with_firing_range(progress, firing, END_OF_TIME), firing)
+    runs = groups.selectExpr("*", f"{clock}L AS _clock", "bigint(NULL) AS _next_clock", "0 AS _new_rows")
+    return fired(_with_tallies(runs, firing, END_OF_TIME), firing)

@@ -5,35 +5,36 @@ cut into slices. Each slice is totalled, each is handed the totals of the slices
 the window function then runs per slice.
 """
 
+import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from logweir.functions.times import floor_div
 from logweir.operators.totals import Totals, aggregates, max_of, of_partials
 
 ROWS_PER_SLICE = 2_000_000
 MAX_SLICES = 65_536
 SLICES_PER_PARTITION = 8
-SAMPLES_PER_SLICE = 32
+SAMPLES_PER_SLICE = 16
 MIN_SAMPLES = 1024
-BLOCK_WIDTH = 4096
+BLOCK_BITS = 12
 
 _SLICE = "_slice"
 _IS_ROW = "_is_row"
-_BOUND_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_CUT_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class SlicedOrder:
-    """Columns that order rows, and a slice number that never falls along that order."""
+    """Columns that order rows. ``with_slice(rows, name)`` adds a slice number that never falls along that order."""
 
     columns: Sequence[str]
-    slice: Column
+    with_slice: Callable[[DataFrame, str], DataFrame]
 
 
 def position(columns: Sequence[str]) -> Column:
@@ -56,43 +57,52 @@ def sampled_order(
     The cuts are frozen into the plan, so recomputed tasks agree on them. They affect balance, never results, and
     serve any DataFrame that has the same columns. A known ``row_count`` saves counting.
     """
-    place = F.struct(*keys, position(columns).alias("_position"))
-    places = rows.select(place.alias("place"))
+    place = F.struct(*keys, *columns)
     if row_count is None:
         row_count = rows.count()
     if slices is None:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         slices = max(partitions * SLICES_PER_PARTITION, math.ceil(row_count / ROWS_PER_SLICE))
-    slices = max(1, min(slices, row_count, MAX_SLICES))
-    samples = max(slices * SAMPLES_PER_SLICE, MIN_SAMPLES)
-
-    tile = F.ntile(slices).over(Window.orderBy("place"))
-    cuts_json = (
-        places.sample(fraction=min(1.0, samples / max(row_count, 1)), seed=0)
-        .withColumn("tile", tile)
-        .where(F.col("tile") > 1)
-        .groupBy("tile")
-        .agg(F.min("place").alias("cut"))
-        .agg(F.to_json(F.sort_array(F.collect_list("cut")), _BOUND_FORMAT))
+    slices = min(slices, MAX_SLICES)
+    fraction = min(1.0, max(slices * SAMPLES_PER_SLICE, MIN_SAMPLES) / max(row_count, 1))
+
+    places = rows.select(place.alias("place"))
+    starts_slice = f"i > 0 AND i * {slices}L DIV size(sample) > (i - 1) * {slices}L DIV size(sample)"
+    cuts = (
+        places.sample(fraction=fraction, seed=0)
+        .selectExpr("sort_array(collect_list(place)) AS sample")
+        .select(F.explode(F.array("sample")).alias("sample"))
+        .select(F.to_json(F.expr(f"filter(sample, (place, i) -> {starts_slice})"), _CUT_FORMAT))
         .first()[0]
     )
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(places.schema["place"].dataType), _BOUND_FORMAT)
-    return SlicedOrder(columns, _count_at_or_below(cuts, place, slices))
+    return SlicedOrder(columns, partial(_search_cuts, place, ArrayType(places.schema[0].dataType), json.loads(cuts)))
 
 
-def _count_at_or_below(ascending: Column, value: Column, limit: int) -> Column:
-    """Binary search in an array of fewer than ``limit`` items."""
-    steps = F.lit([1 << bit for bit in reversed(range(max(1, (limit - 1).bit_length())))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found),
-    )
+def _search_cuts(place: Column, cuts_type: ArrayType, cuts: list, rows: DataFrame, name: str) -> DataFrame:
+    """Count the cuts at or before each row's place, by binary search.
+
+    The search is unrolled into one projection per step, each with just the cuts that it can probe. Unlike a loop in
+    a higher-order function, this stays in generated code.
+    """
+    steps = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+    probes = {
+        f"_cuts_{step}": F.from_json(F.lit(json.dumps(cuts[step - 1 :: 2 * step])), cuts_type, _CUT_FORMAT)
+        for step in steps
+    }
+    rows = rows.withColumns({name: F.lit(0), "_place": place, **probes})
+    for probe in probes:
+        rows = rows.withColumn(name, F.expr(f"2 * {name} + if(get({probe}, {name}) <= _place, 1, 0)"))
+    return rows.drop("_place", *probes)
+
+
+def sliced_by(slice_number: Column, columns: Sequence[str]) -> SlicedOrder:
+    """An order whose slice number is a plain expression."""
+    return SlicedOrder(columns, lambda rows, name: rows.withColumn(name, slice_number))
 
 
 def blocked_order(number: str, *tie_breakers: str) -> SlicedOrder:
     """Slices of fixed width, with no sampling, for a column whose values hardly repeat, such as window numbers."""
-    return SlicedOrder([number, *tie_breakers], floor_div(F.col(number), BLOCK_WIDTH))
+    return sliced_by(F.shiftright(number, BLOCK_BITS), [number, *tie_breakers])
 
 
 def sliced(rows: DataFrame, order: SlicedOrder | Sequence[str], keys: Sequence[str] = ()) -> SlicedOrder:
@@ -118,7 +128,7 @@ def running(
     upcoming = upcoming or {}
     partials = of_partials(totals)
     values = {name: total.value for name, total in totals.items()}
-    rows = rows.withColumns({_SLICE: order.slice, _IS_ROW: F.lit(True), **values, **upcoming})
+    rows = order.with_slice(rows, _SLICE).withColumns({_IS_ROW: F.lit(True), **values, **upcoming})
 
     across = Window.partitionBy(*keys).orderBy(_SLICE)
     earlier_slices = across.rowsBetween(Window.unboundedPreceding, -1)

@@ -63,7 +63,7 @@ def _middle_values(rows: DataFrame, group: Sequence[str], value: str, order: Seq
 
 def _rising_runs(rows: DataFrame, group: Sequence[str], value: str, order: Sequence[str]) -> DataFrame:
     slices = sampled_order(rows, order, group)
-    numbered = running(rows, slices, {"_place": count_rows()}, group, upcoming={"_next": F.col(value)})
+    numbered = running(rows, slices, {"_row_no": count_rows()}, group, upcoming={"_next": F.col(value)})
     run_ends = numbered.where(F.col("_next").isNull() | (F.col("_next") <= F.col(value)))
-    runs = running(run_ends, slices, {"_previous_end": max_of("_place")}, group, inclusive=False)
-    return runs.select(*group, (F.col("_place") - F.coalesce("_previous_end", F.lit(0))).alias("run_length"))
+    runs = running(run_ends, slices, {"_previous_end": max_of("_row_no")}, group, inclusive=False)
+    return runs.select(*group, (F.col("_row_no") - F.coalesce("_previous_end", F.lit(0))).alias("run_length"))

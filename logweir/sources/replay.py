@@ -30,8 +30,8 @@ class Replay:
         row_count = rows.count()
         if row_count:
             deliveries = max(min_deliveries, math.ceil(row_count / ROWS_PER_DELIVERY))
-            part = sampled_order(rows, order, slices=deliveries, row_count=row_count).slice
-            rows.withColumn("delivery", part).write.partitionBy("delivery").parquet(self._waiting)
+            parts = sampled_order(rows, order, slices=deliveries, row_count=row_count)
+            parts.with_slice(rows, "delivery").write.partitionBy("delivery").parquet(self._waiting)
         else:
             rows.write.parquet(f"{self._waiting}/delivery=0")
         names = [name for name in Location(self._spark, self._waiting).names() if name.startswith("delivery=")]

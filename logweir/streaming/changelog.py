@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.times import floor_div
 from logweir.logs.late_data import ARRIVAL, live_counts
 from logweir.logs.metrics import DEFAULT_RULE, MonitorRule
+from logweir.operators.ranges import explode_range
 from logweir.sinks.files import BatchTable
 from logweir.storage import cached
 from logweir.streaming.carry import Carry, start_carrying
 
-CHANGES_PER_TASK = 100_000
-
 
 def start_changelog(
     entries: DataFrame,
@@ -52,18 +50,10 @@ def start_changelog(
 
 
 def _unpublished_changes(windows: DataFrame) -> DataFrame:
-    """Spell out changes ``published + 1`` to ``due``, spreading a window with very many over several tasks."""
-    index, chunk = F.col("change_index"), F.col("chunk")
-    partitions = int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        windows.where(F.col("due") > F.col("published"))
-        .withColumn("chunk", F.explode(F.sequence(F.col("published") + 1, "due", F.lit(CHANGES_PER_TASK))))
-        .repartition(partitions, "window_start", "chunk")
-        .withColumn("change_index", F.explode(F.sequence(chunk, F.least("due", chunk + CHANGES_PER_TASK - 1))))
-        .select(
-            "window_start",
-            "change_index",
-            F.when(index % 2 == 1, "insert").otherwise("retract").alias("change_kind"),
-            (F.col("first_count") + floor_div(index - 1, 2)).alias("count"),
-        )
+    numbered = explode_range(windows.withColumn("next", F.col("published") + 1), "next", "due", "change_index")
+    return numbered.selectExpr(
+        "window_start",
+        "change_index",
+        "if(change_index % 2 = 1, 'insert', 'retract') AS change_kind",
+        "first_count + (change_index - 1) DIV 2 AS count",
     )
