@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from logweir.functions.times import DAY, window_start
 from logweir.operators.arguments import require_not_negative, require_positive
@@ -44,11 +45,11 @@ def tumble(
 
 def held_windows(state: DataFrame, size_ms: int, totals: Totals, keys: Sequence[str] = ()) -> DataFrame:
     """The open windows of a streaming `tumble`, from the rows that Spark's ``statestore`` source reads."""
-    buffers = state.schema["value"].dataType.names
-    if len(buffers) != len(totals):
-        raise ValueError(f"the saved state holds {len(buffers)} totals, not {len(totals)}")
-    windows = state.select(*(f"key.{key}" for key in keys), _unshifted_start(F.col("key.window"), size_ms), "value.*")
-    return windows.toDF(*keys, "window_start_ms", *totals)
+    # Spark names the saved totals after their functions, so two sums share a name. A cast renames them by position.
+    saved = zip(totals, state.schema["value"].dataType, strict=True)
+    values = F.col("value").cast(StructType([StructField(name, field.dataType) for name, field in saved]))
+    start = _unshifted_start(F.col("key.window"), size_ms)
+    return state.withColumn("value", values).select(*(f"key.{key}" for key in keys), start, "value.*")
 
 
 def _stream_shift(size_ms: int) -> int:

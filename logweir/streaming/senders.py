@@ -35,10 +35,10 @@ def start_retry_removal(
         kept = carry.added_to(spans).withColumn("is_new", is_new).where("is_new")
         output.append(ACCESS_LOG.check(kept.select("first.*", *message)), batch_id)
 
-        clock = carry.clock_after(batch, F.unix_millis("broker_ts"))
+        clock = carry.clock_after(batch, F.unix_micros("broker_ts"))
         recent = (
             carry.added_to(batch.select(*message, F.col("broker_ts").alias("last_seen")))
-            .where(F.unix_millis("last_seen") + within_ms >= clock)
+            .where(F.unix_micros(add_millis(F.col("last_seen"), within_ms)) >= clock)
             .groupBy(*message)
             .agg(F.max("last_seen").alias("last_seen"))
         )

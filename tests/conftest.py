@@ -51,3 +51,11 @@ def duck(tables):
 @pytest.fixture
 def feed(spark, tmp_path) -> Feed:
     return Feed(spark, tmp_path)
+
+
+@pytest.fixture
+def tiny_arrow_batches(spark):
+    """Make groups reach Python workers in several pieces."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
