@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.logs import alerts
 from logweir.logs.storms import storm_groups
 from logweir.logs.thresholds import host_thresholds
-from logweir.plans.log_tables import stored_entries
+from logweir.plans.inputs import stored_entries
 from logweir.sinks.files import write_table
 from logweir.sources.tables import ALERT_RULES
 from logweir.storage import new_folder

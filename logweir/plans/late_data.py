@@ -6,7 +6,7 @@ from logweir.logs import late_data
 from logweir.logs.parsing import parse_logs
 from logweir.operators.arguments import OnError
 from logweir.operators.ordering import sampled_order
-from logweir.plans.log_tables import stored_entries
+from logweir.plans.inputs import stored_entries
 from logweir.sinks.files import write_table
 from logweir.sources.tables import ACCESS_LOG
 from logweir.storage import new_folder

@@ -9,7 +9,7 @@ from logweir.learning.levels import classify_levels
 from logweir.learning.templates import assign_templates, learn_templates
 from logweir.learning.volumes import forecast_last_day
 from logweir.logs.metrics import DEFAULT_RULE
-from logweir.plans.log_tables import stored_entries
+from logweir.plans.inputs import stored_entries
 from logweir.sources.tables import ACCESS_LOG, ONCALL_INCIDENTS
 from logweir.storage import new_folder
 

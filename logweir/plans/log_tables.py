@@ -9,6 +9,7 @@ from logweir.logs.parsing import parse_logs
 from logweir.operators.arguments import OnError
 from logweir.operators.ordering import sampled_order
 from logweir.operators.sql import query_table
+from logweir.plans.inputs import stored_entries
 from logweir.sinks.bulk import read_bulk_files, write_bulk_files
 from logweir.sinks.files import write_lines, write_table
 from logweir.sources.tables import ACCESS_LOG
@@ -16,11 +17,6 @@ from logweir.sources.text_files import read_lines
 from logweir.storage import new_folder
 
 
-def stored_entries(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The entries of the stored log, leaving out whatever cannot be parsed."""
-    return parse_logs(ACCESS_LOG.load(spark, sf_dir), OnError.DROP)
-
-
 def log_error_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Errors per 5-second window, and whether there were more than five."""
     return metrics.as_metrics(metrics.error_counts(stored_entries(spark, sf_dir)))
