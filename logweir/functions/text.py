@@ -13,6 +13,12 @@ def comma_field(line: Column, number: int) -> Column:
     return leading if number == 1 else F.substring_index(leading, ",", -1)
 
 
+def last_comma_field(line: Column, number: int) -> Column:
+    """A quicker `comma_field` for a field after the first that is known to be followed by commas at most."""
+    rest = F.substr(line, F.length(F.substring_index(line, ",", number - 1)) + 2)
+    return F.when(line.endswith(","), comma_field(line, number)).otherwise(rest)
+
+
 def is_blank(text: Column) -> Column:
     """Null, empty, or only spaces, tabs and line breaks."""
     return text.isNull() | ~text.rlike(r"[^ \t\r\n]")
@@ -43,13 +49,6 @@ def mask_digits(text: Column) -> Column:
     return F.regexp_replace(text, r"\d+", "#")
 
 
-def position_uuid(partition: Column, offset: Column) -> Column:
-    """A topic position's 128 bits, spelled as a UUID: equal in every run and never shared by two messages."""
-    high, low = (F.lpad(F.hex(half.cast("bigint")), 16, "0") for half in (partition, offset))
-    groups = (high.substr(1, 8), high.substr(9, 4), high.substr(13, 4), low.substr(1, 4), low.substr(5, 12))
-    return F.concat_ws("-", *groups)
-
-
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row.
 

@@ -55,15 +55,16 @@ def day_start(day: Column) -> Column:
     return F.timestamp_millis(F.unix_date(day).cast("bigint") * DAY)
 
 
-def assume_utc(time: Column) -> Column:
-    """Read a zoneless ``timestamp_ntz`` as UTC."""
-    parts = (F.year(time), F.month(time), F.day(time), F.hour(time), F.minute(time))
-    return F.make_timestamp(*parts, F.date_part(F.lit("SECOND"), time), F.lit("UTC"))
+def utc_second(time: Column) -> Column:
+    """Read a zoneless ``timestamp_ntz`` as UTC, rounded down to the second."""
+    # Counted from before any date, because the cast rounds towards zero.
+    elapsed = (time - F.expr("TIMESTAMP_NTZ '0000-01-01 00:00:00'")).cast("bigint")
+    return F.timestamp_seconds(elapsed + F.expr("unix_seconds(TIMESTAMP '0000-01-01 00:00:00Z')"))
 
 
 def shaped_log_time(text: Column) -> Column:
     """The instant of text already known to match `LOG_TIME_SHAPE`; null unless it is a real date and time."""
-    return F.concat(text, F.lit("Z")).try_cast("timestamp")
+    return utc_second(text.try_cast("timestamp_ntz"))
 
 
 def parse_log_time(text: Column) -> Column:
@@ -78,5 +79,5 @@ def parse_iso_time(text: Column) -> Column:
 
 def format_log_time(time: Column) -> Column:
     """A timestamp's whole seconds in the log's format."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return F.timestamp_add("SECOND", F.unix_seconds(time), epoch).cast("string")

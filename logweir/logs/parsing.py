@@ -7,7 +7,7 @@ three fields is dropped; one with three fields and an invalid time is handled as
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.text import comma_field, is_blank, position_uuid, with_column_once
+from logweir.functions.text import comma_field, is_blank, last_comma_field, with_column_once
 from logweir.functions.times import LOG_TIME_SHAPE, shaped_log_time
 from logweir.operators.arguments import OnError
 
@@ -44,13 +44,12 @@ def parse_lines(lines: DataFrame, on_bad_time: OnError | str = OnError.FAIL) ->
     else:
         lines = with_column_once(lines, "event_time", time)
     entries = lines.where(F.col("event_time").isNotNull())
-    return entries.withColumns({"event_type": comma_field(line, 2), "content": comma_field(line, 3)}).drop("line")
+    return entries.withColumns({"event_type": comma_field(line, 2), "content": last_comma_field(line, 3)}).drop("line")
 
 
 def parse_logs(messages: DataFrame, on_bad_time: OnError | str = OnError.FAIL) -> DataFrame:
-    """`parse_lines` for topic messages, each with a ``uuid`` that a replay gives it again."""
-    uuid = position_uuid(F.col("partition_id"), F.col("msg_offset"))
-    return parse_lines(messages, on_bad_time).withColumn("uuid", uuid)
+    """`parse_lines` for topic messages. The ``uuid`` spells the topic position, so a replay gives it again."""
+    return parse_lines(messages, on_bad_time).withColumn("uuid", F.concat_ws("-", "partition_id", "msg_offset"))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from logweir.functions.times import DAY, window_start
 from logweir.operators.arguments import require_not_negative, require_positive
 from logweir.operators.totals import Totals, aggregates
 
-# Spark's watermark starts at the epoch and would drop any earlier row as late. Streams are therefore windowed
-# about this far in the future and moved back afterwards.
-_STREAM_SHIFT_MS = 10_000 * 365 * DAY
+# Spark's watermark starts at the epoch, would drop any earlier row as late, and cannot hold every 64-bit time. It is
+# therefore shown times held within this reach of the epoch, and moved on by as much.
+_WATERMARK_REACH_MS = 100_000 * 365 * DAY
 
 
 def tumble(
@@ -30,31 +30,25 @@ def tumble(
     be counted. Stored rows all count, whatever their order.
     """
     require_positive(size_ms=size_ms)
+    rows = rows.withColumn("window_start_ms", window_start(time_ms, size_ms))
     if not rows.isStreaming or delay_ms is None:
-        return rows.groupBy(*keys, window_start(time_ms, size_ms).alias("window_start_ms")).agg(*aggregates(totals))
+        return rows.groupBy(*keys, "window_start_ms").agg(*aggregates(totals))
 
     require_not_negative(delay_ms=delay_ms)
+    reach = _WATERMARK_REACH_MS - _WATERMARK_REACH_MS % size_ms
+    shown_time = F.timestamp_millis(F.least(F.greatest(time_ms, F.lit(-reach)), F.lit(reach)) + reach)
     return (
-        rows.withColumn("_shifted_time", F.timestamp_millis(time_ms + _stream_shift(size_ms)))
-        .withWatermark("_shifted_time", f"{delay_ms} milliseconds")
-        .groupBy(*keys, F.window("_shifted_time", f"{size_ms} milliseconds"))
+        rows.withColumn("_shown_time", shown_time)
+        .withWatermark("_shown_time", f"{delay_ms} milliseconds")
+        .groupBy(*keys, "window_start_ms", F.window("_shown_time", f"{size_ms} milliseconds"))
         .agg(*aggregates(totals))
-        .select(*keys, _unshifted_start(F.col("window"), size_ms), *totals)
+        .drop("window")
     )
 
 
-def held_windows(state: DataFrame, size_ms: int, totals: Totals, keys: Sequence[str] = ()) -> DataFrame:
+def held_windows(state: DataFrame, totals: Totals) -> DataFrame:
     """The open windows of a streaming `tumble`, from the rows that Spark's ``statestore`` source reads."""
     # Spark names the saved totals after their functions, so two sums share a name. A cast renames them by position.
     saved = zip(totals, state.schema["value"].dataType, strict=True)
     values = F.col("value").cast(StructType([StructField(name, field.dataType) for name, field in saved]))
-    start = _unshifted_start(F.col("key.window"), size_ms)
-    return state.withColumn("value", values).select(*(f"key.{key}" for key in keys), start, "value.*")
-
-
-def _stream_shift(size_ms: int) -> int:
-    return _STREAM_SHIFT_MS - _STREAM_SHIFT_MS % size_ms
-
-
-def _unshifted_start(window: Column, size_ms: int) -> Column:
-    return (F.unix_millis(window["start"]) - _stream_shift(size_ms)).alias("window_start_ms")
+    return state.withColumn("value", values).select("key.*", "value.*").drop("window")

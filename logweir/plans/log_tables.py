@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.times import HOUR, assume_utc
+from logweir.functions.times import HOUR, utc_second
 from logweir.logs import documents, loads, metrics, sketches
 from logweir.logs.parsing import parse_logs
 from logweir.operators.arguments import OnError
@@ -103,7 +103,7 @@ def count_window_error_share(spark: SparkSession, sf_dir: str) -> DataFrame:
 def events_error_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly error counts and alerts for ``events``, a table that is already typed."""
     events = spark.read.parquet(f"{sf_dir}/events.parquet").dropna(subset=["ts"])
-    time = assume_utc(F.col("ts")) if dict(events.dtypes)["ts"] == "timestamp_ntz" else F.col("ts")
+    time = utc_second(F.col("ts")) if dict(events.dtypes)["ts"] == "timestamp_ntz" else F.col("ts")
     rule = metrics.MonitorRule(window_ms=HOUR)
     return metrics.as_metrics(metrics.error_counts(events.withColumn("event_time", time), rule), rule)
 

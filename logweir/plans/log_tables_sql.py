@@ -2,8 +2,7 @@
 
 from logweir.plans.shared_sql import ARRIVAL, ENTRIES, LOG_TIME, floor_to, log_time
 
-UUID = """regexp_replace(printf('%016X%016X', partition_id, msg_offset),
-    '(.{8})(.{4})(.{4})(.{4})(.{12})', '\\1-\\2-\\3-\\4-\\5')"""
+UUID = "partition_id || '-' || msg_offset"
 
 _JUDGED = f"""
 judged AS (

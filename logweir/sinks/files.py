@@ -4,6 +4,8 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logweir.storage import Location
 
@@ -42,6 +44,15 @@ class BatchTable:
         """Store a batch and return its stored rows."""
         return write_table(rows, f"{self.path}/batch_id={batch_id}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All batches. The table exists once the stream has run its first batch."""
-        return spark.read.parquet(self.path).drop("batch_id")
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """All batches. Before the stream's first batch there is no table, unless a ``schema`` describes an empty one."""
+        if schema is None:
+            return spark.read.parquet(self.path).drop("batch_id")
+        if not Location(spark, self.path).exists():
+            return empty_table(spark, schema)
+        return spark.read.schema(schema).parquet(self.path).drop("batch_id")
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that the optimizer removes from unions and joins."""
+    return spark.range(0).select(F.lit(None).cast(StructType.fromDDL(schema)).alias("row")).select("row.*").limit(0)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir.operators.totals import Totals, aggregates
+from logweir.sinks.files import empty_table
 from logweir.storage import Snapshots, cached, scratch_scope
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -92,5 +93,5 @@ class KeyedTable:
     def _read_parts(self, spark: SparkSession, parts: dict[str, str]) -> DataFrame:
         paths = [f"{self.path}/{folder}/table_part={part}" for part, folder in parts.items()]
         if not paths:
-            return spark.createDataFrame([], self._schema).limit(0)
+            return empty_table(spark, self._schema)
         return spark.read.schema(self._schema).parquet(*paths)

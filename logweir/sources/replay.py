@@ -31,7 +31,9 @@ class Replay:
         if row_count:
             deliveries = max(min_deliveries, math.ceil(row_count / ROWS_PER_DELIVERY))
             parts = sampled_order(rows, order, slices=deliveries, row_count=row_count)
-            parts.with_slice(rows, "delivery").write.partitionBy("delivery").parquet(self._waiting)
+            writer = parts.with_slice(rows, "delivery").write.partitionBy("delivery")
+            # The copy is short-lived, so it is not worth the time to build dictionaries.
+            writer.option("parquet.enable.dictionary", False).parquet(self._waiting)
         else:
             rows.write.parquet(f"{self._waiting}/delivery=0")
         names = [name for name in Location(self._spark, self._waiting).names() if name.startswith("delivery=")]

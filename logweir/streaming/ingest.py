@@ -51,8 +51,9 @@ def start_file_ingest(
 
 def folder_totals(spark: SparkSession, output: str, rule: MonitorRule = DEFAULT_RULE) -> DataFrame:
     """What `start_file_ingest` has loaded from each source folder."""
-    entries, rejected = (BatchTable(f"{output}/{name}").read(spark) for name in ("entries", "rejected"))
-    counts = {"text_lines": F.count("*"), "entries": F.count("event_time"), "errors": F.count_if(rule.matches)}
+    entries = BatchTable(f"{output}/entries").read(spark, "source_file string, event_type string")
+    rejected = BatchTable(f"{output}/rejected").read(spark, "source_file string")
+    counts = {"text_lines": F.count("*"), "entries": F.count("event_type"), "errors": F.count_if(rule.matches)}
     return (
         entries.unionByName(rejected, allowMissingColumns=True)
         .groupBy("source_file")

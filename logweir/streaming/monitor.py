@@ -115,7 +115,7 @@ def window_metrics(windows: DataFrame, rule: MonitorRule = DEFAULT_RULE) -> Data
 def open_windows(spark: SparkSession, checkpoint: str, rule: MonitorRule = DEFAULT_RULE) -> DataFrame:
     """The windows that a monitor still holds, read from its saved state without disturbing it."""
     state = spark.read.format("statestore").load(f"{checkpoint}/metrics")
-    return _with_start(held_windows(state, rule.window_ms, _counts(rule))).select(
+    return _with_start(held_windows(state, _counts(rule))).select(
         "window_start",
         "entries",
         "errors",

@@ -70,7 +70,7 @@ def test_bulk_files_pair_each_action_with_its_document(spark, feed):
     metrics = frame(spark, [(str(at(0)), 5000, 6)], "time string, interval bigint, count bigint")
     write_bulk_files(detail_documents(as_details(entries)).union(metric_documents(metrics)).coalesce(1), feed.output)
     (path,) = Path(feed.output).glob("part-*")
-    uuid = "00000000-0000-0000-0000-000000000000"
+    uuid = "0-0"
     assert [json.loads(line) for line in path.read_text().splitlines()] == [
         {"index": {"_index": "access_log", "_type": "logs", "_id": uuid}},
         {"content": 'a "b"\n', "time": "2025-03-03T00:00:01.000Z", "type": "", "uuid": uuid},
