@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,18 @@ from logweir.plans.catalog import ready_made_queries
 from logweir.session import build_session
 from logweir.sinks.files import BatchTable, write_table
 from logweir.sources.tables import INDEX_MAPPINGS, INT_ELEMENTS, PAYLOAD_LINES, TIMED_EVENTS, Table
+from logweir.sources.text_files import read_text_feed
 from logweir.storage import scratch_scope
 from logweir.streaming.count_windows import start_count_windows, start_two_stage_count_windows
 from logweir.streaming.early_fire import finish_early_fire, start_early_fire
 from logweir.streaming.ingest import start_file_ingest
 from logweir.streaming.monitor import open_windows, run_monitor
-from logweir.streaming.payload_windows import finish_payload_windows, start_payload_windows
+from logweir.streaming.payload_windows import (
+    finish_corrections,
+    finish_payload_windows,
+    start_corrections,
+    start_payload_windows,
+)
 from logweir.streaming.runner import wait_for
 from logweir.streaming.search_delivery import run_topic_to_search
 
@@ -43,14 +50,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _monitor(spark: SparkSession, args: Arguments) -> None:
-    """Store details, error counts and alerts for the message files that arrive in a folder."""
-    run_monitor(spark, args.source, args.output, args.checkpoint, _rule(args), args.on_error, args.interval)
+    """Store details, error counts and alerts. The source is kafka://servers/topic or a folder of message files."""
+    locations = args.source, args.output, args.checkpoint
+    run_monitor(spark, *locations, _rule(args), args.on_error, args.interval, args.batch_limit)
 
 
 def _deliver(spark: SparkSession, args: Arguments) -> None:
-    """Deliver detail and metric documents from a topic to a search cluster."""
-    endpoints = args.servers, args.topic, args.search_url
-    run_topic_to_search(spark, *endpoints, args.checkpoint, _rule(args), args.on_error, args.interval)
+    """Deliver detail and metric documents to a search cluster."""
+    locations = args.source, args.search_url, args.checkpoint
+    run_topic_to_search(spark, *locations, _rule(args), args.on_error, args.interval, args.batch_limit)
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -92,10 +100,13 @@ def _count_windows(spark: SparkSession, args: Arguments) -> None:
 
 def _payload_windows(spark: SparkSession, args: Arguments) -> None:
     """Report payload size and line count per timestamp of the timed text feed."""
-    lines = PAYLOAD_LINES.stream(spark, args.source)
-    wait_for(start_payload_windows(lines, args.output, args.checkpoint, args.window_ms, args.on_error, args.interval))
+    lines = read_text_feed(spark, args.source) if args.format == "text" else PAYLOAD_LINES.stream(spark, args.source)
+    start, finish = start_payload_windows, finish_payload_windows
+    if args.allowed_ms is not None:
+        start, finish = partial(start_corrections, allowed_ms=args.allowed_ms), finish_corrections
+    wait_for(start(lines, args.output, args.checkpoint, args.window_ms, on_error=args.on_error, interval=args.interval))
     if args.finish:
-        finish_payload_windows(spark, args.output, args.checkpoint)
+        finish(spark, args.output, args.checkpoint)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
@@ -125,7 +136,7 @@ def _rule(args: Arguments) -> MonitorRule:
 
 
 def _parser() -> argparse.ArgumentParser:
-    paths, stream, rule, errors, ending = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    paths, stream, rule, errors, limit, ending = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     paths.add_argument("--source", required=True, help="where the input is")
     paths.add_argument("--output", required=True, help="folder for the results")
     stream.add_argument("--checkpoint", required=True, help="folder for the job's progress and state")
@@ -136,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     rule.add_argument("--threshold", type=int, default=DEFAULT_RULE.threshold, help="highest count without an alert")
     rule.add_argument("--delay-ms", type=int, default=DEFAULT_RULE.delay_ms, help="tolerated disorder")
     errors.add_argument("--on-error", choices=[mode.value for mode in OnError], default=OnError.FAIL.value)
+    limit.add_argument("--batch-limit", type=int, help="most messages of a topic, or files of a folder, in one batch")
     ending.add_argument("--finish", action="store_true", help="with --once: the input has ended, so close all windows")
 
     parser = argparse.ArgumentParser(prog="logweir", description=__doc__)
@@ -146,13 +158,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser.add_argument
 
-    command("monitor", _monitor, paths, stream, rule, errors)
+    command("monitor", _monitor, paths, stream, rule, errors, limit)
     command("backfill", _backfill, paths, rule)
     command("ingest-files", _ingest_files, paths, stream)
 
-    option = command("deliver", _deliver, stream, rule)
-    option("--servers", required=True, help="broker addresses, as host:port,...")
-    option("--topic", default="access_log")
+    option = command("deliver", _deliver, stream, rule, limit)
+    option("--source", required=True, help="kafka://servers/topic, or a folder of message files")
     option("--search-url", required=True)
     option("--on-error", choices=[OnError.FAIL.value, OnError.DROP.value], default=OnError.FAIL.value)
 
@@ -173,6 +184,8 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("payload-windows", _payload_windows, paths, stream, errors, ending)
     option("--window-ms", type=int, default=WINDOW_MS)
+    option("--allowed-ms", type=int, help="keep closed windows this much longer and fire again for each late line")
+    option("--format", choices=["parquet", "text"], default="parquet")
 
     option = command("sql", _sql, paths)
     option("--table", required=True, help="the name that the statement uses")

@@ -39,7 +39,9 @@ def known_level() -> Column:
 def train_level_model(entries: DataFrame) -> PipelineModel:
     """Fit naive Bayes to the entries of known level: one pass, and a model whose size does not grow with the log."""
     label = F.array_position(F.lit(LEVELS), known_level()) - 1
-    examples = entries.select("content", label.alias("label"), F.lit(1.0).alias("weight")).dropna()
+    # Messages that differ only in numbers which no token keeps become one weighted example.
+    alike = F.regexp_replace("content", r"\d(?:\d{3,}|\d*(?=[a-z]))", "0000")
+    examples = entries.groupBy(alike.alias("content"), label.alias("label")).agg(F.count("*").alias("weight")).dropna()
     # An empty example per level smooths the priors and keeps the labels in place if a level never occurs.
     priors = entries.sparkSession.range(len(LEVELS), numPartitions=1).select(F.lit(""), "id", F.lit(0.5))
     pipeline = Pipeline(

@@ -14,34 +14,29 @@ from logweir.storage import materialize
 
 PARAMETER = "<*>"
 
-_WORD = r"[\p{L}\p{M}\p{N}_]++"
-# Stands for a word with a digit while patterns are split into words.
-_NUMBER = "0"
+_WORD = r"[\p{L}\p{M}\p{N}_]+"
 
 
 def message_pattern(content: Column) -> Column:
-    """A message with its white space evened out and every word that has a digit replaced by the same one."""
-    evened = F.trim(F.regexp_replace(content, r"\s++", " "))
-    return F.regexp_replace(evened, rf"(?<![\p{{L}}\p{{M}}_])[\p{{L}}\p{{M}}_]*+(?=\p{{N}}){_WORD}", _NUMBER)
+    """A message with every number replaced by 0. This is all that is computed per entry."""
+    return F.regexp_replace(content, r"\d+", "0")
 
 
 def learn_templates(entries: DataFrame, min_variants: int = 4) -> DataFrame:
     """One row per distinct ``pattern``: its ``template``, the ``template_id`` and its number of ``entries``."""
     require_positive(min_variants=min_variants)
     counted = entries.groupBy(message_pattern(F.col("content")).alias("pattern")).agg(F.count("*").alias("entries"))
+    text = F.trim(F.regexp_replace("pattern", r"\s+", " "))
+    words = F.transform(
+        F.regexp_extract_all(text, F.lit(_WORD), 0), lambda word: F.when(word.contains("0"), PARAMETER).otherwise(word)
+    )
     patterns = materialize(
-        counted.withColumns(
-            {
-                "pattern_id": F.unhex(F.md5("pattern")),
-                "words": F.regexp_extract_all("pattern", F.lit(_WORD), 0),
-                "gaps": F.split("pattern", _WORD),
-            }
-        )
+        counted.withColumns({"pattern_id": F.unhex(F.md5("pattern")), "words": words, "gaps": F.split(text, _WORD)})
     )
     parameters = _parameter_places(patterns, min_variants)
 
     def spelled(word: Column, place: Column) -> Column:
-        is_parameter = (word == _NUMBER) | F.array_contains("places", place)
+        is_parameter = F.array_contains("places", place)
         return F.concat(F.when(is_parameter, PARAMETER).otherwise(word), F.get("gaps", place + 1))
 
     template = F.concat(F.get("gaps", 0), F.array_join(F.transform("words", spelled), ""))

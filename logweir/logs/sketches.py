@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from logweir.functions.text import mask_digits
 from logweir.functions.times import DAY, HOUR, floor_time, utc_day
 from logweir.logs.metrics import DEFAULT_RULE, MonitorRule
-from logweir.operators.arguments import require_positive
 
 # 2**14 registers: at most 16 KB per sketch, with a standard error under 1%.
 DISTINCT_PRECISION = 14
@@ -14,6 +13,9 @@ DISTINCT_PRECISION = 14
 # A quantile's rank is off by at most 1/2000 of the rows.
 QUANTILE_ACCURACY = 2000
 
+# Spark cuts a ranking short in every task, before the shuffle, only if it has at most 1000 places.
+MAX_COUNTERS = 998
+
 
 def hourly_sketches(entries: DataFrame, rule: MonitorRule = DEFAULT_RULE) -> DataFrame:
     """Per hour: the exact number of errors, and HyperLogLog sketches of their hosts and messages."""
@@ -63,7 +65,8 @@ def update_pattern_summary(
     A pattern's ``estimate`` is never too high, and too low by at most ``day_errors / counters`` (Agarwal et al.,
     "Mergeable Summaries", 2012). One more row per day, with a null pattern, holds the exact total.
     """
-    require_positive(counters=counters)
+    if not 0 < counters <= MAX_COUNTERS:
+        raise ValueError(f"counters must be between 1 and {MAX_COUNTERS}")
     pattern, estimate = F.col("pattern"), F.col("estimate")
     counts = entries.where(rule.matches).select(
         utc_day(F.col("event_time")).alias("log_day"),

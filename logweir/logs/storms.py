@@ -41,21 +41,18 @@ def _with_runs(alerts: DataFrame, link_ms: int, rule: MonitorRule) -> DataFrame:
     """Fold the links in time: add ``run``, the first alert of the host's chain that an alert is in."""
     start_ms = F.unix_millis("window_start")
     order = blocked_order("window_no")
-    alerts = alerts.select("host", "window_start", floor_div(start_ms, rule.window_ms).alias("window_no"))
+    alerts = alerts.withColumn("window_no", floor_div(start_ms, rule.window_ms))
     spaced = running(alerts, order, {"previous_ms": max_of(start_ms)}, ["host"], inclusive=False)
     begins_run = F.col("previous_ms").isNull() | (start_ms - F.col("previous_ms") > link_ms)
     chained = running(spaced, order, {"start": max_of(F.when(begins_run, F.col("window_start")))}, ["host"])
-    return chained.select("host", "window_start", F.struct("start", "host").alias("run"))
+    return chained.select("host", "window_start", "errors", F.struct("start", "host").alias("run"))
 
 
 def _shared_messages(errors: DataFrame, alerts: DataFrame, rule: MonitorRule) -> DataFrame:
     """Link each run that shares a message in a window to the first such run, instead of to all the others."""
-    messages = materialize(
-        errors.select("host", rule.window_start, "content")
-        .distinct()
-        .join(alerts, ["host", "window_start"])
-        .select("window_start", "content", "run")
-    )
+    said = errors.select("host", rule.window_start, "content").distinct()
+    in_alerts = join_summary(said, alerts, ["host", "window_start"], ["content"], "errors", is_stored=True)
+    messages = materialize(in_alerts.select("window_start", "content", "run"))
     shared = (
         messages.groupBy("window_start", "content")
         .agg(F.min("run").alias("first_run"), F.count("*").alias("row_count"))

@@ -80,33 +80,53 @@ def arrived_after(order: Sequence[str], closing: str) -> Column:
     return F.coalesce(position(order) > F.col(closing), F.lit(False))
 
 
+def has_passed(clock: int, time_ms: Column, size_ms: int, delay_ms: int = 0) -> Column:
+    """Whether ``clock`` is at least ``delay_ms`` past the end of the window that holds a time."""
+    first_open = (clock - delay_ms) // size_ms * size_ms
+    return time_ms < first_open if first_open >= BEFORE_ALL_TIME else F.lit(False)
+
+
 def mark_late(
-    rows: DataFrame, time_ms: Column, order: Sequence[str], size_ms: int, delay_ms: int = 0, allowed_ms: int = 0
+    rows: DataFrame,
+    time_ms: Column,
+    order: Sequence[str],
+    size_ms: int,
+    delay_ms: int = 0,
+    allowed_ms: int = 0,
+    clock_before: int = BEFORE_ALL_TIME,
 ) -> DataFrame:
-    """Add ``arrival``: `ON_TIME` while the window is open, `LATE` for ``allowed_ms`` more, then `DROPPED`."""
+    """Add ``arrival``: `ON_TIME` while the window is open, `LATE` for ``allowed_ms`` more, then `DROPPED`.
+
+    A stream passes the highest time of its earlier batches as ``clock_before``.
+    """
     require_not_negative(allowed_ms=allowed_ms)
-    delays = {"_closed_by": delay_ms, "_expired_by": delay_ms + allowed_ms}
-    arrival = (
-        F.when(arrived_after(order, "_expired_by"), DROPPED)
-        .when(arrived_after(order, "_closed_by"), LATE)
-        .otherwise(ON_TIME)
-    )
+
+    def came_after(delay: int) -> Column:
+        return has_passed(clock_before, time_ms, size_ms, delay) | arrived_after(order, f"_passed_{delay}")
+
+    expiry_ms = delay_ms + allowed_ms
+    delays = {f"_passed_{delay}": delay for delay in (delay_ms, expiry_ms)}
+    arrival = F.when(came_after(expiry_ms), DROPPED).when(came_after(delay_ms), LATE).otherwise(ON_TIME)
     return with_closings(rows, time_ms, order, size_ms, delays).select(*rows.columns, arrival.alias("arrival"))
 
 
-def corrected_firings(marked: DataFrame, order: Sequence[str], totals: Totals, keys: Sequence[str]) -> DataFrame:
+def corrected_firings(
+    marked: DataFrame, order: Sequence[str], totals: Totals, keys: Sequence[str], carried: DataFrame | None = None
+) -> DataFrame:
     """Fire each group of `mark_late` rows once for its on-time rows, then again for every late row.
 
     ``keys`` must determine the window. Gives the keys, ``fire_index`` (from 1), ``reason`` and cumulative totals.
+    A stream passes each group's last firing so far as ``carried``; it is folded into the group's on-time firing.
     """
     late_at = F.when(F.col("arrival") == LATE, position(order))
-    firings = (
-        marked.where(F.col("arrival") != DROPPED)
-        .select(*keys, late_at.alias("_late_at"), *contributions(totals))
-        .groupBy(*keys, "_late_at")
-        .agg(*aggregates(of_partials(totals)))
+    shares = marked.where(F.col("arrival") != DROPPED).select(
+        *keys, late_at.alias("_late_at"), F.lit(1).alias("fire_index"), *contributions(totals)
     )
-    cumulative = running(materialize(firings), ["_late_at"], {"fire_index": count_rows(), **of_partials(totals)}, keys)
+    if carried is not None:
+        shares = shares.unionByName(carried, allowMissingColumns=True)
+    partials = of_partials(totals)
+    firings = shares.groupBy(*keys, "_late_at").agg(*aggregates({"fire_index": max_of("fire_index"), **partials}))
+    cumulative = running(materialize(firings), ["_late_at"], {"fire_index": sum_of("fire_index"), **partials}, keys)
     reason = F.when(F.col("_late_at").isNull(), ON_TIME).otherwise(LATE)
     return cumulative.select(*keys, "fire_index", reason.alias("reason"), *totals)
 

@@ -28,29 +28,36 @@ def _value_bytes(value: Column, kind: DataType) -> Column:
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], row_id: Sequence[str], group_size: str = "row_count"
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    row_id: Sequence[str],
+    group_size: str = "row_count",
+    how: str = "inner",
+    is_stored: bool = False,
 ) -> DataFrame:
-    """Inner-join ``rows`` to ``summary``, which has one row per key. Null keys match each other.
+    """Join ``rows`` to ``summary``, which has one row per key. ``how`` is inner or left. Null keys match each other.
 
-    The summary is stored and measured first. A small one is broadcast, so that the rows are not shuffled at all.
-    Otherwise the groups that its ``group_size`` column shows to be hot are spread over tasks by a hash of
-    ``row_id``, which gives a retried task the same rows again.
+    The summary is stored, unless it ``is_stored`` already, and measured. A small one is broadcast, so that the rows
+    are not shuffled at all. Otherwise the groups that its ``group_size`` column shows to be hot are spread over
+    tasks by a hash of ``row_id``, which gives a retried task the same rows again.
     """
-    summary = materialize(summary)
+    if not is_stored:
+        summary = materialize(summary)
     if fits_broadcast(summary):
-        return _join_on(rows, F.broadcast(summary), keys)
-    return _salted_join(rows, summary, keys, row_id, group_size)
-
-
-def _join_on(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+        summary = F.broadcast(summary)
+    else:
+        rows, summary = _salted(rows, summary, keys, row_id, group_size)
+        keys = [*keys, "_salt"]
     renamed = {key: f"_summary_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(summary.withColumnsRenamed(renamed), matches).drop(*renamed.values())
+    return rows.join(summary.withColumnsRenamed(renamed), matches, how).drop("_salt", *renamed.values())
 
 
-def _salted_join(
+def _salted(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], row_id: Sequence[str], group_size: str
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row one of its group's ``_salt`` values, and the summary a copy for each of them."""
     total = summary.agg(F.sum(group_size)).first()[0] or 0
     # Fewer than MAX_HOT_GROUPS groups can exceed this share, which bounds the broadcast below.
     share = max(ROWS_PER_TASK, total // MAX_HOT_GROUPS)
@@ -66,4 +73,4 @@ def _salted_join(
 
     spread = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*row_id), F.col("_salts")))
     copied = with_salts(summary).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return _join_on(spread.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"]).drop("_salt")
+    return spread.drop("_salts"), copied.drop("_salts")

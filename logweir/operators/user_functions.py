@@ -132,15 +132,14 @@ def process_windows(
         return map_sorted_groups(windows.repartition(partitions, *group), group, order, whole_window, function.schema)
 
     rows = rows.withColumn("window_start_ms", window_start(time_ms, size_ms))
-    sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows"))
-    too_large = F.col("_rows") > max_rows
-    if sizes.where(too_large).isEmpty():
+    oversized = materialize(rows.groupBy(*group).agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_rows))
+    if oversized.isEmpty():
         return in_tasks(rows)
     if function.apply_distributed is None:
         raise ValueError(f"a window has more than {max_rows} rows: raise max_rows or provide apply_distributed")
-    sized = join_summary(rows, sizes, group, order, "_rows")
-    large = function.apply_distributed(sized.where(too_large).drop("_rows"), group)
-    return in_tasks(sized.where(~too_large).drop("_rows")).unionByName(large)
+    sized = join_summary(rows, oversized, group, order, "_rows", how="left", is_stored=True)
+    large = function.apply_distributed(sized.where(F.col("_rows").isNotNull()).drop("_rows"), group)
+    return in_tasks(sized.where(F.col("_rows").isNull()).drop("_rows")).unionByName(large)
 
 
 def _joined(pieces: list[Columns]) -> Columns:

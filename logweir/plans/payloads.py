@@ -8,7 +8,7 @@ from logweir.operators.ordering import sampled_order
 from logweir.operators.user_functions import flat_map
 from logweir.sources.tables import PAYLOAD_LINES
 from logweir.storage import job_locations, new_folder
-from logweir.streaming.payload_windows import finish_payload_windows, start_payload_windows, volume_table
+from logweir.streaming import payload_windows
 from logweir.streaming.runner import replay_through
 
 
@@ -18,10 +18,10 @@ def payload_window_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     replay_through(
         PAYLOAD_LINES.load(spark, sf_dir),
         PAYLOAD_LINES.order,
-        lambda lines: start_payload_windows(lines, output, checkpoint, on_error=OnError.QUARANTINE),
+        lambda lines: payload_windows.start_payload_windows(lines, output, checkpoint, on_error=OnError.QUARANTINE),
     )
-    finish_payload_windows(spark, output, checkpoint)
-    return volume_table(output).read(spark)
+    payload_windows.finish_payload_windows(spark, output, checkpoint)
+    return payload_windows.volume_table(output).read(spark)
 
 
 def payload_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,3 +51,16 @@ def allowed_lateness_firings(spark: SparkSession, sf_dir: str) -> DataFrame:
     valid = payloads.parse_payloads(PAYLOAD_LINES.load(spark, sf_dir), OnError.DROP)
     firings = payloads.fire_with_lateness(valid, new_folder(spark, "dropped-lines").path)
     return firings.select("ts_ms", "fire_index", "reason", "row_count", "payload_size")
+
+
+def stream_allowed_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The firings of `allowed_lateness_firings`, appended by a streaming job as the lines arrive."""
+    output, checkpoint = job_locations(spark, "corrections")
+    replay_through(
+        PAYLOAD_LINES.load(spark, sf_dir),
+        PAYLOAD_LINES.order,
+        lambda lines: payload_windows.start_corrections(lines, output, checkpoint, on_error=OnError.DROP),
+    )
+    payload_windows.finish_corrections(spark, output, checkpoint)
+    firings = payload_windows.firing_table(output).read(spark)
+    return firings.select("ts_ms", "fire_index", "reason", "row_count", "payload_size")

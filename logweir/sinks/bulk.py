@@ -26,14 +26,13 @@ def write_bulk_files(documents: DataFrame, path: str) -> None:
 
 def read_bulk_files(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back as documents. Files are cut at action lines, so even one large file is read in parallel."""
-    records = spark.read.text(path, lineSep="\n" + _ACTION_START)
-    first_line = F.substring_index("value", "\n", 1)
-    action = F.when(first_line.startswith(_ACTION_START), first_line).otherwise(
-        F.concat(F.lit(_ACTION_START), first_line)
-    )
+    records = spark.read.text(path, lineSep="\n" + _ACTION_START).select(F.split("value", "\n").alias("lines"))
+    first_line = F.col("lines")[0]
+    cut_off = F.when(first_line.startswith(_ACTION_START), "").otherwise(_ACTION_START)
+    action = F.concat(cut_off, first_line)
     return records.select(
         F.from_json(action, "index struct<_index: string, _type: string, _id: string>").alias("action"),
-        F.substring_index(F.substring_index("value", "\n", 2), "\n", -1).alias("body"),
+        F.col("lines")[1].alias("body"),
     ).select(
         F.col("action.index._index").alias("target_index"),
         F.col("action.index._type").alias("doc_type"),

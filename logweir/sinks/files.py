@@ -41,7 +41,9 @@ class BatchTable:
     path: str
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch and return its stored rows."""
+        """Store a batch and return its stored rows. A new stream may not start over on another's batches."""
+        if batch_id == 0 and set(Location(rows.sparkSession, self.path).names()) - {"batch_id=0"}:
+            raise FileExistsError(f"{self.path} is already in use; a new checkpoint needs a new output folder")
         return write_table(rows, f"{self.path}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:

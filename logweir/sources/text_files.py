@@ -9,3 +9,18 @@ def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> Dat
     reader = spark.readStream if streaming else spark.read
     lines = reader.option("recursiveFileLookup", True).text(folder)
     return lines.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
+
+
+def read_text_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream text files as one feed, oldest file first. Pass each batch through `with_line_order`."""
+    lines = spark.readStream.option("recursiveFileLookup", True).text(folder)
+    block = F.struct(*(f"_metadata.{name}" for name in ("file_modification_time", "file_path", "file_block_start")))
+    return lines.select(block.alias("block"), F.col("value").alias("line"))
+
+
+def with_line_order(batch: DataFrame) -> DataFrame:
+    """Replace the ``block`` of a `read_text_feed` batch by ``seq``, which sorts the lines as they were written.
+
+    A task reads its blocks front to back, and does so again if it is retried, so its row ids keep that order.
+    """
+    return batch.select(F.struct("block", F.monotonically_increasing_id().alias("row")).alias("seq"), "line")

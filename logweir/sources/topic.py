@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.sources.tables import ACCESS_LOG
+
 
 def topic_options(servers: str, topic: str, messages_per_batch: int | None = None) -> dict[str, str]:
     """Reader options. A first run starts at the oldest message; later runs continue from their checkpoint."""
@@ -31,3 +33,14 @@ def read_topic(
     """Stream a topic's messages."""
     options = topic_options(servers, topic, messages_per_batch)
     return decode_records(spark.readStream.format("kafka").options(**options).load())
+
+
+def read_messages(spark: SparkSession, source: str, batch_limit: int | None = None) -> DataFrame:
+    """Stream log messages from ``kafka://servers/topic`` or from a folder of Parquet files.
+
+    ``batch_limit`` bounds a batch after an outage: in messages for a topic, in files for a folder.
+    """
+    if not source.startswith("kafka://"):
+        return ACCESS_LOG.stream(spark, source, batch_limit)
+    servers, _, topic = source.removeprefix("kafka://").partition("/")
+    return read_topic(spark, servers, topic, batch_limit)

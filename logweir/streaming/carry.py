@@ -40,13 +40,19 @@ class Carry:
 Step = Callable[[DataFrame, Carry, int], Carry]
 
 
-def start_carrying(stream: DataFrame, step: Step, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def start_carrying(
+    stream: DataFrame, step: Step, settings: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Run ``step(rows, carry, batch_id)`` on each batch. It stores its results and returns the next carry.
 
     The carry is saved beside the checkpoint after the results. A batch that is repeated after a crash thus either
     starts from the same carry again, or finds its own and has nothing left to do.
+
+    ``settings`` describes whatever gives the carry its meaning. A job does not resume under other settings.
     """
     saved = _carries(stream.sparkSession, checkpoint)
+    if (resumed := saved.latest()) and resumed["settings"] != settings:
+        raise ValueError(f"{checkpoint} belongs to a job with {resumed['settings']}, not with {settings}")
 
     def advance(rows: DataFrame, batch_id: int) -> None:
         last = saved.latest()
@@ -58,7 +64,7 @@ def start_carrying(stream: DataFrame, step: Step, checkpoint: str, interval: str
         carry = step(rows, _restore(rows.sparkSession, saved, last), batch_id)
         folder = saved.begin(batch_id)
         carry.rows.write.parquet(folder.path)
-        saved.publish(folder, {"schema": carry.rows.schema.jsonValue(), "clock": carry.clock})
+        saved.publish(folder, {"schema": carry.rows.schema.jsonValue(), "clock": carry.clock, "settings": settings})
         saved.release(keep={folder.name} if last is None else {folder.name, last["folder"]})
 
     return start_batches(stream, advance, f"{checkpoint}/progress", interval)

@@ -46,7 +46,8 @@ def start_changelog(
         output.append(_unpublished_changes(windows), batch_id)
         return Carry(windows.select("window_start", "in_time", "errors", F.col("due").alias("published")), clock)
 
-    return start_carrying(entries.select(*ARRIVAL, "event_time", "event_type"), step, checkpoint, interval)
+    settings = f"{rule.window_ms} ms windows of {rule.level} and a delay of {rule.delay_ms} ms"
+    return start_carrying(entries.select(*ARRIVAL, "event_time", "event_type"), step, settings, checkpoint, interval)
 
 
 def _unpublished_changes(windows: DataFrame) -> DataFrame:

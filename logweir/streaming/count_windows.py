@@ -33,7 +33,7 @@ def start_count_windows(
         output.append(full_windows(filled, size), batch_id)
         return Carry(latest_windows(filled, list(keys)))
 
-    return start_carrying(stream.withColumns(keys), step, checkpoint, interval)
+    return start_carrying(stream.withColumns(keys), step, f"windows of {size} by {list(keys)}", checkpoint, interval)
 
 
 def start_two_stage_count_windows(
@@ -62,4 +62,5 @@ def start_two_stage_count_windows(
         second = latest_windows(overall).select(F.struct("*").alias("overall"))
         return Carry(first.unionByName(second, allowMissingColumns=True))
 
-    return start_carrying(stream.withColumns(dict(keys)), step, checkpoint, interval)
+    settings = f"windows of {key_size} by {list(keys)}, then of {overall_size}"
+    return start_carrying(stream.withColumns(dict(keys)), step, settings, checkpoint, interval)

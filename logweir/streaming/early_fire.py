@@ -34,7 +34,8 @@ def start_early_fire(
         output.append(fired(tracked, firing), batch_id)
         return Carry(open_groups(tracked, firing), clock)
 
-    return start_carrying(stream, step, checkpoint, interval)
+    settings = f"{firing.size_ms} ms windows by {firing.group}, every {firing.every_rows} rows and {firing.every_ms} ms"
+    return start_carrying(stream, step, settings, checkpoint, interval)
 
 
 def finish_early_fire(spark: SparkSession, firing: EarlyFiring, output: BatchTable, checkpoint: str) -> None:

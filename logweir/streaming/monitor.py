@@ -14,7 +14,7 @@ from logweir.operators.arguments import OnError
 from logweir.operators.time_windows import held_windows, tumble
 from logweir.operators.totals import Totals, count_rows, count_where
 from logweir.sinks.files import BatchTable
-from logweir.sources.tables import ACCESS_LOG
+from logweir.sources.topic import read_messages
 from logweir.streaming.runner import start_batches, wait_for
 
 
@@ -40,9 +40,10 @@ def run_monitor(
     rule: MonitorRule = DEFAULT_RULE,
     on_bad_time: OnError | str = OnError.FAIL,
     interval: str | None = "5 seconds",
+    batch_limit: int | None = None,
 ) -> None:
-    """Monitor the message files that arrive in the folder ``source``."""
-    messages = ACCESS_LOG.stream(spark, source)
+    """Monitor a topic or a folder of message files; see `read_messages`."""
+    messages = read_messages(spark, source, batch_limit)
     wait_for(start_monitor(messages, MonitorStores.under(output), checkpoint, rule, on_bad_time, interval))
 
 

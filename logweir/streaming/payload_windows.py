@@ -1,23 +1,28 @@
-"""Payload volume per timestamp on the live text feed, under a clock that tolerates no disorder."""
+"""Payload volume per timestamp on the live text feed, under a clock that tolerates no disorder.
+
+The feed is a stream of the `PAYLOAD_LINES` table, or plain text files from `read_text_feed`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.times import floor_div
-from logweir.operators.arguments import OnError, require_positive
-from logweir.operators.lateness import ON_TIME, mark_late
+from logweir.functions.times import SECOND
+from logweir.operators.arguments import OnError, require_not_negative, require_positive
+from logweir.operators.lateness import DROPPED, LATE, ON_TIME, corrected_firings, has_passed, mark_late
 from logweir.operators.time_windows import tumble
 from logweir.operators.totals import contributions, of_partials
 from logweir.payloads import WINDOW_MS, invalid_lines, parse_payloads, volume
 from logweir.sinks.files import BatchTable
+from logweir.sinks.keyed_table import newest_rows
 from logweir.sources.tables import PAYLOAD_LINES
+from logweir.sources.text_files import with_line_order
 from logweir.storage import cached
 from logweir.streaming.carry import Carry, saved_carry, start_carrying
 
 
 def volume_table(output: str) -> BatchTable:
-    """Where the job stores ``ts_ms``, ``window_start_ms``, ``payload_size`` and ``row_count``."""
+    """Where `start_payload_windows` stores ``ts_ms``, ``window_start_ms``, ``payload_size`` and ``row_count``."""
     return BatchTable(f"{output}/volumes")
 
 
@@ -31,29 +36,75 @@ def start_payload_windows(
 ) -> StreamingQuery:
     """Store each timestamp's volume once, when a line at or past its window's end arrives. Later lines are dropped."""
     require_positive(size_ms=size_ms)
-    on_error = OnError(on_error)
-    time = F.col("ts_ms")
-    window_no = floor_div(time, size_ms)
+    on_error, time = OnError(on_error), F.col("ts_ms")
 
     def step(batch: DataFrame, carry: Carry, batch_id: int) -> Carry:
-        if on_error is OnError.QUARANTINE:
-            BatchTable(f"{output}/quarantine").append(invalid_lines(batch), batch_id)
-        payloads = cached(parse_payloads(batch, on_error).select("seq", "ts_ms", "payload_size"))
+        payloads = cached(_valid_lines(batch, on_error, output, batch_id).select("seq", "ts_ms", "payload_size"))
         clock = carry.clock_after(payloads, time)
-        kept = (
-            mark_late(payloads, time, PAYLOAD_LINES.order, size_ms)
-            .where((F.col("arrival") == ON_TIME) & (window_no >= carry.clock // size_ms))
-            .select("ts_ms", *contributions(volume()))
-        )
-        volumes = cached(tumble(carry.added_to(kept), time, size_ms, of_partials(volume()), ["ts_ms"]))
-        is_open = window_no >= clock // size_ms
-        volume_table(output).append(volumes.where(~is_open), batch_id)
-        return Carry(volumes.where(is_open), clock)
+        marked = mark_late(payloads, time, PAYLOAD_LINES.order, size_ms, clock_before=carry.clock)
+        kept = marked.where(F.col("arrival") == ON_TIME).select("ts_ms", *contributions(volume()))
+        volumes = tumble(carry.added_to(kept), time, size_ms, of_partials(volume()), ["ts_ms"])
+        is_closed = has_passed(clock, time, size_ms)
+        volume_table(output).append(volumes.where(is_closed), batch_id)
+        return Carry(volumes.where(~is_closed), clock)
 
-    return start_carrying(lines, step, checkpoint, interval)
+    return start_carrying(lines, step, f"{size_ms} ms windows", checkpoint, interval)
 
 
 def finish_payload_windows(spark: SparkSession, output: str, checkpoint: str) -> None:
     """Declare the end of input of a stopped job, which closes its last window. Resuming the job takes that back."""
     carry, batch_id = saved_carry(spark, checkpoint)
     volume_table(output).append(carry.rows, batch_id)
+
+
+def firing_table(output: str) -> BatchTable:
+    """Where `start_corrections` stores its `corrected_firings`."""
+    return BatchTable(f"{output}/firings")
+
+
+def start_corrections(
+    lines: DataFrame,
+    output: str,
+    checkpoint: str,
+    size_ms: int = WINDOW_MS,
+    allowed_ms: int = SECOND,
+    on_error: OnError | str = OnError.FAIL,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Fire each timestamp's volume when its window closes, and again for every line up to ``allowed_ms`` late.
+
+    A timestamp is forgotten after that, and its later lines go to ``output/dropped``.
+    """
+    require_positive(size_ms=size_ms)
+    require_not_negative(allowed_ms=allowed_ms)
+    on_error, time, order = OnError(on_error), F.col("ts_ms"), PAYLOAD_LINES.order
+
+    def step(batch: DataFrame, carry: Carry, batch_id: int) -> Carry:
+        payloads = cached(_valid_lines(batch, on_error, output, batch_id).drop("payload"))
+        clock = carry.clock_after(payloads, time)
+        marked = mark_late(payloads, time, order, size_ms, allowed_ms=allowed_ms, clock_before=carry.clock)
+        dropped = marked.where(F.col("arrival") == DROPPED).select("seq", "ts_ms", "line")
+        BatchTable(f"{output}/dropped").append(dropped, batch_id)
+
+        firings = cached(corrected_firings(marked, order, volume(), ["ts_ms"], carry.rows))
+        is_closed = has_passed(clock, time, size_ms)
+        just_closed = is_closed & ~has_passed(carry.clock, time, size_ms)
+        firing_table(output).append(firings.where(just_closed | (F.col("reason") == LATE)), batch_id)
+        latest = newest_rows(firings.where(~has_passed(clock, time, size_ms, allowed_ms)), ["ts_ms"], "fire_index")
+        return Carry(latest.withColumn("is_closed", is_closed), clock)
+
+    return start_carrying(lines, step, f"{size_ms} ms windows kept for {allowed_ms} ms", checkpoint, interval)
+
+
+def finish_corrections(spark: SparkSession, output: str, checkpoint: str) -> None:
+    """`finish_payload_windows` for `start_corrections`."""
+    carry, batch_id = saved_carry(spark, checkpoint)
+    firing_table(output).append(carry.rows.where(~F.col("is_closed")).drop("is_closed"), batch_id)
+
+
+def _valid_lines(batch: DataFrame, on_error: OnError, output: str, batch_id: int) -> DataFrame:
+    if "seq" not in batch.columns:
+        batch = with_line_order(batch)
+    if on_error is OnError.QUARANTINE:
+        BatchTable(f"{output}/quarantine").append(invalid_lines(batch), batch_id)
+    return parse_payloads(batch, on_error)

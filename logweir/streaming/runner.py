@@ -22,17 +22,15 @@ Queries = StreamingQuery | Sequence[StreamingQuery]
 MAX_PAUSE_SECONDS = 300
 
 
-def start_append(stream: DataFrame, path: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Append a stream to a Parquet table, exactly once."""
-    return _start(stream.writeStream.format("parquet").option("path", path), checkpoint, interval)
+def start_append(
+    stream: DataFrame, path: str, checkpoint: str, interval: str | None = None, file_format: str = "parquet"
+) -> StreamingQuery:
+    """Append a stream to a folder of files, exactly once. For ``"text"``, pass one column of lines."""
+    return _start(stream.writeStream.format(file_format).option("path", path), checkpoint, interval)
 
 
 def start_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], object],
-    checkpoint: str,
-    interval: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Call ``handle(rows, batch_id)`` for each batch. After a failure it gets the same batch again."""
 
@@ -40,7 +38,7 @@ def start_batches(
         with scratch_scope():
             handle(rows, batch_id)
 
-    return _start(stream.writeStream.outputMode(output_mode).foreachBatch(in_scope), checkpoint, interval)
+    return _start(stream.writeStream.foreachBatch(in_scope), checkpoint, interval)
 
 
 def stream_id(batch: DataFrame) -> str:

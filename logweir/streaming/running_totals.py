@@ -14,7 +14,7 @@ from logweir.sinks.keyed_table import KeyedTable
 from logweir.streaming.carry import Carry, saved_carry, start_carrying
 from logweir.streaming.runner import start_batches, stream_id
 
-PATTERN_COUNTERS = 1000
+PATTERN_COUNTERS = 500
 
 
 def daily_totals_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -84,7 +84,7 @@ def start_pattern_tracking(
         return Carry(update_pattern_summary(carry.rows, batch, counters, rule))
 
     errors = entries.where(rule.matches).select("event_time", "event_type", "content")
-    return start_carrying(errors, step, checkpoint, interval)
+    return start_carrying(errors, step, f"{counters} counters of {rule.level}", checkpoint, interval)
 
 
 def tracked_patterns(

@@ -8,7 +8,7 @@ from logweir.logs.metrics import DEFAULT_RULE, MonitorRule
 from logweir.logs.parsing import parse_logs
 from logweir.operators.arguments import OnError
 from logweir.sinks.search import HttpTransport, SearchSink
-from logweir.sources.topic import read_topic
+from logweir.sources.topic import read_messages
 from logweir.streaming.monitor import closed_windows, window_metrics
 from logweir.streaming.runner import run_with_restarts, start_batches
 
@@ -37,16 +37,15 @@ def start_search_delivery(
 
 def run_topic_to_search(
     spark: SparkSession,
-    servers: str,
-    topic: str,
+    source: str,
     search_url: str,
     checkpoint: str,
     rule: MonitorRule = DEFAULT_RULE,
     on_bad_time: OnError | str = OnError.FAIL,
     interval: str | None = "5 seconds",
-    messages_per_batch: int | None = None,
+    batch_limit: int | None = None,
 ) -> None:
     """Run the delivery, restarting it whenever the broker or the cluster has been away for too long."""
-    messages = read_topic(spark, servers, topic, messages_per_batch)
+    messages = read_messages(spark, source, batch_limit)
     sink = SearchSink(HttpTransport(search_url))
     run_with_restarts(lambda: start_search_delivery(messages, sink, checkpoint, rule, on_bad_time, interval))

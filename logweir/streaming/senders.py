@@ -44,7 +44,7 @@ def start_retry_removal(
         )
         return Carry(recent, clock)
 
-    return start_carrying(messages.where(F.col("line").isNotNull()), step, checkpoint, interval)
+    return start_carrying(messages.dropna(subset=["line"]), step, f"retries in {within_ms} ms", checkpoint, interval)
 
 
 def silence_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -77,4 +77,4 @@ def start_silence_watch(
         table.upsert(changes, stream_id(batch), batch_id)
         return Carry(gaps.where(F.col("resumed_at").isNull()).select("host", "last_seen"), clock)
 
-    return start_carrying(messages.select("host", "broker_ts"), step, checkpoint, interval)
+    return start_carrying(messages.select("host", "broker_ts"), step, f"gaps of {gap_ms} ms", checkpoint, interval)

@@ -6,7 +6,7 @@ import pytest
 
 from logweir.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import Feed
+from tests.support import Feed, session_setting
 
 
 @pytest.fixture(scope="session")
@@ -56,6 +56,5 @@ def feed(spark, tmp_path) -> Feed:
 @pytest.fixture
 def tiny_arrow_batches(spark):
     """Make groups reach Python workers in several pieces."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        yield

@@ -1,7 +1,8 @@
 """Helpers for building small inputs and comparing results."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -68,6 +69,16 @@ def cut(records: Sequence, *places: int) -> list[Sequence]:
     return [records[start:stop] for start, stop in zip((0, *places), (*places, len(records)))]
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting that is otherwise left at its default."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 class Feed:
     """A folder that a streaming job watches, with places for the job's output and checkpoint."""
 

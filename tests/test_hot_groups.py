@@ -10,19 +10,18 @@ from logweir.logs.parsing import parse_logs
 from logweir.operators import lookup, ranges
 from logweir.operators.components import connected_components
 from logweir.sources.tables import ACCESS_LOG, ALERT_RULES
-from tests.support import as_messages, assert_rows, at, frame, log_line, records_of
+from tests.support import as_messages, assert_rows, at, frame, log_line, records_of, session_setting
 
 
 @pytest.fixture
 def nothing_fits(spark, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookup, "ROWS_PER_TASK", 20)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield
 
 
 def test_a_summary_too_large_to_broadcast_spreads_its_hot_group(spark, nothing_fits):

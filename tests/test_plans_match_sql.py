@@ -79,6 +79,7 @@ EXPECTED = {
     payloads.payload_flat_map: payloads_sql.FIELD_RECORDS,
     payloads.payload_order_violations: payloads_sql.ORDER_VIOLATIONS,
     payloads.allowed_lateness_firings: payloads_sql.CORRECTED_FIRINGS,
+    payloads.stream_allowed_lateness: payloads_sql.CORRECTED_FIRINGS,
     index.table_sql_projection: index_sql.PEOPLE_PROJECTION,
     index.index_export_scan: index_sql.PEOPLE_DOCUMENTS,
     index.index_field_projection: index_sql.LOG_FIELDS,

@@ -17,7 +17,7 @@ from logweir.sinks.search import DocumentRejected, HttpTransport, SearchSink
 from logweir.sources.tables import ACCESS_LOG
 from logweir.streaming.runner import run_with_restarts
 from logweir.streaming.search_delivery import start_search_delivery
-from tests.support import as_messages, assert_rows, at, frame, log_line, records_of
+from tests.support import as_messages, assert_rows, at, frame, log_line, records_of, session_setting
 
 COUNTS = "key int, n bigint"
 
@@ -84,12 +84,9 @@ def test_one_bulk_file_can_be_read_by_many_tasks(spark, feed):
         "'i' AS target_index", "'t' AS doc_type", "string(id) AS doc_id", "to_json(struct(id AS index)) AS body"
     )
     write_bulk_files(documents, feed.output)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1001")
-    try:
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1001"):
         assert read_bulk_files(spark, feed.output).select(F.spark_partition_id()).distinct().count() > 20
         assert_rows(read_bulk_files(spark, feed.output), records_of(documents))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def scripted(*answers):

@@ -6,16 +6,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from logweir.logs.documents import readable_line
 from logweir.logs.parsing import parse_logs
 from logweir.plans.drills import CrashAfterAppend, Fault, UnreliableStore
 from logweir.sinks.files import BatchTable
-from logweir.sources.tables import ACCESS_LOG, PAYLOAD_LINES
+from logweir.sources.tables import ACCESS_LOG
 from logweir.streaming import ingest, senders
 from logweir.streaming.carry import saved_carry
 from logweir.streaming.changelog import start_changelog
 from logweir.streaming.monitor import MonitorStores, open_windows, run_monitor, start_monitor
-from logweir.streaming.payload_windows import finish_payload_windows, start_payload_windows, volume_table
-from logweir.streaming.runner import run_with_restarts, wait_for
+from logweir.streaming.runner import run_with_restarts, start_append, wait_for
 from logweir.streaming.running_totals import running_metric_table, start_running_metrics
 from tests.support import as_messages, assert_rows, at, cut, log_line
 
@@ -123,15 +123,20 @@ def test_routes_share_ids_and_an_empty_route_is_reported(spark, feed):
     assert errors.exceptAll(everything).isEmpty()
 
 
-def test_a_timestamps_volume_is_stored_once_when_its_window_closes(spark, feed):
-    lines = list(enumerate(["1000,ab", "1999,x", "1000,cde", "oops", "2000,y", "1000,late", "1999,late", "2000,z"]))
-    feed.run(
-        PAYLOAD_LINES,
-        cut(lines, 2, 6),
-        lambda stream: start_payload_windows(stream, feed.output, feed.checkpoint, on_error="quarantine"),
-    )
-    closed = [(1000, 0, 5, 2), (1999, 0, 1, 1)]
-    assert_rows(volume_table(feed.output).read(spark), closed)
-    assert_rows(BatchTable(f"{feed.output}/quarantine").read(spark), [(3, "oops", "missing_field")])
-    finish_payload_windows(spark, feed.output, feed.checkpoint)
-    assert_rows(volume_table(feed.output).read(spark), [*closed, (2000, 2000, 2, 2)])
+def test_a_stream_can_be_dumped_as_text(spark, feed):
+    def start(messages):
+        return start_append(parse_logs(messages).select(readable_line()), feed.output, feed.checkpoint, None, "text")
+
+    feed.run(ACCESS_LOG, [as_messages([log_line(1, content="a\nb")])], start)
+    assert_rows(spark.read.text(feed.output), [(r"[0-0] [2025-03-03 00:00:01.0] [error] [a\nb]",)])
+
+
+def test_a_job_does_not_resume_under_other_settings_or_start_over_on_an_old_output(spark, feed):
+    output, batches = BatchTable(feed.output), cut(as_messages(["a", "b"]), 1)
+    feed.run(ACCESS_LOG, batches, lambda stream: senders.start_retry_removal(stream, output, feed.checkpoint))
+    messages = ACCESS_LOG.stream(spark, feed.source)
+    with pytest.raises(ValueError, match="belongs to a job with retries in 60000 ms"):
+        senders.start_retry_removal(messages, output, feed.checkpoint, within_ms=5)
+    with pytest.raises(StreamingQueryException, match="already in use"):
+        wait_for(senders.start_retry_removal(messages, output, f"{feed.checkpoint}-new"))
+    assert output.read(spark).count() == 2
