@@ -51,13 +51,15 @@ def window_closings(
         .agg(*aggregates({**totals, **first_arrivals}))
     )
 
+    # The totals travel inside the marks. Both passes of `running` then need the same columns and share one scan.
     def mark(reach: int, closes: Mapping[str, Column]) -> Column:
-        arrivals = (closes.get(name, F.lit(None)).alias(name) for name in delays)
-        return F.struct((reach - F.col("window_no")).alias("_age"), F.lit(not closes).alias("_is_window"), *arrivals)
+        place = (reach - F.col("window_no")).alias("_age"), F.lit(not closes).alias("_is_window")
+        return F.struct(*place, *totals, *(closes.get(name, F.lit(None)).alias(name) for name in delays))
 
     marks = [mark(reach, {name: F.col(f"_first_from_{offset}")}) for name, offset, reach in reaches]
-    newest_first = windows.select(*keys, "window_no", *totals, F.inline(F.array(mark(0, {}), *marks)))
-    closings = running(newest_first, blocked_order("_age", "_is_window"), {name: min_of(name) for name in delays}, keys)
+    newest_first = windows.select(*keys, "window_no", F.inline(F.array(mark(0, {}), *marks)))
+    earliest = {name: min_of(name) for name in delays}
+    closings = running(newest_first, blocked_order("_age", "_is_window"), earliest, keys)
     return closings.where("_is_window").select(*keys, "window_no", *totals, *delays)
 
 

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from logweir.logs.sketches import MAX_COUNTERS, update_pattern_summary
 from logweir.plans import index, late_data, log_tables, payloads, windows
+from logweir.plans.inputs import stored_entries
 
 
 @pytest.fixture
@@ -62,3 +64,16 @@ def test_ordered_queries_stay_in_the_jvm_and_only_slice_totals_meet_in_one_task(
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
     for number in re.findall(r"^\((\d+)\) Exchange\n.*\nArguments: SinglePartition", plan, re.MULTILINE):
         assert re.search(rf"^\({int(number) - 1}\) \w+Aggregate\n.*\nKeys \[1\]: \[_slice#", plan, re.MULTILINE)
+
+
+def test_window_closings_scan_the_log_once(spark, tables, capsys):
+    result = late_data.window_close_latency(spark, tables)
+    result.collect()
+    result.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan") == 1
+
+
+def test_a_days_patterns_are_cut_short_before_they_meet_in_one_task(plan_of):
+    plan = plan_of(lambda spark, tables: update_pattern_summary(None, stored_entries(spark, tables), MAX_COUNTERS))
+    assert re.search(r"WindowGroupLimit\n.*\n.*Partial", plan)
