@@ -72,38 +72,28 @@ def late_entries(
 def delay_sweep(entries: DataFrame, delay_seconds: Sequence[int], rule: MonitorRule = DEFAULT_RULE) -> DataFrame:
     """One row per candidate delay with the entries, errors and alerts it would lose. All share the same two scans."""
     delays = {f"closed_after_{seconds}": seconds * SECOND for seconds in delay_seconds}
-    is_error = F.col("is_error")
-    losses = {
-        name: F.struct(
-            F.count_if(arrived_after(ARRIVAL, name)).alias("entries"),
-            F.count_if(is_error & arrived_after(ARRIVAL, name)).alias("errors"),
-        )
+    losses = (
+        f"struct(count_if(arrival > {name}) AS entries, count_if(is_error AND arrival > {name}) AS errors) AS {name}"
         for name in delays
-    }
+    )
     windows = (
         with_closings(entries, F.unix_millis("event_time"), ARRIVAL, rule.window_ms, delays)
-        .withColumn("is_error", rule.matches)
+        .withColumns({"is_error": rule.matches, "arrival": position(ARRIVAL)})
         .groupBy("window_no")
-        .agg(
-            F.count("*").alias("entries"),
-            F.count_if(is_error).alias("errors"),
-            *(loss.alias(name) for name, loss in losses.items()),
-        )
+        .agg(F.count("*").alias("entries"), F.count_if("is_error").alias("errors"), *map(F.expr, losses))
     )
-    outcomes = [
-        F.struct(
-            F.lit(delay_ms // SECOND).alias("delay_seconds"),
-            F.zeroifnull(F.sum("entries")).alias("entries"),
-            F.zeroifnull(F.sum(f"{name}.entries")).alias("late_entries"),
-            F.zeroifnull(F.sum(f"{name}.errors")).alias("late_errors"),
-            F.count_if(F.col(f"{name}.errors") > 0).alias("affected_windows"),
-            F.count_if(rule.alerts("errors") & (F.col("errors") - F.col(f"{name}.errors") <= rule.threshold)).alias(
-                "missed_alerts"
-            ),
-        )
-        for name, delay_ms in delays.items()
-    ]
-    return windows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    outcomes = (
+        f"""struct(
+            {delay_ms // SECOND} AS delay_seconds,
+            nvl(sum(entries), 0) AS entries,
+            nvl(sum({late}.entries), 0) AS late_entries,
+            nvl(sum({late}.errors), 0) AS late_errors,
+            count_if({late}.errors > 0) AS affected_windows,
+            count_if(errors > {rule.threshold} AND errors - {late}.errors <= {rule.threshold}) AS missed_alerts
+        )"""
+        for late, delay_ms in delays.items()
+    )
+    return windows.agg(F.array(*map(F.expr, outcomes)).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def partition_lateness(entries: DataFrame, rule: MonitorRule = DEFAULT_RULE) -> DataFrame:

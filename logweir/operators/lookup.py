@@ -1,30 +1,36 @@
 """Join rows to a summary of their own group when one group may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from logweir.operators.sql import quoted
 from logweir.storage import materialize
 
 BROADCAST_BYTES = 128 * 1024 * 1024
 ROWS_PER_TASK = 1_000_000
 MAX_HOT_GROUPS = 100_000
 
+_BYTES_PER_VALUE = 16
+_VARYING_TYPES = (StringType, BinaryType, ArrayType, MapType)
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether ``rows`` take at most `BROADCAST_BYTES` in memory. File sizes would hide compression."""
-    row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in rows.schema) + 16
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    leaves = [leaf for field in rows.schema for leaf in _leaves(quoted(field.name), field.dataType)]
+    lengths = [f"nvl(octet_length(string({path})), 0)" for path, kind in leaves if isinstance(kind, _VARYING_TYPES)]
+    row_bytes = " + ".join([str(_BYTES_PER_VALUE * len(leaves)), *lengths])
+    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
 
 
-def _value_bytes(value: Column, kind: DataType) -> Column:
+def _leaves(path: str, kind: DataType) -> Iterator[tuple[str, DataType]]:
     if isinstance(kind, StructType):
-        return sum(_value_bytes(value[field.name], field.dataType) for field in kind) + 16
-    if isinstance(kind, (StringType, BinaryType, ArrayType, MapType)):
-        return F.coalesce(F.octet_length(value.cast("string")), F.lit(0)) + 16
-    return F.lit(8)
+        for field in kind:
+            yield from _leaves(f"{path}.{quoted(field.name)}", field.dataType)
+    else:
+        yield path, kind
 
 
 def join_summary(

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from logweir.functions.text import with_column_once
 from logweir.operators.totals import Totals, aggregates, max_of, of_partials
 
 ROWS_PER_SLICE = 2_000_000
@@ -66,12 +67,10 @@ def sampled_order(
     slices = min(slices, MAX_SLICES)
     fraction = min(1.0, max(slices * SAMPLES_PER_SLICE, MIN_SAMPLES) / max(row_count, 1))
 
-    places = rows.select(place.alias("place"))
+    places = rows.sample(fraction=fraction, seed=0).select(place.alias("place"))
     starts_slice = f"i > 0 AND i * {slices}L DIV size(sample) > (i - 1) * {slices}L DIV size(sample)"
     cuts = (
-        places.sample(fraction=fraction, seed=0)
-        .selectExpr("sort_array(collect_list(place)) AS sample")
-        .select(F.explode(F.array("sample")).alias("sample"))
+        with_column_once(places.agg(F.collect_list("place").alias("sample")), "sample", F.sort_array("sample"))
         .select(F.to_json(F.expr(f"filter(sample, (place, i) -> {starts_slice})"), _CUT_FORMAT))
         .first()[0]
     )

@@ -10,6 +10,9 @@ from logweir.storage import Location, new_folder
 
 ROWS_PER_DELIVERY = 2_000_000_000
 
+# The copy is short-lived, so dictionaries are not worth building. Small row groups let a part use every core.
+_COPY_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": str(4 * 1024 * 1024)}
+
 
 class Replay:
     """A watched folder into which a table is delivered in consecutive parts.
@@ -31,9 +34,8 @@ class Replay:
         if row_count:
             deliveries = max(min_deliveries, math.ceil(row_count / ROWS_PER_DELIVERY))
             parts = sampled_order(rows, order, slices=deliveries, row_count=row_count)
-            writer = parts.with_slice(rows, "delivery").write.partitionBy("delivery")
-            # The copy is short-lived, so it is not worth the time to build dictionaries.
-            writer.option("parquet.enable.dictionary", False).parquet(self._waiting)
+            writer = parts.with_slice(rows, "delivery").write.options(**_COPY_OPTIONS)
+            writer.partitionBy("delivery").parquet(self._waiting)
         else:
             rows.write.parquet(f"{self._waiting}/delivery=0")
         names = [name for name in Location(self._spark, self._waiting).names() if name.startswith("delivery=")]

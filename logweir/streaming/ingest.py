@@ -68,14 +68,16 @@ def start_fan_out(
 ) -> StreamingQuery:
     """Append each entry to ``output/<route>`` for every route whose level it has. A level of None takes all.
 
-    The stream is read and parsed once, however many routes there are.
+    Once a route has stored a whole batch, the others are filled from its files instead of parsing the batch again.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = cached(batch)
-        for route, level in routes.items():
-            matching = batch if level is None else batch.where(equals_ignore_case(F.col("event_type"), level))
-            BatchTable(f"{output}/{route}").append(matching, batch_id)
+        for route, level in sorted(routes.items(), key=lambda route: route[1] is not None):
+            table = BatchTable(f"{output}/{route}")
+            if level is None:
+                batch = table.append(batch, batch_id)
+            else:
+                table.append(batch.where(equals_ignore_case(F.col("event_type"), level)), batch_id)
 
     return start_batches(entries, store, checkpoint, interval)
 
