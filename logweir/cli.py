@@ -3,7 +3,6 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +20,7 @@ from logweir.payloads import WINDOW_MS
 from logweir.plans.catalog import ready_made_queries
 from logweir.session import build_session
 from logweir.sinks.files import BatchTable, write_table
-from logweir.sources.tables import INDEX_MAPPINGS, INT_ELEMENTS, PAYLOAD_LINES, TIMED_EVENTS, Table
-from logweir.sources.text_files import read_text_feed
+from logweir.sources.tables import INDEX_MAPPINGS, INT_ELEMENTS, TIMED_EVENTS, Table
 from logweir.storage import scratch_scope
 from logweir.streaming.count_windows import start_count_windows, start_two_stage_count_windows
 from logweir.streaming.early_fire import finish_early_fire, start_early_fire
@@ -31,8 +29,9 @@ from logweir.streaming.monitor import open_windows, run_monitor
 from logweir.streaming.payload_windows import (
     finish_corrections,
     finish_payload_windows,
+    read_feed,
+    run_payload_windows,
     start_corrections,
-    start_payload_windows,
 )
 from logweir.streaming.runner import wait_for
 from logweir.streaming.search_delivery import run_topic_to_search
@@ -100,13 +99,18 @@ def _count_windows(spark: SparkSession, args: Arguments) -> None:
 
 def _payload_windows(spark: SparkSession, args: Arguments) -> None:
     """Report payload size and line count per timestamp of the timed text feed."""
-    lines = read_text_feed(spark, args.source) if args.format == "text" else PAYLOAD_LINES.stream(spark, args.source)
-    start, finish = start_payload_windows, finish_payload_windows
-    if args.allowed_ms is not None:
-        start, finish = partial(start_corrections, allowed_ms=args.allowed_ms), finish_corrections
-    wait_for(start(lines, args.output, args.checkpoint, args.window_ms, on_error=args.on_error, interval=args.interval))
+    locations = args.source, args.output, args.checkpoint
+    run_payload_windows(spark, *locations, args.window_ms, args.on_error, args.interval, args.format)
+    if args.finish:
+        finish_payload_windows(spark, args.output, args.checkpoint)
+
+
+def _payload_corrections(spark: SparkSession, args: Arguments) -> None:
+    """Like payload-windows, but keep closed windows a little longer and fire again for each late line."""
+    lines, lengths = read_feed(spark, args.source, args.format), (args.window_ms, args.allowed_ms)
+    wait_for(start_corrections(lines, args.output, args.checkpoint, *lengths, args.on_error, args.interval))
     if args.finish:
-        finish(spark, args.output, args.checkpoint)
+        finish_corrections(spark, args.output, args.checkpoint)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
@@ -136,7 +140,7 @@ def _rule(args: Arguments) -> MonitorRule:
 
 
 def _parser() -> argparse.ArgumentParser:
-    paths, stream, rule, errors, limit, ending = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    paths, stream, rule, errors, limit, feed, ending = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     paths.add_argument("--source", required=True, help="where the input is")
     paths.add_argument("--output", required=True, help="folder for the results")
     stream.add_argument("--checkpoint", required=True, help="folder for the job's progress and state")
@@ -148,6 +152,8 @@ def _parser() -> argparse.ArgumentParser:
     rule.add_argument("--delay-ms", type=int, default=DEFAULT_RULE.delay_ms, help="tolerated disorder")
     errors.add_argument("--on-error", choices=[mode.value for mode in OnError], default=OnError.FAIL.value)
     limit.add_argument("--batch-limit", type=int, help="most messages of a topic, or files of a folder, in one batch")
+    feed.add_argument("--window-ms", type=int, default=WINDOW_MS)
+    feed.add_argument("--format", choices=["parquet", "text"], default="parquet")
     ending.add_argument("--finish", action="store_true", help="with --once: the input has ended, so close all windows")
 
     parser = argparse.ArgumentParser(prog="logweir", description=__doc__)
@@ -182,10 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--key", help="a SQL expression of val that splits the stream")
     option("--then", type=int, help="size of a second, overall stage of windows")
 
-    option = command("payload-windows", _payload_windows, paths, stream, errors, ending)
-    option("--window-ms", type=int, default=WINDOW_MS)
-    option("--allowed-ms", type=int, help="keep closed windows this much longer and fire again for each late line")
-    option("--format", choices=["parquet", "text"], default="parquet")
+    command("payload-windows", _payload_windows, paths, stream, feed, errors, ending)
+    option = command("payload-corrections", _payload_corrections, paths, stream, feed, errors, ending)
+    option("--allowed-ms", type=int, default=SECOND, help="how long a closed window still takes lines")
 
     option = command("sql", _sql, paths)
     option("--table", required=True, help="the name that the statement uses")

@@ -50,14 +50,9 @@ def utc_day(time: Column) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_millis(time), DAY).cast("int"))
 
 
-def day_start(day: Column) -> Column:
-    """UTC midnight at the start of a date."""
-    return F.timestamp_millis(F.unix_date(day).cast("bigint") * DAY)
-
-
 def utc_second(time: Column) -> Column:
     """Read a zoneless ``timestamp_ntz`` as UTC, rounded down to the second."""
-    # Counted from before any date, because the cast rounds towards zero.
+    # Counted from before any date, because the cast truncates towards zero.
     elapsed = (time - F.expr("TIMESTAMP_NTZ '0000-01-01 00:00:00'")).cast("bigint")
     return F.timestamp_seconds(elapsed + F.expr("unix_seconds(TIMESTAMP '0000-01-01 00:00:00Z')"))
 

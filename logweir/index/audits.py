@@ -6,16 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from logweir.functions.columns import with_column_once
 from logweir.functions.json_values import has_kind, is_filled, member, members
-from logweir.functions.text import with_column_once
 from logweir.functions.times import parse_log_time
 from logweir.index.mappings import COLUMN_TYPES, OBJECT, IndexMapping, mapping_table, of_alias
 from logweir.index.scan import DOCUMENT_KEY, Field, alias_table, live_documents, with_documents
 from logweir.logs.documents import DETAIL_INDEX, METRIC_INDEX, as_entries
 from logweir.logs.metrics import DEFAULT_RULE, MonitorRule
 from logweir.operators.lookup import join_summary
+from logweir.operators.ranking import highest_rows
 from logweir.sinks.files import write_table
-from logweir.sinks.keyed_table import newest_rows
 from logweir.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def shard_counts(writes: DataFrame) -> DataFrame:
     )
     is_live = ~F.col("is_deleted")
     newest = (
-        newest_rows(with_documents(writes), DOCUMENT_KEY, "doc_version")
+        highest_rows(with_documents(writes), DOCUMENT_KEY, "doc_version")
         .groupBy(*shard)
         .agg(
             F.count_if("is_deleted").alias("deleted"),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from logweir.index.mappings import IndexMapping
 from logweir.index.scan import in_indexes
-from logweir.sinks.keyed_table import KeyedTable, newest_rows
+from logweir.operators.ranking import highest_rows
+from logweir.sinks.keyed_table import KeyedTable
 
 
 def merged_alias_table(spark: SparkSession, path: str, parts: int = 8) -> KeyedTable:
@@ -26,7 +27,7 @@ def merge_indexes(writes: DataFrame, indexes: Sequence[IndexMapping], table: Key
     def apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
         kept = stored.withColumns({"is_deleted": F.lit(False), "is_change": F.lit(False)})
         both = kept.unionByName(changes.withColumn("is_change", F.lit(True)))
-        last_writes = newest_rows(both, table.keys, "is_change", "index_name", "doc_version")
+        last_writes = highest_rows(both, table.keys, "is_change", "index_name", "doc_version")
         return last_writes.where(~F.col("is_deleted")).select(*stored.columns)
 
     changes = writes.where(in_indexes(indexes)).select("doc_id", "index_name", "doc_version", "body", "is_deleted")

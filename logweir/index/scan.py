@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.functions.columns import with_column_once
 from logweir.functions.json_values import is_object, member, parse_document, typed_value
-from logweir.functions.text import with_column_once
 from logweir.index.mappings import OBJECT, UNSUPPORTED, FieldPath, IndexMapping, of_alias, read_mappings
+from logweir.operators.ranking import highest_rows
 from logweir.operators.sql import chosen_fields
 from logweir.sinks.files import write_table
-from logweir.sinks.keyed_table import newest_rows
 from logweir.sources.index_export import read_index_export
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,7 @@ def in_indexes(mappings: Sequence[IndexMapping]) -> Column:
 
 def live_documents(writes: DataFrame) -> DataFrame:
     """Each document's highest version, unless that is a deletion. Repeated rows count once."""
-    return newest_rows(writes, DOCUMENT_KEY, "doc_version").where(~F.col("is_deleted"))
+    return highest_rows(writes, DOCUMENT_KEY, "doc_version").where(~F.col("is_deleted"))
 
 
 def with_documents(writes: DataFrame) -> DataFrame:

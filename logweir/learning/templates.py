@@ -1,19 +1,27 @@
 """Learn message templates from free text, such as ``slow <*> lookup took <*>``, so that errors count by kind.
 
-Words with a digit are parameters from the start, which reduces the log to its distinct patterns. Patterns with the
-same first word and punctuation form a family. Within a family, a word is a parameter too if many different words
-stand in its place next to the same neighbour. Everything is counting and joining: messages are never compared in pairs.
+1. Words with a digit are parameters from the start, which reduces the log to its distinct patterns.
+2. Patterns with the same first word and punctuation form a family. Within one, a word is a parameter too if many
+   different words stand in its place next to the same neighbour.
+3. A rare template that begins like a common one joins it, with whatever follows, such as a stack trace, as one
+   more parameter.
+
+Messages are counted and joined, never compared in pairs.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators.arguments import require_positive
-from logweir.operators.lookup import join_summary
+from logweir.operators.lookup import fits_broadcast, join_summary
+from logweir.operators.ranking import highest_rows
 from logweir.storage import materialize
 
 PARAMETER = "<*>"
 
+# A template is common if it has one in this many entries, so there are at most this many common ones.
+COMMON_TEMPLATES = 1000
+
 _WORD = r"[\p{L}\p{M}\p{N}_]+"
 
 
@@ -26,29 +34,31 @@ def learn_templates(entries: DataFrame, min_variants: int = 4) -> DataFrame:
     """One row per distinct ``pattern``: its ``template``, the ``template_id`` and its number of ``entries``."""
     require_positive(min_variants=min_variants)
     counted = entries.groupBy(message_pattern(F.col("content")).alias("pattern")).agg(F.count("*").alias("entries"))
+    patterns = _with_parameters(materialize(_split_into_words(counted)), min_variants)
+    patterns = _joined_to_common(materialize(patterns))
+    template = F.array_join(F.zip_with("gaps", "words", lambda gap, word: F.concat_ws("", gap, word)), "")
+    spelled = patterns.select("pattern", template.alias("template"), "entries")
+    return spelled.withColumn("template_id", F.md5("template"))
+
+
+def assign_templates(entries: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add ``template`` and ``template_id`` to the entries from which `learn_templates` made ``templates``."""
+    patterned = entries.withColumn("pattern", message_pattern(F.col("content")))
+    assigned = join_summary(patterned, templates, ["pattern"], ["partition_id", "msg_offset"], "entries")
+    return assigned.drop("pattern", "entries")
+
+
+def _split_into_words(patterns: DataFrame) -> DataFrame:
+    """Add ``words`` and the ``gaps`` before, between and after them."""
     text = F.trim(F.regexp_replace("pattern", r"\s+", " "))
     words = F.transform(
         F.regexp_extract_all(text, F.lit(_WORD), 0), lambda word: F.when(word.contains("0"), PARAMETER).otherwise(word)
     )
-    patterns = materialize(
-        counted.withColumns({"pattern_id": F.unhex(F.md5("pattern")), "words": words, "gaps": F.split(text, _WORD)})
-    )
-    parameters = _parameter_places(patterns, min_variants)
+    return patterns.withColumns({"pattern_id": F.unhex(F.md5("pattern")), "words": words, "gaps": F.split(text, _WORD)})
 
-    def spelled(word: Column, place: Column) -> Column:
-        is_parameter = F.array_contains("places", place)
-        return F.concat(F.when(is_parameter, PARAMETER).otherwise(word), F.get("gaps", place + 1))
 
-    template = F.concat(F.get("gaps", 0), F.array_join(F.transform("words", spelled), ""))
-    return (
-        patterns.join(parameters, "pattern_id", "left")
-        .select("pattern", template.alias("template"), "entries")
-        .withColumn("template_id", F.md5("template"))
-    )
-
-
-def _parameter_places(patterns: DataFrame, min_variants: int) -> DataFrame:
-    """Per ``pattern_id``, the ``places`` whose word is one of many after, or before, the same neighbour."""
+def _with_parameters(patterns: DataFrame, min_variants: int) -> DataFrame:
+    """Replace each word that is one of many after, or before, the same neighbour."""
     place = F.col("place")
     slots = (F.xxhash64("family", place, F.lit(side), F.get("words", place + side)) for side in (-1, 1))
     filled = (
@@ -61,12 +71,36 @@ def _parameter_places(patterns: DataFrame, min_variants: int) -> DataFrame:
         .agg(F.count_distinct("word").alias("variants"), F.count("*").alias("row_count"))
         .where(F.col("variants") >= min_variants)
     )
-    in_varied_slot = join_summary(filled, varied, ["slot"], ["pattern_id"])
-    return in_varied_slot.groupBy("pattern_id").agg(F.collect_set("place").alias("places"))
+    places = (
+        join_summary(filled, varied, ["slot"], ["pattern_id"])
+        .groupBy("pattern_id")
+        .agg(F.collect_set("place").alias("places"))
+    )
+    words = F.transform("words", lambda word, at: F.when(F.array_contains("places", at), PARAMETER).otherwise(word))
+    return patterns.join(places, "pattern_id", "left").select("pattern", "entries", words.alias("words"), "gaps")
 
 
-def assign_templates(entries: DataFrame, templates: DataFrame) -> DataFrame:
-    """Add ``template`` and ``template_id`` to the entries from which `learn_templates` made ``templates``."""
-    patterned = entries.withColumn("pattern", message_pattern(F.col("content")))
-    assigned = join_summary(patterned, templates, ["pattern"], ["partition_id", "msg_offset"], "entries")
-    return assigned.drop("pattern", "entries")
+def _joined_to_common(patterns: DataFrame) -> DataFrame:
+    """Give each pattern the longest common template that it begins with, if there is one."""
+    total = patterns.agg(F.sum("entries")).scalar()
+    common = materialize(
+        patterns.groupBy(F.col("words").alias("common_words"), F.col("gaps").alias("common_gaps"))
+        .agg(F.sum("entries").alias("common_entries"))
+        .where(F.col("common_entries") * COMMON_TEMPLATES >= total)
+        .withColumns({"length": F.size("common_words"), "fixed": F.size(F.array_remove("common_words", PARAMETER))})
+    )
+    if fits_broadcast(common):
+        common = F.broadcast(common)
+    begins_with = f"""
+        get(words, 0) = get(common_words, 0) AND fixed > 0 AND length <= size(words)
+        AND slice(gaps, 1, length) = slice(common_gaps, 1, length)
+        AND size(filter(common_words, (word, at) -> word NOT IN ('{PARAMETER}', get(words, at)))) = 0
+    """
+    matches = patterns.join(common, F.expr(begins_with), "left")
+    has_rest = "size(words) > length"
+    return highest_rows(matches, ["pattern"], "length", "fixed", "common_words").selectExpr(
+        "pattern",
+        "entries",
+        f"if({has_rest}, array_append(common_words, '{PARAMETER}'), nvl(common_words, words)) AS words",
+        f"if({has_rest}, slice(gaps, 1, length + 1), gaps) AS gaps",
+    )

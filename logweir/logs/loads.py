@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.text import with_column_once
+from logweir.functions.columns import with_column_once
 from logweir.functions.times import utc_day
 from logweir.logs.documents import as_details, as_entries
 from logweir.logs.metrics import DEFAULT_RULE, MonitorRule, as_metrics, error_counts, metric_key

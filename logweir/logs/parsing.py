@@ -7,7 +7,8 @@ three fields is dropped; one with three fields and an invalid time is handled as
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.text import comma_field, is_blank, last_comma_field, with_column_once
+from logweir.functions.columns import with_column_once
+from logweir.functions.text import comma_field, is_blank, last_comma_field
 from logweir.functions.times import LOG_TIME_SHAPE, shaped_log_time
 from logweir.operators.arguments import OnError
 

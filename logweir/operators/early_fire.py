@@ -127,7 +127,9 @@ def _after(earlier: DataFrame | None, runs: DataFrame) -> DataFrame:
     return runs if earlier is None else runs.unionByName(earlier, allowMissingColumns=True)
 
 
-def _single_row_runs(counted: DataFrame, earlier: DataFrame | None, order: SlicedOrder, firing: EarlyFiring) -> DataFrame:
+def _single_row_runs(
+    counted: DataFrame, earlier: DataFrame | None, order: SlicedOrder, firing: EarlyFiring
+) -> DataFrame:
     """Every row as a run of its own."""
     first = F.struct("_position", "_time") if firing.every_ms else F.col("_time")
     so_far = {**of_partials(firing.reported), "_time": min_of(first), "_clock": max_of("_clock")}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from logweir.operators.sql import quoted
+from logweir.functions.columns import quoted
 from logweir.storage import materialize
 
 BROADCAST_BYTES = 128 * 1024 * 1024

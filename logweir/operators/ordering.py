@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from logweir.functions.text import with_column_once
+from logweir.functions.columns import with_column_once
 from logweir.operators.totals import Totals, aggregates, max_of, of_partials
 
 ROWS_PER_SLICE = 2_000_000

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from logweir.functions.columns import quoted
+
 
 def query_table(rows: DataFrame, name: str, statement: str) -> DataFrame:
     """Register ``rows`` as ``name`` and answer ``statement``. An unknown column is rejected before any job runs."""
@@ -22,8 +24,3 @@ def chosen_fields(available: Sequence[str], selection: Sequence[str | int]) -> l
 def select_fields(rows: DataFrame, selection: Sequence[str | int]) -> DataFrame:
     """Keep the `chosen_fields`. A columnar source then reads only those."""
     return rows.select(*(quoted(name) for name in chosen_fields(rows.columns, selection)))
-
-
-def quoted(name: str) -> str:
-    """A column name that Spark takes literally, dots included."""
-    return "`" + name.replace("`", "``") + "`"

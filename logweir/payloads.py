@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.text import comma_field, strict_long, utf16_length, with_column_once
-from logweir.functions.times import SECOND, floor_div, window_start
+from logweir.functions.columns import with_column_once
+from logweir.functions.text import comma_field, strict_long, utf16_length
+from logweir.functions.times import SECOND, floor_div
 from logweir.operators.arguments import OnError
 from logweir.operators.lateness import DROPPED, corrected_firings, mark_late
 from logweir.operators.ordering import SlicedOrder, with_clock
@@ -109,7 +110,10 @@ def field_records(lines: DataFrame) -> Column:
     fields = F.split(lines["line"], ",")
 
     def records(ts_ms: Column) -> Column:
-        numbered = F.transform(fields, lambda text, no: F.struct(lines["seq"], no.alias("no"), ts_ms, text.alias("text")))
-        return F.filter(numbered, lambda record: (record.no > 0) & (record.text != ""))
+        def record(text: Column, number: Column) -> Column:
+            return F.when((number > 0) & (text != ""), F.struct(lines["seq"], number, ts_ms, text))
 
+        return F.array_compact(F.transform(fields, record))
+
+    # An array of no or one time, so that the time is parsed once per line and not once per field.
     return F.flatten(F.transform(F.array_compact(F.array(time)), records))

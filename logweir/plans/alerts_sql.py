@@ -71,7 +71,11 @@ links AS (
     UNION
     SELECT a.id, b.id FROM said a JOIN said b USING (start_ms, content)
 ),
-reach AS (SELECT id, other FROM links UNION SELECT reach.id, links.other FROM reach JOIN links ON reach.other = links.id),
+reach AS (
+    SELECT id, other FROM links
+    UNION
+    SELECT reach.id, links.other FROM reach JOIN links ON reach.other = links.id
+),
 storms AS (
     SELECT reach.id, min(other) AS first_id, count(*) AS storm_alerts, count(DISTINCT host) AS storm_hosts
     FROM reach JOIN nodes ON nodes.id = other GROUP BY 1

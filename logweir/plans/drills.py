@@ -57,7 +57,7 @@ class UnreliableStore:
 
 
 def log_monitor_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The monitor's detail store after a crash between storing a batch and saving progress, with input still to come."""
+    """The monitor's detail store after a crash between storing a batch and saving progress, with input still unread."""
     output, checkpoint = job_locations(spark, "restart-drill")
     stores = MonitorStores.under(output)
     crashing = replace(stores, details=CrashAfterAppend(stores.details.path, Fault()))

@@ -20,7 +20,8 @@ roots AS (
     FROM parsed
 ),
 nodes AS (
-    SELECT index_name, alias_name, []::VARCHAR[] AS path, node FROM roots WHERE json_type(node, '$.properties') = 'OBJECT'
+    SELECT index_name, alias_name, []::VARCHAR[] AS path, node
+    FROM roots WHERE json_type(node, '$.properties') = 'OBJECT'
     UNION ALL
     SELECT index_name, alias_name, list_append(path, unnest(json_keys(node, '$.properties'))),
            unnest(json_extract(node, '$.properties.*'))

@@ -10,11 +10,12 @@ from logweir.logs.metrics import DEFAULT_RULE, error_counts, metric_key
 from logweir.logs.parsing import parse_logs
 from logweir.operators.arguments import OnError
 from logweir.sinks.files import BatchTable
+from logweir.sources.replay import Replay
 from logweir.sources.tables import ACCESS_LOG
 from logweir.storage import job_locations
 from logweir.streaming import ingest, running_totals, senders
 from logweir.streaming.changelog import start_changelog
-from logweir.streaming.monitor import MonitorStores, open_windows, start_metrics, start_monitor
+from logweir.streaming.monitor import MonitorStores, open_windows, run_monitor, start_metrics
 from logweir.streaming.runner import Queries, replay_through
 
 ROUTES = {"details": None, "side_copy": None, "errors": "error", "warnings": "warn"}
@@ -23,10 +24,10 @@ ROUTES = {"details": None, "side_copy": None, "errors": "error", "warnings": "wa
 def log_monitor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the monitor, then set each closed window's stored metric and alert beside its stored error details."""
     output, checkpoint = job_locations(spark, "monitor")
+    with Replay(ACCESS_LOG.load(spark, sf_dir), ACCESS_LOG.order) as deliveries:
+        for _ in deliveries:
+            run_monitor(spark, deliveries.inbox, output, checkpoint, on_bad_time=OnError.QUARANTINE, interval=None)
     stores = MonitorStores.under(output)
-    _replay_messages(
-        spark, sf_dir, lambda messages: start_monitor(messages, stores, checkpoint, on_bad_time=OnError.QUARANTINE)
-    )
     details = stores.details.read(spark)
     clock_ms = details.agg(F.unix_millis(F.max("time"))).scalar()
     is_closed = F.unix_millis("window_start") + DEFAULT_RULE.window_ms + DEFAULT_RULE.delay_ms <= clock_ms

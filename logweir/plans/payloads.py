@@ -6,6 +6,7 @@ from logweir import payloads
 from logweir.operators.arguments import OnError
 from logweir.operators.ordering import sampled_order
 from logweir.operators.user_functions import flat_map
+from logweir.sources.replay import Replay
 from logweir.sources.tables import PAYLOAD_LINES
 from logweir.storage import job_locations, new_folder
 from logweir.streaming import payload_windows
@@ -15,11 +16,11 @@ from logweir.streaming.runner import replay_through
 def payload_window_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Payload size and line count per timestamp, streamed in 2-second windows. Invalid lines are quarantined."""
     output, checkpoint = job_locations(spark, "payload-windows")
-    replay_through(
-        PAYLOAD_LINES.load(spark, sf_dir),
-        PAYLOAD_LINES.order,
-        lambda lines: payload_windows.start_payload_windows(lines, output, checkpoint, on_error=OnError.QUARANTINE),
-    )
+    with Replay(PAYLOAD_LINES.load(spark, sf_dir), PAYLOAD_LINES.order) as deliveries:
+        for _ in deliveries:
+            payload_windows.run_payload_windows(
+                spark, deliveries.inbox, output, checkpoint, on_error=OnError.QUARANTINE, interval=None
+            )
     payload_windows.finish_payload_windows(spark, output, checkpoint)
     return payload_windows.volume_table(output).read(spark)
 

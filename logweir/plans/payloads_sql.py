@@ -4,7 +4,8 @@ from logweir.plans.shared_sql import EARLIER_ROWS, floor_to
 
 _PAYLOADS = rf"""
 split AS (
-    SELECT seq, fields, CASE WHEN regexp_full_match(fields[1], '[+-]?[0-9]+') THEN TRY_CAST(fields[1] AS BIGINT) END AS ts_ms
+    SELECT seq, fields,
+           CASE WHEN regexp_full_match(fields[1], '[+-]?[0-9]+') THEN TRY_CAST(fields[1] AS BIGINT) END AS ts_ms
     FROM (SELECT seq, string_split(rtrim(line, ','), ',') AS fields FROM payload_lines)
 ),
 payloads AS (

@@ -9,7 +9,9 @@ clocked AS (
     SELECT *, {_WINDOW} AS window_start_ms, max(event_time_ms) OVER (ORDER BY seq {EARLIER_ROWS}) AS clock_ms
     FROM timed_events
 ),
-advances AS (SELECT seq AS moved_by, event_time_ms AS moved_to FROM clocked WHERE coalesce(event_time_ms > clock_ms, true))
+advances AS (
+    SELECT seq AS moved_by, event_time_ms AS moved_to FROM clocked WHERE coalesce(event_time_ms > clock_ms, true)
+)
 """
 
 
@@ -88,8 +90,8 @@ placed AS (
     FROM windowed WINDOW in_order AS (PARTITION BY source_id, window_start_ms ORDER BY event_time_ms, seq)
 ),
 rises AS (
-    SELECT *, place + 1 - max(place) FILTER (begins) OVER (PARTITION BY source_id, window_start_ms ORDER BY place) AS rise
-    FROM placed
+    SELECT *, place + 1 - max(place) FILTER (begins) OVER so_far AS rise
+    FROM placed WINDOW so_far AS (PARTITION BY source_id, window_start_ms ORDER BY place)
 )
 SELECT source_id, window_start_ms, count(*) AS row_count, median(val::DOUBLE) AS median_val, max(rise) AS longest_rise
 FROM rises GROUP BY 1, 2

@@ -47,7 +47,7 @@ class BatchTable:
         return write_table(rows, f"{self.path}/batch_id={batch_id}")
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """All batches. Before the stream's first batch there is no table, unless a ``schema`` describes an empty one."""
+        """All batches. With a ``schema``, just its columns, and no rows if no batch has been stored yet."""
         if schema is None:
             return spark.read.parquet(self.path).drop("batch_id")
         if not Location(spark, self.path).exists():

@@ -1,10 +1,12 @@
 """Upserts into plain Parquet, for clusters that have no transactional table format."""
 
+import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.operators.ranking import highest_rows
 from logweir.operators.totals import Totals, aggregates
 from logweir.sinks.files import empty_table
 from logweir.storage import Snapshots, cached, scratch_scope
@@ -12,27 +14,32 @@ from logweir.storage import Snapshots, cached, scratch_scope
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def newest_rows(rows: DataFrame, keys: Sequence[str], *recency: str) -> DataFrame:
-    """Per key, one row with the highest ``recency``. Spark drops each task's losers before it shuffles."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, recency)))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
-
-
 class KeyedTable:
     """A table with one row per key, changed by one writer at a time and readable at any time.
 
     Rows lie in up to ``parts`` parts, chosen by ``part_by``, an integer expression of the key. A merge writes new
     copies of the parts it touches and then publishes one small file that names every part's folder and the merges
     applied so far. An interrupted merge therefore changes nothing, and a repeated one is skipped.
+
+    Copies that this writer has superseded stay for ``retain_seconds``, for the readers that are still scanning them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], part_by: Column, parts: int = 1024
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        part_by: Column,
+        parts: int = 1024,
+        retain_seconds: float = 600,
     ):
         self.path, self.keys = path, keys
         self._spark, self._schema = spark, schema
         self._part = F.coalesce(F.pmod(part_by, F.lit(parts)), F.lit(0)).cast("string")
         self._versions = Snapshots(spark, path)
+        self._retain_seconds = retain_seconds
+        self._last_current: dict[str, float] = {}
 
     def read(self) -> DataFrame:
         """The table as of its last finished merge."""
@@ -47,7 +54,7 @@ class KeyedTable:
 
         def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
             both = stored.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
-            return newest_rows(both, self.keys, "_is_new").drop("_is_new")
+            return highest_rows(both, self.keys, "_is_new").drop("_is_new")
 
         return self.merge(changes, replace, source, sequence)
 
@@ -83,10 +90,15 @@ class KeyedTable:
         if self._current() != current:
             raise RuntimeError(f"another writer changed {self.path} during this merge")
         self._versions.publish(folder, {"parts": parts, "applied": current["applied"] | {source: sequence}})
-        # A reader may still be scanning the version before.
-        self._versions.release(keep={folder.name, *current["parts"].values()})
+        self._release({folder.name, *current["parts"].values()})
         return True
 
+    def _release(self, just_current: set[str]) -> None:
+        now = time.monotonic()
+        recent = {name: then for name, then in self._last_current.items() if now - then < self._retain_seconds}
+        self._last_current = recent | dict.fromkeys(just_current, now)
+        self._versions.release(keep=self._last_current)
+
     def _current(self) -> dict:
         return self._versions.latest() or {"number": 0, "parts": {}, "applied": {}}
 

@@ -49,14 +49,15 @@ def start_two_stage_count_windows(
 ) -> StreamingQuery:
     """Append the `two_stage_count_window` results of a stream to ``output``. Both stages advance in every batch."""
     require_positive(key_size=key_size, overall_size=overall_size)
+    key_totals, overall_totals = with_completion(totals, order), of_partials(totals)
 
     def step(rows: DataFrame, carry: Carry, batch_id: int) -> Carry:
         def carried(stage: str) -> DataFrame | None:
             return None if carry.rows is None else carry.rows.where(F.col(stage).isNotNull()).select(f"{stage}.*")
 
-        keyed = cached(fill_windows(rows, key_size, order, with_completion(totals, order), list(keys), carried("keyed")))
+        keyed = cached(fill_windows(rows, key_size, order, key_totals, list(keys), carried("keyed")))
         results = full_windows(keyed, key_size)
-        overall = cached(fill_windows(results, overall_size, [COMPLETED_AT], of_partials(totals), (), carried("overall")))
+        overall = cached(fill_windows(results, overall_size, [COMPLETED_AT], overall_totals, (), carried("overall")))
         output.append(full_windows(overall, overall_size), batch_id)
         first = latest_windows(keyed, list(keys)).select(F.struct("*").alias("keyed"))
         second = latest_windows(overall).select(F.struct("*").alias("overall"))

@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.index.scan import DOCUMENT_KEY
-from logweir.sinks.keyed_table import KeyedTable, newest_rows
+from logweir.operators.ranking import highest_rows
+from logweir.sinks.keyed_table import KeyedTable
 from logweir.streaming.runner import start_batches, stream_id
 
 
-def synced_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that `start_index_sync` maintains. A batch rewrites only the indexes that it has writes for."""
+def synced_table(spark: SparkSession, path: str, parts_per_index: int = 1) -> KeyedTable:
+    """The table that `start_index_sync` maintains. A batch rewrites only the parts that it has writes for.
+
+    A whole segment touches all parts of its index. More parts pay off for a trickle of single writes.
+    """
     schema = "index_name string, doc_id string, shard_no int, doc_version bigint, body string, is_deleted boolean"
-    return KeyedTable(spark, path, schema, DOCUMENT_KEY, part_by=F.xxhash64("index_name"))
+    part = F.xxhash64("index_name", F.pmod(F.xxhash64("doc_id"), parts_per_index))
+    return KeyedTable(spark, path, schema, DOCUMENT_KEY, part, parts=65_536)
 
 
 def start_index_sync(
@@ -24,7 +29,7 @@ def start_index_sync(
     """
 
     def newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return newest_rows(stored.unionByName(batch.select(*stored.columns)), DOCUMENT_KEY, "doc_version")
+        return highest_rows(stored.unionByName(batch.select(*stored.columns)), DOCUMENT_KEY, "doc_version")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, newest, stream_id(batch), batch_id)

@@ -14,7 +14,6 @@ from logweir.operators.arguments import OnError
 from logweir.sinks.files import BatchTable
 from logweir.sources.tables import ACCESS_LOG
 from logweir.sources.text_files import read_lines
-from logweir.storage import cached
 from logweir.streaming.runner import start_append, start_batches
 
 

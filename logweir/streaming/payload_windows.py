@@ -1,7 +1,4 @@
-"""Payload volume per timestamp on the live text feed, under a clock that tolerates no disorder.
-
-The feed is a stream of the `PAYLOAD_LINES` table, or plain text files from `read_text_feed`.
-"""
+"""Payload volume per timestamp on the live text feed, under a clock that tolerates no disorder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +7,36 @@ from pyspark.sql.streaming import StreamingQuery
 from logweir.functions.times import SECOND
 from logweir.operators.arguments import OnError, require_not_negative, require_positive
 from logweir.operators.lateness import DROPPED, LATE, ON_TIME, corrected_firings, has_passed, mark_late
+from logweir.operators.ranking import highest_rows
 from logweir.operators.time_windows import tumble
 from logweir.operators.totals import contributions, of_partials
 from logweir.payloads import WINDOW_MS, invalid_lines, parse_payloads, volume
 from logweir.sinks.files import BatchTable
-from logweir.sinks.keyed_table import newest_rows
 from logweir.sources.tables import PAYLOAD_LINES
-from logweir.sources.text_files import with_line_order
+from logweir.sources.text_files import read_text_feed, with_line_order
 from logweir.storage import cached
 from logweir.streaming.carry import Carry, saved_carry, start_carrying
+from logweir.streaming.runner import wait_for
+
+
+def read_feed(spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
+    """Stream the feed from a folder of ``"parquet"`` files of `PAYLOAD_LINES`, or of plain ``"text"`` files."""
+    return {"parquet": PAYLOAD_LINES.stream, "text": read_text_feed}[file_format](spark, source)
+
+
+def run_payload_windows(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    size_ms: int = WINDOW_MS,
+    on_error: OnError | str = OnError.FAIL,
+    interval: str | None = "1 second",
+    file_format: str = "parquet",
+) -> None:
+    """Run `start_payload_windows` on the files that arrive in the folder ``source``."""
+    lines = read_feed(spark, source, file_format)
+    wait_for(start_payload_windows(lines, output, checkpoint, size_ms, on_error, interval))
 
 
 def volume_table(output: str) -> BatchTable:
@@ -90,7 +108,7 @@ def start_corrections(
         is_closed = has_passed(clock, time, size_ms)
         just_closed = is_closed & ~has_passed(carry.clock, time, size_ms)
         firing_table(output).append(firings.where(just_closed | (F.col("reason") == LATE)), batch_id)
-        latest = newest_rows(firings.where(~has_passed(clock, time, size_ms, allowed_ms)), ["ts_ms"], "fire_index")
+        latest = highest_rows(firings.where(~has_passed(clock, time, size_ms, allowed_ms)), ["ts_ms"], "fire_index")
         return Carry(latest.withColumn("is_closed", is_closed), clock)
 
     return start_carrying(lines, step, f"{size_ms} ms windows kept for {allowed_ms} ms", checkpoint, interval)

@@ -24,7 +24,11 @@ def daily_totals_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_daily_totals(
-    entries: DataFrame, table: KeyedTable, checkpoint: str, rule: MonitorRule = DEFAULT_RULE, interval: str | None = None
+    entries: DataFrame,
+    table: KeyedTable,
+    checkpoint: str,
+    rule: MonitorRule = DEFAULT_RULE,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep each host's totals per UTC day up to date.
 

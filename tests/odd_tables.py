@@ -40,6 +40,7 @@ ODD_LINES = [
     "2025-03-09 02:30:00,warn,an hour that some zones skip",
 ]
 
+ODD_BODY_INDEXES = ["people_v2", "people_v3", "access_log_20250227", "access_log_20250228", "access_log_aggs_20250227"]
 ODD_BODIES = [
     '{"age":47.0,"score":3,"active":"true","name":"\\u00e9\\n"}',
     '{"age":1e3,"score":1e3,"Info":"x","home":[{"town":"x"}]}',
@@ -64,7 +65,21 @@ ODD_BODIES = [
     '{"time":"2025-02-27 08:15:10","interval":5000,"count":"2"}',
 ]
 
-ODD_PAYLOADS = ["-1,a", "-2001,b", "-1,😀", "+12,,x", "007,x,,", "1000,", " 12,x", "12 ,x", "1.0,x", ",x", "", "5\n,x", "5,\n"]
+ODD_PAYLOADS = [
+    "-1,a",
+    "-2001,b",
+    "-1,😀",
+    "+12,,x",
+    "007,x,,",
+    "1000,",
+    " 12,x",
+    "12 ,x",
+    "1.0,x",
+    ",x",
+    "",
+    "5\n,x",
+    "5,\n",
+]
 EXTREME_PAYLOADS = [f"{2**63},x", f"{-(2**63)},low", f"{2**63 - 1},high", f"{2**63 - 2},near", "0,after"]
 
 ODD_ROWS = {
@@ -82,7 +97,7 @@ ODD_ROWS = {
     "people": [(None, None, None), ("", " a\nb ", -1), ("", " a\nb ", -1)],
     "index_docs": [
         (f"odd-{n}", index, 9, "odd", 1, False, body)
-        for index in ("people_v2", "people_v3", "access_log_20250227", "access_log_20250228", "access_log_aggs_20250227")
+        for index in ODD_BODY_INDEXES
         for n, body in enumerate(ODD_BODIES)
     ],
     "alert_rules": [(1, "ERROR", "", 7, 0), (2, "", None, 2**31 - 1, -1), (3, "error", None, -5, 0)],

@@ -1,4 +1,5 @@
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +13,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def run_stream(feed, command: str, *options: str) -> None:
-    main([command, "--source", feed.source, "--output", feed.output, "--checkpoint", feed.checkpoint, "--once", *options])
+    locations = ["--source", feed.source, "--output", feed.output, "--checkpoint", feed.checkpoint]
+    main([command, *locations, "--once", *options])
 
 
 def test_monitor_with_a_rule_of_its_own(spark, feed, capsys):
@@ -42,6 +44,12 @@ def test_payload_windows(spark, feed):
     assert_rows(BatchTable(f"{feed.output}/volumes").read(spark), [(5, 0, 3, 1)])
 
 
+def test_payload_corrections_from_text_files(spark, feed):
+    Path(feed.source, "feed.txt").write_text("5,a\n2400,b\n5,c\n2500,d\n5,e\n")
+    run_stream(feed, "payload-corrections", "--format", "text", "--allowed-ms", "500")
+    assert_rows(BatchTable(f"{feed.output}/firings").read(spark), [(5, 1, "on_time", 1, 1), (5, 2, "late", 2, 2)])
+
+
 def test_sql(spark, feed):
     feed.add(PEOPLE, [("2020", "kim", 33)] * 3)
     paths = ["--source", feed.source, "--output", feed.output]

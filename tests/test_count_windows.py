@@ -11,7 +11,7 @@ from logweir.sinks.files import BatchTable
 from logweir.sources.tables import INT_ELEMENTS
 from logweir.streaming.count_windows import start_count_windows, start_two_stage_count_windows
 from logweir.streaming.runner import run_with_restarts
-from tests.support import assert_rows, cut, frame
+from tests.support import assert_rows, cut
 
 RECORDS = [(seq * 7, random.Random(seq).randrange(-9, 40)) for seq in range(90)]
 

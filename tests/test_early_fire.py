@@ -29,7 +29,8 @@ def fire_row_by_row(batches, firing: EarlyFiring, clock_per_row: bool = True) ->
         state["fired"] += 1
         present = [val for val in state["values"] if val is not None]
         totals = [sum(present) if present else None] * len(firing.totals)
-        firings.append((*group, group[-1] + firing.size_ms, state["fired"], reason, tick, len(state["values"]), *totals))
+        window_end = group[-1] + firing.size_ms
+        firings.append((*group, window_end, state["fired"], reason, tick, len(state["values"]), *totals))
 
     def advance(now):
         for group in list(groups):
@@ -112,7 +113,9 @@ def test_a_stream_that_stops_inside_windows_fires_the_same(spark, feed, with_sum
 def test_resuming_after_the_declared_end_takes_the_closing_firings_back(spark, feed):
     firing, output, records = rule(3, 7, False, False), BatchTable(feed.output), events(seed=2, count=40)
     for batch in cut(records, 17):
-        feed.run(TIMED_EVENTS, [batch], lambda stream: start_early_fire(stream, ["seq"], firing, output, feed.checkpoint))
+        feed.run(
+            TIMED_EVENTS, [batch], lambda stream: start_early_fire(stream, ["seq"], firing, output, feed.checkpoint)
+        )
         finish_early_fire(spark, firing, output, feed.checkpoint)
     assert_rows(output.read(spark), fire_row_by_row([records], firing))
 

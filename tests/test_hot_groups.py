@@ -42,7 +42,9 @@ def test_the_broadcast_check_sees_through_compression(spark, monkeypatch):
 
 def test_rules_too_many_to_broadcast_give_the_same_alerts(spark, nothing_fits):
     entries = parse_logs(frame(spark, as_messages([log_line(1), log_line(1), log_line(6)]), ACCESS_LOG))
-    rules = frame(spark, [(1, "ERROR", None, 5, 1), (2, "error", "web-1", 10, 0), (3, "error", "all", 5, 0)], ALERT_RULES)
+    rules = frame(
+        spark, [(1, "ERROR", None, 5, 1), (2, "error", "web-1", 10, 0), (3, "error", "all", 5, 0)], ALERT_RULES
+    )
     assert_rows(evaluate_rules(entries, rules), [(1, at(0), at(5), 2), (2, at(0), at(10), 3)])
 
 

@@ -32,7 +32,15 @@ WRITES = [
 
 @pytest.mark.parametrize(
     "text",
-    [None, "", "[]", "{}", '{"properties":[]}', '{"properties":{"a":{}}}', '{"x":{"properties":{}},"y":{"properties":{}}}'],
+    [
+        None,
+        "",
+        "[]",
+        "{}",
+        '{"properties":[]}',
+        '{"properties":{"a":{}}}',
+        '{"x":{"properties":{}},"y":{"properties":{}}}',
+    ],
 )
 def test_unusable_mappings(text):
     assert parse_mapping(text) is None
@@ -57,7 +65,9 @@ def test_a_scan_types_each_index_by_its_own_mapping(spark, feed, file_format):
     mappings = frame(spark, MAPPINGS, INDEX_MAPPINGS)
     scan = scan_export(spark, feed.source, mappings, "pets", feed.output, "pets", file_format=file_format)
     assert (scan.records_consumed, scan.skipped_indexes) == (3, ["v3"])
-    assert_rows(spark.sql("SELECT doc_id, shard_no, age, `home.zone` FROM pets"), [("a", 1, 2, None), ("c", 0, None, 4)])
+    assert_rows(
+        spark.sql("SELECT doc_id, shard_no, age, `home.zone` FROM pets"), [("a", 1, 2, None), ("c", 0, None, 4)]
+    )
     assert scan_export(spark, feed.source, mappings, "none", feed.output, "t", (), file_format).records_consumed == 0
 
 

@@ -13,7 +13,9 @@ SCHEMA = "seq bigint, part int, time bigint"
 def arrivals() -> list[tuple]:
     """Jittered times that cross zero and, twice, jump by thousands of windows."""
     rng = random.Random(1)
-    return [(seq, rng.randrange(3), seq - 40 + seq // 100 * 50_000 - rng.choice([0, 0, 4, 11, 26])) for seq in range(300)]
+    return [
+        (seq, rng.randrange(3), seq - 40 + seq // 100 * 50_000 - rng.choice([0, 0, 4, 11, 26])) for seq in range(300)
+    ]
 
 
 @pytest.mark.parametrize(("size", "delay", "allowed"), [(5, 10, 0), (5, 0, 3), (4, 7, 6), (1, 0, 1)])
@@ -21,7 +23,8 @@ def test_labels_equal_those_of_a_clock_that_moves_row_by_row(spark, size, delay,
     expected, clock = [], float("-inf")
     for seq, part, time in arrivals():
         closes = time - time % size + size + delay
-        expected.append((seq, part, time, "on_time" if clock < closes else "late" if clock < closes + allowed else "dropped"))
+        label = "on_time" if clock < closes else "late" if clock < closes + allowed else "dropped"
+        expected.append((seq, part, time, label))
         clock = max(clock, time)
     assert_rows(mark_late(frame(spark, arrivals(), SCHEMA), F.col("time"), ["seq"], size, delay, allowed), expected)
 
@@ -39,7 +42,9 @@ def test_partition_clocks_equal_those_kept_row_by_row(spark, size, delay):
 
 def test_each_late_row_fires_a_correction(spark):
     times = [100, 100, 2000, 100, 500, 2999, 100, 3000, 100]
-    marked = mark_late(frame(spark, list(enumerate(times)), "seq int, time bigint"), F.col("time"), ["seq"], 2000, 0, 1000)
+    marked = mark_late(
+        frame(spark, list(enumerate(times)), "seq int, time bigint"), F.col("time"), ["seq"], 2000, 0, 1000
+    )
     firings = corrected_firings(marked, ["seq"], {"rows": count_rows()}, ["time"])
     assert_rows(
         firings.where("time < 2000"),

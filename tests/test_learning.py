@@ -12,12 +12,15 @@ DAY = 86_400
 
 def messages(spark, arrivals):
     """Messages from tuples of second, host, level and content."""
-    records = [(0, n, at(second), host, log_line(second, *fields)) for n, (second, host, *fields) in enumerate(arrivals)]
+    records = [
+        (0, n, at(second), host, log_line(second, *fields)) for n, (second, host, *fields) in enumerate(arrivals)
+    ]
     return frame(spark, records, ACCESS_LOG)
 
 
 def test_the_saved_level_model_knows_nothing_of_the_last_day(spark, feed):
-    history = [(n, "a", "ERROR", f"disk {n} failed") for n in range(3)] + [(n, "a", "info", "all well") for n in range(5)]
+    history = [(n, "a", "ERROR", f"disk {n} failed") for n in range(3)]
+    history += [(n, "a", "info", "all well") for n in range(5)]
     last_day = [(DAY, "a", "warn", "disk 9 failed")] * 30 + [(DAY, "a", "info", "all well")] * 10
     assert classify_levels(messages(spark, history + last_day), feed.output).accuracy == 0.25
     saved = PipelineModel.load(f"{feed.output}/model")
@@ -59,3 +62,13 @@ def test_varied_words_become_parameters_and_a_few_alternatives_stay_apart(spark)
         templates.groupBy("template").sum("entries"),
         [("user <*> left after <*>", 5), ("link is up", 2), ("link is down", 1), ("<*>: full", 1), ("?!", 1)],
     )
+
+
+def test_a_rare_message_joins_the_longest_common_template_that_it_begins_with(spark):
+    common = [f"lock on {name} lost" for name in "abcd"] * 500 + ["lock on a lost again"] * 500
+    rare = ["lock on b lost at x.y(line 3)", "lock on a lost again at z", "lock on", "lock: on a lost too"]
+    templates = learn_templates(frame(spark, [(content,) for content in common + rare], "content string"))
+    kept = [(text, 1) for text in ("lock on <*> lost <*>", "lock on a lost again <*>", *rare[2:])]
+    assert_rows(
+        templates.groupBy("template").sum("entries"), [("lock on <*> lost", 2000), ("lock on a lost again", 500), *kept]
+    )

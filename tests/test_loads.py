@@ -32,8 +32,14 @@ def test_a_second_backfill_leaves_the_same_tables(spark, feed):
 
 def test_a_bad_time_fails_only_its_own_day_and_is_named(spark, feed):
     first = [(0, 1, at(0), None, log_line(0)), (0, 2, at(1), None, "short")]
-    later = [(3, 4, at(DAY), None, log_line(DAY)), (3, 5, at(DAY), None, "soon,info,x"), (0, 6, at(2 * DAY), None, log_line(0))]
-    assert_rows(loads.strict_load(frame(spark, first, ACCESS_LOG), feed.output), [(at(0).date(), "published", 2, 1, 0, 1, None)])
+    later = [
+        (3, 4, at(DAY), None, log_line(DAY)),
+        (3, 5, at(DAY), None, "soon,info,x"),
+        (0, 6, at(2 * DAY), None, log_line(0)),
+    ]
+    assert_rows(
+        loads.strict_load(frame(spark, first, ACCESS_LOG), feed.output), [(at(0).date(), "published", 2, 1, 0, 1, None)]
+    )
     assert_rows(
         loads.strict_load(frame(spark, later, ACCESS_LOG), feed.output),
         [(at(DAY).date(), "failed", 2, 0, 1, 0, (3, 5)), (at(2 * DAY).date(), "published", 1, 0, 0, 1, None)],

@@ -15,7 +15,9 @@ def arrivals(count: int) -> list[tuple]:
     """One hot key, a null key, null values, and huge gaps in the order."""
     rng = random.Random(count)
     places = sorted({rng.randrange(500) + rng.choice([-(2**62), 0, 2**20, 2**62]) for _ in range(count)})
-    return [(seq, rng.choice(["hot"] * 5 + ["a", "b", None]), rng.choice([None, rng.randrange(-9, 9)])) for seq in places]
+    return [
+        (seq, rng.choice(["hot"] * 5 + ["a", "b", None]), rng.choice([None, rng.randrange(-9, 9)])) for seq in places
+    ]
 
 
 @pytest.mark.parametrize("slices", [1, 3, 1000, "by key", "blocks"])

@@ -72,7 +72,8 @@ def test_impossible_rules_are_rejected(settings):
 def test_payloads_are_sized_in_utf16_units_per_timestamp(spark):
     lines = frame(spark, list(enumerate(["1000,ab", "1000,cde", "1999,x,ignored", "2000,a😀", "-1,,x"])), PAYLOAD_LINES)
     assert_rows(
-        timestamp_volumes(parse_payloads(lines)), [(1000, 0, 5, 2), (1999, 0, 1, 1), (2000, 2000, 3, 1), (-1, -2000, 0, 1)]
+        timestamp_volumes(parse_payloads(lines)),
+        [(1000, 0, 5, 2), (1999, 0, 1, 1), (2000, 2000, 3, 1), (-1, -2000, 0, 1)],
     )
 
 

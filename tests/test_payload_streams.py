@@ -36,7 +36,13 @@ def test_corrections_continue_across_restarts_until_the_allowance_is_over(spark,
     times = [100, 100, 2000, 100, 500, 2999, 100, 500, 3000, 100]
     batches = cut([(seq, f"{time},x") for seq, time in enumerate(times)], 1, 5, 9)
     feed.run(PAYLOAD_LINES, batches, lambda stream: start_corrections(stream, feed.output, feed.checkpoint))
-    closed = [(100, 1, "on_time", 2), (100, 2, "late", 3), (100, 3, "late", 4), (500, 1, "late", 1), (500, 2, "late", 2)]
+    closed = [
+        (100, 1, "on_time", 2),
+        (100, 2, "late", 3),
+        (100, 3, "late", 4),
+        (500, 1, "late", 1),
+        (500, 2, "late", 2),
+    ]
     assert_rows(firing_table(feed.output).read(spark).drop("payload_size"), closed)
     assert_rows(BatchTable(f"{feed.output}/dropped").read(spark), [(9, 100, "100,x")])
     finish_corrections(spark, feed.output, feed.checkpoint)

@@ -24,7 +24,7 @@ COUNTS = "key int, n bigint"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), COUNTS, ["key"], part_by=F.col("key"))
+    return KeyedTable(spark, str(tmp_path), COUNTS, ["key"], part_by=F.col("key"), retain_seconds=0)
 
 
 def test_a_merge_rewrites_only_the_parts_it_touches_and_is_applied_once(spark, table):
@@ -57,6 +57,15 @@ def test_a_reader_outlives_one_merge_and_older_versions_are_released(spark, tabl
     assert table.read().isEmpty()
 
 
+def test_by_default_a_reader_outlives_several_merges(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], part_by=F.col("key"))
+    readers = []
+    for number in range(3):
+        table.upsert(frame(spark, [(1, number)], COUNTS), "job", number)
+        readers.append(table.read())
+    assert_rows(readers[0], [(1, 0)])
+
+
 def test_an_output_replaces_an_earlier_one_but_no_other_folder(spark, tmp_path):
     write_table(spark.range(5), f"{tmp_path}/table")
     assert write_table(spark.range(2), f"{tmp_path}/table").count() == 2
@@ -109,7 +118,9 @@ def test_requests_are_bounded_and_only_what_failed_is_sent_again():
     assert requests == [b"aa\nbb\n", b"aa\nbb\n", b"bb\n", b"cc\n"]
 
 
-@pytest.mark.parametrize(("answers", "error"), [([[400]], DocumentRejected), ([[503], TimeoutError()], ConnectionError)])
+@pytest.mark.parametrize(
+    ("answers", "error"), [([[400]], DocumentRejected), ([[503], TimeoutError()], ConnectionError)]
+)
 def test_a_document_is_never_lost_silently(answers, error):
     with pytest.raises(error):
         SearchSink(scripted(*answers)[0], attempts=2, pause_seconds=0).send([b"aa"])

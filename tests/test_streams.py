@@ -25,7 +25,9 @@ def test_any_level_closes_a_window_and_open_counts_survive_a_stop(spark, feed):
     feed.add(ACCESS_LOG, as_messages([log_line(100)] * 4 + [log_line(114, "info")]))
     run_monitor(spark, feed.source, feed.output, feed.checkpoint, interval=None)
     assert stores.metrics.read(spark).isEmpty()
-    assert_rows(open_windows(spark, feed.checkpoint), [(at(100), 4, 4, False, at(115)), (at(110), 1, 0, False, at(125))])
+    assert_rows(
+        open_windows(spark, feed.checkpoint), [(at(100), 4, 4, False, at(115)), (at(110), 1, 0, False, at(125))]
+    )
 
     feed.add(ACCESS_LOG, as_messages([log_line(101)] * 2 + [log_line(115, "info")], first_offset=5))
     run_monitor(spark, feed.source, feed.output, feed.checkpoint, interval=None)
@@ -36,10 +38,14 @@ def test_any_level_closes_a_window_and_open_counts_survive_a_stop(spark, feed):
 
 def test_a_crash_after_any_write_doubles_nothing(spark, feed):
     names = ("details", "quarantine", "metrics", "alerts")
-    stores = MonitorStores(*(CrashAfterAppend(f"{feed.output}/{name}", Fault({n // 2})) for n, name in enumerate(names)))
+    stores = MonitorStores(
+        *(CrashAfterAppend(f"{feed.output}/{name}", Fault({n // 2})) for n, name in enumerate(names))
+    )
     feed.add(ACCESS_LOG, as_messages([log_line(1)] * 6 + ["soon,info,x", log_line(60, "info")]))
     messages = ACCESS_LOG.stream(spark, feed.source)
-    run_with_restarts(lambda: start_monitor(messages, stores, feed.checkpoint, on_bad_time="quarantine"), pause_seconds=0)
+    run_with_restarts(
+        lambda: start_monitor(messages, stores, feed.checkpoint, on_bad_time="quarantine"), pause_seconds=0
+    )
     assert not any(getattr(stores, name).fault.batch_ids for name in names)
     assert [getattr(stores, name).read(spark).count() for name in names] == [7, 1, 1, 1]
 
@@ -73,7 +79,9 @@ def test_progress_is_not_saved_past_a_refused_write(spark, feed):
 def test_late_errors_retract_and_replace_a_count(spark, feed):
     lines = [log_line(1), log_line(2), log_line(20, "info"), log_line(3), log_line(6), log_line(4), log_line(21)]
     output = BatchTable(feed.output)
-    feed.run(ACCESS_LOG, cut(as_messages(lines), 1, 4), lambda m: start_changelog(parse_logs(m), output, feed.checkpoint))
+    feed.run(
+        ACCESS_LOG, cut(as_messages(lines), 1, 4), lambda m: start_changelog(parse_logs(m), output, feed.checkpoint)
+    )
     changes = [("insert", 2), ("retract", 2), ("insert", 3), ("retract", 3), ("insert", 4)]
     assert_rows(output.read(spark), [*((at(0), n, *c) for n, c in enumerate(changes, 1)), (at(5), 1, "insert", 1)])
 
@@ -82,7 +90,9 @@ def test_retries_chain_across_restarts_and_old_lines_are_forgotten(spark, feed):
     sendings = [(0, "old"), (0, "a"), (60, "a"), (120, "a"), (120, "A"), (180.000001, "a"), (181, None)]
     records = [(0, offset, at(second), None, line) for offset, (second, line) in enumerate(sendings)]
     output = BatchTable(feed.output)
-    feed.run(ACCESS_LOG, cut(records, 3, 5), lambda stream: senders.start_retry_removal(stream, output, feed.checkpoint))
+    feed.run(
+        ACCESS_LOG, cut(records, 3, 5), lambda stream: senders.start_retry_removal(stream, output, feed.checkpoint)
+    )
     assert_rows(output.read(spark), [records[n] for n in (0, 1, 4, 5)])
     assert_rows(saved_carry(spark, feed.checkpoint)[0].rows.select("line"), [("a",)])
 

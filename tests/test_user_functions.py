@@ -21,7 +21,12 @@ from tests.support import assert_rows, frame
 ORDER = ["event_time_ms", "seq"]
 _RANDOM = random.Random(0)
 RECORDS = [
-    (seq, _RANDOM.choice([3, 3, _RANDOM.randrange(-20, 30)]), _RANDOM.choice([7, 7, None]), _RANDOM.choice([None, *range(6)]))
+    (
+        seq,
+        _RANDOM.choice([3, 3, _RANDOM.randrange(-20, 30)]),
+        _RANDOM.choice([7, 7, None]),
+        _RANDOM.choice([None, *range(6)]),
+    )
     for seq in range(300)
 ]
 
@@ -67,9 +72,12 @@ def test_an_aggregator_sees_each_value_once_across_tasks_and_batches(spark):
 
 def test_a_window_function_gets_its_key_its_window_and_its_rows_in_order(spark):
     echo = WindowFunction(
-        lambda key, window, rows: [(*key, window.end_ms, rows["val"].tolist())], "key bigint, end bigint, vals array<int>"
+        lambda key, window, rows: [(*key, window.end_ms, rows["val"].tolist())],
+        "key bigint, end bigint, vals array<int>",
+    )
+    result = process_windows(
+        frame(spark, RECORDS, TIMED_EVENTS), F.col("event_time_ms"), 10, ORDER, echo, ["source_id"]
     )
-    result = process_windows(frame(spark, RECORDS, TIMED_EVENTS), F.col("event_time_ms"), 10, ORDER, echo, ["source_id"])
     assert_rows(result, [(key, start, key, start + 10, values) for (key, start), values in windows(RECORDS).items()])
 
 
