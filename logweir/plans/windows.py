@@ -14,6 +14,7 @@ from logweir.sinks.files import BatchTable
 from logweir.sources.replay import Replay
 from logweir.sources.tables import INT_ELEMENTS, TIMED_EVENTS
 from logweir.storage import job_locations
+from logweir.streaming.carry import batches_done
 from logweir.streaming.count_windows import start_count_windows, start_two_stage_count_windows
 from logweir.streaming.early_fire import finish_early_fire, start_early_fire
 from logweir.streaming.runner import replay_through, start_append
@@ -124,8 +125,12 @@ def early_fire_periodic_clock(spark: SparkSession, sf_dir: str) -> DataFrame:
             deliveries.stream(), ORDER, BY_COUNT_AND_TIME, output, checkpoint, interval="1 second", clock_per_row=False
         )
         try:
-            for _ in deliveries:
-                query.processAllAvailable()
+            for delivered, _ in enumerate(deliveries, 1):
+                # One call may return early, if the query listed the folder just before the delivery.
+                while batches_done(spark, checkpoint) < delivered:
+                    query.processAllAvailable()
+                    if not query.isActive:
+                        raise RuntimeError("the query was stopped before its input ended")
         finally:
             query.stop()
     finish_early_fire(spark, BY_COUNT_AND_TIME, output, checkpoint)

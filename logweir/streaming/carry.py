@@ -79,6 +79,12 @@ def saved_carry(spark: SparkSession, checkpoint: str) -> tuple[Carry, int]:
     return _restore(spark, saved, last), last["number"] + 1
 
 
+def batches_done(spark: SparkSession, checkpoint: str) -> int:
+    """How many batches a job has finished."""
+    last = _carries(spark, checkpoint).latest()
+    return 0 if last is None else last["number"] + 1
+
+
 def _carries(spark: SparkSession, checkpoint: str) -> Snapshots:
     return Snapshots(spark, f"{checkpoint}/carry")
 

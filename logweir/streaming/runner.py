@@ -43,7 +43,10 @@ def start_batches(
 
 def stream_id(batch: DataFrame) -> str:
     """The id of the query that a batch belongs to. It lasts as long as the checkpoint, wherever that is moved."""
-    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if query_id is None:
+        raise RuntimeError("stream_id() must be called on the thread that handles the batch")
+    return query_id
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -64,11 +67,11 @@ def wait_for(queries: Queries) -> None:
                 query.stop()
 
 
-def run_with_restarts(start: Callable[[], Queries], attempts: int = 10, pause_seconds: float = 5) -> int:
+def run_with_restarts(start: Callable[[], Queries], attempts: int = 300, pause_seconds: float = 5) -> int:
     """Run a job, starting it again from its checkpoint after each failure. Returns the number of restarts.
 
     The pause doubles while failures follow one another. After ``attempts`` runs in a row without a finished batch,
-    the last error is raised.
+    about a day by default, the last error is raised.
     """
     restarts = fruitless = 0
     while True:

@@ -14,8 +14,6 @@ def spark():
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs gain nothing from the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",
         # An awkward zone, so that any dependence on the session's shows.

@@ -65,6 +65,7 @@ def test_both_stages_survive_a_crash_between_output_and_progress(spark, feed):
         stream = INT_ELEMENTS.stream(spark, feed.source)
         restarts += run_with_restarts(
             lambda: start_two_stage_count_windows(stream, 4, 3, ["seq"], totals(), output, feed.checkpoint, keys),
+            attempts=3,
             pause_seconds=0,
         )
     first_stage = [result[-2:] for result in sums_row_by_row(RECORDS, 4, lambda val: (val < 0,))]

@@ -161,6 +161,6 @@ def test_delivery_resumes_when_the_cluster_is_back(spark, feed):
         return start_search_delivery(ACCESS_LOG.stream(spark, feed.source), sink, feed.checkpoint)
 
     feed.add(ACCESS_LOG, as_messages([log_line(1), log_line(1), log_line(60, "info")]))
-    assert run_with_restarts(start, pause_seconds=0) == 1
+    assert run_with_restarts(start, attempts=3, pause_seconds=0) == 1
     documents = [json.loads(path.read_text()) for path in sorted(store.iterdir())]
     assert [document.get("type", document.get("count")) for document in documents] == ["error", "error", "info", 2]

@@ -44,7 +44,7 @@ def test_a_crash_after_any_write_doubles_nothing(spark, feed):
     feed.add(ACCESS_LOG, as_messages([log_line(1)] * 6 + ["soon,info,x", log_line(60, "info")]))
     messages = ACCESS_LOG.stream(spark, feed.source)
     run_with_restarts(
-        lambda: start_monitor(messages, stores, feed.checkpoint, on_bad_time="quarantine"), pause_seconds=0
+        lambda: start_monitor(messages, stores, feed.checkpoint, on_bad_time="quarantine"), attempts=6, pause_seconds=0
     )
     assert not any(getattr(stores, name).fault.batch_ids for name in names)
     assert [getattr(stores, name).read(spark).count() for name in names] == [7, 1, 1, 1]
