@@ -12,6 +12,7 @@ from logweir.logs.documents import as_details, as_entries
 from logweir.logs.metrics import DEFAULT_RULE, MonitorRule, as_metrics, error_counts, metric_key
 from logweir.logs.parsing import bad_time_lines, entry_time, parse_logs, rejection_reason
 from logweir.operators.arguments import OnError
+from logweir.operators.lookup import join_summary
 from logweir.operators.totals import max_of, sum_of
 from logweir.sinks.files import replacing, write_table
 from logweir.sinks.keyed_table import KeyedTable
@@ -89,9 +90,9 @@ def strict_load(messages: DataFrame, output: str) -> DataFrame:
             )
         )
         passes = F.col("bad_times") == 0
-        # One date per day of history.
-        passing_days = F.broadcast(checks.where(passes).select("load_day"))
-        entries = parse_logs(messages.join(passing_days, "load_day", "left_semi"), OnError.DROP)
+        passing_days = checks.where(passes).select("load_day", "messages")
+        passing = join_summary(messages, passing_days, ["load_day"], ACCESS_LOG.order, "messages", is_stored=True)
+        entries = parse_logs(passing.drop("messages"), OnError.DROP)
         target = f"{output}/entries"
         replacing(entries, target).option("partitionOverwriteMode", "dynamic").partitionBy("load_day").parquet(target)
 

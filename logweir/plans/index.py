@@ -13,7 +13,7 @@ from logweir.sinks.files import write_table
 from logweir.sources.index_export import write_index_export
 from logweir.sources.tables import INDEX_DOCS, INDEX_MAPPINGS, PEOPLE
 from logweir.storage import job_locations, new_folder
-from logweir.streaming.index_sync import current_documents, start_index_sync, synced_table
+from logweir.streaming.index_sync import SyncedDocuments, start_index_sync
 from logweir.streaming.runner import replay_through
 
 PEOPLE_ALIAS = "people"
@@ -107,13 +107,13 @@ def index_alias_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_index_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current documents after streaming the export segment by segment, with versions in no particular order."""
     output, checkpoint = job_locations(spark, "index-sync")
-    table = synced_table(spark, output)
+    table = SyncedDocuments(spark, output)
     replay_through(
         INDEX_DOCS.load(spark, sf_dir),
         ["segment_name", "shard_no", "index_name"],
         lambda writes: start_index_sync(writes, table, checkpoint),
     )
-    return current_documents(table)
+    return table.read()
 
 
 def _mappings(spark: SparkSession, sf_dir: str) -> list[IndexMapping]:

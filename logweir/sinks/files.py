@@ -46,6 +46,11 @@ class BatchTable:
             raise FileExistsError(f"{self.path} is already in use; a new checkpoint needs a new output folder")
         return write_table(rows, f"{self.path}/batch_id={batch_id}")
 
+    def folders_after(self, spark: SparkSession, batch_id: int) -> list[str]:
+        """The folders of the batches after the given one."""
+        names = Location(spark, self.path).names()
+        return [f"{self.path}/{name}" for name in names if int(name.removeprefix("batch_id=")) > batch_id]
+
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """All batches. With a ``schema``, just its columns, and no rows if no batch has been stored yet."""
         if schema is None:

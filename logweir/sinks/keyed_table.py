@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from logweir.operators.ranking import highest_rows
 from logweir.operators.totals import Totals, aggregates
 from logweir.sinks.files import empty_table
-from logweir.storage import Snapshots, cached, scratch_scope
+from logweir.storage import Location, Snapshots, cached, scratch_scope
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -49,6 +49,10 @@ class KeyedTable:
         """The last sequence number merged from each source."""
         return self._current()["applied"]
 
+    def size(self) -> int:
+        """The bytes of the table's current files."""
+        return sum(Location(self._spark, path).size() for path in self._paths(self._current()["parts"]))
+
     def upsert(self, changes: DataFrame, source: str, sequence: int = 0) -> bool:
         """`merge` rows that insert their key or replace its stored row."""
 
@@ -64,26 +68,25 @@ class KeyedTable:
         def add(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.unionByName(new).groupBy(*self.keys).agg(*aggregates(totals))
 
-        return self.merge(changes, add, source, sequence)
+        with scratch_scope():
+            return self.merge(cached(changes), add, source, sequence)
 
     def merge(self, changes: DataFrame, combine: Combine, source: str, sequence: int = 0) -> bool:
         """Replace the parts that ``changes`` touch by ``combine(their stored rows, changes)``.
 
-        Returns False, having done nothing, if ``source`` has already been merged up to ``sequence``.
+        ``changes`` are read twice. Does nothing and returns False if ``source`` is already merged up to ``sequence``.
         """
         current = self._current()
         if current["applied"].get(source, -1) >= sequence:
             return False
         folder = self._versions.begin(current["number"] + 1)
-        with scratch_scope():
-            touched = {}
-            if current["parts"]:
-                changes = cached(changes)
-                changed_parts = changes.agg(F.collect_set(self._part)).first()[0]
-                touched = {part: current["parts"][part] for part in changed_parts if part in current["parts"]}
-            merged = combine(self._read_parts(changes.sparkSession, touched), changes)
-            parted = merged.withColumn("table_part", self._part).hint("rebalance", "table_part")
-            parted.write.partitionBy("table_part").parquet(folder.path)
+        touched = {}
+        if current["parts"]:
+            changed_parts = changes.agg(F.collect_set(self._part)).first()[0]
+            touched = {part: current["parts"][part] for part in changed_parts if part in current["parts"]}
+        merged = combine(self._read_parts(changes.sparkSession, touched), changes)
+        parted = merged.withColumn("table_part", self._part).hint("rebalance", "table_part")
+        parted.write.partitionBy("table_part").parquet(folder.path)
 
         parts = {part: name for part, name in current["parts"].items() if part not in touched}
         parts |= {name.partition("=")[2]: folder.name for name in folder.names() if name.startswith("table_part=")}
@@ -102,8 +105,10 @@ class KeyedTable:
     def _current(self) -> dict:
         return self._versions.latest() or {"number": 0, "parts": {}, "applied": {}}
 
+    def _paths(self, parts: dict[str, str]) -> list[str]:
+        return [f"{self.path}/{folder}/table_part={part}" for part, folder in parts.items()]
+
     def _read_parts(self, spark: SparkSession, parts: dict[str, str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}/table_part={part}" for part, folder in parts.items()]
-        if not paths:
+        if not parts:
             return empty_table(spark, self._schema)
-        return spark.read.schema(self._schema).parquet(*paths)
+        return spark.read.schema(self._schema).parquet(*self._paths(parts))

@@ -37,6 +37,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes stored here, at any depth."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -6,37 +6,63 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.index.scan import DOCUMENT_KEY
 from logweir.operators.ranking import highest_rows
+from logweir.sinks.files import BatchTable
 from logweir.sinks.keyed_table import KeyedTable
-from logweir.streaming.runner import start_batches, stream_id
+from logweir.storage import Location
+from logweir.streaming.runner import start_batches
 
+_COLUMNS = {
+    "index_name": "string",
+    "doc_id": "string",
+    "shard_no": "int",
+    "doc_version": "bigint",
+    "body": "string",
+    "is_deleted": "boolean",
+}
+_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
 
-def synced_table(spark: SparkSession, path: str, parts_per_index: int = 1) -> KeyedTable:
-    """The table that `start_index_sync` maintains. A batch rewrites only the parts that it has writes for.
 
-    A whole segment touches all parts of its index. More parts pay off for a trickle of single writes.
+class SyncedDocuments:
+    """The highest version of every document. A deletion stays as a marker, so no older version can undo it.
+
+    Document ids are random, so even a small batch would rewrite whole indexes. Each batch is therefore stored as it
+    is and shows in `read` at once, but is merged only when the waiting batches amount to ``merge_share`` of the
+    table, or number ``max_waiting``.
     """
-    schema = "index_name string, doc_id string, shard_no int, doc_version bigint, body string, is_deleted boolean"
-    part = F.xxhash64("index_name", F.pmod(F.xxhash64("doc_id"), parts_per_index))
-    return KeyedTable(spark, path, schema, DOCUMENT_KEY, part, parts=65_536)
 
+    def __init__(self, spark: SparkSession, path: str, merge_share: float = 0.1, max_waiting: int = 1000):
+        self._spark, self._merge_share, self._max_waiting = spark, merge_share, max_waiting
+        self._batches = BatchTable(f"{path}/batches")
+        self.merged = KeyedTable(spark, f"{path}/merged", _SCHEMA, DOCUMENT_KEY, part_by=F.xxhash64("index_name"))
 
-def start_index_sync(
-    writes: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Apply each write whose version is the highest so far.
+    def read(self) -> DataFrame:
+        """The current documents, without deletion markers."""
+        # Listed first: should a merge finish in between, its batches are seen twice rather than not at all.
+        waiting = self._waiting()
+        documents = self.merged.read()
+        if waiting:
+            documents = _newest(documents, self._spark.read.schema(_SCHEMA).parquet(*waiting))
+        return documents.where(~F.col("is_deleted")).drop("is_deleted")
 
-    A deletion leaves a marker without a body, so that an older version arriving later cannot bring the document back.
-    """
+    def apply(self, writes: DataFrame, batch_id: int) -> None:
+        """Take in a batch of writes. Doing so again changes nothing."""
+        self._batches.append(writes.select(*_COLUMNS), batch_id)
+        waiting = self._waiting()
+        waiting_bytes = sum(Location(self._spark, folder).size() for folder in waiting)
+        is_due = len(waiting) >= self._max_waiting or waiting_bytes >= self._merge_share * self.merged.size()
+        if waiting and is_due:
+            self.merged.merge(self._spark.read.schema(_SCHEMA).parquet(*waiting), _newest, "batches", batch_id)
 
-    def newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return highest_rows(stored.unionByName(batch.select(*stored.columns)), DOCUMENT_KEY, "doc_version")
+    def _waiting(self) -> list[str]:
+        return self._batches.folders_after(self._spark, self.merged.applied().get("batches", -1))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, newest, stream_id(batch), batch_id)
 
-    return start_batches(writes, store, checkpoint, interval)
+def _newest(stored: DataFrame, writes: DataFrame) -> DataFrame:
+    return highest_rows(stored.unionByName(writes), DOCUMENT_KEY, "doc_version")
 
 
-def current_documents(table: KeyedTable) -> DataFrame:
-    """The documents of a `synced_table`, without its deletion markers."""
-    return table.read().where(~F.col("is_deleted")).drop("is_deleted")
+def start_index_sync(
+    writes: DataFrame, table: SyncedDocuments, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Apply a stream of writes to ``table``. Their order, the batches and any restarts make no difference."""
+    return start_batches(writes, table.apply, checkpoint, interval)

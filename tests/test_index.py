@@ -10,7 +10,7 @@ from logweir.index.merge import merge_indexes, merged_alias_table
 from logweir.index.scan import mapped_fields, scan_export
 from logweir.sources.index_export import write_index_export
 from logweir.sources.tables import INDEX_DOCS, INDEX_MAPPINGS
-from logweir.streaming.index_sync import current_documents, start_index_sync, synced_table
+from logweir.streaming.index_sync import SyncedDocuments, start_index_sync
 from tests.support import assert_rows, frame
 
 HOME = {"properties": {"zone": {"type": "integer"}, "pin": {"type": "geo_point"}}}
@@ -98,9 +98,12 @@ def test_later_indexes_win_whether_merged_apart_or_together(spark, feed):
     assert_rows(table.read().drop("body"), expected)
 
 
-def test_an_older_version_never_brings_a_deleted_document_back(spark, feed):
-    table = synced_table(spark, feed.output)
-    for version, body, expected in [(5, None, []), (4, "old", []), (6, "new", [("i", "a", 0, 6, "new")])]:
+@pytest.mark.parametrize(("merge_share", "merged_up_to"), [(0, 3), (100, 2)])
+def test_an_older_version_never_brings_a_deleted_document_back(spark, feed, merge_share, merged_up_to):
+    steps = [(3, "first", [(3, "first")]), (5, None, []), (4, "old", []), (6, "new", [(6, "new")])]
+    for version, body, expected in steps:
+        table = SyncedDocuments(spark, feed.output, merge_share, max_waiting=2)
         write = ("a", "i", 0, "s", version, body is None, body)
         feed.run(INDEX_DOCS, [[write, write]], lambda stream: start_index_sync(stream, table, feed.checkpoint))
-        assert_rows(current_documents(table), expected)
+        assert_rows(table.read().select("doc_version", "body"), expected)
+    assert table.merged.applied() == {"batches": merged_up_to}
