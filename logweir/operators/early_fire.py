@@ -1,7 +1,7 @@
 """Tumbling windows that report their running totals early: every few rows, at ticks of event time, and at their end.
 
-The clock is the highest time seen, over all keys. A row is dropped once the clock has reached its window's end.
-After each row a group, which is a key and a window, fires in this order:
+The clock is the highest time seen over all keys, less any tolerated delay. A row is dropped once the clock has
+reached its window's end. After each row a group, which is a key and a window, fires in this order:
 
 * ``count``, if the row was its n-th, 2n-th, ...;
 * ``interval``, once for each unfired tick that the clock exceeds. Ticks are the multiples of the interval strictly
@@ -11,7 +11,12 @@ After each row a group, which is a key and a window, fires in this order:
 Firing resets nothing.
 
 No task steps through a window. A group is cut into runs of consecutive rows with no tick between them, and each run
-works out its own firings from its running totals, the clock it met and the clock that the next run met.
+works out its own firings. Besides the group's totals up to its last row, a run has these columns:
+
+* ``_new_rows``: how many rows it adds;
+* ``_time``: the time of the group's first row, after which the ticks begin;
+* ``_clock``: the clock that its first row met;
+* ``_next_clock``: the clock that the group's next run met, or null if there is none.
 """
 
 from collections.abc import Sequence
@@ -21,10 +26,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.times import BEFORE_ALL_TIME, END_OF_TIME, floor_div_sql, window_start
-from logweir.operators.arguments import require_positive
+from logweir.operators.arguments import require_not_negative, require_positive
 from logweir.operators.lateness import arrived_after, with_closings
-from logweir.operators.ordering import SlicedOrder, position, running, sliced, sliced_by, with_clock
-from logweir.operators.ranges import explode_range
+from logweir.operators.ordering import SlicedOrder, position, running, sampled_order, sliced_by, with_clock
+from logweir.operators.ranges import NUMBERS_PER_CHUNK, explode_range
 from logweir.operators.totals import Totals, aggregates, contributions, count_rows, max_of, min_of, of_partials
 
 
@@ -38,9 +43,11 @@ class EarlyFiring:
     every_ms: int | None = None
     totals: Totals = field(default_factory=dict)
     keys: Sequence[str] = ()
+    delay_ms: int = 0
 
     def __post_init__(self):
         require_positive(size_ms=self.size_ms, every_rows=self.every_rows, every_ms=self.every_ms)
+        require_not_negative(delay_ms=self.delay_ms)
 
     @property
     def group(self) -> list[str]:
@@ -56,13 +63,22 @@ class EarlyFiring:
         return self.every_rows is not None and bool(self.totals)
 
 
-def early_fire(rows: DataFrame, order: SlicedOrder | Sequence[str], firing: EarlyFiring) -> DataFrame:
+@dataclass(frozen=True)
+class Clock:
+    """The clock before a batch of rows and after it. Unless it moves ``per_row``, it stands still in between."""
+
+    before: int = BEFORE_ALL_TIME
+    after: int = END_OF_TIME
+    per_row: bool = True
+
+
+def early_fire(rows: DataFrame, order: Sequence[str], firing: EarlyFiring) -> DataFrame:
     """Replay stored rows; the end of input closes every window.
 
     One row per firing: the keys, ``window_start_ms``, ``window_end_ms``, ``fire_index`` (from 1 per group),
     ``reason``, ``tick_ms`` (for ``interval`` only), ``row_count`` and the totals so far.
     """
-    return fired(track_groups(rows, order, firing), firing)
+    return fired(track_groups(rows, order, firing, Clock()), firing)
 
 
 def final_firings(rows: DataFrame, time_ms: Column, order: Sequence[str], size_ms: int) -> DataFrame:
@@ -78,63 +94,57 @@ def final_firings(rows: DataFrame, time_ms: Column, order: Sequence[str], size_m
 
 
 def track_groups(
-    rows: DataFrame,
-    order: SlicedOrder | Sequence[str],
-    firing: EarlyFiring,
-    carried: DataFrame | None = None,
-    clock_before: int = BEFORE_ALL_TIME,
-    clock_after: int = END_OF_TIME,
-    clock_per_row: bool = True,
+    rows: DataFrame, order: Sequence[str], firing: EarlyFiring, clock: Clock, carried: DataFrame | None = None
 ) -> DataFrame:
     """Each run with the firings that it causes, as input for `fired` and `open_groups`.
 
-    A stream passes the `open_groups` of its previous batch and the clock on either side of this one. Without
-    ``clock_per_row`` the clock stands still until the rows have all been taken in.
+    A stream passes the `open_groups` of its previous batch as ``carried``.
     """
-    rows = rows.dropna(subset=[firing.time_ms])
-    if clock_per_row or firing.needs_single_rows:
-        rows = sliced(rows, order).with_slice(rows, "_order_slice")
+    counted = _counted_rows(rows.dropna(subset=[firing.time_ms]), order, firing, clock)
+    earlier = None if carried is None else _as_runs(carried, clock.before)
+    to_runs = _single_row_runs if firing.needs_single_rows else _longest_runs
+    return _with_tallies(to_runs(counted, earlier, firing), firing, clock.after)
+
+
+def _counted_rows(rows: DataFrame, order: Sequence[str], firing: EarlyFiring, clock: Clock) -> DataFrame:
+    """The rows that found their window open, each with its place, its ``_time`` and the ``_clock`` it met."""
+    place = [position(order).alias("_position")]
+    if clock.per_row or firing.needs_single_rows:
+        rows = sampled_order(rows, order).with_slice(rows, "_order_slice")
+        place.append(F.col("_order_slice"))
+    time = F.col(firing.time_ms).cast("bigint").alias("_time")
+    arrivals = rows.select(*firing.keys, *place, time, *contributions(firing.reported))
+
+    met = f"greatest(_clock, {clock.before}L)"
+    if clock.per_row:
+        reach = F.try_subtract("_time", F.lit(firing.delay_ms))
+        arrivals = with_clock(arrivals, reach, _by_place(), "_clock").withColumn("_clock", F.expr(met))
     else:
-        rows = rows.withColumn("_order_slice", F.lit(0))
-    by_position = sliced_by(F.col("_order_slice"), ["_position"])
-    arrivals = rows.select(
-        *firing.keys,
-        "_order_slice",
-        position(order.columns if isinstance(order, SlicedOrder) else order).alias("_position"),
-        F.col(firing.time_ms).cast("bigint").alias("_time"),
-        *contributions(firing.reported),
-    )
-    if clock_per_row:
-        arrivals = with_clock(arrivals, F.col("_time"), by_position, "_clock")
-    clock = f"greatest(_clock, {clock_before}L)"
-    counted = arrivals.withColumns(
-        {
-            "_clock": F.expr(clock) if clock_per_row else F.lit(BEFORE_ALL_TIME),
-            "window_start_ms": window_start(F.col("_time"), firing.size_ms),
-        }
-    ).where(f"{floor_div_sql(clock, firing.size_ms)} <= {floor_div_sql('_time', firing.size_ms)}")
+        # New groups see no tick before the next refresh.
+        arrivals = arrivals.withColumn("_clock", F.lit(BEFORE_ALL_TIME))
+    is_open = f"{floor_div_sql(met, firing.size_ms)} <= {floor_div_sql('_time', firing.size_ms)}"
+    return arrivals.where(is_open).withColumn("window_start_ms", window_start(F.col("_time"), firing.size_ms))
 
-    # A carried group is a run without new rows. Having no position, it sorts first.
-    earlier = None if carried is None else carried.selectExpr("*", f"{clock_before}L AS _clock", "0 AS _new_rows")
-    if firing.needs_single_rows:
-        runs = _single_row_runs(counted, earlier, by_position, firing)
-    else:
-        runs = _longest_runs(counted, earlier, firing)
-    return _with_tallies(runs, firing, clock_after)
+
+def _by_place() -> SlicedOrder:
+    return sliced_by(F.col("_order_slice"), ["_position"])
+
+
+def _as_runs(groups: DataFrame, clock: int) -> DataFrame:
+    """`open_groups` as runs that add no rows. Having no place, they sort before all others."""
+    return groups.selectExpr("*", f"{clock}L AS _clock", "0 AS _new_rows")
 
 
 def _after(earlier: DataFrame | None, runs: DataFrame) -> DataFrame:
     return runs if earlier is None else runs.unionByName(earlier, allowMissingColumns=True)
 
 
-def _single_row_runs(
-    counted: DataFrame, earlier: DataFrame | None, order: SlicedOrder, firing: EarlyFiring
-) -> DataFrame:
+def _single_row_runs(counted: DataFrame, earlier: DataFrame | None, firing: EarlyFiring) -> DataFrame:
     """Every row as a run of its own."""
     first = F.struct("_position", "_time") if firing.every_ms else F.col("_time")
     so_far = {**of_partials(firing.reported), "_time": min_of(first), "_clock": max_of("_clock")}
     rows = _after(earlier, counted.withColumn("_new_rows", F.lit(1)))
-    runs = running(rows, order, so_far, firing.group, upcoming={"_next_clock": F.col("_clock")})
+    runs = running(rows, _by_place(), so_far, firing.group, upcoming={"_next_clock": F.col("_clock")})
     return runs.withColumn("_time", F.col("_time._time")) if firing.every_ms else runs
 
 
@@ -159,12 +169,15 @@ def _longest_runs(counted: DataFrame, earlier: DataFrame | None, firing: EarlyFi
             "_next_clock": F.lead("_clock").over(in_order),
         }
     )
-    if not firing.keys or not firing.every_ms:
-        return runs
+    may_begin_late = firing.every_ms and (firing.keys or firing.delay_ms)
+    return _with_first_row_apart(runs, firing) if may_begin_late else runs
+
+
+def _with_first_row_apart(runs: DataFrame, firing: EarlyFiring) -> DataFrame:
+    """Split the first row off a group that began after some of its ticks, since those fire right after that row."""
 
-    # Other keys may have moved the clock past ticks before a group began. Those fire right after its first row.
     def run(new_rows: str, next_clock: str, prefix: str = "") -> str:
-        values = ", ".join(f"`{prefix}{name}` AS `{name}`" for name in totals)
+        values = ", ".join(f"`{prefix}{name}` AS `{name}`" for name in firing.reported)
         return f"struct({new_rows} AS _new_rows, {next_clock} AS _next_clock, {values})"
 
     head_and_rest = f"array({run('1L', '_clock', '_head_')}, {run('_new_rows - 1', '_next_clock')})"
@@ -210,7 +223,8 @@ def fired(tracked: DataFrame, firing: EarlyFiring) -> DataFrame:
     ranges = tracked.selectExpr(
         "*", "_counts_before + _ticks_before + 1 AS _first_index", "_counts + _ticks + int(_closes) AS _last_index"
     )
-    may_be_long = firing.every_rows is not None and not firing.needs_single_rows
+    many_counts = firing.every_rows is not None and not firing.needs_single_rows
+    many_ticks = firing.every_ms is not None and firing.size_ms // firing.every_ms > NUMBERS_PER_CHUNK
     is_count, is_tick = "fire_index <= _counts + _ticks_before", "fire_index <= _counts + _ticks"
     tick = "bigint(NULL)"
     if firing.every_ms is not None:
@@ -222,7 +236,7 @@ def fired(tracked: DataFrame, firing: EarlyFiring) -> DataFrame:
         f"if(NOT {is_count} AND {is_tick}, {tick}, NULL) AS tick_ms",
         f"if({is_count}, (fire_index - _ticks_before) * {firing.every_rows or 0}, row_count) AS row_count",
     )
-    firings = explode_range(ranges, "_first_index", "_last_index", "fire_index", may_be_long)
+    firings = explode_range(ranges, "_first_index", "_last_index", "fire_index", many_counts or many_ticks)
     return firings.select(*firing.group, *map(F.expr, columns), *firing.totals)
 
 
@@ -233,5 +247,5 @@ def open_groups(tracked: DataFrame, firing: EarlyFiring) -> DataFrame:
 
 def closing_firings(groups: DataFrame, clock: int, firing: EarlyFiring) -> DataFrame:
     """What `open_groups` still fire if the input ends with the clock at ``clock``."""
-    runs = groups.selectExpr("*", f"{clock}L AS _clock", "bigint(NULL) AS _next_clock", "0 AS _new_rows")
+    runs = _as_runs(groups, clock).withColumn("_next_clock", F.lit(None).cast("bigint"))
     return fired(_with_tallies(runs, firing, END_OF_TIME), firing)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.operators.early_fire import EarlyFiring, closing_firings, fired, open_groups, track_groups
+from logweir.operators.early_fire import Clock, EarlyFiring, closing_firings, fired, open_groups, track_groups
 from logweir.sinks.files import BatchTable
 from logweir.storage import cached
 from logweir.streaming.carry import Carry, saved_carry, start_carrying
@@ -29,12 +29,16 @@ def start_early_fire(
     """
 
     def step(rows: DataFrame, carry: Carry, batch_id: int) -> Carry:
-        clock = carry.clock_after(rows, F.col(firing.time_ms))
-        tracked = cached(track_groups(rows, order, firing, carry.rows, carry.clock, clock, clock_per_row))
+        reach = F.try_subtract(firing.time_ms, F.lit(firing.delay_ms))
+        clock = Clock(carry.clock, carry.clock_after(rows, reach), clock_per_row)
+        tracked = cached(track_groups(rows, order, firing, clock, carry.rows))
         output.append(fired(tracked, firing), batch_id)
-        return Carry(open_groups(tracked, firing), clock)
+        return Carry(open_groups(tracked, firing), clock.after)
 
-    settings = f"{firing.size_ms} ms windows by {firing.group}, every {firing.every_rows} rows and {firing.every_ms} ms"
+    settings = (
+        f"{firing.size_ms} ms windows by {list(firing.keys)}, a delay of {firing.delay_ms} ms, "
+        f"and {list(firing.reported)} every {firing.every_rows} rows and {firing.every_ms} ms"
+    )
     return start_carrying(stream, step, settings, checkpoint, interval)
 
 

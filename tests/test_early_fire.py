@@ -54,15 +54,15 @@ def fire_row_by_row(batches, firing: EarlyFiring, clock_per_row: bool = True) ->
                 if firing.every_rows and len(values) % firing.every_rows == 0:
                     fire(group, "count")
             if clock_per_row:
-                clock = advance(max(clock, time))
-        clock = advance(max([clock, *(record[1] for record in batch)]))
+                clock = advance(max(clock, time - firing.delay_ms))
+        clock = advance(max([clock, *(record[1] - firing.delay_ms for record in batch)]))
     advance(float("inf"))
     return firings
 
 
-def rule(every_rows, every_ms, with_sum, keyed) -> EarlyFiring:
+def rule(every_rows, every_ms, with_sum, keyed, delay=0) -> EarlyFiring:
     totals = {"total": sum_of("val")} if with_sum else {}
-    return EarlyFiring("event_time_ms", 20, every_rows, every_ms, totals, ["source_id"] if keyed else [])
+    return EarlyFiring("event_time_ms", 20, every_rows, every_ms, totals, ["source_id"] if keyed else [], delay)
 
 
 def test_one_event_a_second_fires_by_count_by_tick_and_at_the_end(spark):
@@ -80,18 +80,20 @@ def test_one_event_a_second_fires_by_count_by_tick_and_at_the_end(spark):
 
 
 @pytest.mark.parametrize(
-    ("every_rows", "every_ms", "with_sum", "keyed"),
+    ("every_rows", "every_ms", "with_sum", "keyed", "delay"),
     [
-        (3, 7, True, True),
-        (1, 3, False, True),
-        (None, 3, True, True),
-        (2, None, True, False),
-        (None, None, True, False),
-        (4, 50, False, False),
+        (3, 7, True, True, 0),
+        (1, 3, False, True, 0),
+        (None, 3, True, True, 0),
+        (2, None, True, False, 0),
+        (None, None, True, False, 0),
+        (4, 50, False, False, 0),
+        (2, 3, False, False, 25),
+        (2, 3, True, True, 4),
     ],
 )
-def test_stored_rows_fire_as_they_would_one_by_one(spark, every_rows, every_ms, with_sum, keyed):
-    firing, records = rule(every_rows, every_ms, with_sum, keyed), events(seed=every_ms or 0)
+def test_stored_rows_fire_as_they_would_one_by_one(spark, every_rows, every_ms, with_sum, keyed, delay):
+    firing, records = rule(every_rows, every_ms, with_sum, keyed, delay), events(seed=every_ms or 0)
     rows = frame(spark, records, TIMED_EVENTS).repartition(3)
     assert_rows(early_fire(rows, ["seq"], firing), fire_row_by_row([records], firing))
 
@@ -110,8 +112,9 @@ def test_a_stream_that_stops_inside_windows_fires_the_same(spark, feed, with_sum
     assert_rows(output.read(spark), fire_row_by_row(batches, firing, clock_per_row))
 
 
-def test_resuming_after_the_declared_end_takes_the_closing_firings_back(spark, feed):
-    firing, output, records = rule(3, 7, False, False), BatchTable(feed.output), events(seed=2, count=40)
+@pytest.mark.parametrize("delay", [0, 25])
+def test_resuming_after_the_declared_end_takes_the_closing_firings_back(spark, feed, delay):
+    firing, output, records = rule(3, 7, False, False, delay), BatchTable(feed.output), events(seed=2, count=40)
     for batch in cut(records, 17):
         feed.run(
             TIMED_EVENTS, [batch], lambda stream: start_early_fire(stream, ["seq"], firing, output, feed.checkpoint)
