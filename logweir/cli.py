@@ -40,7 +40,13 @@ Arguments = argparse.Namespace
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    source, output = (getattr(arguments, name, None) for name in ("source", "output"))
+    if source and output and f"{source}/".startswith(f"{output.rstrip('/')}/"):
+        parser.error("--output must not contain --source")
+    if getattr(arguments, "finish", False) and arguments.interval is not None:
+        parser.error("--finish needs --once")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("logweir").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"logweir {arguments.command}")
@@ -77,7 +83,7 @@ def _ingest_files(spark: SparkSession, args: Arguments) -> None:
 
 def _early_fire(spark: SparkSession, args: Arguments) -> None:
     """Report running counts of timed events before their windows end."""
-    firing = EarlyFiring("event_time_ms", args.window_ms, args.every_rows, args.every_ms, keys=args.keys)
+    firing = EarlyFiring("event_time_ms", args.window_ms, args.every_rows, args.every_ms, {}, args.keys, args.delay_ms)
     events, output = TIMED_EVENTS.stream(spark, args.source), BatchTable(args.output)
     per_row = not args.periodic_clock
     wait_for(start_early_fire(events, TIMED_EVENTS.order, firing, output, args.checkpoint, args.interval, per_row))
@@ -180,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--window-ms", type=int, default=10 * SECOND)
     option("--every-rows", type=int, help="fire after this many rows of a window")
     option("--every-ms", type=int, help="fire at each multiple of this much event time")
+    option("--delay-ms", type=int, default=0, help="tolerated disorder")
     option("--keys", nargs="*", default=[], help="columns that get windows of their own")
     option("--periodic-clock", action="store_true", help="refresh the clock once per interval, not after every row")
 

@@ -130,7 +130,7 @@ def daily_progress(entries: DataFrame, tick_ms: int = HOUR, rule: MonitorRule =
     """A day's error count at each of its ticks, as a live dashboard saw it. Ticks never reached give no row.
 
     A tick fires when the window of ``tick_ms`` that ends at it closes, and reports all of the day's errors that
-    have arrived by then.
+    have arrived by then. The lists kept per day have one item per tick, however many errors there are.
     """
     if tick_ms <= 0 or DAY % tick_ms:
         raise ValueError("tick_ms must divide a day")

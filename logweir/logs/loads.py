@@ -129,6 +129,7 @@ def merge_daily_loads(messages: DataFrame, table: KeyedTable, rule: MonitorRule
         loads = materialize(
             counts.select(*metric_key(rule), F.col("errors").alias("count"), F.lit(1).alias("loads"), load_day)
         )
+        # Only the names of the pending days leave the cluster.
         days = loads.agg(F.sort_array(F.collect_set(F.struct(load_day, load_name)))).first()[0]
         for day, name in days:
             table.accumulate(loads.where(load_day == day), totals, source=name)

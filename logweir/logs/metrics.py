@@ -110,6 +110,7 @@ def minute_series(entries: DataFrame, rule: MonitorRule = DEFAULT_RULE, trailing
     counts = entries.groupBy(floor_div(F.unix_millis("event_time"), MINUTE).alias("minute")).agg(
         F.struct(F.count("*").alias("entries"), F.count_if(rule.matches).alias("errors")).alias("counts")
     )
+    # A day lists at most its 1440 minutes.
     days = counts.groupBy(window_start(minute, minutes_per_day).alias("midnight")).agg(
         F.collect_list(F.struct("minute", "counts")).alias("busy")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.columns import with_column_once
 from logweir.functions.text import comma_field, is_blank, last_comma_field
-from logweir.functions.times import LOG_TIME_SHAPE, shaped_log_time
+from logweir.functions.times import LOG_TIME_SHAPE, parse_log_time, shaped_log_time
 from logweir.operators.arguments import OnError
 
 # The third field cannot be empty: its comma would then be a trailing one.
@@ -62,5 +62,5 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def bad_time_lines(lines: DataFrame) -> DataFrame:
     """The `rejected_lines` that would fail a strict job."""
     line = F.col("line")
-    is_bad = F.when(entry_time(line).isNull(), has_three_fields(line)).otherwise(False)
+    is_bad = F.when(parse_log_time(comma_field(line, 1)).isNull(), has_three_fields(line)).otherwise(False)
     return lines.where(is_bad).withColumn("reason", F.lit("bad_time"))

@@ -19,10 +19,15 @@ from logweir.functions.columns import with_column_once
 from logweir.operators.totals import Totals, aggregates, max_of, of_partials
 
 ROWS_PER_SLICE = 2_000_000
-MAX_SLICES = 65_536
+# Slices are hashed to shuffle partitions, so each partition needs several for an even load.
 SLICES_PER_PARTITION = 8
+
+# Together these bound the sample at about a million places, whatever the size of the input.
+MAX_SLICES = 65_536
 SAMPLES_PER_SLICE = 16
 MIN_SAMPLES = 1024
+
+# A slice of `blocked_order` spans 2**12 numbers.
 BLOCK_BITS = 12
 
 _SLICE = "_slice"
@@ -129,6 +134,7 @@ def running(
     values = {name: total.value for name, total in totals.items()}
     rows = order.with_slice(rows, _SLICE).withColumns({_IS_ROW: F.lit(True), **values, **upcoming})
 
+    # One row per key and slice. This is all that a task ever sees of a whole key.
     across = Window.partitionBy(*keys).orderBy(_SLICE)
     earlier_slices = across.rowsBetween(Window.unboundedPreceding, -1)
     seeds = (

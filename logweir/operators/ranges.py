@@ -12,7 +12,8 @@ def explode_range(rows: DataFrame, first: str, last: str, name: str, may_be_long
     """
     if not may_be_long:
         return rows.selectExpr("*", f"explode(if({first} <= {last}, sequence({first}, {last}), NULL)) AS {name}")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # An explicit count, since Spark would merge partitions by their bytes, which say nothing about their ranges.
+    partitions = rows.sparkSession.sparkContext.defaultParallelism
     chunks = f"if({first} <= {last}, sequence({first}, {last}, {NUMBERS_PER_CHUNK}), NULL)"
     return (
         rows.selectExpr("*", f"explode({chunks}) AS _chunk")

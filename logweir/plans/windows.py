@@ -17,7 +17,7 @@ from logweir.storage import job_locations
 from logweir.streaming.carry import batches_done
 from logweir.streaming.count_windows import start_count_windows, start_two_stage_count_windows
 from logweir.streaming.early_fire import finish_early_fire, start_early_fire
-from logweir.streaming.runner import replay_through, start_append
+from logweir.streaming.runner import replay_through, start_append, state_partitions
 
 ORDER = ["seq"]
 WINDOW_MS = 10 * SECOND
@@ -48,7 +48,8 @@ def stream_keyed_tumble(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def start(events: DataFrame):
         windows = tumble(events, F.col("event_time_ms"), WINDOW_MS, totals, ["source_id"], delay_ms=10 * SECOND)
-        return start_append(windows, output, checkpoint)
+        with state_partitions(spark, spark.sparkContext.defaultParallelism):
+            return start_append(windows, output, checkpoint)
 
     replay_through(TIMED_EVENTS.load(spark, sf_dir), ORDER, start)
     return spark.read.parquet(output)

@@ -82,6 +82,7 @@ class KeyedTable:
         folder = self._versions.begin(current["number"] + 1)
         touched = {}
         if current["parts"]:
+            # At most `parts` short names.
             changed_parts = changes.agg(F.collect_set(self._part)).first()[0]
             touched = {part: current["parts"][part] for part in changed_parts if part in current["parts"]}
         merged = combine(self._read_parts(changes.sparkSession, touched), changes)

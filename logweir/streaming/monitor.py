@@ -15,7 +15,10 @@ from logweir.operators.time_windows import held_windows, tumble
 from logweir.operators.totals import Totals, count_rows, count_where
 from logweir.sinks.files import BatchTable
 from logweir.sources.topic import read_messages
-from logweir.streaming.runner import start_batches, wait_for
+from logweir.streaming.runner import start_batches, state_partitions, wait_for
+
+# Tasks count their own rows first and only a few windows are ever open, so this does not grow with the traffic.
+WINDOW_STATE_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -95,7 +98,8 @@ def start_metrics(
         stores.alerts.append(stored.where(rule.alerts("count")), batch_id)
 
     windows = closed_windows(parse_lines(messages, on_bad_time), rule)
-    return start_batches(windows, store, f"{checkpoint}/metrics", interval)
+    with state_partitions(messages.sparkSession, WINDOW_STATE_PARTITIONS):
+        return start_batches(windows, store, f"{checkpoint}/metrics", interval)
 
 
 def closed_windows(entries: DataFrame, rule: MonitorRule = DEFAULT_RULE) -> DataFrame:

@@ -6,10 +6,11 @@ None makes it process what has arrived and stop.
 
 import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logweir.sources.replay import Replay
@@ -35,12 +36,29 @@ def start_batches(
     """Call ``handle(rows, batch_id)`` for each batch. After a failure it gets the same batch again."""
 
     def in_scope(rows: DataFrame, batch_id: int) -> None:
+        # Lets a small cached result shrink to few partitions, and so few files. Only this query's session changes.
+        rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         with scratch_scope():
             handle(rows, batch_id)
 
     return _start(stream.writeStream.foreachBatch(in_scope), checkpoint, interval)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the queries first started in this block ``count`` state stores.
+
+    By default there is one per shuffle partition, a number sized for batch jobs, and each writes files in every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def stream_id(batch: DataFrame) -> str:
     """The id of the query that a batch belongs to. It lasts as long as the checkpoint, wherever that is moved."""
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -9,8 +9,8 @@ from logweir.logs.parsing import parse_logs
 from logweir.operators.arguments import OnError
 from logweir.sinks.search import HttpTransport, SearchSink
 from logweir.sources.topic import read_messages
-from logweir.streaming.monitor import closed_windows, window_metrics
-from logweir.streaming.runner import run_with_restarts, start_batches
+from logweir.streaming.monitor import WINDOW_STATE_PARTITIONS, closed_windows, window_metrics
+from logweir.streaming.runner import run_with_restarts, start_batches, state_partitions
 
 
 def start_search_delivery(
@@ -24,15 +24,14 @@ def start_search_delivery(
     """Deliver detail and metric documents. Progress is saved only once a whole batch has been accepted."""
     if OnError(on_bad_time) is OnError.QUARANTINE:
         raise ValueError("this job has no quarantine: choose fail or drop")
+
+    def deliver(documents: DataFrame, name: str) -> StreamingQuery:
+        return start_batches(documents, lambda batch, _: sink.write(batch), f"{checkpoint}/{name}", interval)
+
     entries = parse_logs(messages, on_bad_time)
-    streams = {
-        "details": detail_documents(as_details(entries)),
-        "metrics": metric_documents(window_metrics(closed_windows(entries, rule), rule)),
-    }
-    return [
-        start_batches(documents, lambda batch, _: sink.write(batch), f"{checkpoint}/{name}", interval)
-        for name, documents in streams.items()
-    ]
+    details = deliver(detail_documents(as_details(entries)), "details")
+    with state_partitions(messages.sparkSession, WINDOW_STATE_PARTITIONS):
+        return [details, deliver(metric_documents(window_metrics(closed_windows(entries, rule), rule)), "metrics")]
 
 
 def run_topic_to_search(

@@ -30,6 +30,7 @@ def start_retry_removal(
         spans = batch.groupBy(*message, floor_time(F.col("broker_ts"), within_ms).alias("span")).agg(
             F.min(position(ACCESS_LOG.order)).alias("first"), F.max("broker_ts").alias("last_seen")
         )
+        # A message has at most one row per span here, and a carried row, which has no span, comes first.
         seen_before = F.lag("last_seen").over(Window.partitionBy(*message).orderBy(F.asc_nulls_first("span")))
         is_new = F.coalesce(F.col("first.broker_ts") > add_millis(seen_before, within_ms), F.col("span").isNotNull())
         kept = carry.added_to(spans).withColumn("is_new", is_new).where("is_new")

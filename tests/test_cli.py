@@ -68,3 +68,16 @@ def test_ready_made_queries_run_by_name(spark, feed, tables):
     main(["query", "tumble_counts", "--tables", tables, "--output", feed.output])
     assert spark.read.parquet(feed.output).columns == ["window_start_ms", "window_end_ms", "row_count"]
     assert all(len(inspect.signature(query).parameters) == 2 for query in ready_made_queries().values())
+
+
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        ("backfill --source logs/raw --output logs/", "must not contain"),
+        ("early-fire --source a --output b --checkpoint c --finish", "needs --once"),
+    ],
+)
+def test_harmful_or_pointless_options_are_refused(capsys, command, complaint):
+    with pytest.raises(SystemExit):
+        main(command.split())
+    assert complaint in capsys.readouterr().err

@@ -14,7 +14,7 @@ from logweir.sources.tables import ACCESS_LOG
 from logweir.streaming import ingest, senders
 from logweir.streaming.carry import saved_carry
 from logweir.streaming.changelog import start_changelog
-from logweir.streaming.monitor import MonitorStores, open_windows, run_monitor, start_monitor
+from logweir.streaming.monitor import WINDOW_STATE_PARTITIONS, MonitorStores, open_windows, run_monitor, start_monitor
 from logweir.streaming.runner import run_with_restarts, start_append, wait_for
 from logweir.streaming.running_totals import running_metric_table, start_running_metrics
 from tests.support import as_messages, assert_rows, at, cut, log_line
@@ -34,6 +34,8 @@ def test_any_level_closes_a_window_and_open_counts_survive_a_stop(spark, feed):
     assert_rows(stores.metrics.read(spark), [(str(at(100)), 5000, 6)])
     assert_rows(stores.alerts.read(spark), [(str(at(100)), 5000, 6)])
     assert stores.details.read(spark).count() == 8
+    assert len(list(Path(feed.checkpoint).glob("metrics/state/0/[0-9]*"))) == WINDOW_STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
 
 
 def test_a_crash_after_any_write_doubles_nothing(spark, feed):
