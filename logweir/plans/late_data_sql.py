@@ -23,19 +23,20 @@ SELECT window_start, count(*) FILTER (NOT is_late) AS live_count, count(*) FILTE
 FROM clocked WHERE is_error GROUP BY 1 HAVING late_errors > 0
 """
 
+_DELAYS = [0, 5, 10, 30, 60, 300, 3600]
 DELAY_SWEEP = f"""
 WITH {CLOCKED_ENTRIES},
 windows AS (
     SELECT delay_seconds, count(*) AS entries, count(*) FILTER (is_error) AS errors,
            count(*) FILTER (clock_ms >= start_ms + 5000 + delay_seconds * 1000) AS late,
            count(*) FILTER (clock_ms >= start_ms + 5000 + delay_seconds * 1000 AND is_error) AS lost
-    FROM (SELECT *, unnest([0, 5, 10, 30, 60, 300, 3600]) AS delay_seconds FROM clocked)
+    FROM (SELECT *, unnest({_DELAYS}) AS delay_seconds FROM clocked)
     GROUP BY delay_seconds, start_ms
 )
-SELECT delay_seconds, sum(entries)::BIGINT AS entries, sum(late)::BIGINT AS late_entries,
-       sum(lost)::BIGINT AS late_errors, count(*) FILTER (lost > 0) AS affected_windows,
+SELECT delay_seconds, coalesce(sum(entries), 0)::BIGINT AS entries, coalesce(sum(late), 0)::BIGINT AS late_entries,
+       coalesce(sum(lost), 0)::BIGINT AS late_errors, count(*) FILTER (lost > 0) AS affected_windows,
        count(*) FILTER (errors > 5 AND errors - lost <= 5) AS missed_alerts
-FROM windows GROUP BY 1
+FROM (SELECT unnest({_DELAYS}) AS delay_seconds) LEFT JOIN windows USING (delay_seconds) GROUP BY 1
 """
 
 PARTITION_LATENESS = f"""
