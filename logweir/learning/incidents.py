@@ -89,7 +89,7 @@ def classify_minutes(messages: DataFrame, incidents: DataFrame, output: str) ->
     is_held_out = F.col("minute_start") >= last_day_start(messages)
     with scratch_scope():
         minutes = materialize(minute_features(parse_lines(messages, OnError.DROP)))
-        labelled = with_incident_labels(minutes, incidents)
+        labelled = materialize(with_incident_labels(minutes, incidents))
         model = train_incident_model(labelled.where(~is_held_out))
         model.write().overwrite().save(f"{output}/model")
         rows = write_table(score_minutes(model, labelled.where(is_held_out)), f"{output}/scores")

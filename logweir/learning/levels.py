@@ -3,8 +3,8 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from logweir.learning.holdout import last_day_start
 from logweir.logs.parsing import parse_lines
 from logweir.operators.arguments import OnError
 from logweir.sinks.files import write_table
+from logweir.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -37,21 +38,22 @@ def known_level() -> Column:
 
 
 def train_level_model(entries: DataFrame) -> PipelineModel:
-    """Fit naive Bayes to the entries of known level: one pass, and a model whose size does not grow with the log."""
+    """Fit a logistic regression to the entries of known level.
+
+    The log is read once. Entries with the same tokens become one weighted example, and only those are iterated over.
+    """
+    tokenizer = RegexTokenizer(inputCol="content", outputCol="tokens", pattern=_TOKEN, gaps=False)
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**13, binary=True)
     label = F.array_position(F.lit(LEVELS), known_level()) - 1
-    # Messages that differ only in numbers which no token keeps become one weighted example.
+    # Masking the numbers that no token keeps is much cheaper than tokenizing every entry.
     alike = F.regexp_replace("content", r"\d(?:\d{3,}|\d*(?=[a-z]))", "0000")
-    examples = entries.groupBy(alike.alias("content"), label.alias("label")).agg(F.count("*").alias("weight")).dropna()
-    # An empty example per level smooths the priors and keeps the labels in place if a level never occurs.
-    priors = entries.sparkSession.range(len(LEVELS), numPartitions=1).select(F.lit(""), "id", F.lit(0.5))
-    pipeline = Pipeline(
-        stages=[
-            RegexTokenizer(inputCol="content", outputCol="tokens", pattern=_TOKEN, gaps=False),
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**14, binary=True),
-            NaiveBayes(smoothing=0.01, weightCol="weight", probabilityCol="", rawPredictionCol=""),
-        ]
-    )
-    return pipeline.fit(examples.union(priors))
+    counted = entries.groupBy(alike.alias("content"), label.alias("label")).count().dropna()
+    # A faint empty example per level keeps the fit defined if a level never occurs.
+    priors = entries.sparkSession.range(len(LEVELS), numPartitions=1).select(F.lit(""), "id", F.lit(0.01))
+    examples = tokenizer.transform(counted.union(priors)).groupBy("tokens", "label").agg(F.sum("count").alias("weight"))
+    regression = LogisticRegression(weightCol="weight", regParam=0.03, maxIter=15)
+    with scratch_scope():
+        return PipelineModel([tokenizer, hashing, regression.fit(hashing.transform(materialize(examples)))])
 
 
 def predict_levels(model: PipelineModel, entries: DataFrame) -> DataFrame:
@@ -67,8 +69,9 @@ def classify_levels(messages: DataFrame, output: str) -> LevelPredictions:
     """
     is_held_out = F.col("broker_ts") >= last_day_start(messages)
     entries = parse_lines(messages, OnError.DROP).withColumn("known_level", known_level())
-    model = train_level_model(entries.where(~is_held_out))
-    model.write().overwrite().save(f"{output}/model")
+    train_level_model(entries.where(~is_held_out)).write().overwrite().save(f"{output}/model")
+    # The saved model, unlike the fitted one, holds no training summary that would be shipped with every task.
+    model = PipelineModel.load(f"{output}/model")
 
     predicted = predict_levels(model, entries.where(is_held_out | F.col("known_level").isNull()))
     rows = write_table(

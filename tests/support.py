@@ -1,4 +1,4 @@
-"""Helpers for building small inputs and comparing results."""
+"""Helpers for building small inputs and comparing results. All hosts and log lines are made up for the tests."""
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence

@@ -32,6 +32,7 @@ def test_fields_are_selected_by_name_or_position(spark):
 
 
 def test_broker_records_become_messages(spark):
+    # The second record's bytes are made up to be invalid UTF-8.
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     records = frame(spark, [(b"web-1", "é".encode(), "t", 3, 2**40, at(1)), (None, b"\xff", "t", 0, 1, at(2))], schema)
     assert_rows(ACCESS_LOG.check(decode_records(records)), [(3, 2**40, at(1), "web-1", "é"), (0, 1, at(2), None, "�")])
