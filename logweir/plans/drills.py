@@ -1,6 +1,8 @@
 """Recovery drills: run a streaming job over the stored log, make it fail at its worst moment, and show its stores."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from logweir.sources.replay import Replay
 from logweir.sources.tables import ACCESS_LOG
 from logweir.storage import job_locations
 from logweir.streaming.monitor import MonitorStores, start_monitor
-from logweir.streaming.runner import run_with_restarts
+from logweir.streaming.runner import Queries, run_with_restarts
 from logweir.streaming.running_totals import running_metric_table, start_running_metrics
 
 
@@ -61,13 +63,9 @@ def log_monitor_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     output, checkpoint = job_locations(spark, "restart-drill")
     stores = MonitorStores.under(output)
     crashing = replace(stores, details=CrashAfterAppend(stores.details.path, Fault()))
-    with Replay(ACCESS_LOG.load(spark, sf_dir), ACCESS_LOG.order, min_deliveries=3) as deliveries:
-        for messages in deliveries:
-            run_with_restarts(
-                lambda: start_monitor(messages, crashing, checkpoint, on_bad_time=OnError.QUARANTINE),
-                attempts=2,
-                pause_seconds=0,
-            )
+    _replay_with_restarts(
+        spark, sf_dir, lambda messages: start_monitor(messages, crashing, checkpoint, on_bad_time=OnError.QUARANTINE)
+    )
     return stores.details.read(spark)
 
 
@@ -76,15 +74,20 @@ def stream_sink_outage(spark: SparkSession, sf_dir: str) -> DataFrame:
     output, checkpoint = job_locations(spark, "outage-drill")
     details, metrics = BatchTable(f"{output}/details"), running_metric_table(spark, f"{output}/metrics")
     unreliable = UnreliableStore(metrics, Fault())
-    with Replay(ACCESS_LOG.load(spark, sf_dir), ACCESS_LOG.order, min_deliveries=3) as deliveries:
-        for messages in deliveries:
-            run_with_restarts(
-                lambda: start_running_metrics(parse_logs(messages, OnError.DROP), details, unreliable, checkpoint),
-                attempts=2,
-                pause_seconds=0,
-            )
+    _replay_with_restarts(
+        spark,
+        sf_dir,
+        lambda messages: start_running_metrics(parse_logs(messages, OnError.DROP), details, unreliable, checkpoint),
+    )
     window = ["time", "interval"]
     stored = metrics.read().groupBy(*window).agg(F.max("count").alias("count"), F.count("*").alias("metric_docs"))
     recount = error_counts(as_entries(details.read(spark)))
     detailed = recount.select(*metric_key(DEFAULT_RULE), F.col("errors").alias("detail_errors"))
     return stored.join(detailed, window, "full").fillna(0)
+
+
+def _replay_with_restarts(spark: SparkSession, sf_dir: str, start: Callable[[DataFrame], Queries]) -> None:
+    """Stream the log in at least three parts, so that a fault in the second has input before and after it."""
+    with Replay(ACCESS_LOG.load(spark, sf_dir), ACCESS_LOG.order, min_deliveries=3) as deliveries:
+        for messages in deliveries:
+            run_with_restarts(partial(start, messages), attempts=4, pause_seconds=0)

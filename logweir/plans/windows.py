@@ -17,7 +17,7 @@ from logweir.storage import job_locations
 from logweir.streaming.carry import batches_done
 from logweir.streaming.count_windows import start_count_windows, start_two_stage_count_windows
 from logweir.streaming.early_fire import finish_early_fire, start_early_fire
-from logweir.streaming.runner import replay_through, start_append, state_partitions
+from logweir.streaming.runner import replay_through, start_append, state_partitions, stop_gently
 
 ORDER = ["seq"]
 WINDOW_MS = 10 * SECOND
@@ -133,7 +133,7 @@ def early_fire_periodic_clock(spark: SparkSession, sf_dir: str) -> DataFrame:
                     if not query.isActive:
                         raise RuntimeError("the query was stopped before its input ended")
         finally:
-            query.stop()
+            stop_gently(query)
     finish_early_fire(spark, BY_COUNT_AND_TIME, output, checkpoint)
     return output.read(spark)
 

@@ -21,6 +21,7 @@ log = logging.getLogger(__name__)
 Queries = StreamingQuery | Sequence[StreamingQuery]
 
 MAX_PAUSE_SECONDS = 300
+STOP_GRACE_SECONDS = 30
 
 
 def start_append(
@@ -81,8 +82,16 @@ def wait_for(queries: Queries) -> None:
             running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
-            if query.isActive:
-                query.stop()
+            stop_gently(query)
+
+
+def stop_gently(query: StreamingQuery) -> None:
+    """Stop a query, giving a batch in progress some time to finish so that its work need not be repeated."""
+    deadline = time.monotonic() + STOP_GRACE_SECONDS
+    while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+        time.sleep(0.05)
+    if query.isActive:
+        query.stop()
 
 
 def run_with_restarts(start: Callable[[], Queries], attempts: int = 300, pause_seconds: float = 5) -> int:
