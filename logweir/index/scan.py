@@ -62,10 +62,14 @@ def with_documents(writes: DataFrame) -> DataFrame:
     return parsed.withColumn("is_readable", is_object(F.col("document"), F.col("body")))
 
 
-def read_fields(documents: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """``index_name``, ``shard_no``, ``doc_id`` and the named values of every readable document."""
-    readable = with_documents(documents).where("is_readable")
-    return readable.select("index_name", "shard_no", "doc_id", *(value.alias(name) for name, value in values.items()))
+def _live_values(writes: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """The `live_documents` with their ``values``. These are read during the scan, so that no body is shuffled."""
+    named = F.struct(*(value.alias(name) for name, value in values.items()))
+    return live_documents(with_documents(writes).withColumn("values", named))
+
+
+def _as_table(documents: DataFrame) -> DataFrame:
+    return documents.where("is_readable").select("index_name", "shard_no", "doc_id", "values.*")
 
 
 def mapped_fields(mappings: Sequence[IndexMapping], selection: Sequence[str | int] = ()) -> list[Field]:
@@ -82,9 +86,8 @@ def mapped_fields(mappings: Sequence[IndexMapping], selection: Sequence[str | in
 
 
 def alias_table(writes: DataFrame, mappings: Sequence[IndexMapping], fields: Sequence[Field]) -> DataFrame:
-    """The live documents of several physical indexes as one table, with the same ``fields`` read from all."""
-    documents = live_documents(writes.where(in_indexes(mappings)))
-    return read_fields(documents, {field.name: field.value for field in fields})
+    """The readable live documents of several indexes: ``index_name``, ``shard_no``, ``doc_id`` and the ``fields``."""
+    return _as_table(_live_values(writes.where(in_indexes(mappings)), {field.name: field.value for field in fields}))
 
 
 def scan_export(
@@ -114,9 +117,9 @@ def scan_export(
         return F.when(in_indexes(declaring), field.value)
 
     consumed = Observation()
-    documents = live_documents(writes.where(in_indexes(usable))).observe(consumed, F.count("*").alias("records"))
     values = {field.name: where_declared(field) for field in fields or mapped_fields(usable)}
-    table = write_table(read_fields(documents, values), output)
+    documents = _live_values(writes.where(in_indexes(usable)), values)
+    table = write_table(_as_table(documents.observe(consumed, F.count("*").alias("records"))), output)
     table.createOrReplaceTempView(table_name)
     scan = IndexScan(table, consumed.get.get("records", 0), skipped)
     log.info("scan of %s consumed %d records", alias, scan.records_consumed)

@@ -45,6 +45,7 @@ def test_an_alias_is_filtered_in_the_scan_and_old_versions_go_before_the_shuffle
     plan = plan_of(index.index_field_projection)
     assert re.search(r"PushedFilters: \[In\(index_name", plan)
     assert steps(plan).index("WindowGroupLimit") < steps(plan).index("Exchange")
+    assert not re.search(r"\) Exchange\nInput .*\b(body|document)#", plan)
 
 
 @pytest.mark.parametrize(
