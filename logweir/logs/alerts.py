@@ -122,14 +122,16 @@ def evaluate_rules(entries: DataFrame, rules: DataFrame) -> DataFrame:
         (F.col("window_seconds").cast("bigint") * SECOND).alias("window_ms"),
     )
     watches = rules.select("level", "scope", "window_ms").distinct()
-    scopes = F.array_distinct(F.array(_scope(F.col("host")), _scope(F.lit(None))))
-    matches = entries.select(
-        ascii_lower(F.col("event_type")).alias("level"), "event_time", F.lit(1).alias("matches"), scopes.alias("scope")
-    ).withColumn("scope", F.explode("scope"))
+    scope = F.explode(F.array_distinct(F.array(_scope(F.col("host")), _scope(F.lit(None)))))
+    entries = entries.withColumn("level", ascii_lower(F.col("event_type")))
     if fits_broadcast(rules):
         watches = F.broadcast(watches)
+        # Unlike the join, a filter runs ahead of the parsing, so lines of unwatched levels are never parsed.
+        watched = entries.where(F.col("level").isin(rules.agg(F.collect_set("level")).first()[0]))
+        matches = watched.select("level", scope.alias("scope"), "event_time", F.lit(1).alias("matches"))
     else:
-        matches = matches.groupBy("level", "scope", "event_time").agg(F.sum("matches").alias("matches"))
+        per_second = entries.withColumn("scope", scope).groupBy("level", "scope", "event_time")
+        matches = per_second.agg(F.count("*").alias("matches"))
     window_ms = F.col("window_ms")
     return (
         matches.join(watches, ["level", "scope"])

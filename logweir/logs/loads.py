@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -118,19 +119,31 @@ def merged_metric_table(spark: SparkSession, path: str) -> KeyedTable:
 def merge_daily_loads(messages: DataFrame, table: KeyedTable, rule: MonitorRule = DEFAULT_RULE) -> list[str]:
     """Add each UTC day of arrivals to the stored counts, oldest first, so that late errors correct old windows.
 
-    Pass whole days only: a day is recorded once merged and is skipped from then on. Returns the days merged now.
+    Pass whole days only: a day is recorded once merged and is not even read again. Returns the days merged now.
     """
     totals = {"count": sum_of("count"), "loads": sum_of("loads"), "last_load_day": max_of("last_load_day")}
+    suffix = f" by {rule.window_ms} ms"
+    merged_days = {date.fromisoformat(name.removesuffix(suffix)) for name in table.applied() if name.endswith(suffix)}
     load_day = F.col("last_load_day")
-    load_name = F.concat(load_day.cast("string"), F.lit(f" by {rule.window_ms} ms"))
-    pending = messages.withColumn("last_load_day", utc_day(F.col("broker_ts"))).where(~load_name.isin(*table.applied()))
+    pending = _without_days(messages, merged_days).withColumn("last_load_day", utc_day(F.col("broker_ts")))
     counts = error_counts(parse_logs(pending, OnError.DROP), rule, ["last_load_day"])
     with scratch_scope():
         loads = materialize(
             counts.select(*metric_key(rule), F.col("errors").alias("count"), F.lit(1).alias("loads"), load_day)
         )
-        # Only the names of the pending days leave the cluster.
-        days = loads.agg(F.sort_array(F.collect_set(F.struct(load_day, load_name)))).first()[0]
-        for day, name in days:
-            table.accumulate(loads.where(load_day == day), totals, source=name)
-    return [day.isoformat() for day, _ in days]
+        # Only the dates of the pending days leave the cluster.
+        days = sorted(loads.agg(F.collect_set(load_day)).first()[0])
+        for day in days:
+            table.accumulate(loads.where(load_day == day), totals, source=f"{day}{suffix}")
+    return [day.isoformat() for day in days]
+
+
+def _without_days(messages: DataFrame, days: set[date]) -> DataFrame:
+    """Leave out days of arrival as ranges of time, which lets the scan skip their row groups."""
+    one_day = timedelta(days=1)
+    starts = sorted(day for day in days if day - one_day not in days)
+    ends = sorted(day + one_day for day in days if day + one_day not in days)
+    for start, end in zip(starts, ends):
+        since, until = (datetime.combine(day, time(), timezone.utc) for day in (start, end))
+        messages = messages.where((F.col("broker_ts") < since) | (F.col("broker_ts") >= until))
+    return messages

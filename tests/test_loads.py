@@ -59,3 +59,11 @@ def test_late_errors_correct_old_windows_and_a_day_is_merged_once(spark, feed):
     assert loads.merge_daily_loads(frame(spark, records, ACCESS_LOG), table) == ["2025-03-04"]
     assert loads.merge_daily_loads(frame(spark, records, ACCESS_LOG), table) == []
     assert_rows(table.read(), [(str(at(0)), 5000, 2, 2, at(DAY).date()), (str(at(5)), 5000, 1, 1, at(0).date())])
+
+
+def test_a_day_that_was_left_out_can_be_merged_afterwards(spark, feed):
+    records = [(0, day, at(day * DAY), None, log_line(1)) for day in range(4)]
+    table = loads.merged_metric_table(spark, feed.output)
+    loads.merge_daily_loads(frame(spark, [*records[:2], records[3]], ACCESS_LOG), table)
+    assert loads.merge_daily_loads(frame(spark, records, ACCESS_LOG), table) == ["2025-03-05"]
+    assert_rows(table.read(), [(str(at(0)), 5000, 4, 4, at(3 * DAY).date())])
