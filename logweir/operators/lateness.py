@@ -51,7 +51,9 @@ def window_closings(
         .agg(*aggregates({**totals, **first_arrivals}))
     )
 
-    # The totals travel inside the marks. Both passes of `running` then need the same columns and share one scan.
+    # Each window leaves a mark for itself, and one with its first arrival at the newest window that this closes.
+    # Going back in time, the earliest arrival among the marks passed so far is the one that closes a window.
+    # The totals travel inside the marks, so that both passes of `running` need the same columns and share one scan.
     def mark(reach: int, closes: Mapping[str, Column]) -> Column:
         place = (reach - F.col("window_no")).alias("_age"), F.lit(not closes).alias("_is_window")
         return F.struct(*place, *totals, *(closes.get(name, F.lit(None)).alias(name) for name in delays))

@@ -28,10 +28,14 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 
 def read_topic(
-    spark: SparkSession, servers: str, topic: str = "access_log", messages_per_batch: int | None = None
+    spark: SparkSession,
+    servers: str,
+    topic: str = "access_log",
+    messages_per_batch: int | None = None,
+    more_options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Stream a topic's messages."""
-    options = topic_options(servers, topic, messages_per_batch)
+    """Stream a topic's messages. ``more_options`` go to Spark's reader, for instance to authenticate."""
+    options = topic_options(servers, topic, messages_per_batch) | (more_options or {})
     return decode_records(spark.readStream.format("kafka").options(**options).load())
 
 

@@ -5,6 +5,7 @@ None makes it process what has arrived and stop.
 """
 
 import logging
+import threading
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ Queries = StreamingQuery | Sequence[StreamingQuery]
 MAX_PAUSE_SECONDS = 300
 STOP_GRACE_SECONDS = 30
 
+_STARTING = threading.RLock()
+
 
 def start_append(
     stream: DataFrame, path: str, checkpoint: str, interval: str | None = None, file_format: str = "parquet"
@@ -52,12 +55,13 @@ def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     By default there is one per shuffle partition, a number sized for batch jobs, and each writes files in every batch.
     """
     setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    with _STARTING:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)
 
 
 def stream_id(batch: DataFrame) -> str:

@@ -1,5 +1,7 @@
 """Every query whose result can be stated exactly, against DuckDB on the sample tables plus odd rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from logweir.plans import (
@@ -94,9 +96,18 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The selected queries, run side by side: on small data each one leaves the cores mostly idle."""
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(query, spark, tables) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, tables, duck, query):
-    result, expected = query(spark, tables), duck.sql(EXPECTED[query])
+def test_query_matches_its_sql(results, duck, query):
+    result, expected = results[query].result(), duck.sql(EXPECTED[query])
     records = expected.fetchall()
     assert records
     assert result.columns == list(expected.columns)
