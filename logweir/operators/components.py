@@ -8,20 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators.lookup import join_summary
-from logweir.storage import materialize
+from logweir.storage import iterate, materialize
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """``node`` and ``root``, the lowest node connected to it. Roots and unlinked nodes get no row."""
     edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    edges = _stored(edges)
-    while not _are_stars(edges):
-        edges = _stored(_small_star(_stored(_large_star(edges))))
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
+    stars = iterate(_simple(edges), _fold, _are_stars)
+    return stars.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
-def _stored(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where(F.col("high") != F.col("low")).distinct())
+def _fold(edges: DataFrame) -> DataFrame:
+    return _simple(_small_star(materialize(_simple(_large_star(edges)))))
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    return edges.where(F.col("high") != F.col("low")).distinct()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from logweir.functions.columns import quoted
 from logweir.storage import materialize
 
-BROADCAST_BYTES = 128 * 1024 * 1024
+BROADCAST_BYTES = 16 * 1024 * 1024
 ROWS_PER_TASK = 1_000_000
 MAX_HOT_GROUPS = 100_000
 
@@ -25,6 +25,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows`` as one side of a join: broadcast if they measure small enough, otherwise left to be shuffled."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def _leaves(path: str, kind: DataType) -> Iterator[tuple[str, DataType]]:
     if isinstance(kind, StructType):
         for field in kind:

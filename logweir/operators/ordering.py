@@ -79,10 +79,10 @@ def sampled_order(
         .select(F.to_json(F.expr(f"filter(sample, (place, i) -> {starts_slice})"), _CUT_FORMAT))
         .first()[0]
     )
-    return SlicedOrder(columns, partial(_search_cuts, place, ArrayType(places.schema[0].dataType), json.loads(cuts)))
+    return SlicedOrder(columns, partial(search_cuts, place, ArrayType(places.schema[0].dataType), json.loads(cuts)))
 
 
-def _search_cuts(place: Column, cuts_type: ArrayType, cuts: list, rows: DataFrame, name: str) -> DataFrame:
+def search_cuts(place: Column, cuts_type: ArrayType, cuts: list, rows: DataFrame, name: str) -> DataFrame:
     """Count the cuts at or before each row's place, by binary search.
 
     The search is unrolled into one projection per step, each with just the cuts that it can probe. Unlike a loop in

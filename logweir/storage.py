@@ -3,9 +3,10 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -152,6 +153,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]) -> DataFrame:
+    """Apply ``step`` until ``is_done``. Each result is stored, and released as soon as the next one is."""
+    rows, tables = _materialize_apart(lambda: rows)
+    while not is_done(rows):
+        with tables:
+            rows, tables = _materialize_apart(partial(step, rows))
+    if cleanup := _scope.get():
+        cleanup.push(tables)
+    return rows
+
+
+def _materialize_apart(build: Callable[[], DataFrame]) -> tuple[DataFrame, ExitStack]:
+    """The stored result of ``build``, and a handle that releases it and every table stored on the way."""
+    with ExitStack() as tables:
+        outer = _scope.set(tables)
+        try:
+            return materialize(build()), tables.pop_all()
+        finally:
+            _scope.reset(outer)
+
+
 def cached(rows: DataFrame) -> DataFrame:
     """Keep ``rows`` on the executors until the enclosing `scratch_scope` ends. Lost blocks are recomputed."""
     cleanup = _scope.get()
