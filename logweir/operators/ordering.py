@@ -50,6 +50,12 @@ def position(columns: Sequence[str]) -> Column:
     return F.col(columns[0]) if len(columns) == 1 else F.struct(*columns)
 
 
+def as_numbers(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """The columns, with timestamps as microseconds, which Python can hold without a time zone."""
+    kinds = dict(rows.dtypes)
+    return [F.unix_micros(name) if kinds[name] == "timestamp" else F.col(name) for name in columns]
+
+
 def sampled_order(
     rows: DataFrame,
     columns: Sequence[str],

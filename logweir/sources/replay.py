@@ -1,15 +1,15 @@
 """Feed a stored table to a streaming job in arrival order, to reprocess history with the code that runs live."""
 
-import math
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
-from logweir.operators.ordering import sampled_order
+from logweir.operators.arguments import require_positive
+from logweir.operators.ordering import as_numbers, search_cuts
 from logweir.storage import Location, new_folder
 
-ROWS_PER_DELIVERY = 2_000_000_000
-
 # The copy is short-lived, so dictionaries are not worth building. Small row groups let a part use every core.
 _COPY_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": str(4 * 1024 * 1024)}
 
@@ -17,12 +17,15 @@ _COPY_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.block.size": str
 class Replay:
     """A watched folder into which a table is delivered in consecutive parts.
 
-    The table is written out once, in parallel and without a shuffle. Each part is a folder of any number of files,
-    and every row of a part precedes every row of the next. A part is delivered by renaming its folder; on a store
-    where that is not atomic, deliver while the job is stopped. Leaving the ``with`` block removes the copy.
+    The parts are ranges of the first column of ``order``, an integer or a timestamp. ``parts`` lists the values at
+    which a new one begins (microseconds for a timestamp), or says into how many equal ranges to cut the column's
+    span. Neither the number of rows nor their layout in files has a say. A range without rows is skipped.
+
+    The table is written out once, in parallel and without a shuffle. A part is delivered by renaming its folder; on a
+    store where that is not atomic, deliver while the job is stopped. Leaving the ``with`` block removes the copy.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], min_deliveries: int = 2):
+    def __init__(self, rows: DataFrame, order: Sequence[str], parts: int | Sequence[int] = 2):
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self._folder = new_folder(self._spark, "replay")
@@ -30,16 +33,14 @@ class Replay:
         self.inbox = f"{self._folder.path}/inbox"
         Location(self._spark, self.inbox).make_folder()
 
-        row_count = rows.count()
-        if row_count:
-            deliveries = max(min_deliveries, math.ceil(row_count / ROWS_PER_DELIVERY))
-            parts = sampled_order(rows, order, slices=deliveries, row_count=row_count)
-            writer = parts.with_slice(rows, "delivery").write.options(**_COPY_OPTIONS)
-            writer.partitionBy("delivery").parquet(self._waiting)
-        else:
-            rows.write.parquet(f"{self._waiting}/delivery=0")
+        (arrival,) = as_numbers(rows, order[:1])
+        cuts = _even_cuts(rows, arrival, parts) if isinstance(parts, int) else sorted(parts)
+        writer = search_cuts(arrival, ArrayType(LongType()), cuts, rows, "delivery").write.options(**_COPY_OPTIONS)
+        writer.partitionBy("delivery").parquet(self._waiting)
         names = [name for name in Location(self._spark, self._waiting).names() if name.startswith("delivery=")]
-        self._parts = sorted(names, key=lambda name: int(name.partition("=")[2]))
+        if not names:
+            rows.write.parquet(f"{self._waiting}/delivery=0")
+        self._parts = sorted(names or ["delivery=0"], key=lambda name: int(name.partition("=")[2]))
 
     def __enter__(self) -> "Replay":
         return self
@@ -51,9 +52,21 @@ class Replay:
         """The watched folder as a stream with the table's schema."""
         return self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True).parquet(self.inbox)
 
+    def deliver(self) -> bool:
+        """Deliver the next part. False if none was left."""
+        if not self._parts:
+            return False
+        name = self._parts.pop(0)
+        Location(self._spark, f"{self._waiting}/{name}").move_to(f"{self.inbox}/{name.replace('=', '-')}")
+        return True
+
     def __iter__(self) -> Iterator[DataFrame]:
         """Deliver the next part, then yield the `stream`."""
-        while self._parts:
-            name = self._parts.pop(0)
-            Location(self._spark, f"{self._waiting}/{name}").move_to(f"{self.inbox}/{name.replace('=', '-')}")
+        while self.deliver():
             yield self.stream()
+
+
+def _even_cuts(rows: DataFrame, arrival: Column, parts: int) -> list[int]:
+    require_positive(parts=parts)
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    return [] if first is None else [first + (last - first + 1) * part // parts for part in range(1, parts)]

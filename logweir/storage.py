@@ -3,26 +3,31 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+Options = Mapping[str, str]
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 class Location:
-    """A file or folder, reached through the session's Hadoop settings so that any URI Spark can read works."""
+    """A file or folder, reached through the session's Hadoop settings and any further ``options``, as Spark does."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, options: Options | None = None):
         if not path:
             raise ValueError("a path must not be null or empty")
         self.path = path
         self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        for name, value in (options or {}).items():
+            settings.set(name, value)
+        self._files = self._path.getFileSystem(settings)
 
     @property
     def uri(self) -> str:
@@ -139,9 +144,17 @@ def job_locations(spark: SparkSession, label: str) -> tuple[str, str]:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On exit, release whatever `materialize` and `cached` made inside the block."""
-    with ExitStack() as cleanup:
-        cleanup.callback(_scope.reset, _scope.set(cleanup))
+    with ExitStack() as cleanup, _releasing_by(cleanup):
+        yield
+
+
+@contextmanager
+def _releasing_by(cleanup: ExitStack) -> Iterator[None]:
+    outer = _scope.set(cleanup)
+    try:
         yield
+    finally:
+        _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -153,6 +166,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
+def materialize_alone(build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of ``build``, and release every table that it stored on the way."""
+    with ExitStack() as steps:
+        with _releasing_by(steps):
+            rows = build()
+        return materialize(rows)
+
+
 def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Callable[[DataFrame], bool]) -> DataFrame:
     """Apply ``step`` until ``is_done``. Each result is stored, and released as soon as the next one is."""
     rows, tables = _materialize_apart(lambda: rows)
@@ -166,12 +187,8 @@ def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], is_done: Ca
 
 def _materialize_apart(build: Callable[[], DataFrame]) -> tuple[DataFrame, ExitStack]:
     """The stored result of ``build``, and a handle that releases it and every table stored on the way."""
-    with ExitStack() as tables:
-        outer = _scope.set(tables)
-        try:
-            return materialize(build()), tables.pop_all()
-        finally:
-            _scope.reset(outer)
+    with ExitStack() as tables, _releasing_by(tables):
+        return materialize(build()), tables.pop_all()
 
 
 def cached(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from logweir.operators.sql import query_table, select_fields
 from logweir.sources.replay import Replay
 from logweir.sources.tables import ACCESS_LOG, PEOPLE
 from logweir.sources.topic import decode_records, topic_options
-from logweir.storage import Location, Snapshots, materialize, scratch_scope, shared_folder
+from logweir.storage import Location, Snapshots, iterate, materialize, materialize_alone, scratch_scope, shared_folder
 from tests.support import assert_rows, at, frame, records_of
 
 
@@ -52,7 +52,7 @@ def test_topic_options_start_at_the_oldest_message():
 @pytest.mark.parametrize(("row_count", "parts"), [(500, 12), (1, 1), (0, 1)])
 def test_a_replay_delivers_every_row_in_order_and_cleans_up(spark, row_count, parts):
     sizes = []
-    with Replay(spark.range(row_count).repartition(3), ["id"], min_deliveries=12) as replay:
+    with Replay(spark.range(row_count).repartition(3), ["id"], parts=12) as replay:
         for _ in replay:
             delivered = sorted(records_of(spark.read.option("recursiveFileLookup", True).parquet(replay.inbox)))
             assert delivered == [(n,) for n in range(len(delivered))]
@@ -61,6 +61,39 @@ def test_a_replay_delivers_every_row_in_order_and_cleans_up(spark, row_count, pa
     assert not Location(spark, replay.inbox).exists()
 
 
+@pytest.mark.parametrize(("copies", "parts"), [(1, 3), (40, 3), (2, [30, 60])])
+def test_a_replays_cuts_do_not_depend_on_the_number_of_rows(spark, copies, parts):
+    rows = frame(spark, [(n,) for n in range(90) for _ in range(copies if n < 20 else 1)], "id bigint")
+    with Replay(rows.repartition(copies), ["id"], parts) as replay:
+        inbox = spark.read.option("recursiveFileLookup", True)
+        assert [max(records_of(inbox.parquet(replay.inbox))) for _ in replay] == [(29,), (59,), (89,)]
+
+
+def test_an_iteration_keeps_only_its_last_round(spark):
+    rounds = []
+
+    def is_done(rows):
+        rounds.append(rows.inputFiles()[0])
+        return rows.first().id == 2
+
+    with scratch_scope():
+        iterate(spark.range(1), lambda rows: materialize(rows).selectExpr("id + 1 AS id"), is_done)
+        assert [Location(spark, path).exists() for path in rounds] == [False, False, True]
+    assert not Location(spark, rounds[-1]).exists()
+
+
+def test_a_result_outlives_the_steps_that_led_to_it(spark):
+    steps = []
+
+    def build():
+        rows = materialize(spark.range(1))
+        steps.extend(rows.inputFiles())
+        return rows
+
+    assert_rows(materialize_alone(build), [(0,)])
+    assert not Location(spark, steps[0]).exists()
+
+
 def test_intermediate_tables_go_when_their_scope_ends(spark):
     with scratch_scope():
         (path, *_) = materialize(spark.range(3)).inputFiles()
