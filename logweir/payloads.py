@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.errors import fail_permanently
 from logweir.functions.columns import with_column_once
 from logweir.functions.text import comma_field, strict_long, utf16_length
 from logweir.functions.times import SECOND, floor_div
@@ -37,7 +38,7 @@ def parse_payloads(lines: DataFrame, on_error: OnError | str = OnError.FAIL) ->
     line = F.col("line")
     time = _line_time(line)
     if OnError(on_error) is OnError.FAIL:
-        time = F.coalesce(time, F.raise_error(F.concat_ws(" ", F.lit("invalid payload line:"), line)))
+        time = F.coalesce(time, fail_permanently(F.concat_ws(" ", F.lit("invalid payload line:"), line)))
     return (
         with_column_once(lines, "ts_ms", time)
         .where(F.col("ts_ms").isNotNull())

@@ -3,8 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from logweir.storage import Options
+
 
 @dataclass(frozen=True)
 class Table:
@@ -38,12 +41,17 @@ class Table:
         """Read ``<name>.parquet`` from a folder of tables."""
         return self.read(spark, self.path_in(data_dir))
 
-    def stream(self, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-        """Stream the Parquet files that appear in ``folder``, at any depth, oldest first."""
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(folder)
+    def stream(
+        self, spark: SparkSession, folder: str, files_per_batch: int | None = None, options: Options | None = None
+    ) -> DataFrame:
+        """Stream the Parquet files that appear in ``folder``. ``options`` go to Spark's reader and its file system."""
+        return folder_reader(spark, files_per_batch).schema(self.schema).options(**(options or {})).parquet(folder)
+
+
+def folder_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of the files that appear in a folder, at any depth, oldest first."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 
 ACCESS_LOG = Table(
@@ -52,6 +60,11 @@ ACCESS_LOG = Table(
     order=("broker_ts", "partition_id", "msg_offset"),
 )
 TIMED_EVENTS = Table("timed_events", "seq bigint, event_time_ms bigint, source_id bigint, val int", order=("seq",))
+LIVE_EVENTS = Table(
+    "live_events",
+    "event_id bigint, received_ms bigint, event_time_ms bigint, source_id bigint, val int",
+    order=("received_ms", "event_id"),
+)
 INT_ELEMENTS = Table("int_elements", "seq bigint, val int", order=("seq",))
 PAYLOAD_LINES = Table("payload_lines", "seq bigint, line string", order=("seq",))
 PEOPLE = Table("people", "info string, name string, age bigint")

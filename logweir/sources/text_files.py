@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.sources.tables import folder_reader
+
 
 def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """One row per ``line``, with its ``source_file``. LF, CR and CRLF each end a line."""
@@ -11,9 +13,9 @@ def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> Dat
     return lines.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
 
 
-def read_text_feed(spark: SparkSession, folder: str) -> DataFrame:
+def read_text_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream text files as one feed, oldest file first. Pass each batch through `with_line_order`."""
-    lines = spark.readStream.option("recursiveFileLookup", True).text(folder)
+    lines = folder_reader(spark, files_per_batch).text(folder)
     block = F.struct(*(f"_metadata.{name}" for name in ("file_modification_time", "file_path", "file_block_start")))
     return lines.select(block.alias("block"), F.col("value").alias("line"))
 

@@ -5,32 +5,58 @@ count window, or the one time window that a live stream is filling, would run on
 apply the distributed batch operators to each micro-batch, and carry a summary of what is unfinished to the next.
 
 Rows may come in any order within a batch, but batches must follow the arrival order.
+One that does not fails the job.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from logweir.errors import PermanentError
 from logweir.functions.times import BEFORE_ALL_TIME
+from logweir.operators.ordering import as_numbers
 from logweir.storage import Snapshots
 from logweir.streaming.runner import start_batches
 
 
+class OutOfOrder(PermanentError):
+    """A batch holds a row that should have come before the end of an earlier batch."""
+
+
 @dataclass(frozen=True)
 class Carry:
-    """What one batch leaves for the next: a table (None before the first batch) and the highest time seen."""
+    """What one batch leaves for the next.
+
+    That is a table (None before the first batch), the highest time seen, the last ``position`` in the arrival order
+    and the ``highest`` values of any further expressions. ``batch_rows`` counts the batch that was just taken in.
+    """
 
     rows: DataFrame | None = None
     clock: int = BEFORE_ALL_TIME
-
-    def clock_after(self, rows: DataFrame, time: Column) -> int:
-        """The clock once ``rows`` have arrived too."""
-        highest = rows.agg(F.max(time)).first()[0]
-        return self.clock if highest is None else max(self.clock, highest)
+    position: list | None = None
+    highest: Mapping[str, int] = field(default_factory=dict)
+    batch_rows: int = 0
+
+    def after(self, batch: DataFrame, order: Sequence[str], time: Column | None = None, **more: Column) -> "Carry":
+        """The carry once ``batch`` has arrived too, found in one pass. An empty ``order`` is not checked."""
+        place = F.struct(*as_numbers(batch, order))
+        maxima = [F.max(value) for value in (F.lit(None) if time is None else time, *more.values())]
+        count, first, last, *found = batch.agg(F.count("*"), F.min(place), F.max(place), *maxima).first()
+        if not count:
+            return replace(self, batch_rows=0)
+        if self.position and list(first) <= self.position:
+            raise OutOfOrder(f"a batch begins at {list(order)} = {list(first)}, but the job is past {self.position}")
+        before = (self.clock, *(self.highest.get(name, BEFORE_ALL_TIME) for name in more))
+        clock, *highest = (old if new is None else max(old, new) for old, new in zip(before, found))
+        return Carry(self.rows, clock, list(last), dict(zip(more, highest)), count)
+
+    def holding(self, rows: DataFrame) -> "Carry":
+        return replace(self, rows=rows)
 
     def added_to(self, rows: DataFrame) -> DataFrame:
         """``rows`` together with the carried ones. A column that either side lacks is null there."""
@@ -60,16 +86,23 @@ def start_carrying(
         if last_id == batch_id:
             return
         if last_id != batch_id - 1:
-            raise RuntimeError(f"{saved.path} holds the state after batch {last_id}, but batch {batch_id} is next")
+            raise PermanentError(f"{saved.path} holds the state after batch {last_id}, but batch {batch_id} is next")
         carry = step(rows, _restore(rows.sparkSession, saved, last), batch_id)
         folder = saved.begin(batch_id)
         carry.rows.write.parquet(folder.path)
-        saved.publish(folder, {"schema": carry.rows.schema.jsonValue(), "clock": carry.clock, "settings": settings})
+        progress = {"clock": carry.clock, "position": carry.position, "highest": carry.highest}
+        saved.publish(folder, {"schema": carry.rows.schema.jsonValue(), "settings": settings, "progress": progress})
         saved.release(keep={folder.name} if last is None else {folder.name, last["folder"]})
 
     return start_batches(stream, advance, f"{checkpoint}/progress", interval)
 
 
+def described(expressions: Iterable[Column]) -> str:
+    """Expressions as text for the ``settings`` of `start_carrying`. It is the same in every run."""
+    spelled = ", ".join(str(expression).removeprefix("Column<'").removesuffix("'>") for expression in expressions)
+    return re.sub(r"\b([xyz])_\d+\b", r"\1", spelled)
+
+
 def saved_carry(spark: SparkSession, checkpoint: str) -> tuple[Carry, int]:
     """A job's latest carry, and the id of the batch that would follow it."""
     saved = _carries(spark, checkpoint)
@@ -79,12 +112,6 @@ def saved_carry(spark: SparkSession, checkpoint: str) -> tuple[Carry, int]:
     return _restore(spark, saved, last), last["number"] + 1
 
 
-def batches_done(spark: SparkSession, checkpoint: str) -> int:
-    """How many batches a job has finished."""
-    last = _carries(spark, checkpoint).latest()
-    return 0 if last is None else last["number"] + 1
-
-
 def _carries(spark: SparkSession, checkpoint: str) -> Snapshots:
     return Snapshots(spark, f"{checkpoint}/carry")
 
@@ -93,4 +120,4 @@ def _restore(spark: SparkSession, saved: Snapshots, note: dict | None) -> Carry:
     if note is None:
         return Carry()
     rows = spark.read.schema(StructType.fromJson(note["schema"])).parquet(f"{saved.path}/{note['folder']}")
-    return Carry(rows, note["clock"])
+    return Carry(rows, **note["progress"])

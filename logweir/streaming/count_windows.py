@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.operators.arguments import require_positive
 from logweir.operators.count_windows import COMPLETED_AT, fill_windows, full_windows, latest_windows, with_completion
-from logweir.operators.totals import Totals, of_partials
+from logweir.operators.ordering import sampled_order
+from logweir.operators.totals import Totals, aggregates, of_partials
 from logweir.sinks.files import BatchTable
 from logweir.storage import cached
-from logweir.streaming.carry import Carry, start_carrying
+from logweir.streaming.carry import Carry, described, start_carrying
 
 
 def start_count_windows(
@@ -29,11 +30,13 @@ def start_count_windows(
     keys = dict(keys or {})
 
     def step(rows: DataFrame, carry: Carry, batch_id: int) -> Carry:
-        filled = cached(fill_windows(rows, size, order, totals, list(keys), carry.rows))
+        after = carry.after(rows, order)
+        slices = sampled_order(rows, order, list(keys), row_count=after.batch_rows)
+        filled = cached(fill_windows(rows, size, slices, totals, list(keys), carry.rows))
         output.append(full_windows(filled, size), batch_id)
-        return Carry(latest_windows(filled, list(keys)))
+        return after.holding(latest_windows(filled, list(keys)))
 
-    return start_carrying(stream.withColumns(keys), step, f"windows of {size} by {list(keys)}", checkpoint, interval)
+    return start_carrying(stream.withColumns(keys), step, _settings(size, order, totals, keys), checkpoint, interval)
 
 
 def start_two_stage_count_windows(
@@ -55,13 +58,20 @@ def start_two_stage_count_windows(
         def carried(stage: str) -> DataFrame | None:
             return None if carry.rows is None else carry.rows.where(F.col(stage).isNotNull()).select(f"{stage}.*")
 
-        keyed = cached(fill_windows(rows, key_size, order, key_totals, list(keys), carried("keyed")))
+        after = carry.after(rows, order)
+        slices = sampled_order(rows, order, list(keys), row_count=after.batch_rows)
+        keyed = cached(fill_windows(rows, key_size, slices, key_totals, list(keys), carried("keyed")))
         results = full_windows(keyed, key_size)
         overall = cached(fill_windows(results, overall_size, [COMPLETED_AT], overall_totals, (), carried("overall")))
         output.append(full_windows(overall, overall_size), batch_id)
         first = latest_windows(keyed, list(keys)).select(F.struct("*").alias("keyed"))
         second = latest_windows(overall).select(F.struct("*").alias("overall"))
-        return Carry(first.unionByName(second, allowMissingColumns=True))
+        return after.holding(first.unionByName(second, allowMissingColumns=True))
 
-    settings = f"windows of {key_size} by {list(keys)}, then of {overall_size}"
+    settings = f"{_settings(key_size, order, totals, keys)}, then of {overall_size}"
     return start_carrying(stream.withColumns(dict(keys)), step, settings, checkpoint, interval)
+
+
+def _settings(size: int, order: Sequence[str], totals: Totals, keys: Mapping[str, Column]) -> str:
+    by = described(key.alias(name) for name, key in keys.items())
+    return f"{described(aggregates(totals))} by [{by}] along {list(order)} in windows of {size}"

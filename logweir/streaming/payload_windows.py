@@ -1,5 +1,7 @@
 """Payload volume per timestamp on the live text feed, under a clock that tolerates no disorder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,9 +21,11 @@ from logweir.streaming.carry import Carry, saved_carry, start_carrying
 from logweir.streaming.runner import wait_for
 
 
-def read_feed(spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
+def read_feed(
+    spark: SparkSession, source: str, file_format: str = "parquet", files_per_batch: int | None = None
+) -> DataFrame:
     """Stream the feed from a folder of ``"parquet"`` files of `PAYLOAD_LINES`, or of plain ``"text"`` files."""
-    return {"parquet": PAYLOAD_LINES.stream, "text": read_text_feed}[file_format](spark, source)
+    return {"parquet": PAYLOAD_LINES.stream, "text": read_text_feed}[file_format](spark, source, files_per_batch)
 
 
 def run_payload_windows(
@@ -33,9 +37,10 @@ def run_payload_windows(
     on_error: OnError | str = OnError.FAIL,
     interval: str | None = "1 second",
     file_format: str = "parquet",
+    files_per_batch: int | None = None,
 ) -> None:
     """Run `start_payload_windows` on the files that arrive in the folder ``source``."""
-    lines = read_feed(spark, source, file_format)
+    lines = read_feed(spark, source, file_format, files_per_batch)
     wait_for(start_payload_windows(lines, output, checkpoint, size_ms, on_error, interval))
 
 
@@ -58,13 +63,13 @@ def start_payload_windows(
 
     def step(batch: DataFrame, carry: Carry, batch_id: int) -> Carry:
         payloads = cached(_valid_lines(batch, on_error, output, batch_id).select("seq", "ts_ms", "payload_size"))
-        clock = carry.clock_after(payloads, time)
+        after = carry.after(payloads, _checked_order(lines), time)
         marked = mark_late(payloads, time, PAYLOAD_LINES.order, size_ms, clock_before=carry.clock)
         kept = marked.where(F.col("arrival") == ON_TIME).select("ts_ms", *contributions(volume()))
         volumes = tumble(carry.added_to(kept), time, size_ms, of_partials(volume()), ["ts_ms"])
-        is_closed = has_passed(clock, time, size_ms)
+        is_closed = has_passed(after.clock, time, size_ms)
         volume_table(output).append(volumes.where(is_closed), batch_id)
-        return Carry(volumes.where(~is_closed), clock)
+        return after.holding(volumes.where(~is_closed))
 
     return start_carrying(lines, step, f"{size_ms} ms windows", checkpoint, interval)
 
@@ -99,17 +104,17 @@ def start_corrections(
 
     def step(batch: DataFrame, carry: Carry, batch_id: int) -> Carry:
         payloads = cached(_valid_lines(batch, on_error, output, batch_id).drop("payload"))
-        clock = carry.clock_after(payloads, time)
+        after = carry.after(payloads, _checked_order(lines), time)
         marked = mark_late(payloads, time, order, size_ms, allowed_ms=allowed_ms, clock_before=carry.clock)
         dropped = marked.where(F.col("arrival") == DROPPED).select("seq", "ts_ms", "line")
         BatchTable(f"{output}/dropped").append(dropped, batch_id)
 
         firings = cached(corrected_firings(marked, order, volume(), ["ts_ms"], carry.rows))
-        is_closed = has_passed(clock, time, size_ms)
+        is_closed = has_passed(after.clock, time, size_ms)
         just_closed = is_closed & ~has_passed(carry.clock, time, size_ms)
         firing_table(output).append(firings.where(just_closed | (F.col("reason") == LATE)), batch_id)
-        latest = highest_rows(firings.where(~has_passed(clock, time, size_ms, allowed_ms)), ["ts_ms"], "fire_index")
-        return Carry(latest.withColumn("is_closed", is_closed), clock)
+        remembered = firings.where(~has_passed(after.clock, time, size_ms, allowed_ms))
+        return after.holding(highest_rows(remembered, ["ts_ms"], "fire_index").withColumn("is_closed", is_closed))
 
     return start_carrying(lines, step, f"{size_ms} ms windows kept for {allowed_ms} ms", checkpoint, interval)
 
@@ -120,6 +125,11 @@ def finish_corrections(spark: SparkSession, output: str, checkpoint: str) -> Non
     firing_table(output).append(carry.rows.where(~F.col("is_closed")).drop("is_closed"), batch_id)
 
 
+def _checked_order(lines: DataFrame) -> Sequence[str]:
+    """Plain text has no positions of its own: the order in which its batches come is its arrival order."""
+    return PAYLOAD_LINES.order if "seq" in lines.columns else ()
+
+
 def _valid_lines(batch: DataFrame, on_error: OnError, output: str, batch_id: int) -> DataFrame:
     if "seq" not in batch.columns:
         batch = with_line_order(batch)

@@ -27,6 +27,7 @@ def start_retry_removal(
     message = ["host", "line"]
 
     def step(batch: DataFrame, carry: Carry, batch_id: int) -> Carry:
+        after = carry.after(batch, ACCESS_LOG.order, F.unix_micros("broker_ts"))
         spans = batch.groupBy(*message, floor_time(F.col("broker_ts"), within_ms).alias("span")).agg(
             F.min(position(ACCESS_LOG.order)).alias("first"), F.max("broker_ts").alias("last_seen")
         )
@@ -36,14 +37,13 @@ def start_retry_removal(
         kept = carry.added_to(spans).withColumn("is_new", is_new).where("is_new")
         output.append(ACCESS_LOG.check(kept.select("first.*", *message)), batch_id)
 
-        clock = carry.clock_after(batch, F.unix_micros("broker_ts"))
         recent = (
             carry.added_to(batch.select(*message, F.col("broker_ts").alias("last_seen")))
-            .where(F.unix_micros(add_millis(F.col("last_seen"), within_ms)) >= clock)
+            .where(F.unix_micros(add_millis(F.col("last_seen"), within_ms)) >= after.clock)
             .groupBy(*message)
             .agg(F.max("last_seen").alias("last_seen"))
         )
-        return Carry(recent, clock)
+        return after.holding(recent)
 
     return start_carrying(messages.dropna(subset=["line"]), step, f"retries in {within_ms} ms", checkpoint, interval)
 
@@ -64,7 +64,7 @@ def start_silence_watch(
     require_positive(gap_ms=gap_ms)
 
     def step(batch: DataFrame, carry: Carry, batch_id: int) -> Carry:
-        clock = carry.clock_after(batch, F.unix_micros("broker_ts"))
+        after = carry.after(batch, ACCESS_LOG.order, F.unix_micros("broker_ts"))
         spans = (
             batch.where(F.col("host").isNotNull())
             .groupBy("host", floor_time(F.col("broker_ts"), gap_ms).alias("span"))
@@ -73,9 +73,10 @@ def start_silence_watch(
         resumed_at = F.lead("first_seen").over(Window.partitionBy("host").orderBy(F.asc_nulls_first("span")))
         gaps = cached(carry.added_to(spans).select("host", "last_seen", resumed_at.alias("resumed_at")))
         deadline = F.unix_micros(add_millis(F.col("last_seen"), gap_ms))
-        just_passed = (deadline >= carry.clock) & (deadline < clock)
+        just_passed = (deadline >= carry.clock) & (deadline < after.clock)
         changes = gaps.where(F.coalesce(deadline < F.unix_micros("resumed_at"), just_passed))
         table.upsert(changes, stream_id(batch), batch_id)
-        return Carry(gaps.where(F.col("resumed_at").isNull()).select("host", "last_seen"), clock)
+        return after.holding(gaps.where(F.col("resumed_at").isNull()).select("host", "last_seen"))
 
-    return start_carrying(messages.select("host", "broker_ts"), step, f"gaps of {gap_ms} ms", checkpoint, interval)
+    signs_of_life = messages.select("host", *ACCESS_LOG.order)
+    return start_carrying(signs_of_life, step, f"gaps of {gap_ms} ms", checkpoint, interval)
