@@ -1,9 +1,11 @@
 """Run a caller's own code: one-to-many functions, mergeable aggregates and whole-window functions."""
 
 import functools
+import itertools
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -16,10 +18,10 @@ from pyspark.sql.types import StructType
 from logweir.functions.times import window_start
 from logweir.operators.arguments import require_positive
 from logweir.operators.arrow_groups import Columns, as_struct, map_sorted_groups, to_batches
-from logweir.operators.lookup import join_summary
 from logweir.storage import materialize
 
-MAX_WINDOW_ROWS = 100_000
+# A longer group is walked in chunks by several tasks. Results do not depend on this.
+ROWS_PER_CHUNK = 100_000
 
 
 def flat_map(rows: DataFrame, split: Callable[[DataFrame], Column], schema: StructType | str) -> DataFrame:
@@ -47,7 +49,8 @@ class Aggregator:
     """An aggregate as four rules over an accumulator, which may be any small, picklable value.
 
     ``add(accumulator, values)`` takes a numpy array of non-null values. ``result`` returns one value per column of
-    ``schema``. The order in which values and accumulators are combined must not matter.
+    ``schema``. The order in which values and accumulators are combined must not matter, and a result must not
+    change when more is added later.
     """
 
     create: Callable[[], Any]
@@ -56,6 +59,10 @@ class Aggregator:
     result: Callable[[Any], tuple]
     schema: str
 
+    @property
+    def columns(self) -> list[str]:
+        return as_struct(self.schema).names
+
 
 def aggregate_windows(
     rows: DataFrame, time_ms: Column, size_ms: int, value: Column, aggregator: Aggregator, keys: Sequence[str] = ()
@@ -69,9 +76,8 @@ def aggregate_windows(
     def fold(_: tuple, pieces: Iterator[Columns]) -> Iterator[tuple]:
         row_count, accumulator = 0, aggregator.create()
         for piece in pieces:
-            values = piece["_value"]
-            row_count += len(values)
-            accumulator = aggregator.add(accumulator, values.compressed() if np.ma.isMaskedArray(values) else values)
+            row_count += len(piece["_value"])
+            accumulator = aggregator.add(accumulator, _present(piece["_value"]))
         yield row_count, pickle.dumps(accumulator)
 
     def finish(_: tuple, pieces: Iterator[Columns]) -> Iterator[tuple]:
@@ -87,64 +93,79 @@ def aggregate_windows(
     return map_sorted_groups(partials.repartition(*group), group, [], finish, f"row_count bigint, {aggregator.schema}")
 
 
-class TimeWindow(NamedTuple):
-    start_ms: int
-    end_ms: int
+def running_aggregate(rows: DataFrame, group: Sequence[str], number: str, aggregator: Aggregator) -> DataFrame:
+    """The rows that are ``_wanted``, with the aggregator's result over their group's ``_value`` up to each.
 
+    ``number`` counts a group's rows without gaps. A group's first row may bring the ``_state`` of earlier ones, and
+    a row that ``_stays_open`` gets the new one. Long groups are cut into chunks, and each chunk starts from the merged
+    accumulators of those before it, so no task walks a whole group.
+    """
+    chunk = [*group, "_chunk"]
+    rows = materialize(rows.withColumn("_chunk", F.expr(f"{number} DIV {ROWS_PER_CHUNK}")))
+    passed = [name for name in rows.columns if name not in (*chunk, "_value", "_state", "_wanted")]
 
-@dataclass(frozen=True)
-class WindowFunction:
-    """A function of a window's whole contents.
+    def restored(accumulator: Any, piece: Columns) -> Any:
+        return functools.reduce(aggregator.merge, map(pickle.loads, _present(piece["_state"])), accumulator)
 
-    ``apply(key, window, rows)`` gets the rows in order, as one numpy array per column, and yields tuples of
-    ``schema``. ``apply_distributed(rows, group)`` computes the same from a DataFrame, grouped by the ``group``
-    columns; it serves the windows that are too large to hand to one task.
-    """
+    def fold(_: tuple, pieces: Iterator[Columns]) -> Iterator[tuple]:
+        accumulator = aggregator.create()
+        for piece in pieces:
+            accumulator = aggregator.add(restored(accumulator, piece), _present(piece["_value"]))
+        yield (pickle.dumps(accumulator),)
+
+    def hand_on(_: tuple, pieces: Iterator[Columns]) -> Iterator[tuple]:
+        accumulator = aggregator.create()
+        partials = (pair for piece in pieces for pair in zip(piece["_chunk"].tolist(), piece["_state"]))
+        for finished, states in itertools.groupby(partials, itemgetter(0)):
+            accumulator = functools.reduce(aggregator.merge, (pickle.loads(state) for _, state in states), accumulator)
+            yield finished + 1, pickle.dumps(accumulator), False
+
+    def walk(_: tuple, pieces: Iterator[Columns]) -> Iterator[tuple]:
+        accumulator = aggregator.create()
+        for piece in pieces:
+            accumulator, added = restored(accumulator, piece), 0
+            wanted = np.flatnonzero(piece["_wanted"])
+            for at, *others in zip(wanted.tolist(), *(piece[name][wanted].tolist() for name in passed)):
+                accumulator, added = aggregator.add(accumulator, _present(piece["_value"][added : at + 1])), at + 1
+                state = pickle.dumps(accumulator) if piece["_stays_open"][at] else None
+                yield *others, *aggregator.result(accumulator), state
+            accumulator = aggregator.add(accumulator, _present(piece["_value"][added:]))
+
+    ends = rows.where((F.col(number) + 1) % ROWS_PER_CHUNK == 0).select(F.struct(*chunk).alias("_full"))
+    full_chunks = rows.select(*chunk, "_value", "_state").join(ends, F.struct(*chunk) == F.col("_full"), "left_semi")
+    folded = map_sorted_groups(full_chunks, chunk, [], fold, "_state binary").repartition(*group)
+    seeds = map_sorted_groups(folded, group, ["_chunk"], hand_on, "_chunk bigint, _state binary, _wanted boolean")
+    # An explicit count stops Spark from merging partitions that are small in bytes but costly in Python.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seeded = rows.unionByName(seeds, allowMissingColumns=True).repartition(partitions, *chunk)
+    schema = StructType([*rows.select(*passed).schema, *as_struct(f"{aggregator.schema}, _state binary")])
+    return map_sorted_groups(seeded, chunk, [number], walk, schema).drop("_chunk")
 
-    apply: Callable[[tuple, TimeWindow, Columns], Iterable[tuple]]
-    schema: str
-    apply_distributed: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
+
+def _present(values: np.ndarray) -> np.ndarray:
+    return values.compressed() if np.ma.isMaskedArray(values) else values
+
+
+class TimeWindow(NamedTuple):
+    """The names of the columns that hold a row's window."""
+
+    start_ms: str = "window_start_ms"
+    end_ms: str = "window_end_ms"
+
+
+WindowFunction = Callable[[Sequence[str], TimeWindow, DataFrame], DataFrame]
 
 
 def process_windows(
-    rows: DataFrame,
-    time_ms: Column,
-    size_ms: int,
-    order: Sequence[str],
-    function: WindowFunction,
-    keys: Sequence[str] = (),
-    max_rows: int = MAX_WINDOW_ROWS,
+    rows: DataFrame, time_ms: Column, size_ms: int, function: WindowFunction, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Run ``function`` on every key and tumbling window. Gives the keys, ``window_start_ms`` and what it yields.
+    """Return ``function(keys, window, rows)``, where each row has gained the bounds of its tumbling window.
 
-    Windows of more than ``max_rows`` go to its distributed form. If it has none the job is refused; a window is
-    never cut short.
+    The function gets the key and the window as column names, and the whole contents of all windows as one DataFrame.
+    It is thus the same code for a window of one row and of a billion, and Spark spreads it over the cluster.
+    `ordering.running` walks a window in order without putting it into one task.
     """
-    require_positive(size_ms=size_ms, max_rows=max_rows)
-    group = [*keys, "window_start_ms"]
-    apply = function.apply
-
-    def whole_window(key: tuple, pieces: Iterator[Columns]) -> Iterable[tuple]:
-        return apply(key[:-1], TimeWindow(key[-1], key[-1] + size_ms), _joined(list(pieces)))
-
-    def in_tasks(windows: DataFrame) -> DataFrame:
-        # An explicit count stops Spark from merging partitions that are small in bytes but costly in Python.
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return map_sorted_groups(windows.repartition(partitions, *group), group, order, whole_window, function.schema)
-
-    rows = rows.withColumn("window_start_ms", window_start(time_ms, size_ms))
-    oversized = materialize(rows.groupBy(*group).agg(F.count("*").alias("_rows")).where(F.col("_rows") > max_rows))
-    if oversized.isEmpty():
-        return in_tasks(rows)
-    if function.apply_distributed is None:
-        raise ValueError(f"a window has more than {max_rows} rows: raise max_rows or provide apply_distributed")
-    sized = join_summary(rows, oversized, group, order, "_rows", how="left", is_stored=True)
-    large = function.apply_distributed(sized.where(F.col("_rows").isNotNull()).drop("_rows"), group)
-    return in_tasks(sized.where(F.col("_rows").isNull()).drop("_rows")).unionByName(large)
-
-
-def _joined(pieces: list[Columns]) -> Columns:
-    if len(pieces) == 1:
-        return pieces[0]
-    columns = {name: np.ma.concatenate([piece[name] for piece in pieces]) for name in pieces[0]}
-    return {name: values if np.ma.is_masked(values) else values.data for name, values in columns.items()}
+    require_positive(size_ms=size_ms)
+    window, start = TimeWindow(), window_start(time_ms, size_ms)
+    bounds = {window.start_ms: start, window.end_ms: F.try_add(start, F.lit(size_ms))}
+    return function(list(keys), window, rows.withColumns(bounds))

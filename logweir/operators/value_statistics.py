@@ -1,15 +1,12 @@
 """Ready-made window statistics, written against the interfaces that `user_functions` offers to callers."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.operators.arrow_groups import Columns
-from logweir.operators.lookup import join_summary
-from logweir.operators.ordering import running, sampled_order
-from logweir.operators.totals import count_rows, max_of
+from logweir.operators.ordering import SlicedOrder, running, sampled_order
+from logweir.operators.totals import count_rows, max_of, sum_of
 from logweir.operators.user_functions import Aggregator, TimeWindow, WindowFunction
 from logweir.storage import materialize
 
@@ -29,21 +26,38 @@ def highest_distinct(count: int, schema: str) -> Aggregator:
     )
 
 
+def mean(schema: str) -> Aggregator:
+    """The mean, or null if there is no value, as the one column of ``schema``."""
+    return Aggregator(
+        create=lambda: (0, 0),
+        add=lambda state, values: (state[0] + sum(values.tolist()), state[1] + len(values)),
+        merge=lambda left, right: (left[0] + right[0], left[1] + right[1]),
+        result=lambda state: (state[0] / state[1] if state[1] else None,),
+        schema=schema,
+    )
+
+
+def together(*parts: Aggregator) -> Aggregator:
+    """Several aggregates of the same values as one, with their columns side by side."""
+    return Aggregator(
+        create=lambda: [part.create() for part in parts],
+        add=lambda states, values: [part.add(state, values) for part, state in zip(parts, states)],
+        merge=lambda lefts, rights: [part.merge(left, right) for part, left, right in zip(parts, lefts, rights)],
+        result=lambda states: tuple(value for part, state in zip(parts, states) for value in part.result(state)),
+        schema=", ".join(part.schema for part in parts),
+    )
+
+
 def median_and_longest_rise(value: str, order: Sequence[str]) -> WindowFunction:
-    """The exact median of a non-null column, and the most consecutive rows over which it strictly increases."""
-
-    def apply(key: tuple, window: TimeWindow, rows: Columns) -> Iterator[tuple]:
-        values = rows[value]
-        count = len(values)
-        ranked = np.sort(values)
-        median = (float(ranked[(count - 1) // 2]) + float(ranked[count // 2])) / 2
-        run_ends = [-1, *(values[1:] <= values[:-1]).nonzero()[0].tolist(), count - 1]
-        yield count, median, max(end - start for start, end in zip(run_ends, run_ends[1:]))
-
-    def apply_distributed(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        rows = materialize(rows)
-        facts = _middle_values(rows, group, value, order).unionByName(
-            _rising_runs(rows, group, value, order), allowMissingColumns=True
+    """Over a column's non-null values: their number, their exact median and their longest strictly rising run."""
+
+    def function(keys: Sequence[str], window: TimeWindow, rows: DataFrame) -> DataFrame:
+        group = [*keys, window.start_ms]
+        rows = materialize(rows.dropna(subset=[value]).select(*group, *order, value))
+        count = rows.count()
+        by_value, by_place = (sampled_order(rows, by, group, row_count=count) for by in ([value, *order], order))
+        facts = _middle_values(rows, group, value, by_value).unionByName(
+            _rising_runs(rows, group, value, by_place), allowMissingColumns=True
         )
         return facts.groupBy(*group).agg(
             F.sum("run_length").alias("row_count"),
@@ -51,18 +65,18 @@ def median_and_longest_rise(value: str, order: Sequence[str]) -> WindowFunction:
             F.max("run_length").alias("longest_rise"),
         )
 
-    return WindowFunction(apply, "row_count bigint, median_val double, longest_rise bigint", apply_distributed)
+    return function
 
 
-def _middle_values(rows: DataFrame, group: Sequence[str], value: str, order: Sequence[str]) -> DataFrame:
-    ranked = running(rows, [value, *order], {"_rank": count_rows()}, group)
-    sized = join_summary(ranked, rows.groupBy(*group).agg(F.count("*").alias("_rows")), group, order, "_rows")
-    is_middle = F.abs(2 * F.col("_rank") - F.col("_rows") - 1) <= 1
-    return sized.where(is_middle).select(*group, F.col(value).alias("middle_value"))
+def _middle_values(rows: DataFrame, group: Sequence[str], value: str, by_value: SlicedOrder) -> DataFrame:
+    """A balance opens at minus the group's size, in a row that sorts first, and each value adds two to it."""
+    openings = rows.groupBy(*group).agg((-F.count("*")).alias("_balance"))
+    entries = rows.withColumn("_balance", F.lit(2)).unionByName(openings, allowMissingColumns=True)
+    middle = running(entries, by_value, {"_balance": sum_of("_balance")}, group).where("_balance BETWEEN 0 AND 2")
+    return middle.select(*group, F.col(value).alias("middle_value"))
 
 
-def _rising_runs(rows: DataFrame, group: Sequence[str], value: str, order: Sequence[str]) -> DataFrame:
-    slices = sampled_order(rows, order, group)
+def _rising_runs(rows: DataFrame, group: Sequence[str], value: str, slices: SlicedOrder) -> DataFrame:
     numbered = running(rows, slices, {"_row_no": count_rows()}, group, upcoming={"_next": F.col(value)})
     run_ends = numbered.where(F.col("_next").isNull() | (F.col("_next") <= F.col(value)))
     runs = running(run_ends, slices, {"_previous_end": max_of("_row_no")}, group, inclusive=False)

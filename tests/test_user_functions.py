@@ -1,22 +1,18 @@
 import random
 import statistics
 from collections import defaultdict
-from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from logweir.operators.user_functions import (
-    Aggregator,
-    WindowFunction,
-    aggregate_windows,
-    flat_map,
-    flat_map_python,
-    process_windows,
-)
+from logweir.operators.totals import count_rows
+from logweir.operators.user_functions import Aggregator, aggregate_windows, flat_map, flat_map_python, process_windows
 from logweir.operators.value_statistics import median_and_longest_rise
+from logweir.sinks.files import BatchTable
 from logweir.sources.tables import TIMED_EVENTS
-from tests.support import assert_rows, frame
+from logweir.streaming.carry import saved_carry
+from logweir.streaming.time_windows import Tumbling, finish_window_function, start_tumble, start_window_function
+from tests.support import assert_rows, cut, frame, records_of
 
 ORDER = ["event_time_ms", "seq"]
 _RANDOM = random.Random(0)
@@ -70,31 +66,48 @@ def test_an_aggregator_sees_each_value_once_across_tasks_and_batches(spark):
     assert_rows(aggregate_windows(rows, F.col("event_time_ms"), 10, F.col("val"), mean, ["source_id"]), expected)
 
 
-def test_a_window_function_gets_its_key_its_window_and_its_rows_in_order(spark):
-    echo = WindowFunction(
-        lambda key, window, rows: [(*key, window.end_ms, rows["val"].tolist())],
-        "key bigint, end bigint, vals array<int>",
-    )
-    result = process_windows(
-        frame(spark, RECORDS, TIMED_EVENTS), F.col("event_time_ms"), 10, ORDER, echo, ["source_id"]
-    )
-    assert_rows(result, [(key, start, key, start + 10, values) for (key, start), values in windows(RECORDS).items()])
-
-
-@pytest.mark.parametrize("max_rows", [1000, 8])
-def test_large_windows_get_the_same_statistics_as_small_ones(spark, max_rows):
-    records = [record for record in RECORDS if record[-1] is not None]
+def medians_and_rises(records) -> list[tuple]:
     expected = []
-    for group, values in windows(records).items():
+    for group, values in windows(record for record in records if record[-1] is not None).items():
         rises = [1]
         for before, after in zip(values, values[1:]):
             rises.append(rises[-1] + 1 if after > before else 1)
         expected.append((*group, len(values), float(statistics.median(values)), max(rises)))
-    rows, function = frame(spark, records, TIMED_EVENTS), median_and_longest_rise("val", ORDER)
-    assert_rows(process_windows(rows, F.col("event_time_ms"), 10, ORDER, function, ["source_id"], max_rows), expected)
+    return expected
+
+
+def test_a_window_function_gets_its_key_its_window_and_its_rows(spark):
+    def echo(keys, window, rows):
+        return rows.groupBy(*keys, *window).agg(F.sort_array(F.collect_list(F.struct(*ORDER, "val")))["val"])
+
+    result = process_windows(frame(spark, RECORDS, TIMED_EVENTS), F.col("event_time_ms"), 10, echo, ["source_id"])
+    assert_rows(result, [(key, start, start + 10, values) for (key, start), values in windows(RECORDS).items()])
+
+
+def test_one_function_serves_a_huge_window_among_tiny_ones(spark):
+    huge = [(1000 + n, 40 + n % 10, 7, n // 10 % 7000 if n % 10 == 3 else n * 7919 % 1009) for n in range(300_000)]
+    rows, function = frame(spark, RECORDS + huge, TIMED_EVENTS), median_and_longest_rise("val", ORDER)
+    result = process_windows(rows, F.col("event_time_ms"), 10, function, ["source_id"])
+    assert_rows(result, medians_and_rises(RECORDS + huge))
+
+
+@pytest.mark.parametrize("places", [(7, 41), (60,)])
+def test_a_streamed_window_function_keeps_just_the_rows_of_open_windows(spark, feed, places):
+    records = [(seq, seq - seq * 5 % 7, *rest) for seq, _, *rest in RECORDS[:75]]
+    on_time = [row for n, row in enumerate(records) if all(time // 10 <= row[1] // 10 for _, time, *_ in records[:n])]
+    output = BatchTable(feed.output)
+    job = Tumbling("event_time_ms", 10, ["seq"], ["source_id"]), median_and_longest_rise("val", ORDER), output
+    feed.run(TIMED_EVENTS, cut(records, *places), lambda stream: start_window_function(stream, *job, feed.checkpoint))
+    assert_rows(saved_carry(spark, feed.checkpoint)[0].rows, [row for row in on_time if row[1] >= 70])
+    finish_window_function(spark, *job, feed.checkpoint)
+    assert len(on_time) < len(records)
+    assert_rows(output.read(spark), medians_and_rises(on_time))
 
 
-def test_a_large_window_is_refused_rather_than_cut_short(spark):
-    function = replace(median_and_longest_rise("val", ORDER), apply_distributed=None)
-    with pytest.raises(ValueError, match="more than 8 rows"):
-        process_windows(frame(spark, RECORDS, TIMED_EVENTS), F.col("event_time_ms"), 10, ORDER, function, max_rows=8)
+def test_a_streamed_tumble_keeps_only_open_windows_after_a_batch_of_days(spark, feed):
+    records = [(n, n * 600_000, n % 3, 0) for n in range(500)] + [(500, 499 * 600_000 - 1, 7, 0), (501, 0, 7, 0)]
+    output, tumbling = BatchTable(feed.output), Tumbling("event_time_ms", 10_000, ["seq"], ["source_id"], 10_000)
+    totals = {"n": count_rows()}
+    feed.run(TIMED_EVENTS, [records], lambda stream: start_tumble(stream, tumbling, totals, output, feed.checkpoint))
+    assert_rows(saved_carry(spark, feed.checkpoint)[0].rows, [(1, 299_400_000, 1), (7, 299_390_000, 1)])
+    assert sorted(records_of(output.read(spark)), key=lambda row: row[1]) == [(s, t, 1) for _, t, s, _ in records[:499]]
