@@ -8,7 +8,7 @@ reached its window's end. After each row a group, which is a key and a window, f
   between the time of the group's first row and the window's end;
 * ``final``, once the clock reaches the window's end.
 
-Firing resets nothing.
+Firing resets nothing. The clock may also be refreshed only periodically; see `EarlyFiring`.
 
 No task steps through a window. A group is cut into runs of consecutive rows with no tick between them, and each run
 works out its own firings. Besides the group's totals up to its last row, a run has these columns:
@@ -31,11 +31,19 @@ from logweir.operators.lateness import arrived_after, with_closings
 from logweir.operators.ordering import SlicedOrder, position, running, sampled_order, sliced_by, with_clock
 from logweir.operators.ranges import NUMBERS_PER_CHUNK, explode_range
 from logweir.operators.totals import Totals, aggregates, contributions, count_rows, max_of, min_of, of_partials
+from logweir.operators.user_functions import Aggregator, running_aggregate
 
 
 @dataclass(frozen=True, eq=False)
 class EarlyFiring:
-    """What to total and when to fire. With neither ``every_rows`` nor ``every_ms``, only ``final`` fires."""
+    """What to total and when to fire. With neither ``every_rows`` nor ``every_ms``, only ``final`` fires.
+
+    ``aggregate`` pairs a column with a caller's own aggregate, whose results every firing reports too.
+
+    With ``refresh_ms`` the clock stands still between refreshes, which happen whenever the time of receipt enters a
+    new period of that length. A row thus meets the highest time among the rows received in earlier periods. The time
+    of receipt is the highest ``received_ms`` so far or, for rows that have none, the highest event time.
+    """
 
     time_ms: str
     size_ms: int
@@ -44,9 +52,13 @@ class EarlyFiring:
     totals: Totals = field(default_factory=dict)
     keys: Sequence[str] = ()
     delay_ms: int = 0
+    aggregate: tuple[str, Aggregator] | None = None
+    refresh_ms: int | None = None
+    received_ms: str | None = None
 
     def __post_init__(self):
-        require_positive(size_ms=self.size_ms, every_rows=self.every_rows, every_ms=self.every_ms)
+        require_positive(size_ms=self.size_ms, every_rows=self.every_rows)
+        require_positive(every_ms=self.every_ms, refresh_ms=self.refresh_ms)
         require_not_negative(delay_ms=self.delay_ms)
 
     @property
@@ -57,19 +69,38 @@ class EarlyFiring:
     def reported(self) -> Totals:
         return {"row_count": count_rows(), **self.totals}
 
+    @property
+    def results(self) -> list[str]:
+        """The columns that a firing reports besides its row count."""
+        return [*self.totals, *(self.aggregate[1].columns if self.aggregate else ())]
+
+    @property
+    def reach(self) -> Column:
+        """How far a row moves the clock."""
+        return F.try_subtract(F.col(self.time_ms).cast("bigint"), F.lit(self.delay_ms))
+
+    @property
+    def receipt(self) -> Column:
+        return F.col(self.received_ms or self.time_ms).cast("bigint")
+
     @property
     def needs_single_rows(self) -> bool:
         """A count firing inside a longer run knows its row count, but no other total."""
-        return self.every_rows is not None and bool(self.totals)
+        return self.aggregate is not None or (self.every_rows is not None and bool(self.totals))
 
 
 @dataclass(frozen=True)
 class Clock:
-    """The clock before a batch of rows and after it. Unless it moves ``per_row``, it stands still in between."""
+    """The clock before a batch of rows and after it. Unless it moves ``per_row``, it stands still in between.
+
+    A periodic clock also needs the highest ``reach`` and ``receipt`` of the rows before the batch.
+    """
 
     before: int = BEFORE_ALL_TIME
     after: int = END_OF_TIME
     per_row: bool = True
+    reach: int = BEFORE_ALL_TIME
+    receipt: int = BEFORE_ALL_TIME
 
 
 def early_fire(rows: DataFrame, order: Sequence[str], firing: EarlyFiring) -> DataFrame:
@@ -78,7 +109,7 @@ def early_fire(rows: DataFrame, order: Sequence[str], firing: EarlyFiring) -> Da
     One row per firing: the keys, ``window_start_ms``, ``window_end_ms``, ``fire_index`` (from 1 per group),
     ``reason``, ``tick_ms`` (for ``interval`` only), ``row_count`` and the totals so far.
     """
-    return fired(track_groups(rows, order, firing, Clock()), firing)
+    return fired(track_groups(clocked_rows(rows, order, firing, Clock()), firing, Clock()), firing)
 
 
 def final_firings(rows: DataFrame, time_ms: Column, order: Sequence[str], size_ms: int) -> DataFrame:
@@ -93,37 +124,57 @@ def final_firings(rows: DataFrame, time_ms: Column, order: Sequence[str], size_m
     )
 
 
-def track_groups(
-    rows: DataFrame, order: Sequence[str], firing: EarlyFiring, clock: Clock, carried: DataFrame | None = None
+def clocked_rows(
+    rows: DataFrame, order: Sequence[str], firing: EarlyFiring, clock: Clock, row_count: int | None = None
 ) -> DataFrame:
-    """Each run with the firings that it causes, as input for `fired` and `open_groups`.
+    """The rows that have a time, each with its place, its ``_time``, its shares and the ``_clock`` that it met."""
+    rows = rows.dropna(subset=[firing.time_ms])
+    columns = [position(order).alias("_position"), F.col(firing.time_ms).cast("bigint").alias("_time")]
+    if clock.per_row or firing.needs_single_rows:
+        rows = sampled_order(rows, order, row_count=row_count).with_slice(rows, "_order_slice")
+        columns.append(F.col("_order_slice"))
+    if firing.aggregate:
+        columns += [F.col(firing.aggregate[0]).alias("_value"), F.lit(None).cast("binary").alias("_state")]
+    if firing.refresh_ms:
+        columns.append(firing.receipt.alias("_receipt"))
+    arrivals = rows.select(*firing.keys, *columns, *contributions(firing.reported))
+    if not clock.per_row:
+        # New groups see no tick before the next batch.
+        return arrivals.withColumn("_clock", F.lit(BEFORE_ALL_TIME))
+    reach = F.try_subtract("_time", F.lit(firing.delay_ms))
+    if firing.refresh_ms:
+        arrivals = _with_periodic_clock(arrivals, reach, firing.refresh_ms, clock)
+    else:
+        arrivals = with_clock(arrivals, reach, _by_place(), "_clock")
+    return arrivals.withColumn("_clock", F.expr(f"greatest(_clock, {clock.before}L)"))
+
+
+def _with_periodic_clock(arrivals: DataFrame, reach: Column, refresh_ms: int, clock: Clock) -> DataFrame:
+    """The first row of each period reads the highest reach before it, and hands it on to the others."""
+    earlier = {"_reached": max_of(reach), "_received": max_of("_receipt")}
+    last_period = floor_div_sql(f"greatest(_received, {clock.receipt}L)", refresh_ms)
+    reading = f"if({floor_div_sql('_receipt', refresh_ms)} > {last_period}, greatest(_reached, {clock.reach}L), NULL)"
+    arrivals = running(arrivals, _by_place(), earlier, inclusive=False)
+    return running(arrivals, _by_place(), {"_clock": max_of(F.expr(reading))}).drop("_receipt", *earlier)
+
+
+def track_groups(clocked: DataFrame, firing: EarlyFiring, clock: Clock, carried: DataFrame | None = None) -> DataFrame:
+    """Each run of `clocked_rows` with the firings that it causes, as input for `fired` and `open_groups`.
 
     A stream passes the `open_groups` of its previous batch as ``carried``.
     """
-    counted = _counted_rows(rows.dropna(subset=[firing.time_ms]), order, firing, clock)
+    window_met = floor_div_sql(f"greatest(_clock, {clock.before}L)", firing.size_ms)
+    counted = clocked.where(f"{window_met} <= {floor_div_sql('_time', firing.size_ms)}")
+    counted = counted.withColumn("window_start_ms", window_start(F.col("_time"), firing.size_ms))
     earlier = None if carried is None else _as_runs(carried, clock.before)
     to_runs = _single_row_runs if firing.needs_single_rows else _longest_runs
-    return _with_tallies(to_runs(counted, earlier, firing), firing, clock.after)
-
-
-def _counted_rows(rows: DataFrame, order: Sequence[str], firing: EarlyFiring, clock: Clock) -> DataFrame:
-    """The rows that found their window open, each with its place, its ``_time`` and the ``_clock`` it met."""
-    place = [position(order).alias("_position")]
-    if clock.per_row or firing.needs_single_rows:
-        rows = sampled_order(rows, order).with_slice(rows, "_order_slice")
-        place.append(F.col("_order_slice"))
-    time = F.col(firing.time_ms).cast("bigint").alias("_time")
-    arrivals = rows.select(*firing.keys, *place, time, *contributions(firing.reported))
-
-    met = f"greatest(_clock, {clock.before}L)"
-    if clock.per_row:
-        reach = F.try_subtract("_time", F.lit(firing.delay_ms))
-        arrivals = with_clock(arrivals, reach, _by_place(), "_clock").withColumn("_clock", F.expr(met))
-    else:
-        # New groups see no tick before the next refresh.
-        arrivals = arrivals.withColumn("_clock", F.lit(BEFORE_ALL_TIME))
-    is_open = f"{floor_div_sql(met, firing.size_ms)} <= {floor_div_sql('_time', firing.size_ms)}"
-    return arrivals.where(is_open).withColumn("window_start_ms", window_start(F.col("_time"), firing.size_ms))
+    runs = _with_tallies(to_runs(counted, earlier, firing), firing, clock.after)
+    if firing.aggregate is None:
+        return runs
+    _, aggregator = firing.aggregate
+    is_wanted = F.expr("_counts + _ticks > _counts_before + _ticks_before OR _closes OR _stays_open")
+    runs = runs.drop(*aggregator.columns).withColumn("_wanted", is_wanted)
+    return running_aggregate(runs, firing.group, "row_count", aggregator)
 
 
 def _by_place() -> SlicedOrder:
@@ -215,7 +266,8 @@ def _with_tallies(runs: DataFrame, firing: EarlyFiring, clock_after: int) -> Dat
         f"{is_last} AND {has_ended} AS _closes",
         f"{is_last} AND NOT {has_ended} AS _stays_open",
     )
-    return runs.select(*firing.group, "_time", "row_count", *firing.totals, *map(F.expr, numbers))
+    kept = [name for name in (*firing.results, "_value", "_state") if name in runs.columns]
+    return runs.select(*firing.group, "_time", "row_count", *kept, *map(F.expr, numbers))
 
 
 def fired(tracked: DataFrame, firing: EarlyFiring) -> DataFrame:
@@ -237,12 +289,13 @@ def fired(tracked: DataFrame, firing: EarlyFiring) -> DataFrame:
         f"if({is_count}, (fire_index - _ticks_before) * {firing.every_rows or 0}, row_count) AS row_count",
     )
     firings = explode_range(ranges, "_first_index", "_last_index", "fire_index", many_counts or many_ticks)
-    return firings.select(*firing.group, *map(F.expr, columns), *firing.totals)
+    return firings.select(*firing.group, *map(F.expr, columns), *firing.results)
 
 
 def open_groups(tracked: DataFrame, firing: EarlyFiring) -> DataFrame:
     """One row per group of `track_groups` that has not closed: all that its later rows need to know."""
-    return tracked.where("_stays_open").select(*firing.group, "_time", "row_count", *firing.totals)
+    state = ["_state"] if firing.aggregate else []
+    return tracked.where("_stays_open").select(*firing.group, "_time", "row_count", *firing.results, *state)
 
 
 def closing_firings(groups: DataFrame, clock: int, firing: EarlyFiring) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Time windows, count windows and early firing over ``timed_events`` and ``int_elements``."""
+"""Time windows, count windows and early firing over ``timed_events``, ``live_events`` and ``int_elements``."""
+
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +11,14 @@ from logweir.operators.early_fire import EarlyFiring, early_fire, final_firings
 from logweir.operators.time_windows import tumble
 from logweir.operators.totals import Totals, count_rows, max_of, min_of, sum_of
 from logweir.operators.user_functions import aggregate_windows, process_windows
-from logweir.operators.value_statistics import highest_distinct, median_and_longest_rise
+from logweir.operators.value_statistics import highest_distinct, mean, median_and_longest_rise, together
 from logweir.sinks.files import BatchTable
-from logweir.sources.replay import Replay
-from logweir.sources.tables import INT_ELEMENTS, TIMED_EVENTS
+from logweir.sources.tables import INT_ELEMENTS, LIVE_EVENTS, TIMED_EVENTS, Table
 from logweir.storage import job_locations
-from logweir.streaming.carry import batches_done
 from logweir.streaming.count_windows import start_count_windows, start_two_stage_count_windows
 from logweir.streaming.early_fire import finish_early_fire, start_early_fire
-from logweir.streaming.runner import replay_through, start_append, state_partitions, stop_gently
+from logweir.streaming.runner import replay_through
+from logweir.streaming.time_windows import Tumbling, finish_window_function, start_tumble, start_window_function
 
 ORDER = ["seq"]
 WINDOW_MS = 10 * SECOND
@@ -26,6 +27,7 @@ EVERY_MS = 7 * SECOND
 COUNT_WINDOW_SIZE = 10
 
 BY_COUNT_AND_TIME = EarlyFiring("event_time_ms", WINDOW_MS, EVERY_ROWS, EVERY_MS)
+_MEDIAN_AND_RISE = median_and_longest_rise("val", ["event_time_ms", "seq"])
 
 
 def tumble_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -43,16 +45,12 @@ def tumble_keyed_max_sum(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_keyed_tumble(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count and maximum per source and closed 10-second window, on a stream that tolerates 10 seconds of disorder."""
-    output, checkpoint = job_locations(spark, "keyed-tumble")
+    output, checkpoint = _locations(spark, "keyed-tumble")
+    windows = Tumbling("event_time_ms", WINDOW_MS, ORDER, ["source_id"], delay_ms=10 * SECOND)
     totals = {"row_count": count_rows(), "max_val": max_of("val")}
-
-    def start(events: DataFrame):
-        windows = tumble(events, F.col("event_time_ms"), WINDOW_MS, totals, ["source_id"], delay_ms=10 * SECOND)
-        with state_partitions(spark, spark.sparkContext.defaultParallelism):
-            return start_append(windows, output, checkpoint)
-
-    replay_through(TIMED_EVENTS.load(spark, sf_dir), ORDER, start)
-    return spark.read.parquet(output)
+    events = TIMED_EVENTS.load(spark, sf_dir)
+    replay_through(events, ORDER, lambda stream: start_tumble(stream, windows, totals, output, checkpoint))
+    return output.read(spark)
 
 
 def window_custom_aggregate(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,9 +62,17 @@ def window_custom_aggregate(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def window_custom_function(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The median and longest rising run per source and 10-second window, by a user-defined window function."""
-    events, order = TIMED_EVENTS.load(spark, sf_dir).dropna(subset=["val"]), ["event_time_ms", "seq"]
-    function = median_and_longest_rise("val", order)
-    return process_windows(events, F.col("event_time_ms"), WINDOW_MS, order, function, ["source_id"])
+    events = TIMED_EVENTS.load(spark, sf_dir)
+    return process_windows(events, F.col("event_time_ms"), WINDOW_MS, _MEDIAN_AND_RISE, ["source_id"])
+
+
+def stream_window_function(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The function of `window_custom_function` on a stream, applied to each window as it closes. Late rows are lost."""
+    output, checkpoint = _locations(spark, "window-function")
+    job = Tumbling("event_time_ms", WINDOW_MS, ORDER, ["source_id"]), _MEDIAN_AND_RISE, output, checkpoint
+    replay_through(TIMED_EVENTS.load(spark, sf_dir), ORDER, lambda events: start_window_function(events, *job))
+    finish_window_function(spark, *job)
+    return output.read(spark)
 
 
 def count_window_by_source(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,34 +114,25 @@ def count_window_two_stage_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def early_fire_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each 10-second window's running count, streamed every 3 rows, every 7 seconds of event time and at its end."""
-    output, checkpoint = _locations(spark, "early-fire")
-    replay_through(
-        TIMED_EVENTS.load(spark, sf_dir),
-        ORDER,
-        lambda events: start_early_fire(events, ORDER, BY_COUNT_AND_TIME, output, checkpoint),
-    )
-    finish_early_fire(spark, BY_COUNT_AND_TIME, output, checkpoint)
-    return output.read(spark).drop("tick_ms")
+    return _streamed_firings(spark, sf_dir, TIMED_EVENTS, BY_COUNT_AND_TIME).drop("tick_ms")
 
 
 def early_fire_periodic_clock(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """`early_fire_job` as a live query that takes in what has arrived, and refreshes its clock, once a second."""
-    output, checkpoint = _locations(spark, "periodic-clock")
-    with Replay(TIMED_EVENTS.load(spark, sf_dir), ORDER, min_deliveries=3) as deliveries:
-        query = start_early_fire(
-            deliveries.stream(), ORDER, BY_COUNT_AND_TIME, output, checkpoint, interval="1 second", clock_per_row=False
-        )
-        try:
-            for delivered, _ in enumerate(deliveries, 1):
-                # One call may return early, if the query listed the folder just before the delivery.
-                while batches_done(spark, checkpoint) < delivered:
-                    query.processAllAvailable()
-                    if not query.isActive:
-                        raise RuntimeError("the query was stopped before its input ended")
-        finally:
-            stop_gently(query)
-    finish_early_fire(spark, BY_COUNT_AND_TIME, output, checkpoint)
-    return output.read(spark)
+    """`early_fire_job` under a clock that is refreshed only when the highest event time enters a new second."""
+    return _streamed_firings(spark, sf_dir, TIMED_EVENTS, replace(BY_COUNT_AND_TIME, refresh_ms=SECOND))
+
+
+def early_fire_receipt_clock(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Early firing of ``live_events``, whose times of receipt show what a clock refreshed once a second really saw."""
+    firing = replace(BY_COUNT_AND_TIME, refresh_ms=SECOND, received_ms="received_ms")
+    return _streamed_firings(spark, sf_dir, LIVE_EVENTS, firing)
+
+
+def stream_early_fire_aggregate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The firings of `early_fire_job` with a user-defined aggregate: the mean and the three highest values so far."""
+    aggregator = together(mean("mean_val double"), highest_distinct(3, "top_vals array<int>"))
+    firings = _streamed_firings(spark, sf_dir, TIMED_EVENTS, replace(BY_COUNT_AND_TIME, aggregate=("val", aggregator)))
+    return firings.select("window_start_ms", "fire_index", "reason", *aggregator.columns)
 
 
 def early_fire_count_only(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -180,6 +177,17 @@ def _locations(spark: SparkSession, label: str) -> tuple[BatchTable, str]:
     return BatchTable(output), checkpoint
 
 
+def _streamed_firings(spark: SparkSession, sf_dir: str, table: Table, firing: EarlyFiring) -> DataFrame:
+    output, checkpoint = _locations(spark, "early-fire")
+    replay_through(
+        table.load(spark, sf_dir),
+        table.order,
+        lambda events: start_early_fire(events, table.order, firing, output, checkpoint),
+    )
+    finish_early_fire(spark, firing, output, checkpoint)
+    return output.read(spark)
+
+
 def _streamed_maxima(spark: SparkSession, sf_dir: str, keys: dict[str, Column]) -> DataFrame:
     output, checkpoint = _locations(spark, "count-windows")
     replay_through(

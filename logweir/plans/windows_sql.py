@@ -15,14 +15,30 @@ advances AS (
 """
 
 
-def _firings(key: str, reasons: str) -> str:
+def _periodic_clock(table: str, order: str, receipt: str) -> str:
+    """`CLOCKED_EVENTS` for a clock that moves between the last row received in one second and the next row."""
+    return f"""
+    received AS (
+        SELECT row_number() OVER so_far AS seq, event_time_ms, val, max({floor_to(receipt, 1000)}) OVER so_far AS second
+        FROM {table} WINDOW so_far AS (ORDER BY {order})
+    ),
+    clocked AS (
+        SELECT *, {_WINDOW} AS window_start_ms,
+               max(event_time_ms) OVER (ORDER BY second GROUPS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock_ms
+        FROM received
+    ),
+    advances AS (SELECT min(seq) - 1 AS moved_by, clock_ms AS moved_to FROM clocked GROUP BY clock_ms)
+    """
+
+
+def _firings(key: str, reasons: str, clocked: str) -> str:
     """Every firing is placed at the row that causes it, then reads the group's totals as of that row."""
     return f"""
-    WITH {CLOCKED_EVENTS},
+    WITH {clocked},
     counted AS (
         SELECT {key} AS source_id, window_start_ms, seq, event_time_ms, count(*) OVER so_far AS row_count,
                sum(val) OVER so_far::BIGINT AS sum_val, max(val) OVER so_far AS max_val,
-               min(seq) OVER so_far AS group_id
+               avg(val) OVER so_far AS mean_val, list(val) OVER so_far AS vals, min(seq) OVER so_far AS group_id
         FROM clocked WHERE coalesce(clock_ms < window_start_ms + 10000, true)
         WINDOW so_far AS (PARTITION BY {key}, window_start_ms ORDER BY seq)
     ),
@@ -42,20 +58,26 @@ def _firings(key: str, reasons: str) -> str:
     )
     SELECT source_id, window_start_ms, window_start_ms + 10000 AS window_end_ms,
            row_number() OVER (PARTITION BY causes.group_id ORDER BY fired_by, rank, tick_ms) AS fire_index,
-           reason, tick_ms, row_count, sum_val, max_val
+           reason, tick_ms, row_count, sum_val, max_val, mean_val,
+           list_reverse_sort(list_distinct(vals))[:3] AS top_vals
     FROM causes ASOF JOIN counted ON causes.group_id = counted.group_id AND fired_by >= seq
     WHERE reason IN ({reasons}, 'final')
     """
 
 
-def _select(columns: str, key: str, reasons: str) -> str:
-    return f"SELECT {columns} FROM ({_firings(key, reasons)})"
+def _select(columns: str, key: str, reasons: str, clocked: str = CLOCKED_EVENTS) -> str:
+    return f"SELECT {columns} FROM ({_firings(key, reasons, clocked)})"
 
 
 FIRINGS = _select("window_start_ms, window_end_ms, fire_index, reason, row_count", "0", "'count', 'interval'")
 KEYED_FIRINGS = _select("source_id, window_start_ms, fire_index, reason, row_count", "source_id", "'count', 'interval'")
 COUNT_FIRINGS = _select("window_start_ms, fire_index, reason, row_count, sum_val", "0", "'count'")
 INTERVAL_FIRINGS = _select("window_start_ms, fire_index, reason, tick_ms, row_count, max_val", "0", "'interval'")
+AGGREGATE_FIRINGS = _select("window_start_ms, fire_index, reason, mean_val, top_vals", "0", "'count', 'interval'")
+
+_PERIODIC = "window_start_ms, window_end_ms, fire_index, reason, tick_ms, row_count", "0", "'count', 'interval'"
+PERIODIC_FIRINGS = _select(*_PERIODIC, _periodic_clock("timed_events", "timed_events.seq", "event_time_ms"))
+RECEIPT_FIRINGS = _select(*_PERIODIC, _periodic_clock("live_events", "received_ms, event_id", "received_ms"))
 
 FINAL_FIRINGS = f"""
 WITH {CLOCKED_EVENTS},
@@ -78,13 +100,21 @@ SELECT source_id, {floor_to("event_time_ms", 2000)} AS window_start_ms, count(*)
 FROM timed_events GROUP BY 1, 2
 """
 
+CLOSED_SOURCE_WINDOWS = f"""
+WITH {CLOCKED_EVENTS}
+SELECT source_id, window_start_ms, count(*) AS row_count, max(val) AS max_val
+FROM clocked
+WHERE coalesce(clock_ms < window_start_ms + 20000, true)
+  AND window_start_ms + 20000 <= (SELECT max(event_time_ms) FROM clocked)
+GROUP BY 1, 2
+"""
+
 HIGHEST_VALUES = f"""
 SELECT {_WINDOW} AS window_start_ms, count(*) AS row_count, list_reverse_sort(list_distinct(list(val)))[:3] AS top_vals
 FROM timed_events GROUP BY 1
 """
 
-MEDIANS_AND_RISES = f"""
-WITH windowed AS (SELECT *, {_WINDOW} AS window_start_ms FROM timed_events WHERE val IS NOT NULL),
+_MEDIANS_AND_RISES = """
 placed AS (
     SELECT *, row_number() OVER in_order AS place, coalesce(val <= lag(val) OVER in_order, true) AS begins
     FROM windowed WINDOW in_order AS (PARTITION BY source_id, window_start_ms ORDER BY event_time_ms, seq)
@@ -97,6 +127,16 @@ SELECT source_id, window_start_ms, count(*) AS row_count, median(val::DOUBLE) AS
 FROM rises GROUP BY 1, 2
 """
 
+MEDIANS_AND_RISES = f"""
+WITH windowed AS (SELECT *, {_WINDOW} AS window_start_ms FROM timed_events WHERE val IS NOT NULL), {_MEDIANS_AND_RISES}
+"""
+
+ON_TIME_MEDIANS_AND_RISES = f"""
+WITH {CLOCKED_EVENTS},
+windowed AS (FROM clocked WHERE val IS NOT NULL AND coalesce(clock_ms < window_start_ms + 10000, true)),
+{_MEDIANS_AND_RISES}
+"""
+
 SOURCE_COUNT_WINDOWS = """
 SELECT source_id, window_index, min(seq) AS first_seq, max(seq) AS last_seq, max(val) AS max_val,
        sum(val)::BIGINT AS sum_val

@@ -1,15 +1,24 @@
 """Early-firing windows on a stream. Between batches, each open group keeps one row of totals."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.operators.early_fire import Clock, EarlyFiring, closing_firings, fired, open_groups, track_groups
+from logweir.operators.early_fire import (
+    Clock,
+    EarlyFiring,
+    clocked_rows,
+    closing_firings,
+    fired,
+    open_groups,
+    track_groups,
+)
+from logweir.operators.totals import aggregates
 from logweir.sinks.files import BatchTable
 from logweir.storage import cached
-from logweir.streaming.carry import Carry, saved_carry, start_carrying
+from logweir.streaming.carry import Carry, described, saved_carry, start_carrying
 
 
 def start_early_fire(
@@ -27,19 +36,32 @@ def start_early_fire(
     saves a shuffle and keeps the rows that are out of order within a batch, but ticks then report whatever had
     arrived by the refresh.
     """
+    if firing.refresh_ms and not clock_per_row:
+        raise ValueError("refresh the clock either by the time of receipt or after each batch, not both")
 
     def step(rows: DataFrame, carry: Carry, batch_id: int) -> Carry:
-        reach = F.try_subtract(firing.time_ms, F.lit(firing.delay_ms))
-        clock = Clock(carry.clock, carry.clock_after(rows, reach), clock_per_row)
-        tracked = cached(track_groups(rows, order, firing, clock, carry.rows))
+        periodic = {"reach": firing.reach, "receipt": firing.receipt} if firing.refresh_ms else {}
+        after = carry.after(rows, order, firing.reach, **periodic)
+        clock = Clock(carry.clock, after.clock, clock_per_row, **carry.highest)
+        clocked = clocked_rows(rows, order, firing, clock, after.batch_rows)
+        if firing.refresh_ms:
+            clocked = cached(clocked)
+            clock = replace(clock, after=clocked.selectExpr(f"nvl(max(_clock), {carry.clock}L)").first()[0])
+        tracked = cached(track_groups(clocked, firing, clock, carry.rows))
         output.append(fired(tracked, firing), batch_id)
-        return Carry(open_groups(tracked, firing), clock.after)
+        return replace(after, rows=open_groups(tracked, firing), clock=clock.after)
 
-    settings = (
-        f"{firing.size_ms} ms windows by {list(firing.keys)}, a delay of {firing.delay_ms} ms, "
-        f"and {list(firing.reported)} every {firing.every_rows} rows and {firing.every_ms} ms"
+    return start_carrying(stream, step, _settings(firing), checkpoint, interval)
+
+
+def _settings(firing: EarlyFiring) -> str:
+    own = f" and {firing.aggregate[1].schema} of {firing.aggregate[0]}" if firing.aggregate else ""
+    refresh = f", refreshed every {firing.refresh_ms} ms of {described([firing.receipt])}" if firing.refresh_ms else ""
+    return (
+        f"{firing.size_ms} ms windows of {firing.time_ms} by {list(firing.keys)}, a delay of {firing.delay_ms} ms, and "
+        f"{described(aggregates(firing.reported))}{own} "
+        f"every {firing.every_rows} rows and {firing.every_ms} ms{refresh}"
     )
-    return start_carrying(stream, step, settings, checkpoint, interval)
 
 
 def finish_early_fire(spark: SparkSession, firing: EarlyFiring, output: BatchTable, checkpoint: str) -> None:

@@ -35,6 +35,12 @@ ODD_LINES = [
     "2025-02-29 12:00:00,error,x",
     "2024-02-29 23:59:59,error,x",
     "٢٠٢٥-03-05 12:00:00,error,x",
+    "2025-13-32 24:0:0.5,error,x",
+    " \t2025-3-5 12:0:0Z,ERROR,x",
+    "2025-00-00 0:0:123,error,x",
+    "0000-13-1 0:0:0,error,x",
+    "0001-1-0 0:0:0,error,x",
+    "9999-12-31 23:59:60,error,x",
     "1969-12-31 23:59:58,error,x",
     "1582-10-10 00:00:01,error,x",
     "2025-03-09 02:30:00,warn,an hour that some zones skip",
@@ -92,6 +98,7 @@ ODD_ROWS = {
         *((n - 100, time, None, None) for n, time in enumerate([-20001, -14001, -14000, -13999, -20000, -1, -10001])),
         *((n - 50, 0, 1, 2**31 - 1) for n in range(11)),
     ],
+    "live_events": [(-n, n // 3 * 999 - 3000, time, None, None) for n, time in enumerate([-9, -7001, 0, -1, 7000], 1)],
     "int_elements": [(n - 100, value) for n, value in enumerate([None, -(2**31), *[-3] * 11, 2**31 - 1])],
     "payload_lines": [*enumerate(ODD_PAYLOADS, -100), *enumerate(EXTREME_PAYLOADS, 2**62)],
     "people": [(None, None, None), ("", " a\nb ", -1), ("", " a\nb ", -1)],

@@ -1,9 +1,12 @@
 import random
+from dataclasses import replace
 
 import pytest
 
+from logweir.operators import user_functions
 from logweir.operators.early_fire import EarlyFiring, early_fire
 from logweir.operators.totals import sum_of
+from logweir.operators.value_statistics import highest_distinct, mean, together
 from logweir.sinks.files import BatchTable
 from logweir.sources.tables import TIMED_EVENTS
 from logweir.streaming.early_fire import finish_early_fire, start_early_fire
@@ -29,6 +32,8 @@ def fire_row_by_row(batches, firing: EarlyFiring, clock_per_row: bool = True) ->
         state["fired"] += 1
         present = [val for val in state["values"] if val is not None]
         totals = [sum(present) if present else None] * len(firing.totals)
+        if firing.aggregate:
+            totals += [sum(present) / len(present) if present else None, sorted(set(present), reverse=True)[:2]]
         window_end = group[-1] + firing.size_ms
         firings.append((*group, window_end, state["fired"], reason, tick, len(state["values"]), *totals))
 
@@ -42,8 +47,12 @@ def fire_row_by_row(batches, firing: EarlyFiring, clock_per_row: bool = True) ->
                 del groups[group]
         return now
 
+    highest = None
     for batch in batches:
         for _, time, source, val in batch:
+            if firing.refresh_ms and highest is not None and time // firing.refresh_ms > highest // firing.refresh_ms:
+                clock = advance(highest - firing.delay_ms)
+            highest = time if highest is None else max(highest, time)
             start = time - time % firing.size_ms
             if clock < start + firing.size_ms:
                 group = (source, start) if firing.keys else (start,)
@@ -54,8 +63,9 @@ def fire_row_by_row(batches, firing: EarlyFiring, clock_per_row: bool = True) ->
                 if firing.every_rows and len(values) % firing.every_rows == 0:
                     fire(group, "count")
             if clock_per_row:
-                clock = advance(max(clock, time - firing.delay_ms))
-        clock = advance(max([clock, *(record[1] - firing.delay_ms for record in batch)]))
+                clock = advance(clock if firing.refresh_ms else highest - firing.delay_ms)
+        if not clock_per_row:
+            clock = advance(highest - firing.delay_ms)
     advance(float("inf"))
     return firings
 
@@ -112,6 +122,35 @@ def test_a_stream_that_stops_inside_windows_fires_the_same(spark, feed, with_sum
     assert_rows(output.read(spark), fire_row_by_row(batches, firing, clock_per_row))
 
 
+def streamed(spark, feed, batches, firing: EarlyFiring):
+    output = BatchTable(feed.output)
+    feed.run(TIMED_EVENTS, batches, lambda stream: start_early_fire(stream, ["seq"], firing, output, feed.checkpoint))
+    finish_early_fire(spark, firing, output, feed.checkpoint)
+    return output.read(spark)
+
+
+@pytest.mark.parametrize(("places", "keyed", "delay"), [((13, 14), False, 0), ((50,), False, 0), ((29,), True, 4)])
+def test_a_periodic_clock_fires_early_and_ignores_batch_cuts(spark, feed, places, keyed, delay):
+    firing, records = replace(rule(3, 7, keyed, keyed, delay), refresh_ms=4), events(seed=3, count=90)
+    expected = fire_row_by_row([records], firing)
+    assert_rows(streamed(spark, feed, cut(records, *places), firing), expected)
+    assert_rows(early_fire(frame(spark, records, TIMED_EVENTS), ["seq"], firing), expected)
+    assert expected != fire_row_by_row([records], replace(firing, refresh_ms=None))
+    if not keyed:
+        finals = {start: count for start, _, _, reason, _, count in expected if reason == "final"}
+        assert any(count < finals[start] for start, _, _, reason, _, count in expected if reason == "interval")
+
+
+@pytest.mark.usefixtures("tiny_arrow_batches")
+@pytest.mark.parametrize(("every_rows", "rows_per_chunk"), [(3, 1000), (None, 4)])
+def test_an_aggregate_fires_early_across_restarts_and_chunks(spark, feed, monkeypatch, every_rows, rows_per_chunk):
+    monkeypatch.setattr(user_functions, "ROWS_PER_CHUNK", rows_per_chunk)
+    aggregator = together(mean("mean double"), highest_distinct(2, "top array<int>"))
+    firing = replace(rule(every_rows, 7, True, keyed=True), aggregate=("val", aggregator))
+    records = [(*record[:3], record[3] and record[0] % 37) for record in events(seed=5, count=80)]
+    assert_rows(streamed(spark, feed, cut(records, 31, 36), firing), fire_row_by_row([records], firing))
+
+
 @pytest.mark.parametrize("delay", [0, 25])
 def test_resuming_after_the_declared_end_takes_the_closing_firings_back(spark, feed, delay):
     firing, output, records = rule(3, 7, False, False, delay), BatchTable(feed.output), events(seed=2, count=40)
