@@ -45,6 +45,10 @@ class KeyedTable:
         """The table as of its last finished merge."""
         return self._read_parts(self._spark, self._current()["parts"])
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Just the parts that the keys of ``rows`` belong in."""
+        return self._read_parts(self._spark, self._touched(self._current()["parts"], rows))
+
     def applied(self) -> dict[str, int]:
         """The last sequence number merged from each source."""
         return self._current()["applied"]
@@ -80,11 +84,7 @@ class KeyedTable:
         if current["applied"].get(source, -1) >= sequence:
             return False
         folder = self._versions.begin(current["number"] + 1)
-        touched = {}
-        if current["parts"]:
-            # At most `parts` short names.
-            changed_parts = changes.agg(F.collect_set(self._part)).first()[0]
-            touched = {part: current["parts"][part] for part in changed_parts if part in current["parts"]}
+        touched = self._touched(current["parts"], changes)
         merged = combine(self._read_parts(changes.sparkSession, touched), changes)
         parted = merged.withColumn("table_part", self._part).hint("rebalance", "table_part")
         parted.write.partitionBy("table_part").parquet(folder.path)
@@ -97,6 +97,11 @@ class KeyedTable:
         self._release({folder.name, *current["parts"].values()})
         return True
 
+    def _touched(self, parts: dict[str, str], rows: DataFrame) -> dict[str, str]:
+        """Those of the stored ``parts`` that ``rows`` belong in. Only their short names are gathered."""
+        wanted = rows.agg(F.collect_set(self._part)).first()[0] if parts else []
+        return {part: parts[part] for part in wanted if part in parts}
+
     def _release(self, just_current: set[str]) -> None:
         now = time.monotonic()
         recent = {name: then for name, then in self._last_current.items() if now - then < self._retain_seconds}

@@ -1,13 +1,15 @@
 """Error counts as a changelog: a closed window's result is retracted and replaced whenever a late error arrives."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logweir.functions.times import utc_day
 from logweir.logs.late_data import ARRIVAL, live_counts
 from logweir.logs.metrics import DEFAULT_RULE, MonitorRule
 from logweir.operators.ranges import explode_range
 from logweir.sinks.files import BatchTable
+from logweir.sinks.keyed_table import KeyedTable
 from logweir.storage import cached
 from logweir.streaming.carry import Carry, start_carrying
 
@@ -21,12 +23,21 @@ def start_changelog(
 ) -> StreamingQuery:
     """Append ``window_start``, ``change_index``, ``change_kind`` (``insert`` or ``retract``) and ``count``.
 
-    Any window may yet be corrected, so the job keeps three counters for every window that has had an error.
+    Any window may yet be corrected, so the job keeps three counters for every window that has had an error. Those of
+    closed windows lie in one part per day, and a batch touches only the days in which it closes or corrects one.
     """
+    closed = closed_counters(entries.sparkSession, checkpoint)
 
     def step(batch: DataFrame, carry: Carry, batch_id: int) -> Carry:
+        def publish(stored: DataFrame, changes: DataFrame) -> DataFrame:
+            # The first insert is followed by a retract and an insert for every error that it did not cover.
+            windows = _summed(stored.unionByName(changes)).withColumn("first_count", F.greatest("in_time", F.lit(1)))
+            windows = cached(windows.withColumn("due", F.expr("2 * (errors - first_count) + 1")))
+            output.append(_unpublished_changes(windows), batch_id)
+            return windows.selectExpr("window_start", "in_time", "errors", "due AS published")
+
         batch = cached(batch)
-        clock = carry.clock_after(batch, F.unix_millis("event_time"))
+        after = carry.after(batch, ARRIVAL, F.unix_millis("event_time"))
         closes_at = F.unix_millis("window_start") + rule.window_ms + rule.delay_ms
         arrived = live_counts(batch, rule).select(
             "window_start",
@@ -34,22 +45,26 @@ def start_changelog(
             (F.col("live_count") + F.col("late_errors")).alias("errors"),
             F.lit(0).alias("published"),
         )
-        # The first insert is followed by a retract and an insert for every error that it did not cover.
-        first_count = F.greatest("in_time", F.lit(1))
-        due = F.when(closes_at <= clock, 2 * (F.col("errors") - first_count) + 1).otherwise(0)
-        windows = cached(
-            carry.added_to(arrived)
-            .groupBy("window_start")
-            .agg(*(F.sum(name).alias(name) for name in ("in_time", "errors", "published")))
-            .withColumns({"first_count": first_count, "due": due})
-        )
-        output.append(_unpublished_changes(windows), batch_id)
-        return Carry(windows.select("window_start", "in_time", "errors", F.col("due").alias("published")), clock)
+        windows = cached(_summed(carry.added_to(arrived)))
+        # A repeated batch whose merge had finished has stored its changes too, and skips both.
+        closed.merge(windows.where(closes_at <= after.clock), publish, "batches", batch_id)
+        return after.holding(windows.where(closes_at > after.clock))
 
     settings = f"{rule.window_ms} ms windows of {rule.level} and a delay of {rule.delay_ms} ms"
     return start_carrying(entries.select(*ARRIVAL, "event_time", "event_type"), step, settings, checkpoint, interval)
 
 
+def closed_counters(spark: SparkSession, checkpoint: str) -> KeyedTable:
+    """The counters that `start_changelog` keeps for closed windows."""
+    schema = "window_start timestamp, in_time bigint, errors bigint, published bigint"
+    day = F.unix_date(utc_day(F.col("window_start")))
+    return KeyedTable(spark, f"{checkpoint}/closed", schema, ["window_start"], day, retain_seconds=0)
+
+
+def _summed(counters: DataFrame) -> DataFrame:
+    return counters.groupBy("window_start").agg(*(F.sum(name).alias(name) for name in counters.columns[1:]))
+
+
 def _unpublished_changes(windows: DataFrame) -> DataFrame:
     numbered = explode_range(windows.withColumn("next", F.col("published") + 1), "next", "due", "change_index")
     return numbered.selectExpr(

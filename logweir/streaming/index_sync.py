@@ -1,14 +1,16 @@
 """Keep a table in step with an index export whose segments arrive in any order."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logweir.errors import OutputInUse
 from logweir.index.scan import DOCUMENT_KEY
 from logweir.operators.ranking import highest_rows
-from logweir.sinks.files import BatchTable
 from logweir.sinks.keyed_table import KeyedTable
-from logweir.storage import Location
+from logweir.storage import Snapshots
 from logweir.streaming.runner import start_batches
 
 _COLUMNS = {
@@ -22,18 +24,34 @@ _COLUMNS = {
 _SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
 
 
+class _Batch(NamedTuple):
+    number: int
+    folder: str
+    size: int
+
+
 class SyncedDocuments:
     """The highest version of every document. A deletion stays as a marker, so no older version can undo it.
 
-    Document ids are random, so even a small batch would rewrite whole indexes. Each batch is therefore stored as it
-    is and shows in `read` at once, but is merged only when the waiting batches amount to ``merge_share`` of the
-    table, or number ``max_waiting``.
+    Each index lies in ``parts_per_index`` parts, by a hash of the id, and a merge rewrites just the parts it touches.
+    As ids are random, that is soon all of an index. Each batch is therefore stored as it is and shows in `read` at
+    once, but is merged only when the waiting batches amount to ``merge_share`` of the table, or number
+    ``max_waiting``. Merged batches stay for their readers until the next merge.
     """
 
-    def __init__(self, spark: SparkSession, path: str, merge_share: float = 0.1, max_waiting: int = 1000):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        merge_share: float = 0.1,
+        max_waiting: int = 1000,
+        parts_per_index: int = 4,
+    ):
         self._spark, self._merge_share, self._max_waiting = spark, merge_share, max_waiting
-        self._batches = BatchTable(f"{path}/batches")
-        self.merged = KeyedTable(spark, f"{path}/merged", _SCHEMA, DOCUMENT_KEY, part_by=F.xxhash64("index_name"))
+        self._batches = Snapshots(spark, f"{path}/batches")
+        part = F.xxhash64("index_name", F.pmod(F.xxhash64("doc_id"), F.lit(parts_per_index)))
+        self.merged = KeyedTable(spark, f"{path}/merged", _SCHEMA, DOCUMENT_KEY, part, 1024 * parts_per_index)
+        self._merged_bytes: int | None = None
 
     def read(self) -> DataFrame:
         """The current documents, without deletion markers."""
@@ -41,20 +59,38 @@ class SyncedDocuments:
         waiting = self._waiting()
         documents = self.merged.read()
         if waiting:
-            documents = _newest(documents, self._spark.read.schema(_SCHEMA).parquet(*waiting))
+            documents = _newest(documents, self._writes_of(waiting))
         return documents.where(~F.col("is_deleted")).drop("is_deleted")
 
     def apply(self, writes: DataFrame, batch_id: int) -> None:
         """Take in a batch of writes. Doing so again changes nothing."""
-        self._batches.append(writes.select(*_COLUMNS), batch_id)
+        last_id = (self._batches.latest() or {"number": -1})["number"]
+        if last_id > batch_id:
+            raise OutputInUse(f"{self._batches.path} is already in use; a new checkpoint needs a new output folder")
+        if last_id < batch_id:
+            folder = self._batches.begin(batch_id)
+            writes.select(*_COLUMNS).write.parquet(folder.path)
+            self._batches.publish(folder, {"waiting": [*self._waiting(), _Batch(batch_id, folder.name, folder.size())]})
         waiting = self._waiting()
-        waiting_bytes = sum(Location(self._spark, folder).size() for folder in waiting)
-        is_due = len(waiting) >= self._max_waiting or waiting_bytes >= self._merge_share * self.merged.size()
-        if waiting and is_due:
-            self.merged.merge(self._spark.read.schema(_SCHEMA).parquet(*waiting), _newest, "batches", batch_id)
+        if waiting and self._is_due(waiting):
+            self.merged.merge(self._writes_of(waiting), _newest, "batches", batch_id)
+            self._merged_bytes = None
+            self._batches.release(keep={batch.folder for batch in waiting})
+
+    def _is_due(self, waiting: list[_Batch]) -> bool:
+        if self._merged_bytes is None:
+            self._merged_bytes = self.merged.size()
+        is_large = sum(batch.size for batch in waiting) >= self._merge_share * self._merged_bytes
+        return is_large or len(waiting) >= self._max_waiting
+
+    def _waiting(self) -> list[_Batch]:
+        """Each batch's note lists all that waited when it came, so one small file tells their names and sizes."""
+        listed = map(_Batch._make, (self._batches.latest() or {"waiting": []})["waiting"])
+        merged_up_to = self.merged.applied().get("batches", -1)
+        return [batch for batch in listed if batch.number > merged_up_to]
 
-    def _waiting(self) -> list[str]:
-        return self._batches.folders_after(self._spark, self.merged.applied().get("batches", -1))
+    def _writes_of(self, batches: list[_Batch]) -> DataFrame:
+        return self._spark.read.schema(_SCHEMA).parquet(*(f"{self._batches.path}/{batch.folder}" for batch in batches))
 
 
 def _newest(stored: DataFrame, writes: DataFrame) -> DataFrame:

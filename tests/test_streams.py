@@ -13,7 +13,7 @@ from logweir.sinks.files import BatchTable
 from logweir.sources.tables import ACCESS_LOG
 from logweir.streaming import ingest, senders
 from logweir.streaming.carry import saved_carry
-from logweir.streaming.changelog import start_changelog
+from logweir.streaming.changelog import closed_counters, start_changelog
 from logweir.streaming.monitor import WINDOW_STATE_PARTITIONS, MonitorStores, open_windows, run_monitor, start_monitor
 from logweir.streaming.runner import run_with_restarts, start_append, wait_for
 from logweir.streaming.running_totals import running_metric_table, start_running_metrics
@@ -88,6 +88,22 @@ def test_late_errors_retract_and_replace_a_count(spark, feed):
     assert_rows(output.read(spark), [*((at(0), n, *c) for n, c in enumerate(changes, 1)), (at(5), 1, "insert", 1)])
 
 
+def test_a_correction_rewrites_only_its_own_day_and_survives_a_crash(spark, feed):
+    output, day = CrashAfterAppend(feed.output, Fault()), 86_400
+    first, second = cut(as_messages([log_line(1), log_line(day), log_line(2 * day, "info"), log_line(day + 1)]), 3)
+
+    def start():
+        return start_changelog(parse_logs(ACCESS_LOG.stream(spark, feed.source)), output, feed.checkpoint)
+
+    feed.run(ACCESS_LOG, [first], lambda _: start())
+    before = set(closed_counters(spark, feed.checkpoint).read().inputFiles())
+    feed.add(ACCESS_LOG, second)
+    assert run_with_restarts(start, pause_seconds=0) == 1
+    assert (len(before), len(before & set(closed_counters(spark, feed.checkpoint).read().inputFiles()))) == (2, 1)
+    corrected = [(at(day), 1, "insert", 1), (at(day), 2, "retract", 1), (at(day), 3, "insert", 2)]
+    assert_rows(output.read(spark), [(at(0), 1, "insert", 1), *corrected])
+
+
 def test_retries_chain_across_restarts_and_old_lines_are_forgotten(spark, feed):
     sendings = [(0, "old"), (0, "a"), (60, "a"), (120, "a"), (120, "A"), (180.000001, "a"), (181, None)]
     records = [(0, offset, at(second), None, line) for offset, (second, line) in enumerate(sendings)]
