@@ -1,13 +1,20 @@
 """Strict access to JSON text: a value has the kind that was asked for or is null. Nothing is coerced."""
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.times import parse_iso_time
 
-_END_MARK = "end of document"
+# Drawn anew by each process, so that no stored text can hold it.
+_END_MARK = uuid.uuid4().hex
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of an object's equal keys win. Spark has this only as a session setting, and otherwise gives up."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_document(text: Column) -> Column:

@@ -25,6 +25,9 @@ COLUMN_TYPES = {
 OBJECT = "object"
 UNSUPPORTED = "unsupported"
 
+# Mappings shape the plan, so those that a job uses must fit in the memory of the process that builds it.
+MAPPING_BYTES = 128 * 1024 * 1024
+
 FieldPath = tuple[str, ...]
 
 
@@ -64,11 +67,13 @@ def _declared(parent: dict, prefix: FieldPath) -> Iterator[tuple[FieldPath, str]
             raise ValueError(f"{name} has neither a type nor properties")
 
 
-def read_mappings(mapping_rows: DataFrame) -> list[IndexMapping]:
-    """Parse the mappings table, which has one row per index, in order of index name."""
+def read_mappings(mapping_rows: DataFrame, *aliases: str) -> list[IndexMapping]:
+    """Parse the mappings of the given ``aliases``, or of all, in order of index name. There is one row per index."""
     if mapping_rows is None:
         raise ValueError("the mappings are required: field types are never guessed from documents")
-    if not fits_broadcast(mapping_rows):
+    if aliases:
+        mapping_rows = mapping_rows.where(mapping_rows["alias_name"].isin(*aliases))
+    if not fits_broadcast(mapping_rows, MAPPING_BYTES):
         raise ValueError("too many mappings for one job; pass those of fewer aliases")
     rows = sorted(mapping_rows.select("index_name", "alias_name", "mapping_json").collect(), key=lambda row: row[0])
     return [IndexMapping(index, alias, parse_mapping(text)) for index, alias, text in rows]

@@ -11,24 +11,28 @@ from logweir.operators.ranking import highest_rows
 from logweir.sinks.keyed_table import KeyedTable
 
 
-def merged_alias_table(spark: SparkSession, path: str, parts: int = 8) -> KeyedTable:
+class AliasTable(KeyedTable):
+    """Keeps a deletion as a marker, so that no older index can undo it. Readers do not see the markers."""
+
+    def read(self) -> DataFrame:
+        return super().read().where(~F.col("is_deleted")).drop("is_deleted")
+
+
+def merged_alias_table(spark: SparkSession, path: str, parts: int = 8) -> AliasTable:
     """The table that `merge_indexes` maintains, keyed by document id alone."""
-    schema = "doc_id string, index_name string, doc_version bigint, body string"
-    return KeyedTable(spark, path, schema, ["doc_id"], F.xxhash64("doc_id"), parts)
+    schema = "doc_id string, index_name string, doc_version bigint, body string, is_deleted boolean"
+    return AliasTable(spark, path, schema, ["doc_id"], F.xxhash64("doc_id"), parts)
 
 
-def merge_indexes(writes: DataFrame, indexes: Sequence[IndexMapping], table: KeyedTable) -> None:
+def merge_indexes(writes: DataFrame, indexes: Sequence[IndexMapping], table: AliasTable) -> None:
     """Apply each index's final state of every document to ``table``: insert it, replace it or delete it.
 
-    Indexes take effect in order of name, and versions are only compared within one. The last write therefore
-    decides, so any number of indexes need just one merge, and merging them again changes nothing.
+    The last index by name decides, and within it the highest version. Stored rows are ranked like new ones, so indexes
+    may be merged together or apart, in any order, and merging one again changes nothing.
     """
 
     def apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = stored.withColumns({"is_deleted": F.lit(False), "is_change": F.lit(False)})
-        both = kept.unionByName(changes.withColumn("is_change", F.lit(True)))
-        last_writes = highest_rows(both, table.keys, "is_change", "index_name", "doc_version")
-        return last_writes.where(~F.col("is_deleted")).select(*stored.columns)
+        return highest_rows(stored.unionByName(changes), table.keys, "index_name", "doc_version")
 
     changes = writes.where(in_indexes(indexes)).select("doc_id", "index_name", "doc_version", "body", "is_deleted")
     table.merge(changes, apply, "indexes", table.applied().get("indexes", -1) + 1)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.columns import with_column_once
-from logweir.functions.json_values import is_object, member, parse_document, typed_value
-from logweir.index.mappings import OBJECT, UNSUPPORTED, FieldPath, IndexMapping, of_alias, read_mappings
+from logweir.functions.json_values import accept_repeated_keys, is_object, member, parse_document, typed_value
+from logweir.index.mappings import OBJECT, UNSUPPORTED, FieldPath, IndexMapping, read_mappings
 from logweir.operators.ranking import highest_rows
 from logweir.operators.sql import chosen_fields
 from logweir.sinks.files import write_table
@@ -58,6 +58,7 @@ def live_documents(writes: DataFrame) -> DataFrame:
 
 def with_documents(writes: DataFrame) -> DataFrame:
     """Parse each ``body`` once, into ``document``, and add whether it ``is_readable``: one complete JSON object."""
+    accept_repeated_keys(writes.sparkSession)
     parsed = with_column_once(writes, "document", parse_document(F.col("body")))
     return parsed.withColumn("is_readable", is_object(F.col("document"), F.col("body")))
 
@@ -106,7 +107,7 @@ def scan_export(
     Without ``fields``, all `mapped_fields` are read.
     """
     writes = read_index_export(spark, root, file_format)
-    mappings = of_alias(read_mappings(mapping_rows), alias)
+    mappings = read_mappings(mapping_rows, alias)
     usable = [mapping for mapping in mappings if mapping.fields is not None]
     skipped = [mapping.index_name for mapping in mappings if mapping.fields is None]
     if skipped:

@@ -17,12 +17,12 @@ _BYTES_PER_VALUE = 16
 _VARYING_TYPES = (StringType, BinaryType, ArrayType, MapType)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether ``rows`` take at most `BROADCAST_BYTES` in memory. File sizes would hide compression."""
+def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
+    """Measure whether ``rows`` fit in ``limit``, or `BROADCAST_BYTES`, of memory. File sizes hide compression."""
     leaves = [leaf for field in rows.schema for leaf in _leaves(quoted(field.name), field.dataType)]
     lengths = [f"nvl(octet_length(string({path})), 0)" for path, kind in leaves if isinstance(kind, _VARYING_TYPES)]
     row_bytes = " + ".join([str(_BYTES_PER_VALUE * len(leaves)), *lengths])
-    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
+    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= (limit or BROADCAST_BYTES)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.index import audits
-from logweir.index.mappings import IndexMapping, of_alias, read_mappings
+from logweir.index.mappings import IndexMapping, read_mappings
 from logweir.index.merge import merge_indexes, merged_alias_table
 from logweir.index.scan import DOCUMENT_KEY, Field, alias_table, mapped_fields, scan_export
-from logweir.logs.documents import DETAIL_INDEX
+from logweir.logs.documents import DETAIL_INDEX, METRIC_INDEX
 from logweir.operators.sql import query_table
 from logweir.sinks.files import write_table
 from logweir.sources.index_export import write_index_export
@@ -55,7 +55,7 @@ def index_export_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def index_field_projection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Three chosen fields of the exported log index."""
-    indexes = of_alias(_mappings(spark, sf_dir), DETAIL_INDEX)
+    indexes = _mappings(spark, sf_dir, DETAIL_INDEX)
     fields = mapped_fields(indexes, ["uuid", "type", "time"])
     return alias_table(INDEX_DOCS.load(spark, sf_dir), indexes, fields).drop("shard_no")
 
@@ -63,7 +63,7 @@ def index_field_projection(spark: SparkSession, sf_dir: str) -> DataFrame:
 def index_sql_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents and distinct messages per hour and level, by SQL over the exported log index."""
     fields = [Field("content", "string"), Field("type", "string"), Field("time", "timestamp")]
-    documents = alias_table(INDEX_DOCS.load(spark, sf_dir), of_alias(_mappings(spark, sf_dir), DETAIL_INDEX), fields)
+    documents = alias_table(INDEX_DOCS.load(spark, sf_dir), _mappings(spark, sf_dir, DETAIL_INDEX), fields)
     return query_table(documents, "log_documents", HOURLY_REPORT_STATEMENT)
 
 
@@ -86,18 +86,19 @@ def index_type_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def index_replay_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A deletion list of the detail documents that were stored again under another id."""
-    surplus = audits.replay_duplicates(INDEX_DOCS.load(spark, sf_dir), _mappings(spark, sf_dir))
+    surplus = audits.replay_duplicates(INDEX_DOCS.load(spark, sf_dir), _mappings(spark, sf_dir, DETAIL_INDEX))
     return write_table(surplus, new_folder(spark, "deletions").path)
 
 
 def index_metric_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The windows on which the exported metric and detail documents disagree."""
-    return audits.metric_mismatches(INDEX_DOCS.load(spark, sf_dir), _mappings(spark, sf_dir))
+    mappings = _mappings(spark, sf_dir, DETAIL_INDEX, METRIC_INDEX)
+    return audits.metric_mismatches(INDEX_DOCS.load(spark, sf_dir), mappings)
 
 
 def index_alias_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The people indexes as one current table: the older ones are loaded together, then the newest is applied."""
-    writes, indexes = INDEX_DOCS.load(spark, sf_dir), of_alias(_mappings(spark, sf_dir), PEOPLE_ALIAS)
+    writes, indexes = INDEX_DOCS.load(spark, sf_dir), _mappings(spark, sf_dir, PEOPLE_ALIAS)
     table = merged_alias_table(spark, new_folder(spark, "alias").path)
     merge_indexes(writes, indexes[:-1], table)
     merge_indexes(writes, indexes[-1:], table)
@@ -108,13 +109,10 @@ def stream_index_sync(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current documents after streaming the export segment by segment, with versions in no particular order."""
     output, checkpoint = job_locations(spark, "index-sync")
     table = SyncedDocuments(spark, output)
-    replay_through(
-        INDEX_DOCS.load(spark, sf_dir),
-        ["segment_name", "shard_no", "index_name"],
-        lambda writes: start_index_sync(writes, table, checkpoint),
-    )
+    segments = INDEX_DOCS.load(spark, sf_dir).withColumn("segment", F.hash("index_name", "shard_no", "segment_name"))
+    replay_through(segments, ["segment"], lambda writes: start_index_sync(writes, table, checkpoint))
     return table.read()
 
 
-def _mappings(spark: SparkSession, sf_dir: str) -> list[IndexMapping]:
-    return read_mappings(INDEX_MAPPINGS.load(spark, sf_dir))
+def _mappings(spark: SparkSession, sf_dir: str, *aliases: str) -> list[IndexMapping]:
+    return read_mappings(INDEX_MAPPINGS.load(spark, sf_dir), *aliases)

@@ -1,13 +1,14 @@
 """Index exports. The broken mappings and documents are made up for these tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
-from logweir.index.audits import audit_scan
+from logweir.index.audits import audit_scan, type_violations
 from logweir.index.mappings import parse_mapping, read_mappings
 from logweir.index.merge import merge_indexes, merged_alias_table
-from logweir.index.scan import mapped_fields, scan_export
+from logweir.index.scan import Field, alias_table, mapped_fields, scan_export
 from logweir.sources.index_export import write_index_export
 from logweir.sources.tables import INDEX_DOCS, INDEX_MAPPINGS
 from logweir.streaming.index_sync import SyncedDocuments, start_index_sync
@@ -96,6 +97,41 @@ def test_later_indexes_win_whether_merged_apart_or_together(spark, feed):
     assert_rows(table.read().drop("body"), expected)
     merge_indexes(writes, indexes, table)
     assert_rows(table.read().drop("body"), expected)
+    merge_indexes(writes, indexes[:2], table)
+    merge_indexes(writes, indexes[:1], table)
+    assert_rows(table.read().drop("body"), expected)
+
+
+def test_a_repeated_key_keeps_its_last_value_and_no_body_can_forge_its_end(spark):
+    bodies = {
+        "repeats": '{"age":1,"x":1,"x":2}',
+        "overrides": '{"age":"old","age":3}',
+        "forges": '{"age":4},"end of document"',
+        "closes": '{"age":5},"end of document"]',
+    }
+    writes = frame(spark, [(name, "v1", 0, "s", 1, False, body) for name, body in bodies.items()], INDEX_DOCS)
+    mappings = read_mappings(frame(spark, MAPPINGS, INDEX_MAPPINGS), "pets")
+    ages = alias_table(writes, mappings, [Field("age", "bigint")]).select("doc_id", "age")
+    assert_rows(ages, [("repeats", 1), ("overrides", 3)])
+    problems = type_violations(writes, mappings).selectExpr("doc_id", "to_json(problems) LIKE '%unreadable%'")
+    assert_rows(problems, [("repeats", False), ("forges", True), ("closes", True)])
+
+
+def test_other_aliases_do_not_count_against_the_size_of_the_mappings(spark, monkeypatch):
+    monkeypatch.setattr("logweir.index.mappings.MAPPING_BYTES", 1000)
+    rows = frame(spark, [*MAPPINGS, ("huge", "other", "x" * 2000)], INDEX_MAPPINGS)
+    assert [mapping.index_name for mapping in read_mappings(rows, "pets")] == ["v1", "v2", "v3"]
+
+
+def test_a_sync_rewrites_only_touched_parts_and_releases_merged_batches(spark, feed):
+    table = SyncedDocuments(spark, feed.output, merge_share=0)
+    table.apply(frame(spark, [(f"d{n}", "i", 0, "s", 1, False, "{}") for n in range(40)], INDEX_DOCS), 0)
+    before = set(table.merged.read().inputFiles())
+    for batch_id in (1, 2, 2):
+        table.apply(frame(spark, [("d7", "i", 0, "s", 1 + batch_id, False, "{}")], INDEX_DOCS), batch_id)
+    assert (len(before), len(before & set(table.merged.read().inputFiles()))) == (4, 3)
+    assert len(list(Path(feed.output, "batches").iterdir())) == 1
+    assert_rows(table.read().groupBy("doc_version").count(), [(1, 39), (3, 1)])
 
 
 @pytest.mark.parametrize(("merge_share", "merged_up_to"), [(0, 3), (100, 2)])
