@@ -13,15 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators.arguments import require_positive
-from logweir.operators.lookup import fits_broadcast, join_summary
+from logweir.operators.lookup import broadcast_if_small, join_summary
 from logweir.operators.ranking import highest_rows
 from logweir.storage import materialize
 
 PARAMETER = "<*>"
 
-# A template is common if it has one in this many entries, so there are at most this many common ones.
-COMMON_TEMPLATES = 1000
-
 _WORD = r"[\p{L}\p{M}\p{N}_]+"
 
 
@@ -30,31 +27,44 @@ def message_pattern(content: Column) -> Column:
     return F.regexp_replace(content, r"\d+", "0")
 
 
-def learn_templates(entries: DataFrame, min_variants: int = 4) -> DataFrame:
-    """One row per distinct ``pattern``: its ``template``, the ``template_id`` and its number of ``entries``."""
-    require_positive(min_variants=min_variants)
+def learn_templates(entries: DataFrame, min_variants: int = 4, min_share: float = 0.001) -> DataFrame:
+    """One row per distinct ``pattern``: its ``template``, the ``template_id`` and its number of ``entries``.
+
+    A template is common, and takes in rare ones, if it has at least ``min_share`` of the entries. The result is a
+    plain table: store it to assign later entries to the same templates.
+    """
+    require_positive(min_variants=min_variants, min_share=min_share)
     counted = entries.groupBy(message_pattern(F.col("content")).alias("pattern")).agg(F.count("*").alias("entries"))
-    patterns = _with_parameters(materialize(_split_into_words(counted)), min_variants)
-    patterns = _joined_to_common(materialize(patterns))
-    template = F.array_join(F.zip_with("gaps", "words", lambda gap, word: F.concat_ws("", gap, word)), "")
-    spelled = patterns.select("pattern", template.alias("template"), "entries")
+    words, gaps = _words_and_gaps()
+    split = counted.withColumns({"pattern_id": F.unhex(F.md5("pattern")), "words": words, "gaps": gaps})
+    patterns = _joined_to_common(materialize(_with_parameters(materialize(split), min_variants)), min_share)
+    spelled = patterns.select("pattern", _spelled(F.col("words"), F.col("gaps")).alias("template"), "entries")
     return spelled.withColumn("template_id", F.md5("template"))
 
 
 def assign_templates(entries: DataFrame, templates: DataFrame) -> DataFrame:
-    """Add ``template`` and ``template_id`` to the entries from which `learn_templates` made ``templates``."""
+    """Add ``template`` and ``template_id`` to every entry, from a stored result of `learn_templates`.
+
+    A pattern that was not seen in learning is its own template, with its numbers as parameters.
+    """
     patterned = entries.withColumn("pattern", message_pattern(F.col("content")))
-    assigned = join_summary(patterned, templates, ["pattern"], ["partition_id", "msg_offset"], "entries")
-    return assigned.drop("pattern", "entries")
+    known = templates.select("pattern", "template", "entries")
+    joined = join_summary(patterned, known, ["pattern"], ["partition_id", "msg_offset"], "entries", "left", True)
+    assigned = joined.withColumn("template", F.coalesce("template", _spelled(*_words_and_gaps())))
+    return assigned.withColumn("template_id", F.md5("template")).drop("pattern", "entries")
 
 
-def _split_into_words(patterns: DataFrame) -> DataFrame:
-    """Add ``words`` and the ``gaps`` before, between and after them."""
+def _words_and_gaps() -> tuple[Column, Column]:
+    """The words of ``pattern``, and the gaps before, between and after them."""
     text = F.trim(F.regexp_replace("pattern", r"\s+", " "))
     words = F.transform(
         F.regexp_extract_all(text, F.lit(_WORD), 0), lambda word: F.when(word.contains("0"), PARAMETER).otherwise(word)
     )
-    return patterns.withColumns({"pattern_id": F.unhex(F.md5("pattern")), "words": words, "gaps": F.split(text, _WORD)})
+    return words, F.split(text, _WORD)
+
+
+def _spelled(words: Column, gaps: Column) -> Column:
+    return F.array_join(F.zip_with(gaps, words, lambda gap, word: F.concat_ws("", gap, word)), "")
 
 
 def _with_parameters(patterns: DataFrame, min_variants: int) -> DataFrame:
@@ -80,23 +90,21 @@ def _with_parameters(patterns: DataFrame, min_variants: int) -> DataFrame:
     return patterns.join(places, "pattern_id", "left").select("pattern", "entries", words.alias("words"), "gaps")
 
 
-def _joined_to_common(patterns: DataFrame) -> DataFrame:
+def _joined_to_common(patterns: DataFrame, min_share: float) -> DataFrame:
     """Give each pattern the longest common template that it begins with, if there is one."""
     total = patterns.agg(F.sum("entries")).scalar()
     common = materialize(
         patterns.groupBy(F.col("words").alias("common_words"), F.col("gaps").alias("common_gaps"))
         .agg(F.sum("entries").alias("common_entries"))
-        .where(F.col("common_entries") * COMMON_TEMPLATES >= total)
+        .where(F.col("common_entries") >= min_share * total)
         .withColumns({"length": F.size("common_words"), "fixed": F.size(F.array_remove("common_words", PARAMETER))})
     )
-    if fits_broadcast(common):
-        common = F.broadcast(common)
     begins_with = f"""
         get(words, 0) = get(common_words, 0) AND fixed > 0 AND length <= size(words)
         AND slice(gaps, 1, length) = slice(common_gaps, 1, length)
         AND size(filter(common_words, (word, at) -> word NOT IN ('{PARAMETER}', get(words, at)))) = 0
     """
-    matches = patterns.join(common, F.expr(begins_with), "left")
+    matches = patterns.join(broadcast_if_small(common), F.expr(begins_with), "left")
     has_rest = "size(words) > length"
     return highest_rows(matches, ["pattern"], "length", "fixed", "common_words").selectExpr(
         "pattern",

@@ -10,6 +10,7 @@ from logweir.learning.templates import assign_templates, learn_templates
 from logweir.learning.volumes import forecast_last_day
 from logweir.logs.metrics import DEFAULT_RULE
 from logweir.plans.inputs import stored_entries
+from logweir.sinks.files import write_table
 from logweir.sources.tables import ACCESS_LOG, ONCALL_INCIDENTS
 from logweir.storage import new_folder
 
@@ -34,15 +35,15 @@ def log_volume_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
 def log_template_mining(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every entry with the message template that it was assigned."""
     entries = stored_entries(spark, sf_dir)
-    assigned = assign_templates(entries, learn_templates(entries))
+    assigned = assign_templates(entries, _stored_templates(entries))
     return assigned.select("partition_id", "msg_offset", "event_type", "template_id", "template")
 
 
 def log_template_error_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each day's errors by learned template, with how many hosts sent them and when they began."""
-    errors = stored_entries(spark, sf_dir).where(DEFAULT_RULE.matches)
+    """Each day's errors by the templates of `log_template_mining`, with their number of hosts and first time."""
+    entries = stored_entries(spark, sf_dir)
     return (
-        assign_templates(errors, learn_templates(errors))
+        assign_templates(entries.where(DEFAULT_RULE.matches), _stored_templates(entries))
         .groupBy(utc_day(F.col("event_time")).alias("log_day"), "template_id", "template")
         .agg(
             F.count("*").alias("errors"),
@@ -50,3 +51,7 @@ def log_template_error_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.min("event_time").alias("first_time"),
         )
     )
+
+
+def _stored_templates(entries: DataFrame) -> DataFrame:
+    return write_table(learn_templates(entries), new_folder(entries.sparkSession, "templates").path)

@@ -2,9 +2,10 @@ from pyspark.ml import PipelineModel
 
 from logweir.learning.incidents import classify_minutes
 from logweir.learning.levels import classify_levels, predict_levels
-from logweir.learning.templates import learn_templates
+from logweir.learning.templates import assign_templates, learn_templates
 from logweir.learning.volumes import forecast_last_day
 from logweir.sources.tables import ACCESS_LOG, ONCALL_INCIDENTS
+from logweir.storage import materialize
 from tests.support import assert_rows, at, frame, log_line, records_of
 
 DAY = 86_400
@@ -72,3 +73,11 @@ def test_a_rare_message_joins_the_longest_common_template_that_it_begins_with(sp
     assert_rows(
         templates.groupBy("template").sum("entries"), [("lock on <*> lost", 2000), ("lock on a lost again", 500), *kept]
     )
+
+
+def test_entries_of_unseen_patterns_are_kept_under_templates_of_their_own(spark):
+    known = frame(spark, [(f"user {name} left",) for name in "abcd"], "content string")
+    schema = "partition_id int, msg_offset int, content string"
+    later = frame(spark, [(0, 1, "user a left"), (0, 2, "disk 7 full")], schema)
+    assigned = assign_templates(later, materialize(learn_templates(known)))
+    assert_rows(assigned.select("msg_offset", "template"), [(1, "user <*> left"), (2, "disk <*> full")])
