@@ -67,6 +67,19 @@ def parse_log_time(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{LOG_TIME_SHAPE}\z"), shaped_log_time(text))
 
 
+def lenient_log_time(text: Column) -> Column:
+    """A log time that may be indented, unpadded, followed by anything but a digit, or out of range; else null.
+
+    Fields roll over, months first, so ``2025-13-32 24:0:0.5`` is 2026-02-02. The result must lie in years 1 to 9999.
+    """
+    shape = r"\A[ \t]*(\d{4})-(\d\d?)-(\d\d?) (\d\d?):(\d\d?):(\d\d?)(?!\d)"
+    year, month, day, hour, minute, second = (F.regexp_extract(text, shape, n).try_cast("int") for n in range(1, 7))
+    days = F.unix_date(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1)).cast("bigint") + day - 1
+    time = F.timestamp_millis(days * DAY + hour * HOUR + minute * MINUTE + second * SECOND)
+    first, last = F.expr("TIMESTAMP '0001-01-01 00:00:00Z'"), F.expr("TIMESTAMP '9999-12-31 23:59:59Z'")
+    return F.when(time.between(first, last), time)
+
+
 def parse_iso_time(text: Column) -> Column:
     """A real time in exactly the documents' format, else null."""
     return F.when(text.rlike(rf"\A{ISO_TIME_SHAPE}\z"), text.try_cast("timestamp"))

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.times import HOUR, utc_second
+from logweir.functions.times import HOUR, parse_log_time, utc_second
 from logweir.logs import documents, loads, metrics, sketches
 from logweir.logs.parsing import parse_logs
+from logweir.logs.redrive import LogArchive
 from logweir.operators.arguments import OnError
+from logweir.operators.lookup import join_summary
 from logweir.operators.ordering import sampled_order
 from logweir.operators.sql import query_table
 from logweir.plans.inputs import stored_entries
@@ -34,6 +36,21 @@ def log_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quarantine.messages.drop("broker_ts")
 
 
+def log_quarantine_redrive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each line that a strict load quarantined: whether a lenient reading recovered it, and its window's errors now."""
+    archive, place = LogArchive(spark, new_folder(spark, "archive").path), ["partition_id", "msg_offset"]
+    archive.load(ACCESS_LOG.load(spark, sf_dir))
+    archive.redrive()
+    recovered = documents.as_entries(archive.details.read(spark, first_batch=1))
+    recovered = recovered.select(*place, "event_time", metrics.DEFAULT_RULE.window_start)
+    counts = archive.metrics.read().select(parse_log_time(F.col("time")).alias("window_start"), "count")
+    return (
+        join_summary(recovered, counts, ["window_start"], place, "count", how="left", is_stored=True)
+        .selectExpr(*place, "true AS recovered", "event_time", "zeroifnull(count) AS window_errors")
+        .unionByName(archive.quarantine.read().selectExpr(*place, "false AS recovered"), allowMissingColumns=True)
+    )
+
+
 def log_strict_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The outcome of loading each day under the rule that one bad time fails the day."""
     return loads.strict_load(ACCESS_LOG.load(spark, sf_dir), new_folder(spark, "strict").path).drop("offender")

@@ -112,3 +112,29 @@ SELECT strftime(date_trunc('hour', ts), {LOG_TIME}) AS "time", 3600000::BIGINT A
        count(*) > 5 AS alert
 FROM events WHERE lower(event_type) = 'error' AND ts IS NOT NULL GROUP BY 1
 """
+
+_LENIENT_TIME = r"'^[ \t]*(\d{4})-(\d\d?)-(\d\d?) (\d\d?):(\d\d?):(\d\d?)(?:\D|$)'"
+
+REDRIVEN_MESSAGES = f"""
+WITH {ENTRIES}, {_JUDGED},
+fields AS (
+    SELECT partition_id, msg_offset, lower(split_part(line, ',', 2)) = 'error' AS is_error,
+           [try_cast(regexp_extract(line, {_LENIENT_TIME}, ['1', '2', '3', '4', '5', '6'])::JSON->>n::VARCHAR AS INT)
+            FOR n IN range(1, 7)] AS t
+    FROM judged WHERE reason = 'bad_time'
+),
+rolled AS (
+    SELECT *, make_date(t[1], 1, 1) + to_months(t[2] - 1) + to_days(t[3] - 1)
+              + to_seconds(t[4] * 3600 + t[5] * 60 + t[6]) AS time
+    FROM fields
+),
+redriven AS (
+    SELECT *, CASE WHEN year(time) BETWEEN 1 AND 9999 THEN time END AS event_time,
+           {floor_to("epoch_ms(event_time)", 5000)} AS start_ms
+    FROM rolled
+)
+SELECT partition_id, msg_offset, event_time IS NOT NULL AS recovered, event_time,
+       CASE WHEN recovered THEN coalesce(errors, 0) + count(*) FILTER (is_error) OVER (PARTITION BY start_ms) END
+       AS window_errors
+FROM redriven LEFT JOIN error_windows USING (start_ms)
+"""

@@ -1,13 +1,14 @@
 """Parquet tables and text folders that are replaced, never doubled, when a job or a batch runs again."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logweir.storage import Location
+from logweir.errors import OutputInUse
+from logweir.storage import Location, Options
 
 LINES_PER_FILE = 1_000_000
 
@@ -15,18 +16,18 @@ LINES_PER_FILE = 1_000_000
 _SPARK_OUTPUT_NAME = re.compile(r"part-\d+.*|\w+=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
 
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+def replacing(rows: DataFrame, path: str, options: Options | None = None) -> DataFrameWriter:
     """A writer that replaces an earlier output at ``path``. A folder that holds anything else is refused."""
-    names = Location(rows.sparkSession, path).names()
+    names = Location(rows.sparkSession, path, options).names()
     if foreign := [name for name in names if not _SPARK_OUTPUT_NAME.fullmatch(name)]:
-        raise FileExistsError(f"{path} is not an earlier output, as it holds {foreign[0]}; choose another folder")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        raise OutputInUse(f"{path} is not an earlier output, as it holds {foreign[0]}; choose another folder")
+    return rows.write.mode("overwrite").options(**(options or {})).option("partitionOverwriteMode", "static")
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, options: Options | None = None) -> DataFrame:
     """Store ``rows`` as a Parquet table and return what was stored."""
-    replacing(rows, path).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    replacing(rows, path, options).parquet(path)
+    return rows.sparkSession.read.options(**(options or {})).schema(rows.schema).parquet(path)
 
 
 def write_lines(rows: DataFrame, line: Column, path: str) -> None:
@@ -36,28 +37,29 @@ def write_lines(rows: DataFrame, line: Column, path: str) -> None:
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table that a stream appends to. Each batch has its own folder, so a repeated batch replaces its first try."""
+    """A table that a stream appends to. Each batch has its own folder, so a repeated batch replaces its first try.
+
+    ``options``, such as a store's credentials, go to every read and write.
+    """
 
     path: str
+    options: Options = field(default_factory=dict, kw_only=True, repr=False)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch and return its stored rows. A new stream may not start over on another's batches."""
-        if batch_id == 0 and set(Location(rows.sparkSession, self.path).names()) - {"batch_id=0"}:
-            raise FileExistsError(f"{self.path} is already in use; a new checkpoint needs a new output folder")
-        return write_table(rows, f"{self.path}/batch_id={batch_id}")
-
-    def folders_after(self, spark: SparkSession, batch_id: int) -> list[str]:
-        """The folders of the batches after the given one."""
-        names = Location(spark, self.path).names()
-        return [f"{self.path}/{name}" for name in names if int(name.removeprefix("batch_id=")) > batch_id]
-
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """All batches. With a ``schema``, just its columns, and no rows if no batch has been stored yet."""
-        if schema is None:
-            return spark.read.parquet(self.path).drop("batch_id")
-        if not Location(spark, self.path).exists():
-            return empty_table(spark, schema)
-        return spark.read.schema(schema).parquet(self.path).drop("batch_id")
+        if batch_id == 0 and set(Location(rows.sparkSession, self.path, self.options).names()) - {"batch_id=0"}:
+            raise OutputInUse(f"{self.path} is already in use; a new checkpoint needs a new output folder")
+        return write_table(rows, f"{self.path}/batch_id={batch_id}", self.options)
+
+    def read(self, spark: SparkSession, schema: str | None = None, first_batch: int = 0) -> DataFrame:
+        """The batches from ``first_batch`` on. With a ``schema``, just its columns, and no rows if none is stored."""
+        reader = spark.read.options(**self.options)
+        if schema is not None:
+            if not Location(spark, self.path, self.options).exists():
+                return empty_table(spark, schema)
+            reader = reader.schema(schema)
+        rows = reader.parquet(self.path)
+        return (rows.where(F.col("batch_id") >= first_batch) if first_batch else rows).drop("batch_id")
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

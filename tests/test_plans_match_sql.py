@@ -27,6 +27,7 @@ EXPECTED = {
     log_tables.log_error_counts: log_tables_sql.ERROR_METRICS,
     log_tables.log_parse: log_tables_sql.PARSED_ENTRIES,
     log_tables.log_quarantine: log_tables_sql.REJECTED_MESSAGES,
+    log_tables.log_quarantine_redrive: log_tables_sql.REDRIVEN_MESSAGES,
     log_tables.log_strict_load: log_tables_sql.STRICT_LOADS,
     log_tables.log_monitor_backfill: log_tables_sql.ERROR_METRICS,
     log_tables.metric_incremental_merge: log_tables_sql.MERGED_METRICS,
@@ -65,12 +66,17 @@ EXPECTED = {
     windows.tumble_keyed_max_sum: windows_sql.SOURCE_WINDOWS,
     windows.window_custom_aggregate: windows_sql.HIGHEST_VALUES,
     windows.window_custom_function: windows_sql.MEDIANS_AND_RISES,
+    windows.stream_keyed_tumble: windows_sql.CLOSED_SOURCE_WINDOWS,
+    windows.stream_window_function: windows_sql.ON_TIME_MEDIANS_AND_RISES,
     windows.count_window_by_source: windows_sql.SOURCE_COUNT_WINDOWS,
     windows.count_window_two_stage_backfill: windows_sql.TWO_STAGE_MAXIMA,
     windows.count_window_global_job: windows_sql.GLOBAL_MAXIMA,
     windows.count_window_keyed_job: windows_sql.PARITY_MAXIMA,
     windows.count_window_two_stage_job: windows_sql.TWO_STAGE_MAXIMA,
     windows.early_fire_job: windows_sql.FIRINGS,
+    windows.early_fire_periodic_clock: windows_sql.PERIODIC_FIRINGS,
+    windows.early_fire_receipt_clock: windows_sql.RECEIPT_FIRINGS,
+    windows.stream_early_fire_aggregate: windows_sql.AGGREGATE_FIRINGS,
     windows.early_fire_count_only: windows_sql.COUNT_FIRINGS,
     windows.early_fire_interval_only: windows_sql.INTERVAL_FIRINGS,
     windows.early_fire_keyed: windows_sql.KEYED_FIRINGS,
