@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.times import SECOND
-from logweir.index.mappings import of_alias, read_mappings
+from logweir.index.mappings import read_mappings
 from logweir.index.scan import mapped_fields, scan_export
 from logweir.logs.loads import backfill
 from logweir.logs.metrics import DEFAULT_RULE, MonitorRule
+from logweir.logs.redrive import LogArchive
 from logweir.operators.arguments import OnError
 from logweir.operators.early_fire import EarlyFiring
 from logweir.operators.sql import query_table
@@ -20,12 +21,12 @@ from logweir.payloads import WINDOW_MS
 from logweir.plans.catalog import ready_made_queries
 from logweir.session import build_session
 from logweir.sinks.files import BatchTable, write_table
-from logweir.sources.tables import INDEX_MAPPINGS, INT_ELEMENTS, TIMED_EVENTS, Table
+from logweir.sources.tables import ACCESS_LOG, INDEX_MAPPINGS, INT_ELEMENTS, TIMED_EVENTS, Table
 from logweir.storage import scratch_scope
 from logweir.streaming.count_windows import start_count_windows, start_two_stage_count_windows
 from logweir.streaming.early_fire import finish_early_fire, start_early_fire
 from logweir.streaming.ingest import start_file_ingest
-from logweir.streaming.monitor import open_windows, run_monitor
+from logweir.streaming.monitor import MonitorStores, open_windows, run_monitor
 from logweir.streaming.payload_windows import (
     finish_corrections,
     finish_payload_windows,
@@ -56,14 +57,17 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _monitor(spark: SparkSession, args: Arguments) -> None:
     """Store details, error counts and alerts. The source is kafka://servers/topic or a folder of message files."""
-    locations = args.source, args.output, args.checkpoint
-    run_monitor(spark, *locations, _rule(args), args.on_error, args.interval, args.batch_limit)
+    locations = args.source, MonitorStores.under(args.output, dict(args.store_option)), args.checkpoint
+    settings = _rule(args), args.on_error, args.interval, args.batch_limit
+    run_monitor(spark, *locations, *settings, dict(args.source_option))
 
 
 def _deliver(spark: SparkSession, args: Arguments) -> None:
     """Deliver detail and metric documents to a search cluster."""
     locations = args.source, args.search_url, args.checkpoint
-    run_topic_to_search(spark, *locations, _rule(args), args.on_error, args.interval, args.batch_limit)
+    settings = _rule(args), args.on_error, args.interval, args.batch_limit
+    quarantine = BatchTable(args.quarantine, options=dict(args.store_option)) if args.quarantine else None
+    run_topic_to_search(spark, *locations, *settings, dict(args.source_option), dict(args.header), quarantine)
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -71,9 +75,19 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     backfill(spark, args.source, args.output, _rule(args))
 
 
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Load stored messages into tables that redrive can bring up to date."""
+    LogArchive(spark, args.output, _rule(args)).load(ACCESS_LOG.read(spark, args.source))
+
+
+def _redrive(spark: SparkSession, args: Arguments) -> None:
+    """Recover an archive's quarantined lines whose times can be read leniently."""
+    LogArchive(spark, args.archive, _rule(args)).redrive()
+
+
 def _open_windows(spark: SparkSession, args: Arguments) -> None:
     """Show the windows that a monitor still holds."""
-    open_windows(spark, args.checkpoint, _rule(args)).orderBy("window_start").show(truncate=False)
+    open_windows(spark, args.checkpoint).orderBy("window_start").show(truncate=False)
 
 
 def _ingest_files(spark: SparkSession, args: Arguments) -> None:
@@ -83,8 +97,9 @@ def _ingest_files(spark: SparkSession, args: Arguments) -> None:
 
 def _early_fire(spark: SparkSession, args: Arguments) -> None:
     """Report running counts of timed events before their windows end."""
-    firing = EarlyFiring("event_time_ms", args.window_ms, args.every_rows, args.every_ms, {}, args.keys, args.delay_ms)
-    events, output = TIMED_EVENTS.stream(spark, args.source), BatchTable(args.output)
+    rules = {name: getattr(args, name) for name in ("every_rows", "every_ms", "keys", "delay_ms", "refresh_ms")}
+    firing = EarlyFiring("event_time_ms", args.window_ms, **rules)
+    events, output = TIMED_EVENTS.stream(spark, args.source, args.batch_limit), BatchTable(args.output)
     per_row = not args.periodic_clock
     wait_for(start_early_fire(events, TIMED_EVENTS.order, firing, output, args.checkpoint, args.interval, per_row))
     if args.finish:
@@ -93,7 +108,7 @@ def _early_fire(spark: SparkSession, args: Arguments) -> None:
 
 def _count_windows(spark: SparkSession, args: Arguments) -> None:
     """Report the maximum of every few arrivals of an integer stream."""
-    integers = INT_ELEMENTS.stream(spark, args.source).dropna(subset=["val"])
+    integers = INT_ELEMENTS.stream(spark, args.source, args.batch_limit).dropna(subset=["val"])
     totals = {"last_seq": max_of("seq"), "max_val": max_of("val")}
     keys = {"key": F.expr(args.key)} if args.key else {}
     settings = INT_ELEMENTS.order, totals, BatchTable(args.output), args.checkpoint, keys, args.interval
@@ -106,14 +121,14 @@ def _count_windows(spark: SparkSession, args: Arguments) -> None:
 def _payload_windows(spark: SparkSession, args: Arguments) -> None:
     """Report payload size and line count per timestamp of the timed text feed."""
     locations = args.source, args.output, args.checkpoint
-    run_payload_windows(spark, *locations, args.window_ms, args.on_error, args.interval, args.format)
+    run_payload_windows(spark, *locations, args.window_ms, args.on_error, args.interval, args.format, args.batch_limit)
     if args.finish:
         finish_payload_windows(spark, args.output, args.checkpoint)
 
 
 def _payload_corrections(spark: SparkSession, args: Arguments) -> None:
     """Like payload-windows, but keep closed windows a little longer and fire again for each late line."""
-    lines, lengths = read_feed(spark, args.source, args.format), (args.window_ms, args.allowed_ms)
+    lines, lengths = read_feed(spark, args.source, args.format, args.batch_limit), (args.window_ms, args.allowed_ms)
     wait_for(start_corrections(lines, args.output, args.checkpoint, *lengths, args.on_error, args.interval))
     if args.finish:
         finish_corrections(spark, args.output, args.checkpoint)
@@ -128,7 +143,7 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
 def _scan_index(spark: SparkSession, args: Arguments) -> None:
     """Store the current documents of an exported index as a typed table."""
     mapping_rows = INDEX_MAPPINGS.read(spark, args.mappings)
-    fields = mapped_fields(of_alias(read_mappings(mapping_rows), args.alias), args.fields)
+    fields = mapped_fields(read_mappings(mapping_rows, args.alias), args.fields)
     scan_export(spark, args.source, mapping_rows, args.alias, args.output, "documents", fields, args.format)
 
 
@@ -145,6 +160,16 @@ def _rule(args: Arguments) -> MonitorRule:
     return MonitorRule(args.level, args.window_ms, args.threshold, args.delay_ms)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not name or not equals:
+        raise argparse.ArgumentTypeError("expected NAME=VALUE")
+    return name, value
+
+
+_SETTINGS = {"type": _setting, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+
+
 def _parser() -> argparse.ArgumentParser:
     paths, stream, rule, errors, limit, feed, ending = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     paths.add_argument("--source", required=True, help="where the input is")
@@ -161,8 +186,12 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("--window-ms", type=int, default=WINDOW_MS)
     feed.add_argument("--format", choices=["parquet", "text"], default="parquet")
     ending.add_argument("--finish", action="store_true", help="with --once: the input has ended, so close all windows")
+    connections = argparse.ArgumentParser(add_help=False)
+    connections.add_argument("--source-option", help="for Spark's reader, such as kafka.sasl.mechanism", **_SETTINGS)
+    connections.add_argument("--store-option", help="for Spark's writer and its file system", **_SETTINGS)
 
-    parser = argparse.ArgumentParser(prog="logweir", description=__doc__)
+    hint = "@FILE stands for the arguments in FILE, one to a line. Use it to keep credentials off the command line."
+    parser = argparse.ArgumentParser(prog="logweir", description=__doc__, epilog=hint, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> Callable:
@@ -170,33 +199,37 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser.add_argument
 
-    command("monitor", _monitor, paths, stream, rule, errors, limit)
+    command("monitor", _monitor, paths, stream, rule, errors, limit, connections)
     command("backfill", _backfill, paths, rule)
+    command("archive", _archive, paths, rule)
+    command("redrive", _redrive, rule)("--archive", required=True, help="the output folder of archive")
     command("ingest-files", _ingest_files, paths, stream)
 
-    option = command("deliver", _deliver, stream, rule, limit)
+    option = command("deliver", _deliver, stream, rule, errors, limit, connections)
     option("--source", required=True, help="kafka://servers/topic, or a folder of message files")
     option("--search-url", required=True)
-    option("--on-error", choices=[OnError.FAIL.value, OnError.DROP.value], default=OnError.FAIL.value)
+    option("--header", help="sent with every request, such as Authorization", **_SETTINGS)
+    option("--quarantine", help="with --on-error quarantine: folder for the lines with bad times")
 
-    option = command("open-windows", _open_windows, rule)
+    option = command("open-windows", _open_windows)
     option("--checkpoint", required=True, help="the monitor's checkpoint folder")
 
-    option = command("early-fire", _early_fire, paths, stream, ending)
+    option = command("early-fire", _early_fire, paths, stream, limit, ending)
     option("--window-ms", type=int, default=10 * SECOND)
     option("--every-rows", type=int, help="fire after this many rows of a window")
     option("--every-ms", type=int, help="fire at each multiple of this much event time")
     option("--delay-ms", type=int, default=0, help="tolerated disorder")
     option("--keys", nargs="*", default=[], help="columns that get windows of their own")
+    option("--refresh-ms", type=int, help="refresh the clock only when event time enters a new period of this length")
     option("--periodic-clock", action="store_true", help="refresh the clock once per interval, not after every row")
 
-    option = command("count-windows", _count_windows, paths, stream)
+    option = command("count-windows", _count_windows, paths, stream, limit)
     option("--size", type=int, default=10)
     option("--key", help="a SQL expression of val that splits the stream")
     option("--then", type=int, help="size of a second, overall stage of windows")
 
-    command("payload-windows", _payload_windows, paths, stream, feed, errors, ending)
-    option = command("payload-corrections", _payload_corrections, paths, stream, feed, errors, ending)
+    command("payload-windows", _payload_windows, paths, stream, limit, feed, errors, ending)
+    option = command("payload-corrections", _payload_corrections, paths, stream, limit, feed, errors, ending)
     option("--allowed-ms", type=int, default=SECOND, help="how long a closed window still takes lines")
 
     option = command("sql", _sql, paths)

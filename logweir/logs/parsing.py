@@ -7,6 +7,7 @@ three fields is dropped; one with three fields and an invalid time is handled as
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.errors import fail_permanently
 from logweir.functions.columns import with_column_once
 from logweir.functions.text import comma_field, is_blank, last_comma_field
 from logweir.functions.times import LOG_TIME_SHAPE, parse_log_time, shaped_log_time
@@ -36,7 +37,7 @@ def parse_lines(lines: DataFrame, on_bad_time: OnError | str = OnError.FAIL) ->
     line = F.col("line")
     time = entry_time(line)
     if OnError(on_bad_time) is OnError.FAIL:
-        failure = F.raise_error(F.concat(F.lit("invalid time in log line: "), line))
+        failure = fail_permanently(F.lit("invalid time in log line: "), line)
         checked = F.coalesce(time, F.when(has_three_fields(line), failure))
         # The line passes through the check too. Otherwise a later filter on the level would run first and hide
         # the bad times of other levels.

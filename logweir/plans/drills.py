@@ -1,24 +1,26 @@
 """Recovery drills: run a streaming job over the stored log, make it fail at its worst moment, and show its stores."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.functions.times import HOUR, floor_time, parse_log_time
 from logweir.logs.documents import as_entries
 from logweir.logs.metrics import DEFAULT_RULE, error_counts, metric_key
 from logweir.logs.parsing import parse_logs
 from logweir.operators.arguments import OnError
 from logweir.operators.totals import Totals
-from logweir.sinks.files import BatchTable
+from logweir.sinks.files import BatchTable, empty_table
 from logweir.sinks.keyed_table import KeyedTable
 from logweir.sources.replay import Replay
 from logweir.sources.tables import ACCESS_LOG
-from logweir.storage import job_locations
-from logweir.streaming.monitor import MonitorStores, start_monitor
-from logweir.streaming.runner import Queries, run_with_restarts
+from logweir.storage import Location, OwnedFolder, job_locations, new_folder
+from logweir.streaming.monitor import MonitorStores, run_monitor, start_monitor
+from logweir.streaming.runner import Queries, catch_up, run_with_restarts
 from logweir.streaming.running_totals import running_metric_table, start_running_metrics
 
 
@@ -86,8 +88,63 @@ def stream_sink_outage(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.join(detailed, window, "full").fillna(0)
 
 
+def log_monitor_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the monitor's stores hold per hour after one start, in which first its source fails and then a store."""
+    output, checkpoint = job_locations(spark, "recovery-drill")
+    stores = MonitorStores.under(output)
+    crashing = replace(stores, details=CrashAfterAppend(stores.details.path, Fault(set())))
+    with Replay(ACCESS_LOG.load(spark, sf_dir), ACCESS_LOG.order, parts=3) as log:
+        troubles = [nullcontext(), _unreadable_file(spark, log.inbox), _failing_next_batch(spark, crashing.details)]
+
+        def watch(queries: Queries) -> None:
+            catch_up(queries)
+            while troubles:
+                with troubles.pop(0):
+                    log.deliver()
+                    catch_up(queries)
+
+        supervise = partial(run_with_restarts, attempts=4, pause_seconds=0, watch=watch)
+        settings = {"on_bad_time": OnError.QUARANTINE, "interval": "100 milliseconds", "supervise": supervise}
+        run_monitor(spark, log.inbox, crashing, checkpoint, **settings)
+    return _hourly_contents(spark, stores)
+
+
+@contextmanager
+def _unreadable_file(spark: SparkSession, inbox: str) -> Iterator[None]:
+    """Hold up a source with a file that cannot be read until the block ends. It then turns out to be empty."""
+    whole, broken = new_folder(spark, "whole"), OwnedFolder(spark, inbox, "broken")
+    empty_table(spark, ACCESS_LOG.schema).write.parquet(whole.path)
+    Location(spark, f"{broken.path}/{whole.names()[-1]}").publish_text("drill: this file is cut short")
+    try:
+        yield
+    finally:
+        broken.remove()
+        whole.move_to(broken.path)
+
+
+@contextmanager
+def _failing_next_batch(spark: SparkSession, table: CrashAfterAppend) -> Iterator[None]:
+    table.fault.batch_ids.add(len(Location(spark, table.path).names()))
+    yield
+
+
+def _hourly_contents(spark: SparkSession, stores: MonitorStores) -> DataFrame:
+    def shares(table: BatchTable, time: Column, **counts: Column) -> DataFrame:
+        return table.read(spark).withColumns(counts).select(floor_time(time, HOUR).alias("hour_start"), *counts)
+
+    one, window_start = F.lit(1), parse_log_time(F.col("time"))
+    parts = [
+        shares(stores.details, F.col("time"), details=one),
+        shares(stores.quarantine, F.col("broker_ts"), quarantined=one),
+        shares(stores.metrics, window_start, metric_docs=one, metric_errors=F.col("count")),
+        shares(stores.alerts, window_start, alerts=one),
+    ]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return rows.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in rows.columns[1:])).fillna(0)
+
+
 def _replay_with_restarts(spark: SparkSession, sf_dir: str, start: Callable[[DataFrame], Queries]) -> None:
-    """Stream the log in at least three parts, so that a fault in the second has input before and after it."""
-    with Replay(ACCESS_LOG.load(spark, sf_dir), ACCESS_LOG.order, min_deliveries=3) as deliveries:
+    """Stream the log in three parts, so that a fault in the second has input before and after it."""
+    with Replay(ACCESS_LOG.load(spark, sf_dir), ACCESS_LOG.order, parts=3) as deliveries:
         for messages in deliveries:
             run_with_restarts(partial(start, messages), attempts=4, pause_seconds=0)

@@ -11,13 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.errors import PermanentError
 from logweir.sinks.bulk import bulk_record
 
 # HTTP statuses that mean "try again later".
 RETRY_STATUSES = (408, 429, 500, 502, 503, 504)
 
 
-class DocumentRejected(RuntimeError):
+class DocumentRejected(PermanentError):
     """The cluster refused a document or request for a reason that waiting will not cure."""
 
 

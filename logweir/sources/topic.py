@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.sources.tables import ACCESS_LOG
+from logweir.storage import Options
 
 
 def topic_options(servers: str, topic: str, messages_per_batch: int | None = None) -> dict[str, str]:
@@ -32,19 +33,22 @@ def read_topic(
     servers: str,
     topic: str = "access_log",
     messages_per_batch: int | None = None,
-    more_options: dict[str, str] | None = None,
+    more_options: Options | None = None,
 ) -> DataFrame:
     """Stream a topic's messages. ``more_options`` go to Spark's reader, for instance to authenticate."""
-    options = topic_options(servers, topic, messages_per_batch) | (more_options or {})
+    options = topic_options(servers, topic, messages_per_batch) | dict(more_options or {})
     return decode_records(spark.readStream.format("kafka").options(**options).load())
 
 
-def read_messages(spark: SparkSession, source: str, batch_limit: int | None = None) -> DataFrame:
+def read_messages(
+    spark: SparkSession, source: str, batch_limit: int | None = None, options: Options | None = None
+) -> DataFrame:
     """Stream log messages from ``kafka://servers/topic`` or from a folder of Parquet files.
 
     ``batch_limit`` bounds a batch after an outage: in messages for a topic, in files for a folder.
+    ``options`` go to the reader.
     """
     if not source.startswith("kafka://"):
-        return ACCESS_LOG.stream(spark, source, batch_limit)
+        return ACCESS_LOG.stream(spark, source, batch_limit, options)
     servers, _, topic = source.removeprefix("kafka://").partition("/")
-    return read_topic(spark, servers, topic, batch_limit)
+    return read_topic(spark, servers, topic, batch_limit, options)

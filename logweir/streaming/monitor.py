@@ -1,6 +1,8 @@
 """The log monitor: store every entry, count errors per event-time window, and alert above a threshold."""
 
-from dataclasses import dataclass
+import json
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,8 @@ from logweir.operators.time_windows import held_windows, tumble
 from logweir.operators.totals import Totals, count_rows, count_where
 from logweir.sinks.files import BatchTable
 from logweir.sources.topic import read_messages
-from logweir.streaming.runner import start_batches, state_partitions, wait_for
+from logweir.storage import Location, Options
+from logweir.streaming.runner import Queries, run_with_restarts, start_batches, state_partitions
 
 # Tasks count their own rows first and only a few windows are ever open, so this does not grow with the traffic.
 WINDOW_STATE_PARTITIONS = 4
@@ -31,23 +34,31 @@ class MonitorStores:
     alerts: BatchTable
 
     @classmethod
-    def under(cls, output: str) -> "MonitorStores":
-        return cls(*(BatchTable(f"{output}/{name}") for name in ("details", "quarantine", "metrics", "alerts")))
+    def under(cls, output: str, options: Options | None = None) -> "MonitorStores":
+        names = ("details", "quarantine", "metrics", "alerts")
+        return cls(*(BatchTable(f"{output}/{name}", options=options or {}) for name in names))
 
 
 def run_monitor(
     spark: SparkSession,
     source: str,
-    output: str,
+    output: str | MonitorStores,
     checkpoint: str,
     rule: MonitorRule = DEFAULT_RULE,
     on_bad_time: OnError | str = OnError.FAIL,
     interval: str | None = "5 seconds",
     batch_limit: int | None = None,
+    source_options: Options | None = None,
+    supervise: Callable[[Callable[[], Queries]], object] = run_with_restarts,
 ) -> None:
-    """Monitor a topic or a folder of message files; see `read_messages`."""
-    messages = read_messages(spark, source, batch_limit)
-    wait_for(start_monitor(messages, MonitorStores.under(output), checkpoint, rule, on_bad_time, interval))
+    """Monitor a topic or a folder of message files unattended; see `read_messages`.
+
+    The job resumes by itself when its source or a store returns from an outage, and stops at once on a permanent
+    error. To give the stores connection settings, pass `MonitorStores` as ``output``.
+    """
+    messages = read_messages(spark, source, batch_limit, source_options)
+    stores = MonitorStores.under(output) if isinstance(output, str) else output
+    supervise(lambda: start_monitor(messages, stores, checkpoint, rule, on_bad_time, interval))
 
 
 def start_monitor(
@@ -60,8 +71,8 @@ def start_monitor(
 ) -> list[StreamingQuery]:
     """Start both halves of the monitor. They keep separate progress, so bulky details never delay an alert."""
     return [
-        start_details(messages, stores, checkpoint, on_bad_time, interval),
         start_metrics(messages, stores, checkpoint, rule, on_bad_time, interval),
+        start_details(messages, stores, checkpoint, on_bad_time, interval),
     ]
 
 
@@ -97,11 +108,28 @@ def start_metrics(
         stored = stores.metrics.append(window_metrics(windows, rule).drop("alert"), batch_id)
         stores.alerts.append(stored.where(rule.alerts("count")), batch_id)
 
+    bind_rule(messages.sparkSession, checkpoint, rule)
     windows = closed_windows(parse_lines(messages, on_bad_time), rule)
     with state_partitions(messages.sparkSession, WINDOW_STATE_PARTITIONS):
         return start_batches(windows, store, f"{checkpoint}/metrics", interval)
 
 
+def bind_rule(spark: SparkSession, checkpoint: str, rule: MonitorRule) -> None:
+    """Save the rule that gives a checkpoint's open windows their meaning, or refuse to resume under another."""
+    note = Location(spark, f"{checkpoint}/rule.json")
+    if not note.exists():
+        note.publish_text(json.dumps(asdict(rule)))
+    elif (saved := saved_rule(spark, checkpoint)) != rule:
+        raise ValueError(f"{checkpoint} belongs to a job with {saved}, not with {rule}")
+
+
+def saved_rule(spark: SparkSession, checkpoint: str) -> MonitorRule:
+    note = Location(spark, f"{checkpoint}/rule.json")
+    if not note.exists():
+        raise FileNotFoundError(f"no monitor has saved its rule in {checkpoint}")
+    return MonitorRule(**json.loads(note.read_text()))
+
+
 def closed_windows(entries: DataFrame, rule: MonitorRule = DEFAULT_RULE) -> DataFrame:
     """The stream of windows as they close, with their numbers of ``entries`` and ``errors``.
 
@@ -117,8 +145,9 @@ def window_metrics(windows: DataFrame, rule: MonitorRule = DEFAULT_RULE) -> Data
     return as_metrics(windows.where(F.col("errors") > 0), rule)
 
 
-def open_windows(spark: SparkSession, checkpoint: str, rule: MonitorRule = DEFAULT_RULE) -> DataFrame:
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
     """The windows that a monitor still holds, read from its saved state without disturbing it."""
+    rule = saved_rule(spark, checkpoint)
     state = spark.read.format("statestore").load(f"{checkpoint}/metrics")
     return _with_start(held_windows(state, _counts(rule))).select(
         "window_start",

@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from logweir.errors import is_permanent
 from logweir.sources.replay import Replay
 from logweir.storage import scratch_scope
 
@@ -80,10 +81,16 @@ def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> S
 def wait_for(queries: Queries) -> None:
     """Block until a job's queries have ended. If one fails, stop the others and raise its error."""
     queries = _as_list(queries)
-    try:
+    with _stopping(queries):
         running = queries
         while running:
             running = [query for query in running if not query.awaitTermination(1)]
+
+
+@contextmanager
+def _stopping(queries: list[StreamingQuery]) -> Iterator[None]:
+    try:
+        yield
     finally:
         for query in queries:
             stop_gently(query)
@@ -98,20 +105,30 @@ def stop_gently(query: StreamingQuery) -> None:
         query.stop()
 
 
-def run_with_restarts(start: Callable[[], Queries], attempts: int = 300, pause_seconds: float = 5) -> int:
+def run_with_restarts(
+    start: Callable[[], Queries],
+    attempts: int = 300,
+    pause_seconds: float = 5,
+    watch: Callable[[list[StreamingQuery]], None] = wait_for,
+) -> int:
     """Run a job, starting it again from its checkpoint after each failure. Returns the number of restarts.
 
-    The pause doubles while failures follow one another. After ``attempts`` runs in a row without a finished batch,
-    about a day by default, the last error is raised.
+    A permanent error is raised at once. Otherwise the pause doubles while failures follow one another, and after
+    ``attempts`` runs in a row without a finished batch, about a day by default, the last error is raised.
+    The job ends when ``watch`` returns.
     """
     restarts = fruitless = 0
     while True:
         queries = _as_list(start())
         try:
-            wait_for(queries)
+            with _stopping(queries):
+                watch(queries)
             return restarts
         except StreamingQueryException as error:
             failed = [query for query in queries if query.exception() is not None]
+            for failure in (query.exception() for query in failed):
+                if is_permanent(failure):
+                    raise failure from None
             advanced = all(any(batch.numInputRows for batch in query.recentProgress) for query in failed)
             fruitless = 0 if advanced else fruitless + 1
             if fruitless >= attempts:
@@ -121,6 +138,13 @@ def run_with_restarts(start: Callable[[], Queries], attempts: int = 300, pause_s
         restarts += 1
 
 
+def catch_up(queries: Queries) -> None:
+    """Block until running queries have processed all that has arrived. Raises if one fails."""
+    # One wait may return early, if the query looked at its source just before the latest arrival.
+    for query in 2 * _as_list(queries):
+        query.processAllAvailable()
+
+
 def replay_through(rows: DataFrame, order: Sequence[str], start: Callable[[DataFrame], Queries]) -> None:
     """Stream a stored table through a job, which stops after each delivery and resumes from its checkpoint."""
     with Replay(rows, order) as deliveries:

@@ -5,11 +5,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.logs.documents import as_details, detail_documents, metric_documents
 from logweir.logs.metrics import DEFAULT_RULE, MonitorRule
-from logweir.logs.parsing import parse_logs
+from logweir.logs.parsing import bad_time_lines, parse_logs
 from logweir.operators.arguments import OnError
+from logweir.sinks.files import BatchTable
 from logweir.sinks.search import HttpTransport, SearchSink
 from logweir.sources.topic import read_messages
-from logweir.streaming.monitor import WINDOW_STATE_PARTITIONS, closed_windows, window_metrics
+from logweir.storage import Options
+from logweir.streaming.monitor import WINDOW_STATE_PARTITIONS, bind_rule, closed_windows, window_metrics
 from logweir.streaming.runner import run_with_restarts, start_batches, state_partitions
 
 
@@ -20,18 +22,22 @@ def start_search_delivery(
     rule: MonitorRule = DEFAULT_RULE,
     on_bad_time: OnError | str = OnError.FAIL,
     interval: str | None = None,
+    quarantine: BatchTable | None = None,
 ) -> list[StreamingQuery]:
     """Deliver detail and metric documents. Progress is saved only once a whole batch has been accepted."""
-    if OnError(on_bad_time) is OnError.QUARANTINE:
-        raise ValueError("this job has no quarantine: choose fail or drop")
+    if (OnError(on_bad_time) is OnError.QUARANTINE) != (quarantine is not None):
+        raise ValueError("a quarantine table is needed exactly when bad times are to be quarantined")
+    bind_rule(messages.sparkSession, checkpoint, rule)
 
-    def deliver(documents: DataFrame, name: str) -> StreamingQuery:
-        return start_batches(documents, lambda batch, _: sink.write(batch), f"{checkpoint}/{name}", interval)
+    def deliver_details(batch: DataFrame, batch_id: int) -> None:
+        sink.write(detail_documents(as_details(parse_logs(batch, on_bad_time))))
+        if quarantine is not None:
+            quarantine.append(bad_time_lines(batch), batch_id)
 
-    entries = parse_logs(messages, on_bad_time)
-    details = deliver(detail_documents(as_details(entries)), "details")
+    details = start_batches(messages, deliver_details, f"{checkpoint}/details", interval)
+    metrics = metric_documents(window_metrics(closed_windows(parse_logs(messages, on_bad_time), rule), rule))
     with state_partitions(messages.sparkSession, WINDOW_STATE_PARTITIONS):
-        return [details, deliver(metric_documents(window_metrics(closed_windows(entries, rule), rule)), "metrics")]
+        return [details, start_batches(metrics, lambda batch, _: sink.write(batch), f"{checkpoint}/metrics", interval)]
 
 
 def run_topic_to_search(
@@ -43,8 +49,17 @@ def run_topic_to_search(
     on_bad_time: OnError | str = OnError.FAIL,
     interval: str | None = "5 seconds",
     batch_limit: int | None = None,
+    source_options: Options | None = None,
+    headers: Options | None = None,
+    quarantine: BatchTable | None = None,
 ) -> None:
-    """Run the delivery, restarting it whenever the broker or the cluster has been away for too long."""
-    messages = read_messages(spark, source, batch_limit)
-    sink = SearchSink(HttpTransport(search_url))
-    run_with_restarts(lambda: start_search_delivery(messages, sink, checkpoint, rule, on_bad_time, interval))
+    """Run the delivery, restarting it whenever the broker or the cluster has been away for too long.
+
+    ``source_options`` go to the reader and ``headers`` with every request. A bad time or a rejected document is
+    permanent and stops the job at once.
+    """
+    messages = read_messages(spark, source, batch_limit, source_options)
+    sink = SearchSink(HttpTransport(search_url, dict(headers or {})))
+    run_with_restarts(
+        lambda: start_search_delivery(messages, sink, checkpoint, rule, on_bad_time, interval, quarantine)
+    )

@@ -22,7 +22,7 @@ def test_monitor_with_a_rule_of_its_own(spark, feed, capsys):
     feed.add(ACCESS_LOG, as_messages([log_line(6, "WARN"), log_line(6), log_line(60, "warn")]))
     run_stream(feed, "monitor", *rule)
     assert_rows(BatchTable(f"{feed.output}/alerts").read(spark), [(str(at(4)), 7000, 1)])
-    main(["open-windows", "--checkpoint", feed.checkpoint, *rule])
+    main(["open-windows", "--checkpoint", feed.checkpoint])
     assert capsys.readouterr().out.count("true") == 1
 
 

@@ -2,7 +2,8 @@
 
 from collections import Counter, defaultdict
 
-from logweir.plans import learning, log_streams, log_tables, windows
+from logweir.plans import drills, learning, log_streams, log_tables, windows
+from logweir.plans.log_tables_sql import REJECTED_MESSAGES
 from logweir.plans.shared_sql import CLOCKED_ENTRIES, ENTRIES
 from logweir.plans.windows_sql import CLOCKED_EVENTS
 from tests.support import records_of
@@ -27,6 +28,24 @@ def test_monitor_counts_every_error_that_was_not_late(spark, tables, duck):
         assert in_time <= count <= errors
 
 
+def test_the_monitor_recovers_from_two_outages_and_stores_everything_once(spark, tables, duck, caplog):
+    sql = f"""WITH {CLOCKED_ENTRIES}
+        SELECT date_trunc('hour', event_time), count(*), count(*) FILTER (is_error AND is_closed AND NOT is_late),
+               count(*) FILTER (is_error AND is_closed)
+        FROM clocked GROUP BY 1"""
+    exact = keyed(duck.sql(sql).fetchall(), 1)
+    found = keyed(records_of(drills.log_monitor_recovery(spark, tables)), 1)
+    assert caplog.text.count("restarting after a failure") == 2
+    assert found.keys() >= exact.keys()
+    for hour, (details, _, metric_docs, metric_errors, alerts) in found.items():
+        entries, in_time, errors = exact.get(hour, (0, 0, 0))
+        assert details == entries
+        assert in_time <= metric_errors <= errors
+        assert alerts <= metric_docs <= metric_errors
+    ((bad_times,),) = duck.sql(f"SELECT count(*) FROM ({REJECTED_MESSAGES}) WHERE reason = 'bad_time'").fetchall()
+    assert sum(quarantined for _, quarantined, *_ in found.values()) == bad_times
+
+
 def test_streamed_windows_count_every_row_that_was_not_late(spark, tables, duck):
     sql = f"""WITH {CLOCKED_EVENTS}
         SELECT source_id, window_start_ms, list(val) FILTER (coalesce(clock_ms < window_start_ms + 20000, true)),
