@@ -32,19 +32,20 @@ RANDOM = "random"
 # The characters of keys, by class.
 CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
 ALPHABET = "".join(CLASSES)
-# The share of each step's probability that only the classes decide, so that an unfamiliar word is not taken for a key.
-CLASS_WEIGHT = 0.3
+# A step's probability mixes what its characters say, what their classes say, and chance, so that neither an unfamiliar
+# word nor one odd step is taken for a key.
+CHARACTER_WEIGHT, CLASS_WEIGHT, CHANCE_WEIGHT = 0.7, 0.27, 0.03
 
 # Words that identifiers and paths are commonly made of.
 PROGRAM_WORDS = """abstract access account adapter api application array async authentication backup batch block buffer
     build cache callback check class client column command component config connection context controller copy count
-    create database debug default delete dispatch document download element engine event exception execute export factory
-    field file filter format function get graph group handler header http image import index input instance item java
-    job json key layout length library link list load local log manager map max message method model module name network
-    node number object option output package page parse path player plugin policy process project property provider
-    proxy public query queue read record request resource response result schema search security server service session
-    set size source spring start state static status stream string style system table task test text thread timeout
-    type update user util value version view widget window workflow write""".split()
+    create database debug default delete dispatch document download element engine event exception execute export
+    factory field file filter format function get graph group handler header http image import index input instance item
+    java job json key layout length library link list load local log manager map max message method model module name
+    network node number object option output package page parse path player plugin policy process project property
+    provider proxy public query queue read record request resource response result schema search security server service
+    session set size source spring start state static status stream string style system table task test text thread
+    timeout type update user util value version view widget window workflow write""".split()
 
 _NUMBERS = bytes.maketrans(ALPHABET.encode(), bytes(range(len(ALPHABET))))
 
@@ -56,9 +57,14 @@ class RandomnessModel:
     log_ratios: np.ndarray
 
     def bits(self, candidate: str) -> float:
-        """The log-likelihood ratio of a string over `ALPHABET`. It is positive if the string looks random."""
+        """The log-likelihood ratio of a string over `ALPHABET`. It is positive if the string looks random.
+
+        A step that comes again counts once, so that an odd pair of characters does not turn random by repetition.
+        """
         numbers = np.frombuffer(candidate.encode().translate(_NUMBERS), np.uint8)
-        return float(self.log_ratios[numbers[:-1], numbers[1:]].sum())
+        is_taken = np.zeros(self.log_ratios.shape, bool)
+        is_taken[numbers[:-1], numbers[1:]] = True
+        return float(self.log_ratios[is_taken].sum())
 
 
 def train_randomness_model(samples: DataFrame) -> RandomnessModel:
@@ -80,7 +86,8 @@ def _transitions(counts: np.ndarray) -> np.ndarray:
     by_class = membership.T @ counts @ membership + 1
     coarse = membership @ (by_class / by_class.sum(axis=1, keepdims=True) / sizes) @ membership.T
     fine = counts + len(ALPHABET) * coarse
-    return CLASS_WEIGHT * coarse + (1 - CLASS_WEIGHT) * fine / fine.sum(axis=1, keepdims=True)
+    fine /= fine.sum(axis=1, keepdims=True)
+    return CHARACTER_WEIGHT * fine + CLASS_WEIGHT * coarse + CHANCE_WEIGHT / len(ALPHABET)
 
 
 def bootstrap_samples(docs: DataFrame, max_documents: int = 200) -> DataFrame:
@@ -97,14 +104,14 @@ def bootstrap_samples(docs: DataFrame, max_documents: int = 200) -> DataFrame:
         .select(F.xxhash64("text").alias("seed"), "words", F.expr("explode(sequence(1, size(words) - 2)) AS at"))
         .selectExpr("slice(words, at, 3) AS parts", "unhex(sha2(concat_ws(' ', seed, at), 256)) AS digest")
     )
-    snake, camel = F.array_join("parts", "_"), F.replace(F.initcap(F.array_join("parts", " ")), F.lit(" "))
+    snake, title = F.array_join("parts", "_"), F.initcap(F.array_join("parts", " "))
     number = F.pmod(F.hash("digest"), F.lit(2100)).cast("string")
     identifiers = [
         snake,
-        camel,
+        F.replace(title, F.lit(" ")),
         F.upper(snake),
         F.array_join("parts", ""),
-        F.concat(camel, number),
+        F.regexp_replace(title, " ", F.right(number, F.lit(2))),
         F.concat_ws("/", "parts", number, "parts"),
         F.concat_ws("-", number, "parts", number),
     ]
