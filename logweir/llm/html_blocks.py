@@ -67,6 +67,8 @@ class _Element:
     zone: Zone
     outer_block: "_Element | None"
     first_block: int
+    # Where the form or division begins that made this element furniture.
+    blamed: tuple[int, int] | None = None
     end_block: int | None = None
 
     @property
@@ -93,15 +95,22 @@ def _zone_of(tag: str, attributes: dict[str, str | None], outer: Zone) -> Zone:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, html: str, wrapper: tuple[int, int] | None = None):
+        """Read a whole page. The marks of the element that begins at ``wrapper`` are ignored."""
         super().__init__()
         self.blocks: list[Block] = []
+        self.blamed: list[tuple[int, int] | None] = []
         self.running_text: Counter[_Element] = Counter()
         self._open = [_Element("html", frozenset(), Zone.UNMARKED, None, 0)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._holder: _Element | None = None
         self._linked = 0
+        self._wrapper = wrapper
+        # Browsers read a marked section as a comment, while the standard library refuses those that it does not know.
+        self.feed(html.replace("<![", "<!_["))
+        self.close()
+        self.end_block()
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCK_TAGS:
@@ -114,8 +123,10 @@ class _BlockReader(HTMLParser):
             outer = self._open[-1]
             is_telling = tag in BLOCK_TAGS or tag in UNREAD_TAGS or tag == "a"
             ancestors = outer.ancestors | {tag} if is_telling else outer.ancestors
-            zone = _zone_of(tag, dict(attrs), outer.zone)
-            self._open.append(_Element(tag, ancestors, zone, outer.block, len(self.blocks)))
+            zone = outer.zone if self.getpos() == self._wrapper else _zone_of(tag, dict(attrs), outer.zone)
+            is_blamed = zone == Zone.FURNITURE != outer.zone and tag in ("div", "form")
+            blamed = self.getpos() if is_blamed else outer.blamed
+            self._open.append(_Element(tag, ancestors, zone, outer.block, len(self.blocks), blamed))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
@@ -142,23 +153,44 @@ class _BlockReader(HTMLParser):
             element, linked = self._holder.block, min(self._linked, len(text))
             zone = min(self._holder.zone, element.zone)
             self.blocks.append(Block(text, element.tag, element.ancestors, zone, linked / len(text)))
+            self.blamed.append(element.blamed)
             if zone >= Zone.UNMARKED:
                 self.running_text[element.outer_block or element] += len(text) - linked
         self._pieces, self._holder, self._linked = [], None, 0
 
+    def densest(self) -> slice:
+        """The blocks of the element whose children hold the most running text. Holding the title doubles the count.
+
+        An element with just one block counts for its parent.
+        """
+        title = next((number for number, block in enumerate(self.blocks) if block.tag == "h1"), -1)
+        everything, scores = range(len(self.blocks)), Counter()
+        for element, length in self.running_text.items():
+            while len(span := everything[element.first_block : element.end_block]) < 2 and element.outer_block:
+                element = element.outer_block
+            scores[span] += 2 * length if title in span else length
+        best = max(scores, key=scores.get, default=range(0))
+        return slice(best.start, best.stop)
+
+    def page_wrapper(self) -> tuple[int, int] | None:
+        """Supposed furniture that holds the title and most paragraphs of a page with no other marked article."""
+        paragraphs = Counter()
+        for block, blamed in zip(self.blocks, self.blamed):
+            if block.zone > Zone.UNMARKED:
+                return None
+            paragraphs[blamed] += block.tag == "p"
+        titled = (blamed for block, blamed in zip(self.blocks, self.blamed) if block.tag == "h1")
+        return next((blamed for blamed in titled if 2 * paragraphs[blamed] > max(paragraphs.total(), 2)), None)
+
 
 def leaf_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with character references decoded and each run of white space made one space.
 
     Scripts, styles, comments and form controls give no text. Tags that are left open or closed twice are tolerated.
     """
-    reader = _BlockReader()
-    # Browsers read a marked section as a comment, while the standard library refuses those that it does not know.
-    reader.feed(html.replace("<![", "<!_["))
-    reader.close()
-    reader.end_block()
-    blocks = reader.blocks
-    for densest, _ in reader.running_text.most_common(1):
-        inside = slice(densest.first_block, densest.end_block)
-        blocks[inside] = [block._replace(in_densest=True) for block in blocks[inside]]
+    reader = _BlockReader(html)
+    if wrapper := reader.page_wrapper():
+        reader = _BlockReader(html, wrapper)
+    blocks, inside = reader.blocks, reader.densest()
+    blocks[inside] = [block._replace(in_densest=True) for block in blocks[inside]]
     return blocks

@@ -6,6 +6,7 @@ out of those that mark their article, and training also shows each page without
 over to pages that have none.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -35,11 +36,20 @@ _SEMANTIC_TAGS = FURNITURE_TAGS | {"article", "header", "main"}
 _PARAGRAPH_FORMS = (("ul", "li"), ("div",), ("h2",), ("blockquote",), ("table", "tr", "td"), ("pre",), ("ol", "li"))
 
 
+def _article_zone(blocks: Sequence[Block]) -> Zone:
+    """The strongest mark that is borne out by the title or by a quarter of the text, as that of a teaser is not."""
+    lengths = Counter()
+    for block in blocks:
+        if block.zone >= Zone.UNMARKED and block.tag not in HEADINGS:
+            lengths[block.zone] += len(block.text)
+    titled = {block.zone for block in blocks if block.tag == "h1"}
+    borne_out = (zone for zone in lengths if titled & {zone, Zone.HEADER} or 4 * lengths[zone] >= lengths.total())
+    return max(borne_out, default=Zone.UNMARKED)
+
+
 def _markings(blocks: Sequence[Block]) -> list[str]:
     """What the markup alone says of each block: ``article``, ``furniture``, ``elsewhere`` or ``nothing``."""
-    best = max((block.zone for block in blocks if block.tag not in HEADINGS), default=Zone.UNMARKED)
-    if best < Zone.UNMARKED:
-        best = max(block.zone for block in blocks)
+    best = _article_zone(blocks)
 
     def marking(block: Block) -> str:
         if block.tag == "h1" and block.zone not in (Zone.FURNITURE, Zone.UNMARKED):

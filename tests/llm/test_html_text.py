@@ -25,6 +25,9 @@ LAYOUTS = [
     f'<article>{BODY}<div class="ad">Buy.</div><div id="comments"><article>{CHATTER * 9}</article></div></article>',
     f'<div class="cookieNotice">{CHATTER}</div><div id="content">{BODY}<form><p>Sign up.</p></form></div>',
     f"<div>{MENU}</div><div>{BODY}</div><div><div>{CHATTER}</div><div>{CHATTER}</div></div><div>&copy; x</div>",
+    f'<form id="page"><nav>{MENU}</nav><div>{BODY}</div><div class="comments">{CHATTER}</div></form>',
+    f'<div class="layout sidebar-left"><article>{BODY}</article><aside>{CHATTER}</aside></div>',
+    f"<div>{MENU}</div><div>{BODY.replace('<p>', '<div><p>').replace('</p>', '</div>')}</div><div>a{CHATTER}</div>",
     f"<table><tr><td>{MENU}<td>{BODY}<tr><td>&copy; x</table>",
     f"<article><header><h1>{TITLE}</h1></header>{BODY.partition('</h1>')[2]}<p hidden>no</p></article>",
 ]
