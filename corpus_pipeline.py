@@ -5,14 +5,16 @@ All but the last return rows of ``docs``, with its columns. What a stage does wi
 stated by the operator that it calls.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.llm.decontamination import decontaminate
-from logweir.llm.frames import stored
 from logweir.llm.jaccard import drop_near_duplicates
 from logweir.llm.mixing import mix_sources
 from logweir.llm.plans import load_table, quality_model, token_receipts
 from logweir.llm.quality import drop_low_quality
+from logweir.storage import materialize_alone
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to ``documents``. Each result is written as Parquet and read back by the next stage."""
     docs = load_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = materialize_alone(partial(stage, spark, docs, sf_dir))
     return docs

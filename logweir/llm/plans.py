@@ -1,5 +1,8 @@
 """Ready-made corpus queries. Each takes a session and a folder of tables, and runs one operator over a whole table."""
 
+from collections.abc import Callable
+from functools import partial, wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +19,25 @@ from logweir.llm.secret_scan import RANDOM, SHAPES, bootstrap_samples, scan_secr
 from logweir.llm.sharding import assign_shards
 from logweir.llm.token_files import Packing, read_token_files, write_token_files
 from logweir.llm.vocabulary import Vocabulary
-from logweir.storage import new_folder
+from logweir.storage import materialize_alone, new_folder
 
 SHARDS = 16
 TRAINING_VOCABULARY = "byte_bpe_50k.json"
 TRAINING_PACKING = Packing(end_id=2)
 FERTILITY_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def _leaving_no_scratch(query: Query) -> Query:
+    """Store the query's result, so that the tables of its steps can go."""
+
+    @wraps(query)
+    def tidy(spark: SparkSession, sf_dir: str) -> DataFrame:
+        return materialize_alone(partial(query, spark, sf_dir))
+
+    return tidy
+
 
 def load_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
@@ -45,12 +60,14 @@ def token_receipts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+@_leaving_no_scratch
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, whether it holds a benchmark item, verbatim or with other numbers, names and units."""
     docs = load_table(spark, sf_dir, "documents").select("doc_id", "text")
     return flag_contamination(docs, load_table(spark, sf_dir, "benchmark")).drop("text")
 
 
+@_leaving_no_scratch
 def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's place in one of 16 shards of nearly equal bytes. Equal texts share a shard."""
     text = F.coalesce("text", F.lit(""))
@@ -66,6 +83,7 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+@_leaving_no_scratch
 def temperature_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training stream, a row per use of a document, with the sources flattened to 95% of the highest entropy."""
     return mix_sources(load_table(spark, sf_dir, "documents")).draws
@@ -110,6 +128,7 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+@_leaving_no_scratch
 def fertility_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's counts and fertility, and whether they lie within the bands of its language."""
     vocabularies = [Vocabulary(spark, name) for name in FERTILITY_VOCABULARIES]
@@ -118,6 +137,7 @@ def fertility_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select(*first, *(name for name in judged.columns if name not in first))
 
 
+@_leaving_no_scratch
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's family, where documents link that share 75% of their five-word shingles."""
     return JaccardJoin(load_table(spark, sf_dir, "documents")).components()
