@@ -13,7 +13,7 @@ from logweir.functions.times import DAY, HOUR, SECOND, floor_div, utc_day, windo
 from logweir.logs.metrics import DEFAULT_RULE, MonitorRule, as_metrics
 from logweir.operators.lateness import arrived_after, window_closings, with_closings, with_partition_closings
 from logweir.operators.lookup import join_summary
-from logweir.operators.ordering import SlicedOrder, position, with_clock
+from logweir.operators.ordering import SlicedOrder, first_positions, position, with_clock
 from logweir.operators.totals import count_where, sum_of
 from logweir.sources.tables import ACCESS_LOG
 from logweir.storage import materialize
@@ -160,11 +160,9 @@ def daily_progress(entries: DataFrame, tick_ms: int = HOUR, rule: MonitorRule =
 def _fired_ticks(entries: DataFrame, tick_ms: int, rule: MonitorRule) -> DataFrame:
     """Per day with a fired tick: its ``errors`` and the arrival that fired each tick."""
     grain = math.gcd(tick_ms, rule.delay_ms)
-    firsts = materialize(
-        entries.groupBy(window_start(F.unix_millis("event_time"), grain).alias("time_ms")).agg(
-            F.min(position(ARRIVAL)).alias("first"), F.count_if(rule.matches).alias("errors")
-        )
-    )
+    grained = entries.withColumn("time_ms", window_start(F.unix_millis("event_time"), grain))
+    errors = {"errors": count_where(rule.matches)}
+    firsts = materialize(first_positions(grained, ["time_ms"], ARRIVAL, {"first": F.lit(True)}, errors))
     midnights = firsts.select(window_start(F.col("time_ms"), DAY).alias("time_ms")).distinct()
     all_ticks = F.sequence("time_ms", F.col("time_ms") + DAY - 1, F.lit(tick_ms).cast("bigint"))
     timeline = firsts.unionByName(midnights.select(F.explode(all_ticks).alias("time_ms")), allowMissingColumns=True)

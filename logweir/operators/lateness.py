@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logweir.functions.times import BEFORE_ALL_TIME, floor_div, window_start
 from logweir.operators.arguments import require_not_negative, require_positive
 from logweir.operators.lookup import join_summary
-from logweir.operators.ordering import blocked_order, position, running
+from logweir.operators.ordering import blocked_order, first_positions, position, running
 from logweir.operators.totals import Totals, aggregates, contributions, count_rows, max_of, min_of, of_partials, sum_of
 from logweir.storage import materialize
 
@@ -41,15 +41,9 @@ def window_closings(
     # A row stamped `offset` or more into its window closes all windows at least `reach` before its own.
     reaches = [(name, delay % size_ms, delay // size_ms + 1) for name, delay in delays.items()]
     reaches += [(name, 0, reach + 1) for name, offset, reach in reaches if offset]
-    first_arrivals = {
-        f"_first_from_{offset}": min_of(F.when(F.pmod(time_ms, size_ms) >= offset, position(order)))
-        for _, offset, _ in reaches
-    }
-    windows = (
-        rows.where(time_ms.isNotNull())
-        .groupBy(*keys, floor_div(time_ms, size_ms).alias("window_no"))
-        .agg(*aggregates({**totals, **first_arrivals}))
-    )
+    first_arrivals = {f"_first_from_{offset}": F.pmod(time_ms, size_ms) >= offset for _, offset, _ in reaches}
+    numbered = rows.where(time_ms.isNotNull()).withColumn("window_no", floor_div(time_ms, size_ms))
+    windows = first_positions(numbered, [*keys, "window_no"], order, first_arrivals, totals)
 
     # Each window leaves a mark for itself, and one with its first arrival at the newest window that this closes.
     # Going back in time, the earliest arrival among the marks passed so far is the one that closes a window.
@@ -141,11 +135,9 @@ def with_partition_closings(
     """Add the arrivals at which a row's window was passed ``by_any`` partition, ``by_own`` and ``by_all``."""
     grain = math.gcd(size_ms, delay_ms)
     # Rows of one grain close the same windows, so the first of them can stand for all.
-    firsts = materialize(
-        rows.where(time_ms.isNotNull())
-        .groupBy(partition, window_start(time_ms, grain).alias("_time"))
-        .agg(F.min(position(order)).alias("_first"), F.count("*").alias("_rows"))
-    )
+    grained = rows.where(time_ms.isNotNull()).withColumn("_time", window_start(time_ms, grain))
+    firsts = first_positions(grained, [partition, "_time"], order, {"_first": F.lit(True)}, {"_rows": count_rows()})
+    firsts = materialize(firsts)
     time = F.col("_time")
     own = window_closings(
         firsts, time, ["_first"], size_ms, {"by_own": delay_ms}, [partition], {"_rows": sum_of("_rows")}

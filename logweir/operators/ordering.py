@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from logweir.functions.columns import with_column_once
-from logweir.operators.totals import Totals, aggregates, max_of, of_partials
+from logweir.operators.totals import Totals, aggregates, max_of, min_of, of_partials
 
 ROWS_PER_SLICE = 2_000_000
 # Slices are hashed to shuffle partitions, so each partition needs several for an even load.
@@ -56,6 +56,35 @@ def as_numbers(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
     return [F.unix_micros(name) if kinds[name] == "timestamp" else F.col(name) for name in columns]
 
 
+def first_positions(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], firsts: Mapping[str, Column], totals: Totals
+) -> DataFrame:
+    """Per group: the ``totals`` and, for each named condition, the `position` of the first row that meets it.
+
+    Spark sorts rows to find the least struct. A position that runs from a timestamp to a number is therefore split:
+    the low bits of its two ends make one number, whose minimum a hash aggregate finds, and all the rest joins the
+    group's key. Only these few results are put together again and sorted.
+    """
+    kinds = dict(rows.dtypes)
+    if (kinds[order[0]], kinds[order[-1]]) != ("timestamp", "bigint"):
+        least = [F.min(F.when(holds, position(order))).alias(name) for name, holds in firsts.items()]
+        return rows.groupBy(*group).agg(*aggregates(totals), *least)
+
+    time, *middle, number = order
+    low_bits = F.expr(f"shiftleft(unix_micros({time}) & 2147483647L, 32) | ({number} & 4294967295L)")
+    high_bits = F.expr(f"unix_micros({time}) >> 31 AS _high_time"), F.expr(f"{number} >> 32 AS _high_number")
+    cells = rows.groupBy(*dict.fromkeys([*group, *middle]), *high_bits).agg(
+        *aggregates(totals), *(F.min(F.when(holds, low_bits)).alias(name) for name, holds in firsts.items())
+    )
+
+    def whole(low: str) -> Column:
+        first = F.expr(f"timestamp_micros(shiftleft(_high_time, 31) | shiftright({low}, 32)) AS {time}")
+        last = F.expr(f"shiftleft(_high_number, 32) | ({low} & 4294967295L) AS {number}")
+        return F.when(F.col(low).isNotNull(), F.struct(first, *middle, last))
+
+    return cells.groupBy(*group).agg(*aggregates(of_partials(totals) | {low: min_of(whole(low)) for low in firsts}))
+
+
 def sampled_order(
     rows: DataFrame,
     columns: Sequence[str],

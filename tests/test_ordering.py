@@ -1,10 +1,11 @@
 import random
 from collections import defaultdict
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from logweir.operators.ordering import blocked_order, position, running, sampled_order, with_clock
+from logweir.operators.ordering import blocked_order, first_positions, position, running, sampled_order, with_clock
 from logweir.operators.totals import count_rows, max_of, sum_of
 from tests.support import assert_rows, at, frame, records_of
 
@@ -69,3 +70,18 @@ def test_no_rows_give_no_rows(spark):
 def test_an_order_must_be_a_list_of_columns(order):
     with pytest.raises(ValueError, match="list of column names"):
         position(order)
+
+
+def test_first_positions_are_exact_on_ties_and_across_the_bits_that_they_split(spark):
+    rng = random.Random(0)
+    seconds = [-2147.483649, -0.000001, 0, 2147.483647, 2147.483648]
+    offsets = [-(2**63), -1, 0, 2**32 - 1, 2**32, 2**63 - 1]
+    times = [datetime(1970, 1, 1) + timedelta(seconds=second) for second in seconds]
+    records = [(n % 100, rng.choice(times), rng.randrange(2), rng.choice(offsets)) for n in range(400)]
+    rows = frame(spark, records, "key bigint, time timestamp, part bigint, offset bigint")
+    firsts = {"any": F.lit(True), "positive": F.col("offset") > 0}
+    expected = []
+    for key in range(100):
+        own = [record[1:] for record in records if record[0] == key]
+        expected.append((key, 4, min(own), min((place for place in own if place[2] > 0), default=None)))
+    assert_rows(first_positions(rows, ["key"], ["time", "part", "offset"], firsts, {"n": count_rows()}), expected)

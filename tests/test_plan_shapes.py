@@ -67,6 +67,12 @@ def test_ordered_queries_stay_in_the_jvm_and_only_slice_totals_meet_in_one_task(
         assert re.search(rf"^\({int(number) - 1}\) \w+Aggregate\n.*\nKeys \[1\]: \[_slice#", plan, re.MULTILINE)
 
 
+def test_window_closings_sort_summaries_but_no_entries(plan_of):
+    found = steps(plan_of(late_data.window_close_latency))
+    assert found[found.index("Exchange") - 1] == "HashAggregate"
+    assert found.index("Exchange") < found.index("Sort")
+
+
 def test_window_closings_scan_the_log_once(spark, tables, capsys):
     result = late_data.window_close_latency(spark, tables)
     result.collect()

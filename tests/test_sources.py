@@ -69,17 +69,17 @@ def test_a_replays_cuts_do_not_depend_on_the_number_of_rows(spark, copies, parts
         assert [max(records_of(inbox.parquet(replay.inbox))) for _ in replay] == [(29,), (59,), (89,)]
 
 
-def test_an_iteration_keeps_only_its_last_round(spark):
-    rounds = []
+def test_an_iteration_keeps_only_its_last_result(spark):
+    results = []
 
     def is_done(rows):
-        rounds.append(rows.inputFiles()[0])
+        results.append(rows.inputFiles()[0])
         return rows.first().id == 2
 
     with scratch_scope():
         iterate(spark.range(1), lambda rows: materialize(rows).selectExpr("id + 1 AS id"), is_done)
-        assert [Location(spark, path).exists() for path in rounds] == [False, False, True]
-    assert not Location(spark, rounds[-1]).exists()
+        assert [Location(spark, path).exists() for path in results] == [False, False, True]
+    assert not Location(spark, results[-1]).exists()
 
 
 def test_a_result_outlives_the_steps_that_led_to_it(spark):
