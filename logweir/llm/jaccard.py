@@ -4,7 +4,7 @@
 2. Every sketch is cut into segment keys (see `parity_sketch`). Most keys occur once in the corpus and are sifted out.
 3. Each document gives up as many of its commonest keys as the pigeonhole principle allows. As all rank keys alike,
    two that link still share one, while a passage that many documents merely contain brings none of them together.
-4. The holders of a key gather round the most typical of them, their leader. Every link lies in such a neighbourhood.
+4. The holders of a key follow the most typical of them, their leader. Every link lies in such a neighbourhood.
 5. Neighbours are compared in tiles of bounded size: first by Hamming distance, then on their shingles.
 
 For connected components, members are first compared with their leaders only. That settles a family of near copies in
