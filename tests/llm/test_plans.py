@@ -7,11 +7,12 @@ import zlib
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from logweir.llm import plans
+from logweir.llm import plans, plans_sql
 from logweir.llm.frames import stored
 from tests.llm import models
 from tests.support import assert_rows, records_of
@@ -112,6 +113,13 @@ def test_fertility_keeps_good_documents_and_rejects_most_junk(spark, sample_tabl
     assert kept[1, False] <= 0.01 * kept[1, True] and kept[0, False] > 2 * kept[0, True]
 
 
+def test_near_duplicates_match_their_sql(spark, sample_tables):
+    duck = duckdb.connect()
+    duck.read_parquet(f"{sample_tables}/documents.parquet").create_view("documents")
+    expected = duck.sql(plans_sql.NEAR_DUPLICATE_COMPONENTS).fetchall()
+    assert_rows(plans.near_duplicate_components(spark, sample_tables), expected)
+
+
 def test_secret_digests(spark, sample_tables, texts):
     expected = []
     for doc_id, text in texts.items():
