@@ -9,7 +9,10 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from logweir.functions.columns import quoted
 from logweir.storage import materialize
 
-BROADCAST_BYTES = 16 * 1024 * 1024
+# A broadcast is built in the heap of the launching process, at several times its size. A small heap lowers the limit.
+BROADCAST_BYTES = 128 * 1024 * 1024
+HEAP_PER_BROADCAST_BYTE = 48
+
 ROWS_PER_TASK = 1_000_000
 MAX_HOT_GROUPS = 100_000
 
@@ -18,11 +21,14 @@ _VARYING_TYPES = (StringType, BinaryType, ArrayType, MapType)
 
 
 def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
-    """Measure whether ``rows`` fit in ``limit``, or `BROADCAST_BYTES`, of memory. File sizes hide compression."""
+    """Measure whether ``rows`` fit in ``limit`` bytes, or else in a broadcast. File sizes hide compression."""
+    if limit is None:
+        heap = getattr(rows.sparkSession.sparkContext._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+        limit = min(BROADCAST_BYTES, heap // HEAP_PER_BROADCAST_BYTE)
     leaves = [leaf for field in rows.schema for leaf in _leaves(quoted(field.name), field.dataType)]
     lengths = [f"nvl(octet_length(string({path})), 0)" for path, kind in leaves if isinstance(kind, _VARYING_TYPES)]
     row_bytes = " + ".join([str(_BYTES_PER_VALUE * len(leaves)), *lengths])
-    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= (limit or BROADCAST_BYTES)
+    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
