@@ -12,8 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from logweir.llm import plans, plans_sql
+from logweir.llm import frames, plans, plans_sql
 from logweir.llm.frames import stored
+from logweir.storage import materialize
 from tests.llm import models
 from tests.support import assert_rows, records_of
 
@@ -52,6 +53,22 @@ def quality(sample_tables):
     return column_by_id(sample_tables, "labels", "quality")
 
 
+@pytest.fixture
+def without_python_or_cross_joins(monkeypatch, capsys):
+    """Inspect the plan of every step that the test stores."""
+
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(frames, "materialize", explained)
+    monkeypatch.setattr("logweir.storage.materialize", explained)
+    yield
+    steps = capsys.readouterr().out
+    assert "Physical Plan" in steps and not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", steps)
+
+
+@pytest.mark.usefixtures("without_python_or_cross_joins")
 def test_exactly_the_documents_that_quote_the_benchmark_are_flagged(spark, sample_tables, texts):
     leaks = leaking(texts, sample_tables)
     flags = plans.benchmark_contamination(spark, sample_tables).select("doc_id", "contaminated")
@@ -59,6 +76,7 @@ def test_exactly_the_documents_that_quote_the_benchmark_are_flagged(spark, sampl
     assert_rows(flags, [(doc_id, doc_id in leaks) for doc_id in texts])
 
 
+@pytest.mark.usefixtures("without_python_or_cross_joins")
 def test_shards_are_even_and_keep_equal_texts_together(spark, sample_tables, texts):
     rows = records_of(plans.balanced_shards(spark, sample_tables))
     encoded = sorted((doc_id, text.encode()) for doc_id, text in texts.items())
@@ -72,6 +90,7 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, sample_tables, tex
     assert len({(texts[row[0]], row[4]) for row in rows}) == len(set(texts.values()))
 
 
+@pytest.mark.usefixtures("without_python_or_cross_joins")
 def test_sources_that_are_even_already_are_only_shuffled(spark, sample_tables, texts):
     assert_rows(plans.temperature_mix(spark, sample_tables).select("doc_id", "exponent"), [(n, 1.0) for n in texts])
 
