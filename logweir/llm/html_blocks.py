@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from enum import IntEnum
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # Elements of the HTML standard, by how they treat text.
@@ -15,9 +15,7 @@ BLOCK_TAGS = HEADINGS | frozenset(
     tr ul""".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD_TAGS = frozenset(
-    "audio button canvas iframe noscript script select style svg template textarea title video".split()
-)
+UNREAD_TAGS = frozenset("audio button canvas iframe noscript select svg template video".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 # The open elements whose end tags a start tag implies.
 IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -33,11 +31,23 @@ FURNITURE_HINTS = frozenset(
 ARTICLE_HINTS = frozenset("article entry post story".split())
 MAIN_HINTS = frozenset("content main".split())
 
-# Class names such as has-sidebar and tag-social describe a page's state or subject, not the element.
-_STATE_NAMES = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
+# Names such as has-sidebar and tag-social describe a page's state or subject, and those like x3ad9 are generated.
+_IDLE_NAMES = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*|\b\w*\d[A-Za-z]\w*")
 _HINT_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# Whatever is left open runs to the end of the page, as in a browser. No match fails late, so reading takes linear time.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(?P<raw>script|style|textarea|title)[\s>].*?(?:</(?P=raw)\b[^>]*>?|\Z)
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
+    | <[!?/][^>]*>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits are out of range already, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Zone(IntEnum):
     """What the markup claims about a part of the page, from surely not the article to surely the article."""
@@ -68,7 +78,7 @@ class _Element:
     outer_block: "_Element | None"
     first_block: int
     # Where the form or division begins that made this element furniture.
-    blamed: tuple[int, int] | None = None
+    blamed: int | None = None
     end_block: int | None = None
 
     @property
@@ -76,13 +86,14 @@ class _Element:
         return self if self.tag in BLOCK_TAGS else self.outer_block
 
 
-def _zone_of(tag: str, attributes: dict[str, str | None], outer: Zone) -> Zone:
+def _zone_of(tag: str, written_attributes: str, outer: Zone) -> Zone:
     hints = set()
-    if attributes and tag not in ("html", "body"):
-        if "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or ""):
+    if written_attributes and tag not in ("html", "body"):
+        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written_attributes)}
+        if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
             return Zone.FURNITURE
         if names := " ".join(filter(None, map(attributes.get, ("class", "id", "role")))):
-            hints = set(map(str.lower, _HINT_WORDS.findall(_STATE_NAMES.sub("", names))))
+            hints = set(map(str.lower, _HINT_WORDS.findall(_IDLE_NAMES.sub("", names))))
     if tag in FURNITURE_TAGS or hints & FURNITURE_HINTS:
         return Zone.FURNITURE
     if outer < Zone.UNMARKED:
@@ -94,44 +105,56 @@ def _zone_of(tag: str, attributes: dict[str, str | None], outer: Zone) -> Zone:
     return max(outer, Zone.MAIN) if tag == "main" or hints & MAIN_HINTS else outer
 
 
-class _BlockReader(HTMLParser):
-    def __init__(self, html: str, wrapper: tuple[int, int] | None = None):
+class _BlockReader:
+    def __init__(self, html: str, wrapper: int | None = None):
         """Read a whole page. The marks of the element that begins at ``wrapper`` are ignored."""
-        super().__init__()
         self.blocks: list[Block] = []
-        self.blamed: list[tuple[int, int] | None] = []
-        self.running_text: Counter[_Element] = Counter()
+        self._blamed: list[int | None] = []
+        self._running_text: Counter[_Element] = Counter()
         self._open = [_Element("html", frozenset(), Zone.UNMARKED, None, 0)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._holder: _Element | None = None
         self._linked = 0
+        self._is_after_break = False
         self._wrapper = wrapper
-        # Browsers read a marked section as a comment, while the standard library refuses those that it does not know.
-        self.feed(html.replace("<![", "<!_["))
-        self.close()
-        self.end_block()
-
-    def handle_starttag(self, tag, attrs):
+        self._read(html)
+
+    def _read(self, html: str) -> None:
+        read_up_to = 0
+        for markup in _MARKUP.finditer(html):
+            self._add_text(html[read_up_to : markup.start()])
+            read_up_to = markup.end()
+            if markup["end"]:
+                self._close(markup["tag"].lower())
+            elif markup["tag"]:
+                self._begin(markup["tag"].lower(), markup["attributes"], markup.start())
+        self._add_text(html[read_up_to:])
+        self._end_block()
+
+    def _begin(self, tag: str, attributes: str, place: int) -> None:
         if tag in BLOCK_TAGS:
-            self.end_block()
+            self._end_block()
             while (current := self._open[-1].block.tag) == "p" or current in IMPLIED_ENDS.get(tag, ()):
-                self.handle_endtag(current)
+                self._close(current)
         if tag == "br":
+            if self._is_after_break:
+                self._end_block()
             self._pieces.append(" ")
-        if tag not in VOID_TAGS:
-            outer = self._open[-1]
-            is_telling = tag in BLOCK_TAGS or tag in UNREAD_TAGS or tag == "a"
-            ancestors = outer.ancestors | {tag} if is_telling else outer.ancestors
-            zone = outer.zone if self.getpos() == self._wrapper else _zone_of(tag, dict(attrs), outer.zone)
-            is_blamed = zone == Zone.FURNITURE != outer.zone and tag in ("div", "form")
-            blamed = self.getpos() if is_blamed else outer.blamed
-            self._open.append(_Element(tag, ancestors, zone, outer.block, len(self.blocks), blamed))
-            self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag):
+            self._is_after_break = True
+        if tag in VOID_TAGS or (tag in UNREAD_TAGS and attributes.endswith("/")):
+            return
+        outer = self._open[-1]
+        is_telling = tag in BLOCK_TAGS or tag in UNREAD_TAGS or tag == "a"
+        ancestors = outer.ancestors | {tag} if is_telling else outer.ancestors
+        zone = outer.zone if place == self._wrapper else _zone_of(tag, attributes, outer.zone)
+        blamed = place if zone == Zone.FURNITURE != outer.zone and tag in ("div", "form") else outer.blamed
+        self._open.append(_Element(tag, ancestors, zone, outer.block, len(self.blocks), blamed))
+        self._open_tags[tag] += 1
+
+    def _close(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
-            self.end_block()
+            self._end_block()
         closes_blocks = tag in BLOCK_TAGS or tag in UNREAD_TAGS
         while self._open_tags[tag] and (closes_blocks or self._open[-1].tag not in BLOCK_TAGS):
             closed = self._open.pop()
@@ -140,22 +163,26 @@ class _BlockReader(HTMLParser):
             if closed.tag == tag:
                 break
 
-    def handle_data(self, data):
+    def _add_text(self, text: str) -> None:
         element = self._open[-1]
-        if element.ancestors.isdisjoint(UNREAD_TAGS):
-            self._pieces.append(data)
-            if not data.isspace():
-                self._holder = element if self._holder in (None, element) else element.block
-                self._linked += len(data.strip()) if "a" in element.ancestors else 0
-
-    def end_block(self):
+        if not text or not element.ancestors.isdisjoint(UNREAD_TAGS):
+            return
+        if "&" in text:
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+        self._pieces.append(text)
+        if not text.isspace():
+            self._is_after_break = False
+            self._holder = element if self._holder in (None, element) else element.block
+            self._linked += len(text.strip()) if "a" in element.ancestors else 0
+
+    def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             element, linked = self._holder.block, min(self._linked, len(text))
             zone = min(self._holder.zone, element.zone)
             self.blocks.append(Block(text, element.tag, element.ancestors, zone, linked / len(text)))
-            self.blamed.append(element.blamed)
+            self._blamed.append(element.blamed)
             if zone >= Zone.UNMARKED:
-                self.running_text[element.outer_block or element] += len(text) - linked
+                self._running_text[element.outer_block or element] += len(text) - linked
         self._pieces, self._holder, self._linked = [], None, 0
 
     def densest(self) -> slice:
@@ -165,31 +192,32 @@ class _BlockReader(HTMLParser):
         """
         title = next((number for number, block in enumerate(self.blocks) if block.tag == "h1"), -1)
         everything, scores = range(len(self.blocks)), Counter()
-        for element, length in self.running_text.items():
+        for element, length in self._running_text.items():
             while len(span := everything[element.first_block : element.end_block]) < 2 and element.outer_block:
                 element = element.outer_block
             scores[span] += 2 * length if title in span else length
         best = max(scores, key=scores.get, default=range(0))
         return slice(best.start, best.stop)
 
-    def page_wrapper(self) -> tuple[int, int] | None:
-        """Supposed furniture that holds the title and most paragraphs of a page with no other marked article."""
+    def page_wrapper(self) -> int | None:
+        """Where supposed furniture begins that holds the title and most paragraphs, if no article lies outside it."""
         paragraphs = Counter()
-        for block, blamed in zip(self.blocks, self.blamed):
+        for block, blamed in zip(self.blocks, self._blamed):
             if block.zone > Zone.UNMARKED:
                 return None
             paragraphs[blamed] += block.tag == "p"
-        titled = (blamed for block, blamed in zip(self.blocks, self.blamed) if block.tag == "h1")
+        titled = (blamed for block, blamed in zip(self.blocks, self._blamed) if block.tag == "h1")
         return next((blamed for blamed in titled if 2 * paragraphs[blamed] > max(paragraphs.total(), 2)), None)
 
 
 def leaf_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with character references decoded and each run of white space made one space.
 
-    Scripts, styles, comments and form controls give no text. Tags that are left open or closed twice are tolerated.
+    One line break is white space, and a second in a row ends the block. Scripts, styles, comments and form controls
+    give no text. Tags that are left open or closed twice are tolerated.
     """
     reader = _BlockReader(html)
-    if wrapper := reader.page_wrapper():
+    if (wrapper := reader.page_wrapper()) is not None:
         reader = _BlockReader(html, wrapper)
     blocks, inside = reader.blocks, reader.densest()
     blocks[inside] = [block._replace(in_densest=True) for block in blocks[inside]]

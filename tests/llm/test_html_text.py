@@ -5,10 +5,12 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from logweir.llm.crf import ChainModel, fit_chain_model, marginals
 from logweir.llm.html_blocks import leaf_blocks
-from logweir.llm.html_text import extract_main_text, label_by_markup, train_extractor
+from logweir.llm.html_text import PRIOR, block_features, extract_main_text, label_by_markup, train_extractor
 from tests.llm.corpora import prose, with_clashes
 from tests.support import assert_rows, frame
 
@@ -19,6 +21,9 @@ BODY = f"<h1>{TITLE}</h1><p>{FIRST}</p><h2>More</h2><ul><li>{ITEM}</li></ul><p>{
 ARTICLE = "\n".join([TITLE, FIRST, "More", ITEM, SECOND])
 CHATTER = f"<p>{prose(3, 30)}.</p>"
 
+TAGS = "a article b br div form h1 header html li main nav p script svg td tr".split()
+SOUP = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "x", " ", "<", "&#0;", "<!--", "<![", "<p class>"]
+
 LAYOUTS = [
     f"<header>Site{MENU}</header><main><article>{BODY}</article><section>{CHATTER}</section></main><footer>x</footer>",
     f'<div id="top-menu">{MENU}</div><div class="post has-sidebar">{BODY}</div><div class="sidebar">{CHATTER}</div>',
@@ -28,6 +33,7 @@ LAYOUTS = [
     f'<form id="page"><nav>{MENU}</nav><div>{BODY}</div><div class="comments">{CHATTER}</div></form>',
     f'<div class="layout sidebar-left"><article>{BODY}</article><aside>{CHATTER}</aside></div>',
     f"<div>{MENU}</div><div>{BODY.replace('<p>', '<div><p>').replace('</p>', '</div>')}</div><div>a{CHATTER}</div>",
+    f'<main><div class="css-1ad3f">{BODY}</div><div role="navigation">{MENU}</div></main>',
     f"<table><tr><td>{MENU}<td>{BODY}<tr><td>&copy; x</table>",
     f"<article><header><h1>{TITLE}</h1></header>{BODY.partition('</h1>')[2]}<p hidden>no</p></article>",
 ]
@@ -41,19 +47,29 @@ def model(spark, sample_tables):
 @pytest.mark.parametrize(
     ("html", "texts"),
     [
-        ("<title>t</title><script>x='</p>'</script><p>a <b>b</b>c<br>d<p>e", ["a bc d", "e"]),
+        ("<title>t</title><script>x='</p>'</script><p>a <b>b</b>c<br>d<p>e<br> <br/>f", ["a bc d", "e", "f"]),
         ("<p>\n e&amp;lt; &#233;&nbsp;", ["e&lt; é"]),
         ("a<div>b<!-- c --></div></div>d</p><![if x]><![bad[ ]]>e", ["a", "b", "d", "e"]),
         ("1 < 2 <svg><text>no</text></svg><button>no</button>&", ["1 < 2 &"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
         ("", []),
+        ("kept" + "<a " * 100_000, ["kept"]),
+        (f"<P title='a > b'>&#{'9' * 5000};&#{'0' * 5000}65;<svg/>b<SCRIPT>c", ["\N{REPLACEMENT CHARACTER}Ab"]),
     ],
-    ids=range(6),
+    ids=range(8),
 )
 def test_leaf_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
 
 
+@given(st.lists(st.sampled_from(SOUP), max_size=25).map("".join))
+@settings(deadline=None, database=None, max_examples=2000)
+def test_any_tag_soup_gives_clean_blocks(html):
+    blocks = leaf_blocks(html)
+    assert all(block.text == " ".join(block.text.split()) != "" for block in blocks)
+    assert len(ChainModel(PRIOR).decode(block_features(blocks))) == len(blocks)
+
+
 def test_decoding_and_marginals_match_trying_every_labelling():
     random = np.random.default_rng(0)
     for length in range(1, 8):
