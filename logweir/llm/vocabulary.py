@@ -6,6 +6,7 @@ import os
 from array import array
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,7 @@ import tiktoken
 import tokenizers
 from pyspark.sql import SparkSession
 
-from logweir.llm.words import Ragged, Words, offsets_of, split_before_spaces
+from logweir.llm.words import Ragged, Words, offsets_of, split_between_tokens, utf8_bytes
 
 # These bound a worker's memory of encoded words at about 100 MB per vocabulary. Results do not depend on them.
 REMEMBERED_WORDS = 600_000
@@ -24,17 +25,17 @@ LONGEST_REMEMBERED = 40
 # How byte-level vocabularies in the GPT-2 family split a text before merging. Rank files do not carry it.
 RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 512
 
 
 @dataclass
 class _Encoder:
-    """A loaded tokenizer. If it ``splits_at_spaces``, no token reaches back across the space that leads a word."""
+    """A loaded tokenizer. If it ``is_separable``, no token spans a cut of `split_between_tokens`."""
 
     encode: Callable[[list[str]], Iterable[list[int]]]
     is_raw_byte: np.ndarray
     word_prefix: str
-    splits_at_spaces: bool
+    is_separable: bool
     remembered: dict[str, bytes] = field(default_factory=dict)
 
 
@@ -53,14 +54,22 @@ def _load_json(content: bytes) -> _Encoder:
         and not splitter["add_prefix_space"]
         and not settings["normalizer"]
         and all(token["special"] for token in settings["added_tokens"])
+        and None not in map(tokenizer.token_to_id, tokenizers.pre_tokenizers.ByteLevel.alphabet())
     )
-    spellings = tokenizer.decode_batch([[token] for token in range(tokenizer.get_vocab_size())])
-    return _Encoder(
-        lambda texts: (encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)),
-        np.array(["\N{REPLACEMENT CHARACTER}" in spelling for spelling in spellings]),
-        word_prefix=" ",
-        splits_at_spaces=is_plain_byte_level,
-    )
+    tokens = range(tokenizer.get_vocab_size())
+    token_bytes = np.array([len(tokenizer.id_to_token(token) or "") for token in tokens])
+    is_raw_byte = ["\N{REPLACEMENT CHARACTER}" in tokenizer.decode([token]) for token in tokens]
+
+    def one_by_one(texts: list[str]) -> Iterable[list[int]]:
+        return (encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    def all_at_once(texts: list[str]) -> Iterable[list[int]]:
+        """Twice as fast for short texts. As every byte lies in one token, lengths tell whose each token is."""
+        ids = tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)[0].ids
+        bounds = np.searchsorted(offsets_of(token_bytes[ids]), utf8_bytes(pa.array(texts)).bounds)
+        return (ids[start:stop] for start, stop in pairwise(bounds.tolist()))
+
+    return _Encoder(all_at_once if is_plain_byte_level else one_by_one, np.array(is_raw_byte), " ", is_plain_byte_level)
 
 
 def _load_ranks(content: bytes) -> _Encoder:
@@ -68,13 +77,13 @@ def _load_ranks(content: bytes) -> _Encoder:
     encoding = tiktoken.Encoding("ranks", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
     is_raw_byte = np.zeros(encoding.n_vocab, bool)
     is_raw_byte[list(ranks.values())] = ["\N{REPLACEMENT CHARACTER}" in t.decode(errors="replace") for t in ranks]
-    return _Encoder(lambda texts: map(encoding.encode_ordinary, texts), is_raw_byte, " ", splits_at_spaces=True)
+    return _Encoder(lambda texts: map(encoding.encode_ordinary, texts), is_raw_byte, " ", is_separable=True)
 
 
 def _load_pieces(content: bytes) -> _Encoder:
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
     is_raw_byte = np.array(model.is_byte(list(range(len(model)))))
-    return _Encoder(lambda texts: model.encode(texts, num_threads=1), is_raw_byte, "", splits_at_spaces=False)
+    return _Encoder(lambda texts: model.encode(texts, num_threads=1), is_raw_byte, "", is_separable=False)
 
 
 _LOADERS = {".json": _load_json, ".tiktoken": _load_ranks, ".model": _load_pieces}
@@ -112,9 +121,9 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each whole text, exactly as its tokenizer gives them."""
-        if not self._encoder.splits_at_spaces:
+        if not self._encoder.is_separable:
             return self._encode_each(texts.to_pylist())
-        pieces = split_before_spaces(texts)
+        pieces = split_between_tokens(texts)
         return _spell_out(pieces, self._encode_each(pieces.vocabulary.to_numpy(zero_copy_only=False).tolist()))
 
     def encode_words(self, words: Words) -> Ragged:

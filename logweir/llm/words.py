@@ -125,12 +125,18 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     return _as_words(text.values[inside], np.flatnonzero(begins[inside]), bounds)
 
 
-def split_before_spaces(texts: pa.Array) -> Words:
-    """Cut each text before every space that leads a word. No byte is lost."""
+def split_between_tokens(texts: pa.Array) -> Words:
+    """Cut each text where no byte-level vocabulary merges, so that the pieces can be encoded apart. No byte is lost.
+
+    That is before a space that leads a word, and between an ASCII letter and any other ASCII character.
+    """
     text = utf8_bytes(texts)
-    begins = np.zeros(len(text.values), bool)
-    spaces = np.flatnonzero(text.values[:-1] == ord(" "))
-    begins[spaces] = _SURELY_NOT_SPACE[text.values[spaces + 1]]
+    data = text.values
+    is_letter = (data | 32) - np.uint8(ord("a")) < 26
+    begins = np.zeros(len(data), bool)
+    begins[1:] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 128)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    begins[spaces] = _SURELY_NOT_SPACE[data[spaces + 1]]
     filled = text.sizes > 0
     begins[text.bounds[1:][filled] - 1] = False
     begins[text.bounds[:-1][filled]] = True
