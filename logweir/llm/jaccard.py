@@ -18,6 +18,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ from logweir.operators.lookup import broadcast_if_small, join_summary
 
 # These bound what one task holds in memory. Results do not depend on them.
 KEYS_PER_BUCKET = 2_000_000
+HOLDERS_PER_SLICE = 4
+REMEMBERED_HOT_KEYS = 100_000
 SETS_PER_BLOCK = 1024
 SHINGLES_PER_BLOCK = 2_000_000
 
@@ -105,32 +108,41 @@ class JaccardJoin:
         return stored(joined.select("doc_id", original, "n_shingles", "sketches"))
 
     def _shared_keys(self) -> DataFrame:
-        """``key`` and ``doc_id`` for each segment key that occurs more than once among the originals."""
+        """``key``, ``doc_id`` and the key's number of ``holders``, wherever several originals hold a segment key."""
         originals = self._originals.where("doc_id = original_id")
         shingles = originals.agg(F.sum("n_shingles")).first()[0] or 0
-        partitions = int(originals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(2 * partitions, math.ceil(shingles / KEYS_PER_BUCKET))
+        full_buckets = (shingles + 1) / KEYS_PER_BUCKET
+        tasks = min(int(originals.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(8 * full_buckets))
+        buckets = tasks * math.ceil(full_buckets / tasks)
         packs = (
             self._texts.join(broadcast_if_small(originals.select("doc_id")), "doc_id", "left_semi")
             .select("doc_id", text_of("text").alias("text"))
             .mapInArrow(
                 partial(_pack_keys, self._similarity, buckets),
-                "bucket long, is_shared boolean, keys array<long>, doc_ids array<long>",
+                "bucket int, is_spread boolean, keys array<long>, doc_ids array<long>",
             )
+            .repartitionById(tasks, "bucket")
+            .groupBy("bucket", "is_spread")
         )
-        return stored(packs.groupBy("bucket", "is_shared").applyInArrow(_sift_keys, "key long, doc_id long"))
+        shared = stored(packs.applyInArrow(_sift_keys, "key long, doc_id long, holders long"))
+        hot = (
+            shared.where(f"holders = 0 OR holders >= {HOLDERS_PER_SLICE}")
+            .groupBy("key")
+            .agg(F.count("*").alias("row_count"), F.max("holders").alias("counted"))
+            .where("row_count > counted")
+        )
+        counted = join_summary(shared, hot.drop("counted"), ["key"], ["doc_id"], how="left")
+        return counted.selectExpr("key", "doc_id", "coalesce(row_count, holders) AS holders")
 
     @cached_property
     def _neighbours(self) -> DataFrame:
         """``band``, ``leader`` and ``doc_id``. A leader is a member of its own neighbourhood."""
-        shared = self._shared_keys()
-        holders = shared.groupBy("key").agg(F.count("*").alias("row_count"))
         sketches = self._originals.select("doc_id", "n_shingles", F.inline("sketches")).groupBy("doc_id", "band")
         sketches = sketches.agg(F.min("spare").alias("spare"), F.max("n_shingles").alias("n_shingles"))
-        sketch = Window.partitionBy("doc_id", "band").orderBy(F.desc("row_count"), "key")
+        sketch = Window.partitionBy("doc_id", "band").orderBy(F.desc("holders"), "key")
         whole = sketch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         rarest = stored(
-            join_summary(shared, holders, ["key"], ["doc_id"])
+            self._shared_keys()
             .withColumn("band", F.col("key").bitwiseAND(BAND_MASK))
             .join(sketches, ["doc_id", "band"])
             .withColumns({"rank": F.row_number().over(sketch), "shared": F.count("*").over(whole)})
@@ -204,9 +216,10 @@ def _packed_sets(similarity: Similarity, texts: pa.Array) -> dict:
 def _pack_keys(similarity: Similarity, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send keys to buckets in arrays, which costs a fraction of a row each.
 
-    Two holders from one slice prove that a key is shared. Further ones are marked so and spread over all buckets,
-    which keeps a key that a third of the corpus holds from flooding its own.
+    A key with more than `HOLDERS_PER_SLICE` holders in one slice is hot. Those suffice to show its own bucket that it
+    is shared, and all that the task meets after them are spread over the buckets, so that no key can flood one.
     """
+    hot = np.empty(0, np.int64)
     for batch in batches:
         for span in bounded_slices(batch["text"]):
             bands = list(segments(shingle_sets(batch["text"][span], similarity.shingle_words), similarity))
@@ -216,7 +229,10 @@ def _pack_keys(similarity: Similarity, buckets: int, batches: Iterator[pa.Record
             holders = np.concatenate([np.repeat(band.members, band.keys.sizes) for band in bands])
             by_key = np.argsort(keys)
             ranked = keys[by_key]
-            further = by_key[2:][ranked[2:] == ranked[:-2]]
+            is_further = pc.is_in(ranked, pa.array(hot)).to_numpy(zero_copy_only=False, writable=True)
+            is_further[HOLDERS_PER_SLICE:] |= ranked[HOLDERS_PER_SLICE:] == ranked[:-HOLDERS_PER_SLICE]
+            hot = np.union1d(hot, ranked[is_further])[:REMEMBERED_HOT_KEYS]
+            further = by_key[is_further]
             routes = (keys >> BAND_MASK.bit_length()) % buckets
             routes[further] = buckets + (routes[further] + further) % buckets
             by_route = np.argsort(routes.astype(np.min_scalar_type(2 * buckets)), kind="stable")
@@ -225,8 +241,8 @@ def _pack_keys(similarity: Similarity, buckets: int, batches: Iterator[pa.Record
             route = routes[by_route[firsts]]
             yield pa.record_batch(
                 {
-                    "bucket": route % buckets,
-                    "is_shared": route >= buckets,
+                    "bucket": (route % buckets).astype(np.int32),
+                    "is_spread": route >= buckets,
                     "keys": pa.ListArray.from_arrays(offsets, keys[by_route]),
                     "doc_ids": pa.ListArray.from_arrays(offsets, batch["doc_id"][span].to_numpy()[holders[by_route]]),
                 }
@@ -234,13 +250,13 @@ def _pack_keys(similarity: Similarity, buckets: int, batches: Iterator[pa.Record
 
 
 def _sift_keys(packs: pa.Table) -> pa.Table:
-    """Unpack one bucket and drop the keys that occur once."""
+    """Unpack one bucket, count each key's holders and drop the keys that have one. Spread holders count 0."""
     keys, doc_ids = (packs[name].combine_chunks().flatten().to_numpy() for name in ("keys", "doc_ids"))
-    kept = np.argsort(keys)
-    if not packs["is_shared"][0].as_py():
-        is_first = changes(keys[kept])
-        kept = kept[~(is_first & np.append(is_first[1:], True))]
-    return pa.table({"key": keys[kept], "doc_id": doc_ids[kept]})
+    order = np.argsort(keys)
+    counts = np.diff(np.flatnonzero(changes(keys[order])), append=len(keys))
+    holders = np.repeat(0 * counts if packs["is_spread"][0].as_py() else counts, counts)
+    kept = order[holders != 1]
+    return pa.table({"key": keys[kept], "doc_id": doc_ids[kept], "holders": holders[holders != 1]})
 
 
 def _link_tile(similarity: Similarity, merge: bool, tile: tuple, pieces: Iterator[Columns]) -> Iterator[tuple]:

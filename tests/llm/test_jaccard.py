@@ -67,6 +67,7 @@ def test_components_and_links_are_those_of_comparing_every_pair(spark):
 def test_small_tiles_and_salted_joins_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "SETS_PER_BLOCK", 4)
     monkeypatch.setattr(jaccard, "KEYS_PER_BUCKET", 50)
+    monkeypatch.setattr(jaccard, "HOLDERS_PER_SLICE", 2)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookup, "ROWS_PER_TASK", 5)
     texts = tangle(1)
