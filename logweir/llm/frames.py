@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +14,9 @@ from logweir.functions.columns import quoted, with_column_once
 from logweir.llm.words import bounded_slices
 from logweir.storage import materialize
 
+TEXT_BATCH_BYTES = 4 * 1024 * 1024
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 TextFunction = Callable[[pa.Array], Mapping[str, ArrayLike]]
@@ -35,6 +38,12 @@ def private_name() -> str:
     return f"_{uuid.uuid4().int}"
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on Arrow batches to `TEXT_BATCH_BYTES`. Each task holds several, outside the heap."""
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > TEXT_BATCH_BYTES:
+        spark.conf.set(_BATCH_BYTES, TEXT_BATCH_BYTES)
+
+
 def text_of(name: str) -> Column:
     """A text column with nulls made empty and broken UTF-8 replaced."""
     return F.make_valid_utf8(F.coalesce(F.col(quoted(name)).cast("string"), F.lit("")))
@@ -46,6 +55,7 @@ def with_text_columns(rows: DataFrame, text: str, function: TextFunction, schema
     ``function`` gets a few megabytes of whole texts at a time, nulls as empty texts, and returns one value per text
     and column. Only the texts travel to Python.
     """
+    limit_text_batches(rows.sparkSession)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result))
 

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.llm.frames import stored, text_of
+from logweir.llm.frames import limit_text_batches, stored, text_of
 from logweir.llm.vocabulary import Vocabulary
 from logweir.llm.words import Ragged, bounded_slices
 from logweir.operators.arguments import require_not_negative, require_positive
@@ -66,6 +66,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary, packin
     spark = docs.sparkSession
     if Location(spark, f"{path}/manifest").exists():
         raise FileExistsError(f"{path} already holds a dataset")
+    limit_text_batches(spark)
     folder = Location(spark, f"{path}/data")
     folder.make_folder()
     uri = folder.uri

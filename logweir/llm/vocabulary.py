@@ -18,8 +18,8 @@ from pyspark.sql import SparkSession
 
 from logweir.llm.words import Ragged, Words, offsets_of, split_between_tokens, utf8_bytes
 
-# These bound a worker's memory of encoded words at about 100 MB per vocabulary. Results do not depend on them.
-REMEMBERED_WORDS = 600_000
+# These bound a worker's memory of encoded words at about 60 MB per vocabulary. Results do not depend on them.
+REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED = 40
 
 # How byte-level vocabularies in the GPT-2 family split a text before merging. Rank files do not carry it.

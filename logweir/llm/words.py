@@ -102,10 +102,14 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def bounded_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch between texts into slices of about `SLICE_BYTES`. A longer text stays whole."""
+    """Cut a batch between texts into slices of about `SLICE_BYTES`. A longer text stays whole.
+
+    Afterwards Arrow gives back the memory that working on them took, which a long-lived worker would otherwise hoard.
+    """
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     firsts = np.flatnonzero(changes(starts // SLICE_BYTES)).tolist()
-    return map(slice, firsts, [*firsts[1:], len(texts)])
+    yield from map(slice, firsts, [*firsts[1:], len(texts)])
+    pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> Ragged:
