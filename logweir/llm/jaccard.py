@@ -39,7 +39,7 @@ from logweir.operators.components import connected_components
 from logweir.operators.lookup import broadcast_if_small, join_summary
 
 # These bound what one task holds in memory. Results do not depend on them.
-KEYS_PER_BUCKET = 2_000_000
+KEYS_PER_BUCKET = 750_000
 HOLDERS_PER_SLICE = 4
 REMEMBERED_HOT_KEYS = 100_000
 SETS_PER_BLOCK = 1024

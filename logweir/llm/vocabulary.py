@@ -134,7 +134,9 @@ class Vocabulary:
     def _encode_each(self, texts: list[str]) -> Ragged:
         encoder = self._encoder
         if len(encoder.remembered) > REMEMBERED_WORDS:
-            encoder.remembered.clear()
+            # Common words are met early, so the latest arrivals make room.
+            for _ in range(len(encoder.remembered) - REMEMBERED_WORDS * 3 // 4):
+                encoder.remembered.popitem()
         packed = list(map(encoder.remembered.get, texts))
         unseen = [index for index, ids in enumerate(packed) if ids is None]
         for first in range(0, len(unseen), _WORDS_PER_CALL):
