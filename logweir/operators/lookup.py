@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -20,11 +20,16 @@ _BYTES_PER_VALUE = 16
 _VARYING_TYPES = (StringType, BinaryType, ArrayType, MapType)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that one broadcast may hold."""
+    heap = getattr(spark.sparkContext._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return min(BROADCAST_BYTES, heap // HEAP_PER_BROADCAST_BYTE)
+
+
 def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
     """Measure whether ``rows`` fit in ``limit`` bytes, or else in a broadcast. File sizes hide compression."""
     if limit is None:
-        heap = getattr(rows.sparkSession.sparkContext._jvm, "java.lang.Runtime").getRuntime().maxMemory()
-        limit = min(BROADCAST_BYTES, heap // HEAP_PER_BROADCAST_BYTE)
+        limit = broadcast_limit(rows.sparkSession)
     leaves = [leaf for field in rows.schema for leaf in _leaves(quoted(field.name), field.dataType)]
     lengths = [f"nvl(octet_length(string({path})), 0)" for path, kind in leaves if isinstance(kind, _VARYING_TYPES)]
     row_bytes = " + ".join([str(_BYTES_PER_VALUE * len(leaves)), *lengths])
