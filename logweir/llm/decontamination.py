@@ -6,7 +6,7 @@ one value has one replacement throughout, and two people do not become one. Wind
 are joined in the same pass, so a verbatim copy is found whatever its case and however many slots it has.
 
 Only DataFrame functions are used. While the benchmark measures small enough to broadcast, the corpus is scanned but
-not shuffled, and all later steps see just the matches.
+not shuffled, and all later steps see just the matches. A larger benchmark is joined through a Bloom filter.
 """
 
 from dataclasses import dataclass
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.columns import with_column_once
 from logweir.llm.frames import private_name, stored
+from logweir.llm.sparse_join import join_sparse
 from logweir.operators.arguments import require_positive
 from logweir.operators.lookup import broadcast_if_small
 
@@ -96,7 +97,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule =
         F.size("words").alias("item_words"),
         F.posexplode(F.arrays_zip("words", "template")).alias("item_at", "original"),
     )
-    suspects = texts.join(broadcast_if_small(aligned.select("doc_key").distinct()), "doc_key", "left_semi")
+    suspects = join_sparse(texts, stored(aligned.select("doc_key").distinct()), "doc_key", "left_semi")
     doc_words = with_templates(suspects).select("doc_key", F.posexplode("words").alias("doc_at", "found"))
     compared = aligned.join(broadcast_if_small(stored(item_words)), ["item", "item_at"]).join(
         doc_words, ["doc_key", "doc_at"]
@@ -129,13 +130,13 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule =
         .agg(best.withField("n_items", F.count("*")).alias(found))
     )
     columns = {
-        "contaminated": F.col(key).isNotNull(),
+        "contaminated": F.col(found).isNotNull(),
         "n_items": F.coalesce(F.col(found)["n_items"], F.lit(0)),
         "item_id": F.col(found)["item_id"],
         "coverage": F.coalesce(F.col(found)["coverage"], F.lit(0.0)),
         "changed_slots": F.col(found)["changed_slots"],
     }
-    joined = docs.join(broadcast_if_small(stored(verdicts)), _doc_key() == F.col(key), "left")
+    joined = join_sparse(docs.withColumn(key, _doc_key()), stored(verdicts), key, "left")
     return joined.withColumns(columns).drop(key, found)
 
 
@@ -143,7 +144,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = Match
     """The rows of ``docs`` that hold no item, unchanged."""
     key = private_name()
     leaked = stored(find_contamination(docs, benchmark, rule).select(F.col("doc_key").alias(key)).distinct())
-    return docs.join(broadcast_if_small(leaked), _doc_key() == F.col(key), "left_anti")
+    return join_sparse(docs.withColumn(key, _doc_key()), leaked, key, "left_anti").drop(key)
 
 
 def _doc_key() -> Column:
@@ -177,11 +178,13 @@ def _aligned_words(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
         for width in widths
         for name in ("words", "template")
     ]
-    return (
+    doc_windows = (
         with_templates(texts)
         .withColumn("doc_at", F.expr("explode(sequence(0, size(words)))"))
         .select("doc_key", "doc_id", "doc_at", F.explode(F.array(*hashes)).alias("window"))
-        .join(broadcast_if_small(item_windows), "window")
+    )
+    return (
+        join_sparse(doc_windows, item_windows, "window")
         .withColumn("ahead", F.expr("explode(sequence(0, width - 1))"))
         .selectExpr("doc_key", "doc_id", "item", "item_at + ahead AS item_at", "doc_at + ahead AS doc_at")
         .distinct()

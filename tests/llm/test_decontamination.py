@@ -20,7 +20,7 @@ def test_numbers_names_and_units_become_placeholders(spark):
     assert template == ["how", "far", "<name>", "ran", "<number>", "<unit>", "<number>", "日", "本"]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, 1024, 0])
 def test_copies_and_consistent_variants_are_found_and_lookalikes_are_not(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
     variant = QUESTION.format("Cato", "Dree", "3.5", "40", "kg", "Cato", "Dree", "Cato")
@@ -56,5 +56,14 @@ def test_odd_rows_and_columns_are_kept_as_they_are(spark):
     assert_rows(decontaminate(docs, benchmark), [row for row in records_of(docs) if row[1] != ORIGINAL])
 
 
+def test_more_leaks_than_can_be_broadcast_are_flagged_and_dropped_all_the_same(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 256)
+    docs = documents(spark, [f"{prose(n, 10)} {SHORT * (n % 2)}" for n in range(60)])
+    benchmark = frame(spark, [(1, SHORT)], BENCHMARK)
+    flags = flag_contamination(docs, benchmark).select("doc_id", "contaminated")
+    assert_rows(flags, [(n, n % 2 == 1) for n in range(60)])
+    assert_rows(decontaminate(docs, benchmark), [row for row in records_of(docs) if row[0] % 2 == 0])
+
+
 def test_an_empty_benchmark_leaks_nothing(spark):
     assert_rows(decontaminate(documents(spark, [ORIGINAL]), frame(spark, [], BENCHMARK)), [(0, ORIGINAL)])
