@@ -8,7 +8,8 @@
 5. Neighbours are compared in tiles of bounded size: first by Hamming distance, then on their shingles.
 
 For connected components, members are first compared with their leaders only. That settles a family of near copies in
-linear time. Just those still outside their leader's component are then compared with their other neighbours.
+linear time. Just the strays, still outside their leader's component, are then compared with their other neighbours.
+Where they are a crowd, those that cannot link are first ruled out by counting (see `reach`).
 Nothing is sampled or capped. Shingles are compared by 64-bit hashes.
 """
 
@@ -33,6 +34,7 @@ from logweir.llm.parity_sketch import (
     shingle_sets,
     verified_links,
 )
+from logweir.llm.reach import measure_reach, within_reach
 from logweir.llm.words import bounded_slices, changes
 from logweir.operators.arrow_groups import Columns, map_sorted_groups
 from logweir.operators.components import connected_components
@@ -68,13 +70,7 @@ class JaccardJoin:
 
         grouped = self._neighbours.join(roots.toDF("doc_id", "root"), "doc_id", "left")
         grouped = stored(grouped.selectExpr("band", "leader", "doc_id", "coalesce(root, doc_id) AS group"))
-        cores = grouped.groupBy("band", "leader").agg(
-            F.expr("max(if(doc_id = leader, group, NULL)) AS core"), F.count("*").alias("row_count")
-        )
-        strays = join_summary(grouped, cores, ["band", "leader"], ["doc_id"]).selectExpr(
-            "band", "leader", "doc_id", "group", "group != core AS is_probe"
-        )
-        more = stored(self._compare(strays, merge=True).drop("jaccard"))
+        more = stored(self._compare(self._unsettled(grouped), merge=True).drop("jaccard"))
         if not more.isEmpty():
             roots = connected_components(more.union(roots), "doc_id", "other_id")
         joined = self._profiles.join(roots.toDF("doc_id", "root"), "doc_id", "left")
@@ -163,6 +159,30 @@ class JaccardJoin:
         sets = with_text_columns(texts, "text", partial(_packed_sets, self._similarity), "shingles binary")
         return stored(sets.drop("text"))
 
+    def _unsettled(self, grouped: DataFrame) -> DataFrame:
+        """The members that may still link to a neighbour in another ``group``. Each stray ``is_probe``."""
+        groups = grouped.groupBy("band", "leader", "group").agg(
+            F.count("*").alias("members"), F.expr("any(doc_id = leader) AS is_core")
+        )
+        cores = groups.groupBy("band", "leader").agg(
+            F.expr("max(if(is_core, group, NULL)) AS core"),
+            F.expr("sum(if(is_core, 0, members)) AS strays"),
+            F.sum("members").alias("row_count"),
+        )
+        cores = stored(cores.where("strays > 0"))
+        members = join_summary(grouped, cores, ["band", "leader"], ["doc_id"], is_stored=True)
+        members = members.withColumn("is_probe", F.expr("group != core"))
+        columns = [*grouped.columns, "is_probe"]
+        # One block of probes meets each member once, which is as cheap as counting.
+        is_crowd = F.expr(f"strays > {_block_size()}")
+        if cores.where(is_crowd).isEmpty():
+            return members.select(columns)
+        crowds = members.where(is_crowd).select(columns)
+        sets = self._sets.join(broadcast_if_small(stored(crowds.select("doc_id", "group").distinct())), "doc_id")
+        measured = stored(crowds.join(measure_reach(sets, self._similarity), "doc_id"))
+        hopeful = within_reach(measured, ["band", "leader"])
+        return stored(members.where(~is_crowd).select(columns).union(hopeful.select(columns)))
+
     def _compare(self, members: DataFrame, merge: bool) -> DataFrame:
         """Links from each member that ``is_probe`` to its neighbours in another ``group``."""
         tiles = self._sets.join(broadcast_if_small(stored(_tiled(members))), "doc_id").repartition(*_TILE)
@@ -179,13 +199,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return docs.join(broadcast_if_small(surplus), F.col("doc_id") == F.col(key), "left_anti")
 
 
+def _block_size() -> str:
+    """SQL for the number of sets of a ``band`` that make a block."""
+    return f"greatest(1, least({SETS_PER_BLOCK}, {SHINGLES_PER_BLOCK / SMALLEST_BAND} / pow({BAND_RATIO}, band)))"
+
+
 def _tiled(members: DataFrame) -> DataFrame:
     """Deal each neighbourhood's probes, and all its members as targets, into blocks. A tile pairs two such blocks."""
-    block_size = f"greatest(1, least({SETS_PER_BLOCK}, {SHINGLES_PER_BLOCK / SMALLEST_BAND} / pow({BAND_RATIO}, band)))"
     grids = members.groupBy("band", "leader").agg(
         F.count("*").alias("row_count"),
-        F.expr(f"ceil(count_if(is_probe) / {block_size}) AS probe_blocks"),
-        F.expr(f"ceil(count(*) / {block_size}) AS target_blocks"),
+        F.expr(f"ceil(count_if(is_probe) / {_block_size()}) AS probe_blocks"),
+        F.expr(f"ceil(count(*) / {_block_size()}) AS target_blocks"),
     )
     as_target = "transform(sequence(0L, probe_blocks - 1), b -> struct(b AS probe_block, own_target AS target_block))"
     as_probe = "transform(sequence(0L, target_blocks - 1), b -> struct(own_probe AS probe_block, b AS target_block))"

@@ -3,10 +3,13 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logweir.llm import jaccard
 from logweir.llm.jaccard import JaccardJoin, drop_near_duplicates
 from logweir.llm.parity_sketch import Similarity, folded_sketches, segments
+from logweir.llm.reach import measure_reach, within_reach
 from logweir.llm.words import Ragged, offsets_of
 from logweir.operators import lookup
 from tests.llm import models
@@ -31,6 +34,12 @@ def tangle(seed: int) -> list[str]:
     return rng.sample(texts, len(texts))
 
 
+def pairs_among(members: DataFrame) -> int:
+    """How many sketch comparisons these members ask for."""
+    pairs = members.groupBy("band", "leader").agg(F.expr("count_if(is_probe) * count(*) AS pairs"))
+    return sum(row.pairs for row in pairs.collect())
+
+
 @pytest.mark.parametrize("percent", [20, 50, 75, 100])
 @pytest.mark.parametrize("hash_bits", [64, 20])
 def test_linked_sets_share_a_key_whichever_commonest_keys_they_ignore(percent, hash_bits):
@@ -75,6 +84,38 @@ def test_small_tiles_and_salted_joins_change_nothing(spark, monkeypatch):
     assert_rows(components, models.components(enumerate(texts), 80, 3))
 
 
+def test_a_crowd_around_one_passage_is_settled_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "SETS_PER_BLOCK", 16)
+    tile, crowds, compared = jaccard._tiled, [], []
+    monkeypatch.setattr(jaccard, "within_reach", lambda rows, keys: crowds.append(rows) or within_reach(rows, keys))
+    monkeypatch.setattr(jaccard, "_tiled", lambda members: compared.append(members) or tile(members))
+    texts = [f"{prose(5, 100)} {prose(1000 + n, 8 + n % 30)}" for n in range(450)]
+    texts += [f"{text} again" for text in texts[::7]]
+    assert_rows(JaccardJoin(documents(spark, texts)).components(), expected := models.components(enumerate(texts)))
+    assert len({component for _, _, component in expected}) > 150
+    assert pairs_among(compared[-1]) < pairs_among(crowds[0]) / 10
+
+
+def test_reach_is_the_largest_partner_that_the_shingles_shared_between_groups_allow(spark):
+    sets = [(1, 1, range(7)), (2, 2, [*range(6), 20, 21]), (3, 2, [0, 1, 2, 20, 21]), (4, 4, [30]), (5, 5, [])]
+    packed = [(doc_id, group, np.array(hashes, np.uint64).tobytes()) for doc_id, group, hashes in sets]
+    measured = measure_reach(frame(spark, packed, "doc_id bigint, group bigint, shingles binary"), Similarity())
+    assert_rows(measured, [(1, 7, 7), (2, 8, 6), (3, 5, 2)])
+
+
+def test_members_stay_exactly_if_they_and_some_partner_reach_each_other(spark):
+    rng = random.Random(0)
+    members = [(n % 9, n, rng.random() < 0.3, rng.randint(10, 20), rng.randint(-2, 18)) for n in range(120)]
+    expected = {
+        own
+        for own, other in itertools.product(members, repeat=2)
+        if own[0] == other[0] and (own[2] or other[2]) and own[3] <= other[4] and other[3] <= own[4]
+    }
+    rows = frame(spark, members, "leader bigint, doc_id bigint, is_probe boolean, size bigint, reach bigint")
+    assert 0 < len(expected) < len(members)
+    assert_rows(within_reach(rows, ["leader"]), list(expected))
+
+
 def test_one_of_each_family_stays_with_its_columns(spark):
     text = prose(0)
     records = [(5, text), (3, f"{text} more"), (4, text.upper()), (None, text), (8, None), (9, None), (5, text)]
