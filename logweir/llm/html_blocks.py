@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import IntEnum
 from html import unescape
@@ -15,24 +16,40 @@ BLOCK_TAGS = HEADINGS | frozenset(
     tr ul""".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD_TAGS = frozenset("audio button canvas iframe noscript select svg template video".split())
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+UNREAD_TAGS = frozenset("audio button canvas iframe label noscript select svg template video".split())
+FURNITURE_TAGS = frozenset("aside dialog fieldset footer form menu nav".split())
 # The open elements whose end tags a start tag implies.
 IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
 
 # Words that authors use in class, id and role attributes.
 FURNITURE_HINTS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies copyright foot footer gdpr login masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr login masthead
+    menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply
+    respond responses search share side sidebar signup social sponsor sponsored subscribe toolbar topbar trending
+    widget""".split()
 )
 ARTICLE_HINTS = frozenset("article entry post story".split())
 MAIN_HINTS = frozenset("content main".split())
 
-# Names such as has-sidebar and tag-social describe a page's state or subject, and those like x3ad9 are generated.
-_IDLE_NAMES = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*|\b\w*\d[A-Za-z]\w*")
+# A hint run together with words for its place or its box, as in mainnav and commentlist.
+_COMPOUND = re.compile(
+    "(?:bottom|global|left|main|page|reader|right|site|sub|top|user)?"
+    f"({'|'.join(sorted(FURNITURE_HINTS | ARTICLE_HINTS | MAIN_HINTS | {'header'}))})"
+    "(?:area|bar|block|body|box|container|item|links|list|section|slot|text|unit|wrap|wrapper)?"
+)
+# Names such as has-sidebar and comments-open describe a page's state or subject, and those like x3ad9 are generated.
+_IDLE_NAMES = re.compile(
+    r"(?<!\S)(?:(?:category|has|is|no|tag|with)[-_]\S*|\S*[-_](?:closed|disabled|enabled|free|open)(?!\S))"
+    r"|\b\w*\d[A-Za-z]\w*"
+)
+# English headings under which readers' comments and pointers to other pages follow an article.
+_AFTERWORD = re.compile(
+    r"(\d+ |readers?'? |user )?(comments?|replies|responses)( \(\d+\))?:?|leave a (comment|reply)"
+    r"|related( articles| posts| stories)?|you (may|might) (also )?like",
+    re.IGNORECASE,
+)
 _HINT_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -77,7 +94,9 @@ class _Element:
     zone: Zone
     outer_block: "_Element | None"
     first_block: int
-    # Where the form or division begins that made this element furniture.
+    attributes: str = ""
+    # Where the nearest article element begins, and where the one begins that made this element furniture.
+    article: int | None = None
     blamed: int | None = None
     end_block: int | None = None
 
@@ -86,39 +105,55 @@ class _Element:
         return self if self.tag in BLOCK_TAGS else self.outer_block
 
 
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    is_invisible = _INVISIBLE.search(attributes.get("style", "")) is not None
+    return is_invisible or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+
+
+def _hints_of(attributes: dict[str, str]) -> set[str]:
+    names = [attributes[name] for name in ("class", "id", "itemprop", "role") if name in attributes]
+    # A label of several words is prose, perhaps the article's title.
+    if (label := attributes.get("aria-label", "")).isalpha():
+        names.append(label)
+    words = map(str.lower, _HINT_WORDS.findall(_IDLE_NAMES.sub("", " ".join(names))))
+    return {compound[1] for compound in map(_COMPOUND.fullmatch, words) if compound}
+
+
 def _zone_of(tag: str, written_attributes: str, outer: Zone) -> Zone:
     hints = set()
     if written_attributes and tag not in ("html", "body"):
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written_attributes)}
-        if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
+        if _is_hidden(attributes):
             return Zone.FURNITURE
-        if names := " ".join(filter(None, map(attributes.get, ("class", "id", "role")))):
-            hints = set(map(str.lower, _HINT_WORDS.findall(_IDLE_NAMES.sub("", names))))
+        hints = _hints_of(attributes)
+    if tag == "main":
+        return Zone.ARTICLE if hints & ARTICLE_HINTS else max(outer, Zone.MAIN)
     if tag in FURNITURE_TAGS or hints & FURNITURE_HINTS:
         return Zone.FURNITURE
     if outer < Zone.UNMARKED:
-        return Zone.MAIN if tag == "main" else outer
-    if tag == "header" or "header" in hints:
-        return Zone.HEADER if outer > Zone.UNMARKED else Zone.FURNITURE
+        return outer
+    if tag == "header" or ("header" in hints and tag not in HEADINGS):
+        return Zone.HEADER if outer > Zone.UNMARKED or hints & ARTICLE_HINTS else Zone.FURNITURE
     if tag == "article" or hints & ARTICLE_HINTS:
         return Zone.ARTICLE
-    return max(outer, Zone.MAIN) if tag == "main" or hints & MAIN_HINTS else outer
+    return max(outer, Zone.MAIN) if hints & MAIN_HINTS else outer
 
 
 class _BlockReader:
     def __init__(self, html: str, wrapper: int | None = None):
         """Read a whole page. The marks of the element that begins at ``wrapper`` are ignored."""
         self.blocks: list[Block] = []
-        self._blamed: list[int | None] = []
-        self._running_text: Counter[_Element] = Counter()
+        self._elements: list[_Element] = []
         self._open = [_Element("html", frozenset(), Zone.UNMARKED, None, 0)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._holder: _Element | None = None
         self._linked = 0
         self._is_after_break = False
+        self._is_titled = False
         self._wrapper = wrapper
         self._read(html)
+        self._demote_other_articles()
 
     def _read(self, html: str) -> None:
         read_up_to = 0
@@ -148,8 +183,9 @@ class _BlockReader:
         is_telling = tag in BLOCK_TAGS or tag in UNREAD_TAGS or tag == "a"
         ancestors = outer.ancestors | {tag} if is_telling else outer.ancestors
         zone = outer.zone if place == self._wrapper else _zone_of(tag, attributes, outer.zone)
-        blamed = place if zone == Zone.FURNITURE != outer.zone and tag in ("div", "form") else outer.blamed
-        self._open.append(_Element(tag, ancestors, zone, outer.block, len(self.blocks), blamed))
+        article = place if tag == "article" else outer.article
+        blamed = place if zone == Zone.FURNITURE != outer.zone else outer.blamed
+        self._open.append(_Element(tag, ancestors, zone, outer.block, len(self.blocks), attributes, article, blamed))
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -167,6 +203,9 @@ class _BlockReader:
         element = self._open[-1]
         if not text or not element.ancestors.isdisjoint(UNREAD_TAGS):
             return
+        # Links and highlighted code carry names such as related and comment without being furniture.
+        if element.zone == Zone.FURNITURE != element.block.zone and element.ancestors.isdisjoint(("a", "pre")):
+            return
         if "&" in text:
             text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
         self._pieces.append(text)
@@ -178,23 +217,65 @@ class _BlockReader:
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             element, linked = self._holder.block, min(self._linked, len(text))
+            if element.tag == "h1":
+                self._is_titled |= element.zone != Zone.FURNITURE
+            elif self._is_titled and element.tag in HEADINGS and _AFTERWORD.fullmatch(text):
+                element.zone = element.outer_block.zone = Zone.FURNITURE
             zone = min(self._holder.zone, element.zone)
             self.blocks.append(Block(text, element.tag, element.ancestors, zone, linked / len(text)))
-            self._blamed.append(element.blamed)
-            if zone >= Zone.UNMARKED:
-                self._running_text[element.outer_block or element] += len(text) - linked
+            self._elements.append(element)
         self._pieces, self._holder, self._linked = [], None, 0
 
+    def _demote_other_articles(self) -> None:
+        """Beside or inside the longest article element that has a title, any other is a teaser or a comment."""
+        lengths, titled = Counter(), set()
+        for block, element in zip(self.blocks, self._elements):
+            if element.article is not None and block.tag == "h1":
+                titled.add(element.article)
+            elif block.zone == Zone.ARTICLE and block.tag not in HEADINGS:
+                lengths[element.article] += len(block.text)
+        main = max((article for article in lengths if article in titled), key=lengths.get, default=None)
+        for number, element in enumerate(self._elements):
+            if main is not None and element.article not in (None, main):
+                self.blocks[number] = self.blocks[number]._replace(zone=Zone.FURNITURE)
+
+    def _running_text(self) -> Counter[_Element]:
+        """The characters outside links and furniture that the children of each element hold."""
+        lengths = Counter()
+        for block, element in zip(self.blocks, self._elements):
+            if block.zone >= Zone.UNMARKED:
+                lengths[element.outer_block or element] += len(block.text) * (1 - block.link_share)
+        return lengths
+
+    def _runs(self, elements: Iterable[_Element]) -> list[list[_Element]]:
+        """Group siblings that are written alike and continue each other: sections, or the parts around an advert."""
+        runs, latest = [], {}
+        for element in elements:
+            kind = element.outer_block, element.tag, element.attributes
+            if kind not in latest or not self._continues(latest[kind][-1], element):
+                latest[kind] = []
+                runs.append(latest[kind])
+            latest[kind].append(element)
+        return runs
+
+    def _continues(self, earlier: _Element, later: _Element) -> bool:
+        between = range(earlier.end_block, later.first_block)
+        is_inner_break = bool(between) and later.outer_block.tag not in ("html", "body")
+        is_adjacent = all(self.blocks[number].zone == Zone.FURNITURE for number in between)
+        return is_adjacent and (is_inner_break or later.tag == "section")
+
     def densest(self) -> slice:
         """The blocks of the element whose children hold the most running text. Holding the title doubles the count.
 
-        An element with just one block counts for its parent.
+        Elements that continue each other count as one, and an element with just one block counts for its parent.
         """
         title = next((number for number, block in enumerate(self.blocks) if block.tag == "h1"), -1)
         everything, scores = range(len(self.blocks)), Counter()
-        for element, length in self._running_text.items():
-            while len(span := everything[element.first_block : element.end_block]) < 2 and element.outer_block:
-                element = element.outer_block
+        lengths = self._running_text()
+        for run in self._runs(lengths):
+            first, last, length = run[0], run[-1], sum(map(lengths.get, run))
+            while len(span := everything[first.first_block : last.end_block]) < 2 and first.outer_block:
+                first = last = first.outer_block
             scores[span] += 2 * length if title in span else length
         best = max(scores, key=scores.get, default=range(0))
         return slice(best.start, best.stop)
@@ -202,19 +283,19 @@ class _BlockReader:
     def page_wrapper(self) -> int | None:
         """Where supposed furniture begins that holds the title and most paragraphs, if no article lies outside it."""
         paragraphs = Counter()
-        for block, blamed in zip(self.blocks, self._blamed):
+        for block, element in zip(self.blocks, self._elements):
             if block.zone > Zone.UNMARKED:
                 return None
-            paragraphs[blamed] += block.tag == "p"
-        titled = (blamed for block, blamed in zip(self.blocks, self._blamed) if block.tag == "h1")
+            paragraphs[element.blamed] += block.tag == "p"
+        titled = (element.blamed for block, element in zip(self.blocks, self._elements) if block.tag == "h1")
         return next((blamed for blamed in titled if 2 * paragraphs[blamed] > max(paragraphs.total(), 2)), None)
 
 
 def leaf_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with character references decoded and each run of white space made one space.
 
-    One line break is white space, and a second in a row ends the block. Scripts, styles, comments and form controls
-    give no text. Tags that are left open or closed twice are tolerated.
+    One line break is white space, and a second in a row ends the block. Scripts, styles, comments, form controls
+    and furniture inside a line give no text. Tags that are left open or closed twice are tolerated.
     """
     reader = _BlockReader(html)
     if (wrapper := reader.page_wrapper()) is not None:

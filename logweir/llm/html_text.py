@@ -9,6 +9,7 @@ over to pages that have none.
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ CHAIN_BLOCKS = 32
 # What is believed before any page is seen, and so what decides where the labelled pages are silent.
 PRIOR = {
     "marked=article": 8.0,
+    "marked=title": 8.0,
     "marked=elsewhere": -8.0,
     "marked=furniture": -12.0,
     "densest": 2.0,
@@ -47,13 +49,26 @@ def _article_zone(blocks: Sequence[Block]) -> Zone:
     return max(borne_out, default=Zone.UNMARKED)
 
 
+def _loose_title(blocks: Sequence[Block]) -> Block | None:
+    """The last top heading before the running text, if that has none of its own. A link is the site's name."""
+    titles = [block for block in blocks if block.tag == "h1" and block.zone != Zone.FURNITURE]
+    if any(title.in_densest or title.zone != Zone.UNMARKED for title in titles):
+        return None
+    ahead = list(takewhile(lambda block: not block.in_densest, blocks))
+    return next((b for b in reversed(ahead) if b.tag == "h1" and b.zone == Zone.UNMARKED and not b.link_share), None)
+
+
 def _markings(blocks: Sequence[Block]) -> list[str]:
-    """What the markup alone says of each block: ``article``, ``furniture``, ``elsewhere`` or ``nothing``."""
-    best = _article_zone(blocks)
+    """What the markup alone says of each block: ``article``, ``title``, ``furniture``, ``elsewhere`` or ``nothing``."""
+    best, title = _article_zone(blocks), _loose_title(blocks)
 
     def marking(block: Block) -> str:
+        if block is title:
+            return "title"
         if block.tag == "h1" and block.zone not in (Zone.FURNITURE, Zone.UNMARKED):
             return "article"
+        if block.zone == Zone.HEADER and block.tag in HEADINGS and "article" in block.ancestors:
+            return "article"
         if block.zone < Zone.UNMARKED:
             return "furniture"
         if block.zone >= max(best, Zone.MAIN):
@@ -87,13 +102,18 @@ def label_by_markup(pages: DataFrame, max_pages: int = 300) -> DataFrame:
     """
 
     def label(htmls: pa.Array) -> dict:
-        marked = (zip(blocks, _markings(blocks)) for blocks in map(leaf_blocks, htmls.to_pylist()))
-        return {"main_text": ["\n".join(b.text for b, marking in page if marking == "article") for page in marked]}
+        return {"main_text": [_marked_text(leaf_blocks(html)) for html in htmls.to_pylist()]}
 
     sample = bounded_sample(pages.select("page_id", "html"), "page_id", max_pages)
     return with_text_columns(sample, "html", label, "main_text string").where("main_text != ''")
 
 
+def _marked_text(blocks: Sequence[Block]) -> str:
+    markings = _markings(blocks)
+    kept = (block.text for block, marking in zip(blocks, markings) if marking in ("article", "title"))
+    return "\n".join(kept) if "article" in markings else ""
+
+
 def train_extractor(labelled: DataFrame, max_chains: int = 2000) -> ChainModel:
     """Learn from pages (``html``) and their ``main_text``, which has a line for each block to keep.
 

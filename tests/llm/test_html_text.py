@@ -21,8 +21,13 @@ BODY = f"<h1>{TITLE}</h1><p>{FIRST}</p><h2>More</h2><ul><li>{ITEM}</li></ul><p>{
 ARTICLE = "\n".join([TITLE, FIRST, "More", ITEM, SECOND])
 CHATTER = f"<p>{prose(3, 30)}.</p>"
 
-TAGS = "a article b br div form h1 header html li main nav p script svg td tr".split()
+NAV, HEADLINE, LEAD = f"<nav>{MENU}</nav>", f"<h1>{TITLE}</h1>", f"<p>{FIRST}</p>"
+REST = BODY.removeprefix(HEADLINE + LEAD)
+TEASER = f'<article><h3><a href="/other">Other</a></h3>{CHATTER}</article>'
+
+TAGS = "a article b br div form h1 h2 header html li main nav p script section svg td tr".split()
 SOUP = [*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), "x", " ", "<", "&#0;", "<!--", "<![", "<p class>"]
+SOUP += ["<h2>Comments</h2>", "<b hidden>", "<section><p>x", "<div><p>x</div>", "<div class=ad>x</div>"]
 
 LAYOUTS = [
     f"<header>Site{MENU}</header><main><article>{BODY}</article><section>{CHATTER}</section></main><footer>x</footer>",
@@ -36,6 +41,29 @@ LAYOUTS = [
     f'<main><div class="css-1ad3f">{BODY}</div><div role="navigation">{MENU}</div></main>',
     f"<table><tr><td>{MENU}<td>{BODY}<tr><td>&copy; x</table>",
     f"<article><header><h1>{TITLE}</h1></header>{BODY.partition('</h1>')[2]}<p hidden>no</p></article>",
+    # Comments and teasers.
+    f"{NAV}<main>{TEASER}<article>{BODY}</article><section><h2>You may like</h2>{TEASER * 2}</section></main>",
+    f"{NAV}<article>{BODY}<section><article><b>Ansa</b>{CHATTER}</article></section></article>",
+    f'{NAV}<div id="content"><div>{BODY}</div><div class="discussion">{CHATTER * 3}</div></div>',
+    f"<div>{MENU}</div><div>{BODY}</div><div><h3>12 Comments</h3>{CHATTER * 12}</div>",
+    # Names that are run together or that mislead.
+    f'<div id="mainnav">{MENU}</div><div id="maincontent">{BODY}<div class="commentlist">{CHATTER * 6}</div></div>',
+    f'{NAV}<article class="post comments-open commentary">{BODY}</article><footer>x</footer>',
+    f'<main class="ad-free">{BODY}<div role="search">Search</div><div role="dialog">{CHATTER}</div></main>',
+    f'<div>{MENU}</div><div itemprop="articleBody">{BODY}</div><div>{CHATTER * 9}</div>',
+    f"<nav>{MENU}<article>{BODY.replace('<h2>', '<h2 class=section-header>')}</article><footer>x</footer>",
+    # Articles in several parts.
+    f'<div>{MENU}</div><div><div>{HEADLINE}{LEAD}</div><div class="ad">Buy.</div><div>{REST}</div></div>',
+    f"<div>{MENU}</div><div>{HEADLINE}<section>{LEAD}</section><section>{REST}</section></div><div>&copy; x</div>",
+    f"<div>{MENU}</div><div>{HEADLINE}<div>{LEAD}{REST}</div></div><div>&copy; x</div>",
+    f'<h1><a href="/">Site</a></h1>{NAV}{HEADLINE}<div class="article-body">{LEAD}{REST}</div>',
+    f'{NAV}<div class="post-header">{HEADLINE}</div><div class="post-content">{LEAD}{REST}</div>',
+    f"{NAV}<article><header><h2>{TITLE}</h2></header>{LEAD}{REST}</article>",
+    f'<div id="logo"><h1>Site</h1></div>{NAV}<article>{BODY}</article>',
+    # Furniture inside the article.
+    f'<article>{HEADLINE}<p>{FIRST}<span class="ad">Buy</span><i style="display:none">no</i></p>{REST}</article>',
+    f'<article>{BODY}<div aria-hidden="true">no</div><div aria-label="Advertisement">Buy.</div></article>',
+    f"<article>{BODY}<label>Email</label><input><fieldset><legend>Poll</legend></fieldset></article>",
 ]
 
 
@@ -55,8 +83,9 @@ def model(spark, sample_tables):
         ("", []),
         ("kept" + "<a " * 100_000, ["kept"]),
         (f"<P title='a > b'>&#{'9' * 5000};&#{'0' * 5000}65;<svg/>b<SCRIPT>c", ["\N{REPLACEMENT CHARACTER}Ab"]),
+        ("<pre>a <span class=comment># b</span></pre><p>c <a class=related>d</a>", ["a # b", "c d"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_leaf_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
@@ -97,6 +126,13 @@ def test_layouts_that_training_never_saw(spark, model):
     assert_rows(extracted.select("page_id", "text"), [(number, ARTICLE) for number in range(len(LAYOUTS))])
 
 
+@pytest.mark.parametrize("html", LAYOUTS, ids=range(len(LAYOUTS)))
+def test_the_prior_alone_reads_them_too(html):
+    blocks = leaf_blocks(html)
+    kept = itertools.compress(blocks, ChainModel(PRIOR).decode(block_features(blocks)))
+    assert "\n".join(block.text for block in kept) == ARTICLE
+
+
 def test_odd_pages_and_columns(spark, model):
     long_page = f"<article>{'<p>word.</p>' * 30_000}</article>", "\n".join(["word."] * 30_000)
     cases = [(None, ""), ("", ""), (f"<nav>{MENU}</nav>", ""), (FIRST, FIRST), long_page]
