@@ -35,6 +35,7 @@ from logweir.llm.parity_sketch import (
     verified_links,
 )
 from logweir.llm.reach import measure_reach, within_reach
+from logweir.llm.sparse_join import join_sparse
 from logweir.llm.words import bounded_slices, changes
 from logweir.operators.arrow_groups import Columns, map_sorted_groups
 from logweir.operators.components import connected_components
@@ -154,8 +155,7 @@ class JaccardJoin:
     @cached_property
     def _sets(self) -> DataFrame:
         """The shingles of the documents that have neighbours."""
-        wanted = broadcast_if_small(self._neighbours.select("doc_id").distinct())
-        texts = self._texts.join(wanted, "doc_id", "left_semi")
+        texts = join_sparse(self._texts, stored(self._neighbours.select("doc_id").distinct()), "doc_id", "left_semi")
         sets = with_text_columns(texts, "text", partial(_packed_sets, self._similarity), "shingles binary")
         return stored(sets.drop("text"))
 
@@ -196,7 +196,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     key = private_name()
     surplus = JaccardJoin(docs, similarity).components().where("doc_id != component_id")
     surplus = stored(surplus.select(F.col("doc_id").alias(key)))
-    return docs.join(broadcast_if_small(surplus), F.col("doc_id") == F.col(key), "left_anti")
+    return join_sparse(docs.withColumn(key, F.col("doc_id").cast("bigint")), surplus, key, "left_anti").drop(key)
 
 
 def _block_size() -> str:
