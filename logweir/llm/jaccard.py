@@ -48,6 +48,9 @@ REMEMBERED_HOT_KEYS = 100_000
 SETS_PER_BLOCK = 1024
 SHINGLES_PER_BLOCK = 2_000_000
 
+# Counting shingles costs about as much as comparing this many blocks of strays. It changes the plan, not the result.
+CROWD_BLOCKS = 4
+
 _TILE = ["band", "leader", "probe_block", "target_block"]
 
 
@@ -173,8 +176,7 @@ class JaccardJoin:
         members = join_summary(grouped, cores, ["band", "leader"], ["doc_id"], is_stored=True)
         members = members.withColumn("is_probe", F.expr("group != core"))
         columns = [*grouped.columns, "is_probe"]
-        # One block of probes meets each member once, which is as cheap as counting.
-        is_crowd = F.expr(f"strays > {_block_size()}")
+        is_crowd = F.expr(f"strays > {CROWD_BLOCKS} * {_block_size()}")
         if cores.where(is_crowd).isEmpty():
             return members.select(columns)
         crowds = members.where(is_crowd).select(columns)

@@ -75,6 +75,7 @@ def test_components_and_links_are_those_of_comparing_every_pair(spark):
 @pytest.mark.usefixtures("tiny_arrow_batches")
 def test_small_tiles_and_salted_joins_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "SETS_PER_BLOCK", 4)
+    monkeypatch.setattr(jaccard, "CROWD_BLOCKS", 1)
     monkeypatch.setattr(jaccard, "KEYS_PER_BUCKET", 50)
     monkeypatch.setattr(jaccard, "HOLDERS_PER_SLICE", 2)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
@@ -86,6 +87,7 @@ def test_small_tiles_and_salted_joins_change_nothing(spark, monkeypatch):
 
 def test_a_crowd_around_one_passage_is_settled_without_comparing_its_pairs(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "SETS_PER_BLOCK", 16)
+    monkeypatch.setattr(jaccard, "CROWD_BLOCKS", 1)
     tile, crowds, compared = jaccard._tiled, [], []
     monkeypatch.setattr(jaccard, "within_reach", lambda rows, keys: crowds.append(rows) or within_reach(rows, keys))
     monkeypatch.setattr(jaccard, "_tiled", lambda members: compared.append(members) or tile(members))
