stream_retry_dedup: find the clock while writing a batch

Symptom: Retry removal read every micro-batch three times: for the order check and clock, for the output, and for the lines to remember.
Evidence: On 2.4 million messages the query read 14,306,367 rows in 10 scans and 20 stages. 2.4 million rows and 4 stages only found each batch's first and last position.
Fix: Carry.after can now take its totals as observed metrics of a write that reads the batch anyway, and retry removal hands it the append. A row out of order fails that write, so such a batch still stores nothing and stops the job for good.
Effect: at 1 GB of input CPU 784 -> 585 s, shuffle 3.64 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 3.87 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3188 -> 2126 s, shuffle 22.22 -> 22.22 GB, spill 0.00 -> 0.00 GB, read 29.91 -> 23.57 GB, longest task 19 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 656 -> 547 s, shuffle 3.65 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 3.86 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -12,17 +12,20 @@ import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from logweir.errors import PermanentError
+from logweir.errors import PermanentError, fail_permanently
 from logweir.functions.times import BEFORE_ALL_TIME
 from logweir.operators.ordering import as_numbers
 from logweir.storage import Snapshots
 from logweir.streaming.runner import start_batches
 
+Action = Callable[[DataFrame], object]
+
 
 class OutOfOrder(PermanentError):
     """A batch holds a row that should have come before the end of an earlier batch."""
@@ -42,11 +45,27 @@ class Carry:
     highest: Mapping[str, int] = field(default_factory=dict)
     batch_rows: int = 0
 
-    def after(self, batch: DataFrame, order: Sequence[str], time: Column | None = None, **more: Column) -> "Carry":
-        """The carry once ``batch`` has arrived too, found in one pass. An empty ``order`` is not checked."""
+    def after(
+        self,
+        batch: DataFrame,
+        order: Sequence[str],
+        time: Column | None = None,
+        *,
+        during: Action | None = None,
+        **more: Column,
+    ) -> "Carry":
+        """The carry once ``batch`` has arrived too, found in one pass. An empty ``order`` is not checked.
+
+        ``during`` is a write that reads all of the batch once. It is handed the batch, and its pass serves for both.
+        A row out of order then fails that write, so nothing of the batch is stored.
+        """
         place = F.struct(*as_numbers(batch, order))
         maxima = [F.max(value) for value in (F.lit(None) if time is None else time, *more.values())]
-        count, first, last, *found = batch.agg(F.count("*"), F.min(place), F.max(place), *maxima).first()
+        totals = [F.count("*"), F.min(place), F.max(place), *maxima]
+        if during is None:
+            count, first, last, *found = batch.agg(*totals).first()
+        else:
+            count, first, last, *found = _observe(self._refusing_earlier(batch, order), totals, during)
         if not count:
             return replace(self, batch_rows=0)
         if self.position and list(first) <= self.position:
@@ -62,6 +81,30 @@ class Carry:
         """``rows`` together with the carried ones. A column that either side lacks is null there."""
         return rows if self.rows is None else rows.unionByName(self.rows, allowMissingColumns=True)
 
+    def _refusing_earlier(self, batch: DataFrame, order: Sequence[str]) -> DataFrame:
+        """``batch``, made to fail whatever reads a row of it that does not come after ``position``."""
+        if not self.position:
+            return batch
+        place = F.struct(*as_numbers(batch, order))
+        passed = F.struct(*map(F.lit, self.position)).cast(batch.select(place).schema[0].dataType)
+        failure = fail_permanently(
+            F.lit(f"a batch holds {list(order)} = "),
+            F.translate(place.cast("string"), "{}", "[]"),
+            F.lit(f", but the job is past {self.position}"),
+        )
+        return batch.where(F.when(place <= passed, failure).otherwise(True))
+
+
+def _observe(rows: DataFrame, totals: Sequence[Column], action: Action) -> Row:
+    """Run ``action`` on ``rows`` and take their ``totals`` from the same scan."""
+    observation = Observation()
+    action(rows.observe(observation, F.struct(*totals).alias("totals")))
+    try:
+        return observation.get["totals"]
+    except (Py4JJavaError, KeyError):
+        # Adaptive execution discards a stage that gave no rows, and its observation with it.
+        return rows.agg(*totals).first()
+
 
 Step = Callable[[DataFrame, Carry, int], Carry]
 

@@ -1,5 +1,7 @@
 """Watching how hosts send: messages that they repeat, and periods in which they send nothing."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,8 +28,7 @@ def start_retry_removal(
     require_positive(within_ms=within_ms)
     message = ["host", "line"]
 
-    def step(batch: DataFrame, carry: Carry, batch_id: int) -> Carry:
-        after = carry.after(batch, ACCESS_LOG.order, F.unix_micros("broker_ts"))
+    def append_new(carry: Carry, batch_id: int, batch: DataFrame) -> None:
         spans = batch.groupBy(*message, floor_time(F.col("broker_ts"), within_ms).alias("span")).agg(
             F.min(position(ACCESS_LOG.order)).alias("first"), F.max("broker_ts").alias("last_seen")
         )
@@ -37,6 +38,9 @@ def start_retry_removal(
         kept = carry.added_to(spans).withColumn("is_new", is_new).where("is_new")
         output.append(ACCESS_LOG.check(kept.select("first.*", *message)), batch_id)
 
+    def step(batch: DataFrame, carry: Carry, batch_id: int) -> Carry:
+        append = partial(append_new, carry, batch_id)
+        after = carry.after(batch, ACCESS_LOG.order, F.unix_micros("broker_ts"), during=append)
         recent = (
             carry.added_to(batch.select(*message, F.col("broker_ts").alias("last_seen")))
             .where(F.unix_micros(add_millis(F.col("last_seen"), within_ms)) >= after.clock)

@@ -109,6 +109,16 @@ def test_retry_removal_refuses_an_earlier_sending_that_comes_later(spark, feed):
         feed.run(ACCESS_LOG, batches, lambda stream: start_retry_removal(stream, output, feed.checkpoint))
 
 
+@pytest.mark.parametrize("stray", [(0, 1, at(1000), "web-1", "a"), (1, 0, at(999), "web-1", "b")])
+def test_retry_removal_stores_nothing_of_a_batch_out_of_order_and_stops_for_good(spark, feed, stray):
+    output, first = BatchTable(feed.output), (0, 1, at(1000), "web-1", "a")
+    batches = [[first], [stray, (0, 2, at(2000), "web-1", "c")]]
+    with pytest.raises(StreamingQueryException, match=rf", {stray[0]}, {stray[1]}\], but the job is past") as failure:
+        feed.run(ACCESS_LOG, batches, lambda stream: start_retry_removal(stream, output, feed.checkpoint))
+    assert is_permanent(failure.value)
+    assert_rows(output.read(spark), [first])
+
+
 @pytest.mark.parametrize(("key", "total"), [("val % 3", max_of), ("val % 2", min_of)])
 def test_count_windows_do_not_resume_under_another_key_or_total(spark, feed, key, total):
     def start(stream, key="val % 2", total=max_of):

@@ -115,6 +115,33 @@ def test_retries_chain_across_restarts_and_old_lines_are_forgotten(spark, feed):
     assert_rows(saved_carry(spark, feed.checkpoint)[0].rows.select("line"), [("a",)])
 
 
+def test_retry_removal_reads_a_batch_only_for_its_output_and_for_the_lines_to_remember(spark, feed):
+    output = BatchTable(feed.output)
+    for batch in cut(as_messages("abacb"), 3):
+        feed.add(ACCESS_LOG, batch)
+        query = senders.start_retry_removal(ACCESS_LOG.stream(spark, feed.source), output, feed.checkpoint)
+        wait_for(query)
+        assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * len(batch)
+    assert_rows(output.read(spark).select("line"), [("a",), ("b",), ("c",)])
+
+
+def test_retry_removal_copes_with_nulls_copies_and_batches_without_lines(spark, feed):
+    first, empty, other_host = (0, 1, at(1), None, "a"), (0, 2, at(2), "web-1", ""), (0, 6, at(61), "web-1", "a")
+    batches = [
+        [(0, 0, at(0), "web-1", None)],
+        [first, first, empty],
+        [(0, 3, at(3), None, None)],
+        [],
+        [(0, 4, at(61), None, "a"), (0, 5, at(61), "web-1", ""), other_host, (0, 7, at(500), None, None)],
+    ]
+    output = BatchTable(feed.output)
+    feed.run(ACCESS_LOG, batches, lambda stream: senders.start_retry_removal(stream, output, feed.checkpoint))
+    assert_rows(output.read(spark), [first, empty, other_host])
+    carry, _ = saved_carry(spark, feed.checkpoint)
+    assert_rows(carry.rows, [(None, "a", at(61)), ("web-1", "", at(61)), ("web-1", "a", at(61))])
+    assert carry.position == [carry.clock, 0, 6]
+
+
 def test_a_silence_is_recorded_while_it_lasts_and_updated_when_it_ends(spark, feed):
     table = senders.silence_table(spark, feed.output)
     steps = [
