@@ -14,6 +14,7 @@ from logweir.operators.arguments import OnError
 from logweir.sinks.files import BatchTable
 from logweir.sources.tables import ACCESS_LOG
 from logweir.sources.text_files import read_lines
+from logweir.storage import Location
 from logweir.streaming.runner import start_append, start_batches
 
 
@@ -85,7 +86,11 @@ def route_totals(spark: SparkSession, routes: Mapping[str, str | None], output:
     """What `start_fan_out` has written to each route, empty ones included."""
 
     def totals(route: str) -> DataFrame:
-        written = BatchTable(f"{output}/{route}").read(spark)
+        table = BatchTable(f"{output}/{route}")
+        if not Location(spark, table.path).names():
+            raise FileNotFoundError(f"no route has been written to {table.path}")
+        # Naming the columns saves the job that would find them in the route's files.
+        written = table.read(spark, "host string, event_time timestamp, content string")
         return written.select(
             F.lit(route).alias("route"),
             F.count("*").alias("entries"),

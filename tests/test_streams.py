@@ -178,6 +178,31 @@ def test_routes_share_ids_and_an_empty_route_is_reported(spark, feed):
     assert errors.exceptAll(everything).isEmpty()
 
 
+def test_route_totals_count_copies_and_null_hosts_and_measure_each_folder(spark, feed):
+    routes = {"all": None, "copy": None, "errors": "error"}
+    nameless = as_messages([log_line(5), None, "junk"], host=None)
+    named = [(0, 3, at(3), "", log_line(1, " error")), (0, 4, at(4), "a", log_line(2, "ERROR", "é"))]
+    batches = [[], nameless * 2, [*named, (0, 5, at(5), "A", log_line(9, ""))]]
+    feed.run(ACCESS_LOG, batches, lambda m: ingest.start_fan_out(parse_logs(m), routes, feed.output, feed.checkpoint))
+    BatchTable(f"{feed.output}/copy").append(BatchTable(f"{feed.output}/errors").read(spark), len(batches))
+    assert_rows(
+        ingest.route_totals(spark, routes, feed.output),
+        [("all", 5, 3, 6, at(1), at(9)), ("copy", 8, 3, 10, at(1), at(9)), ("errors", 3, 1, 4, at(2), at(5))],
+    )
+    with pytest.raises(Exception, match="misspelt"):
+        ingest.route_totals(spark, {"misspelt": None}, feed.output)
+
+
+def test_route_totals_are_planned_without_running_a_job(spark, feed):
+    routes, batch = {"all": None, "errors": "error"}, as_messages([log_line(1)])
+    feed.run(ACCESS_LOG, [batch], lambda m: ingest.start_fan_out(parse_logs(m), routes, feed.output, feed.checkpoint))
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    jobs_before = scheduler.numTotalJobs()
+    totals = ingest.route_totals(spark, routes, feed.output)
+    assert scheduler.numTotalJobs() == jobs_before
+    assert_rows(totals, [(route, 1, 1, 1, at(1), at(1)) for route in routes])
+
+
 def test_a_stream_can_be_dumped_as_text(spark, feed):
     def start(messages):
         return start_append(parse_logs(messages).select(readable_line()), feed.output, feed.checkpoint, None, "text")
